@@ -10,8 +10,7 @@ from feedledger.schemas import LABEL_WIDTH, RATE_TYPE
 DAY_FIRST = r"(\d{1,2})/(\d{1,2})/(?!0000)(\d{4})"
 INTEGER = r"[+-]?\d++"
 EXPONENT = rf"(?:[eE]{INTEGER})?"
-PLAIN_RATE = r"[+-]?(?:\d++[.,]?\d*+|[.,]\d++)"
-RATE = PLAIN_RATE + EXPONENT
+RATE = r"[+-]?(?:\d++[.,]?\d*+|[.,]\d++)" + EXPONENT
 POINT_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)" + EXPONENT
 
 
@@ -20,6 +19,11 @@ def matches(text: str, pattern: str) -> str:
     return rf"({text} RLIKE r'\A(?:{pattern})\z')"
 
 
+def spells(text: str, pattern: str) -> str:
+    """Whether the text fits the pattern, apart from spaces around it."""
+    return matches(text, f" *+{pattern} *+")
+
+
 def is_blank(text: str) -> str:
     """Whether the text is null, empty or only spaces."""
     return f"({text} IS NULL OR trim({text}) = '')"
@@ -37,13 +41,13 @@ def is_too_long(text: str) -> str:
 
 def parse_date(text: str) -> str:
     """Day/month/year as a date."""
-    iso = f"regexp_replace(trim({text}), r'{DAY_FIRST}', '$3-$2-$1')"
-    return f"CASE WHEN {matches(f'trim({text})', DAY_FIRST)} THEN try_cast({iso} AS date) END"
+    iso = f"regexp_replace({text}, r'{DAY_FIRST}', '$3-$2-$1')"
+    return f"try_cast(if({spells(text, DAY_FIRST)}, {iso}, NULL) AS date)"
 
 
 def parse_code(text: str) -> str:
     """Signed digits as a 32-bit integer."""
-    return f"CASE WHEN {matches(f'trim({text})', INTEGER)} THEN try_cast(trim({text}) AS int) END"
+    return f"try_cast(if({spells(text, INTEGER)}, {text}, NULL) AS int)"
 
 
 def parse_rate(text: str, kind: str = RATE_TYPE) -> str:
@@ -51,14 +55,10 @@ def parse_rate(text: str, kind: str = RATE_TYPE) -> str:
 
     A decimal is rounded half away from zero, straight from the text, and is null if it does not fit.
     """
-    trimmed = f"trim({text})"
-    number = f"replace({trimmed}, ',', '.')"
-    value = f"try_cast({number} AS {kind})"
-    if not kind.startswith("decimal"):
-        return f"CASE WHEN {matches(trimmed, RATE)} THEN {value} END"
-    # A wild exponent is settled on the double, since rescaling it as a decimal could take minutes.
-    size = f"abs(try_cast({number} AS double))"
-    return f"""CASE WHEN {matches(trimmed, PLAIN_RATE)} THEN {value}
-                    WHEN {matches(trimmed, RATE)}
-                    THEN CASE WHEN {size} < 1e-39 THEN cast(0 AS {kind}) WHEN {size} < 1e39 THEN {value} END
-               END"""
+    number = f"replace({text}, ',', '.')"
+    if kind.startswith("decimal"):
+        # A wild exponent is settled on the double, since rescaling 1e-99999999 as a decimal takes minutes.
+        size = f"abs(try_cast({number} AS double))"
+        number = f"""CASE WHEN NOT contains(lower({text}), 'e') THEN {number}
+                          WHEN {size} = 0 THEN '0' WHEN {size} < 1e39 THEN {number} END"""
+    return f"try_cast(if({spells(text, RATE)}, {number}, NULL) AS {kind})"

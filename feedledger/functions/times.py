@@ -5,6 +5,9 @@ from datetime import UTC, date, datetime
 
 from feedledger.functions.fields import matches
 
+# A day's file is due at this hour of that day.
+DUE_HOUR = 20
+
 # Load times are stored three hours behind the clock, all year round.
 LOAD_TIME_OFFSET_HOURS = -3
 

@@ -1 +1,4 @@
-"""Expectations learned from history. Each model is a table of parameters, fitted by aggregation and applied by a join."""
+"""Expectations learned from history.
+
+Each model is a table of parameters, fitted by aggregation and applied by a join.
+"""

@@ -84,7 +84,8 @@ class QuoteNorms:
         ``market``, or by ``none``. ``suspect`` rows have a ``reason``: the signal that strays most,
         ``unusable`` if the code or a rate is absent, not positive or not finite, or ``unknown_code``.
         """
-        known = look_up(staged.join(self.by_series, SERIES, "left"), self.by_code.toDF("co_moeda", "shared"), ["co_moeda"])
+        by_code = self.by_code.withColumnRenamed("norm", "shared")
+        known = look_up(look_up(staged, self.by_series, SERIES), by_code, ["co_moeda"])
         basis = "CASE WHEN norm IS NOT NULL THEN 'series' WHEN shared IS NOT NULL THEN 'market' ELSE 'none' END"
         scores = [f"{name}_score" for name in SIGNALS]
         strongest = " ".join(f"WHEN {name}_score >= anomaly_score THEN '{name}'" for name in SIGNALS)

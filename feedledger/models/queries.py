@@ -22,7 +22,8 @@ def impute_sell_rates(spark: SparkSession, data_dir: str, cutoff: date = date(20
     """An estimated sell rate for the rows that lack one, and for those from the cutoff on, which test the model."""
     quotes = read_table(spark, data_dir, "stored_quotes").select(*SERIES, "dt_referencia", "tx_compra", "tx_venda")
     model = MarkupModel.fit(quotes.where(f"dt_referencia < {day_literal(cutoff)}"))
-    return model.predict(quotes.where(f"tx_compra > 0 AND (tx_venda IS NULL OR dt_referencia >= {day_literal(cutoff)})"))
+    scored = quotes.where(f"tx_compra > 0 AND (tx_venda IS NULL OR dt_referencia >= {day_literal(cutoff)})")
+    return model.predict(scored)
 
 
 def predict_missing_files(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 8, 25)) -> DataFrame:
@@ -34,4 +35,5 @@ def predict_missing_files(spark: SparkSession, data_dir: str, cutoff: date = dat
 
 def score_quote_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged quote with how far it strays from the stored history, and why it is suspect if it is."""
-    return QuoteNorms.fit(read_table(spark, data_dir, "stored_quotes")).score(read_table(spark, data_dir, "staged_quotes"))
+    norms = QuoteNorms.fit(read_table(spark, data_dir, "stored_quotes"))
+    return norms.score(read_table(spark, data_dir, "staged_quotes"))

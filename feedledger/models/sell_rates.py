@@ -29,7 +29,7 @@ class MarkupModel:
         series = materialize(group_medians(usable, SERIES, "double(tx_venda) / double(tx_compra)", "series_markup"))
         by_feed = group_medians(series, ["feed_id"], "series_markup", "feed_markup")
         by_code = materialize(group_medians(series, ["co_moeda"], "series_markup", "code_markup"))
-        overall = group_medians(by_code.selectExpr("0 AS everything", "code_markup"), ["everything"], "code_markup").first()
+        overall = group_medians(by_code.selectExpr("0 AS market", "code_markup"), ["market"], "code_markup").first()
         tables = series.where(f"value_count >= {LEAST_QUOTES}"), by_feed, by_code
         return cls(*(table.drop("value_count") for table in tables), overall.median if overall else 1.0)
 

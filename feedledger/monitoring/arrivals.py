@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedledger.functions.responses import HAS_FILE
-from feedledger.functions.times import at_hour, seconds_between
+from feedledger.functions.times import DUE_HOUR, at_hour, seconds_between
 from feedledger.operators.groups import look_up
 from feedledger.schemas import FEED_DAY
 from feedledger.sources.manifest import arrival_manifest
 
-DUE_HOUR = 20
 LATE_AFTER_SECONDS = 3600
 
 

@@ -5,10 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from feedledger.monitoring import arrivals, runs
+from feedledger.plans.queries import FIRST_DAY, LAST_DAY
 from feedledger.sources.tables import read_table
 
-FIRST_DAY, LAST_DAY = date(2025, 8, 1), date(2025, 8, 31)
-
 
 def latest_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current load state of every daily file."""

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedledger.operators.groups import look_up
+
 
 def align_versions(items: DataFrame, steps: DataFrame, scope: Sequence[str], version: str, previous: str) -> DataFrame:
     """Put each item on the side that it takes in the comparisons its version is part of.
@@ -16,7 +18,7 @@ def align_versions(items: DataFrame, steps: DataFrame, scope: Sequence[str], ver
     sides = steps.where(f"{previous} IS NOT NULL").selectExpr(
         *scope, version, previous, f"stack(2, {version}, true, {previous}, false) AS (_source, is_later)"
     )
-    return items.withColumnRenamed(version, "_source").join(sides, [*scope, "_source"]).drop("_source")
+    return look_up(items.withColumnRenamed(version, "_source"), sides, [*scope, "_source"], "inner").drop("_source")
 
 
 def presence(aligned: DataFrame) -> DataFrame:
@@ -25,13 +27,3 @@ def presence(aligned: DataFrame) -> DataFrame:
     return aligned.groupBy(item).agg(
         F.expr("bool_or(NOT is_later) AS in_earlier"), F.expr("bool_or(is_later) AS in_later")
     )
-
-
-def membership_changes(aligned: DataFrame, gained: str, lost: str) -> DataFrame:
-    """The aligned items found on one side only, with ``gained`` or ``lost`` as their ``change_kind``."""
-    return (
-        presence(aligned)
-        .where("in_earlier != in_later")
-        .withColumn("change_kind", F.when(F.col("in_later"), gained).otherwise(lost))
-        .drop("in_earlier", "in_later")
-    )

@@ -5,9 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedledger.session import materialize
+
 HOT_GROUP_SETTING = "spark.feedledger.hotGroupRows"
 HOT_GROUP_ROWS = 50_000
 
+_SMALL_SHARE_BYTES = 2**20
+
 
 def greatest_row(rows: DataFrame, by: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
     """Each group's greatest row, and any further aggregates of the group.
@@ -21,27 +25,39 @@ def greatest_row(rows: DataFrame, by: Sequence[str], order: Sequence[str], *tota
 
 
 def look_up(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to an aggregate that has one row per key.
+    """Join rows to a table with a row or two per key, in a way that lets Spark split a hot key over tasks.
 
-    Adaptive execution splits a hot join key only if both sides come straight from a shuffle, and an
-    aggregate on the join's own keys does not. Rebalancing that smaller side makes it so. Spark still
-    broadcasts it if it measures small enough.
+    Adaptive execution does not split a join that shares its shuffle with an aggregation or window
+    on the same keys, before it or after it. A null-safe comparison is partitioned differently, so
+    the join gets shuffles of its own. Spark still broadcasts ``per_key`` if it is small enough.
     """
-    return rows.join(per_key.hint("rebalance"), list(on), how)
+    keys = {name: f"_key_{name}" for name in on}
+    same_key = F.expr(" AND ".join(f"{name} <=> {key}" for name, key in keys.items()))
+    return rows.join(per_key.withColumnsRenamed(keys), same_key, how).drop(*keys.values())
+
 
+def split_hot_groups(rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """Measure the groups, and separate those that one task can hold from those that it should not be handed.
 
-def has_hot_group(rows: DataFrame, by: Sequence[str]) -> bool:
-    """Whether any group has more rows than one task should be handed, by ``spark.feedledger.hotGroupRows``."""
+    The limit is ``spark.feedledger.hotGroupRows``. The rows of larger groups come second, with
+    their group's size in ``group_rows``; if there are no such groups, None does.
+    """
     limit = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
-    return not rows.groupBy(*by).agg(F.expr("count(*) AS _rows")).where(f"_rows > {limit}").isEmpty()
+    hot = rows.groupBy(*by).agg(F.expr("count(*) AS group_rows")).where(f"group_rows > {limit}")
+    if hot.isEmpty():
+        return rows, None
+    hot = materialize(hot)
+    return look_up(rows, hot, by, "left_anti"), look_up(rows, hot, by, "inner")
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Share a scan among all cores if it has too few splits, as well-compressed text has, before heavy parsing.
+def spread(rows: DataFrame) -> DataFrame:
+    """Share a small input among all cores before heavy parsing; a larger one is never shuffled for this.
 
-    A scan that already fills the cluster is returned as it is, so large inputs are never shuffled.
+    Spark splits a scan by its compressed size, which leaves a few megabytes of well-compressed text
+    to one or two tasks.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() * 2 > cores:
+    if rows.isStreaming:
         return rows
-    return rows.repartition(cores, key)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows.repartition(cores) if estimated_bytes <= cores * _SMALL_SHARE_BYTES else rows

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedledger.operators.groups import has_hot_group, look_up
+from feedledger.operators.groups import split_hot_groups
 from feedledger.operators.ordered import preceding
 
 
@@ -14,11 +14,14 @@ def group_medians(rows: DataFrame, by: Sequence[str], value: str, name: str = "m
 
     The median of an even count is the mean of the middle two, and that of decimals stays an exact
     decimal. Spark's own ``median`` holds a whole group in one task, so groups are measured first;
-    if any is large, the middle is found from running counts of the distinct values. ``rows`` is
+    the middle of a large one is found from running counts of the distinct values. ``rows`` is
     computed more than once, and its ``by`` columns must not be null.
     """
     values = rows.selectExpr(*by, f"{value} AS _number").where("_number IS NOT NULL")
-    middles = _middles_by_rank(values, by) if has_hot_group(values, by) else _middles_in_memory(values, by)
+    ordinary, hot = split_hot_groups(values, by)
+    middles = _middles_in_memory(ordinary, by)
+    if hot is not None:
+        middles = middles.unionByName(_middles_by_rank(hot, by))
     return middles.selectExpr(*by, "value_count", f"(_lower + _upper) / 2 AS {name}")
 
 
@@ -27,18 +30,18 @@ def _middles_in_memory(values: DataFrame, by: Sequence[str]) -> DataFrame:
         values.groupBy(*by)
         .agg(F.expr("count(*) AS value_count"), F.expr("sort_array(collect_list(_number)) AS _sorted"))
         .selectExpr("*", "_sorted[(size(_sorted) - 1) >> 1] AS _lower", "_sorted[size(_sorted) >> 1] AS _upper")
+        .drop("_sorted")
     )
 
 
 def _middles_by_rank(values: DataFrame, by: Sequence[str]) -> DataFrame:
-    tallies = values.groupBy(*by, "_number").agg(F.expr("count(*) AS _copies"))
-    ranked = preceding(tallies, by, ["_number"], F.sum, "_copies", "_below")
-    sizes = values.groupBy(*by).agg(F.expr("count(*) AS value_count"))
+    tallies = values.groupBy(*by, "_number").agg(F.expr("count(*) AS _copies"), F.expr("max(group_rows) AS _all"))
     return (
-        look_up(ranked, sizes, by)
-        .groupBy(*by, "value_count")
+        preceding(tallies, by, ["_number"], F.sum, "_copies", "_below")
+        .groupBy(*by)
         .agg(
-            F.expr("max(_number) FILTER (WHERE coalesce(_below, 0) <= (value_count - 1) div 2) AS _lower"),
-            F.expr("max(_number) FILTER (WHERE coalesce(_below, 0) <= value_count div 2) AS _upper"),
+            F.expr("max(_all) AS value_count"),
+            F.expr("max(_number) FILTER (WHERE coalesce(_below, 0) <= (_all - 1) div 2) AS _lower"),
+            F.expr("max(_number) FILTER (WHERE coalesce(_below, 0) <= _all div 2) AS _upper"),
         )
     )

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from feedledger.operators.groups import has_hot_group
+from feedledger.operators.groups import split_hot_groups
 from feedledger.session import materialize, task_count
 
 Order = Sequence[str | Column]
@@ -21,27 +21,24 @@ def preceding(
     """Add ``name``: the SQL expression ``value``, combined over the rows that come earlier in the group.
 
     ``combine`` is ``F.sum``, ``F.min`` or ``F.max``, and ``order`` must tell a group's rows apart.
-    While all groups are small this is a plain window. Otherwise the rows are cut into ranges of
-    equal size, and a range that continues a group starts from one row that sums up the ranges before.
+    Ordinary groups get a plain window. The rows of very large ones are cut into ranges of equal
+    size, and a range that continues a group starts from one row that sums up the ranges before it.
     """
-    rows = materialize(rows.withColumn("_value", F.expr(value)))
-    if not has_hot_group(rows, by):
-        return rows.withColumn(name, combine("_value").over(_earlier(by, order))).drop("_value")
+    ordinary, hot = split_hot_groups(materialize(rows.withColumn("_value", F.expr(value))), by)
+    result = ordinary.withColumn(name, combine("_value").over(_earlier(by, order))).drop("_value")
+    if hot is None:
+        return result
 
-    ranged = materialize(_in_ranges(rows, [*by, *order]))
+    ranged = materialize(_in_ranges(hot, [*by, *order]))
     carried = (
         ranged.groupBy(*by, "_range")
         .agg(combine("_value").alias("_value"))
         .withColumns({"_value": combine("_value").over(_earlier(by, ["_range"])), "_carried": F.lit(True)})
-        .where("_value IS NOT NULL")
     )
     within_range = _earlier([*by, "_range"], [F.asc_nulls_last("_carried"), *order])
-    return (
-        ranged.unionByName(carried, allowMissingColumns=True)
-        .withColumn(name, combine("_value").over(within_range))
-        .where("_carried IS NULL")
-        .drop("_value", "_range", "_carried")
-    )
+    continued = ranged.unionByName(carried, allowMissingColumns=True)
+    continued = continued.withColumn(name, combine("_value").over(within_range))
+    return result.unionByName(continued.where("_carried IS NULL").select(result.columns))
 
 
 def with_previous(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

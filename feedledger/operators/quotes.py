@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedledger.functions.fields import RATE, is_bad, is_blank, is_too_long, matches, parse_code, parse_date, parse_rate
+from feedledger.functions.fields import RATE, is_bad, is_blank, is_too_long, parse_code, parse_date, parse_rate, spells
 from feedledger.functions.times import load_time
 from feedledger.schemas import FILE_FIELDS, LABELS, RATE_TYPE, RATES
 
@@ -30,7 +30,7 @@ def type_quotes(raw: DataFrame, rate_type: str = RATE_TYPE) -> DataFrame:
     }
     bad = {name: is_bad(name, f"_{name}") for name in ["dt_referencia", *RATES, "co_moeda"]}
     blank = [f"_{name} IS NULL AND {is_blank(name)}" if name in bad else f"_{name} IS NULL" for name in FILE_FIELDS]
-    oversized = [f"{bad[rate]} AND {matches(f'trim({rate})', RATE)}" for rate in RATES]
+    oversized = [f"{bad[rate]} AND {spells(rate, RATE)}" for rate in RATES]
     return raw.selectExpr("*", *(f"{parser} AS _{name}" for name, parser in parsers.items())).selectExpr(
         *(name for name in raw.columns if name not in parsers),
         *(f"_{name} AS {name}" for name in parsers),

@@ -9,11 +9,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedledger.functions.times import clock_literal
+from feedledger.functions.times import clock_literal, day_literal, file_name
 from feedledger.monitoring.runs import last_runs
 from feedledger.operators.counts import row_count
 from feedledger.operators.quotes import loadable, stamped
 from feedledger.plans.runs import IS_LOAD, LoadReport, judge_runs, store_runs, with_deleted
+from feedledger.quality.files import compare_with_target
 from feedledger.schemas import FEED_DAY, FEEDS, FETCH_ORDER, QUOTE_FETCHES, STORED_QUOTES
 from feedledger.session import materialize
 from feedledger.sinks.audit import AuditTable
@@ -43,21 +44,20 @@ def run_backfill(
     due = due_files(read_source(spark, feeds, FEEDS), first_day, last_day).select(FEED_DAY)
     quotes, log = QuoteTable(spark, target).open(), AuditTable(spark, audit).open()
     if resume:
-        due = _unfinished(due, between_days(last_runs(log.rows()), first_day, last_day))
+        first, last = (file_name(day_literal(day)) for day in (first_day, last_day))
+        due = _unfinished(due, last_runs(log.rows().where(f"no_arquivo BETWEEN {first} AND {last}")))
+    in_range = between_days(read_source(spark, fetches, QUOTE_FETCHES), first_day, last_day)
+    return _reload(due, in_range, quotes, log, now)
 
-    files = newest_files(between_days(read_source(spark, fetches, QUOTE_FETCHES), first_day, last_day))
-    days = materialize(due.join(files, FEED_DAY, "left"))
-    lines = read_lines(days.select(*FEED_DAY, "fetched_at", "content")).drop("line_no", "line_text")
-    rows = materialize(stamped(loadable(lines), "fetched_at"))
 
-    runs = days.selectExpr(
-        "* EXCEPT (content, fetched_at)",
-        "if(fetch_id IS NULL, 'missing', 'loaded') AS outcome",
-        "cast(NULL AS string) AS error",
-    )
-    runs = quotes.count_days(row_count(rows, FEED_DAY, expected=runs, name="loaded"), "deleted")
-    runs = materialize(runs.withColumn("deleted", F.expr(f"if({IS_LOAD}, deleted, 0)")))
-    return store_runs(runs, rows, quotes, log, ["run_date", "feed_id"], clock=clock_literal(now))
+def reload_stale(
+    spark: SparkSession, fetches: Source, target: str, audit: str, now: datetime | None = None
+) -> LoadReport:
+    """Replace and audit only the feed-days whose stored rows disagree with their newest file."""
+    attempts = read_source(spark, fetches, QUOTE_FETCHES)
+    quotes, log = QuoteTable(spark, target).open(), AuditTable(spark, audit).open()
+    stale = compare_with_target(attempts, quotes.around_days(attempts)).where("needs_reload").select(FEED_DAY)
+    return _reload(stale, attempts, quotes, log, now)
 
 
 def audit_fetches(spark: SparkSession, fetches: Source, stored: Source, audit: str) -> DataFrame:
@@ -67,13 +67,31 @@ def audit_fetches(spark: SparkSession, fetches: Source, stored: Source, audit: s
     with ``stored`` as the quotes held before the first attempt.
     """
     attempts = read_source(spark, fetches, QUOTE_FETCHES)
-    lines = materialize(loadable(read_lines(downloaded_files(attempts))).select("feed_id", "dt_referencia", *FETCH_ORDER))
+    lines = loadable(read_lines(downloaded_files(attempts)))
+    lines = materialize(lines.select("feed_id", "dt_referencia", *FETCH_ORDER))
     files = row_count(lines, ["fetch_id"], name="loaded").selectExpr("*", "cast(NULL AS string) AS error")
     runs = with_deleted(judge_runs(attempts, files, ["fetch_id"]), lines, read_source(spark, stored, STORED_QUOTES))
     runs = materialize(runs.withColumn("dt_execucao", F.col("fetched_at")))
     return AuditTable(spark, audit).open().append(runs, FETCH_ORDER)
 
 
+def _reload(
+    feed_days: DataFrame, fetches: DataFrame, quotes: QuoteTable, log: AuditTable, now: datetime | None
+) -> LoadReport:
+    days = materialize(feed_days.join(newest_files(fetches), FEED_DAY, "left"))
+    lines = read_lines(days.select(*FEED_DAY, "fetched_at", "content")).drop("line_no", "line_text")
+    rows = materialize(stamped(loadable(lines), "fetched_at"))
+
+    runs = days.selectExpr(
+        "* EXCEPT (content, fetched_at)",
+        "if(fetch_id IS NULL, 'missing', 'loaded') AS outcome",
+        "cast(NULL AS string) AS error",
+    )
+    runs = quotes.count_days(row_count(rows, FEED_DAY, expected=runs, name="loaded"), "deleted")
+    runs = materialize(runs.withColumn("deleted", F.expr(f"if({IS_LOAD}, deleted, 0)")))
+    return store_runs(runs, rows, quotes, log, ["run_date", "feed_id"], clock=clock_literal(now))
+
+
 def _unfinished(due: DataFrame, last: DataFrame) -> DataFrame:
     return (
         due.join(last.select(*FEED_DAY, "outcome"), FEED_DAY, "left")

@@ -1,4 +1,4 @@
-"""Downloading the daily files of a range of days into the fetch log that the loaders read."""
+"""Listing the daily files of a range of days, and downloading them into the fetch log that the loaders read."""
 
 from datetime import date
 from typing import NamedTuple
@@ -9,9 +9,9 @@ from feedledger.functions.responses import HAS_FILE
 from feedledger.operators.cleaning import select_columns
 from feedledger.operators.ordered import number_rows
 from feedledger.schemas import FEED_DAY, FEEDS, QUOTE_FETCHES
-from feedledger.sinks.locations import Folder
+from feedledger.sinks.locations import highest_id, write_routed
 from feedledger.sources.fetch import Transport, classify_fetch
-from feedledger.sources.manifest import between_days, due_files
+from feedledger.sources.manifest import Availability, arrival_manifest, between_days, due_files, split_available
 from feedledger.sources.tables import Source, read_source, scan_parquet
 
 FETCH_LOG = {**QUOTE_FETCHES, "url": "string", "status": "string"}
@@ -22,6 +22,14 @@ class Downloads(NamedTuple):
     transport_errors: DataFrame
 
 
+def publish_manifest(
+    spark: SparkSession, feeds: Source, fetches: Source, first_day: date | str, last_day: date | str, output: str
+) -> Availability:
+    """Write the due files in place of earlier output, the arrived and the missing in folders of their own."""
+    sources = read_source(spark, feeds, FEEDS), read_source(spark, fetches, QUOTE_FETCHES)
+    return split_available(write_routed(arrival_manifest(*sources, first_day, last_day), output, "arrived"))
+
+
 def download_range(
     spark: SparkSession,
     feeds: Source,
@@ -37,13 +45,10 @@ def download_range(
     With ``only_missing``, files that the log already holds are not asked for again.
     """
     requests = due_files(read_source(spark, feeds, FEEDS), first_day, last_day).select(*FEED_DAY, "url")
-    highest = 0
-    if Folder(spark, fetch_log).exists():
-        earlier = scan_parquet(spark, fetch_log, FETCH_LOG)
-        highest = earlier.selectExpr("coalesce(max(fetch_id), 0)").first()[0]
-        if only_missing:
-            landed = between_days(earlier, first_day, last_day).where(HAS_FILE).select(FEED_DAY).distinct()
-            requests = requests.join(landed, FEED_DAY, "left_anti")
+    highest = highest_id(spark, fetch_log, "fetch_id")
+    if only_missing and highest:
+        earlier = between_days(scan_parquet(spark, fetch_log, FETCH_LOG), first_day, last_day)
+        requests = requests.join(earlier.where(HAS_FILE).select(FEED_DAY).distinct(), FEED_DAY, "left_anti")
 
     responses = classify_fetch(transport(number_rows(requests, ["run_date", "feed_id"], "fetch_id", highest + 1)))
     select_columns(responses, FETCH_LOG).write.mode("append").parquet(fetch_log)

@@ -4,25 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedledger.operators.counts import row_count
-from feedledger.operators.groups import greatest_row
+from feedledger.operators.groups import greatest_row, spread
 from feedledger.operators.quotes import stamped, type_quotes, with_defect
 from feedledger.schemas import FEED_DAY, LABELS, RATES, RAW_BATCH, RAW_QUOTES, SERIES, SERIES_DAY, TIE_BREAKERS
 from feedledger.session import materialize
+from feedledger.sinks.locations import write_parquet
 from feedledger.sinks.quotes import QuoteTable
 from feedledger.sources.tables import Source, read_source
 
 
-def replace_with_newest_batches(spark: SparkSession, source: Source, target: str) -> DataFrame:
+def replace_with_newest_batches(spark: SparkSession, source: Source, target: str, strays: str) -> DataFrame:
     """Replace each feed-day by the loadable rows of its newest batch, even if there are none.
 
-    Returns the sound rows that are dated on another day. They are not stored: nothing would delete
-    them when their batch is loaded again.
+    Sound rows that are dated on another day are written to ``strays`` and returned. They are kept
+    out of the target, where nothing would delete them when their batch is loaded again.
     """
     raw = read_source(spark, source, RAW_QUOTES)
     newest = materialize(raw.groupBy(FEED_DAY).agg(F.expr("max(extracted_at) AS extracted_at")))
     rows = materialize(_sound_rows(raw.join(newest, RAW_BATCH, "left_semi")))
     QuoteTable(spark, target).open().replace_days(newest, stamped(rows.where("defect IS NULL"), "extracted_at"))
-    return rows.where("defect = 'other_day'").drop("defect")
+    return write_parquet(rows.where("defect = 'other_day'").drop("defect"), strays)
 
 
 def upsert_corrections(spark: SparkSession, source: Source, target: str) -> DataFrame:
@@ -44,5 +45,5 @@ def upsert_corrections(spark: SparkSession, source: Source, target: str) -> Data
 
 
 def _sound_rows(raw: DataFrame) -> DataFrame:
-    rows = with_defect(type_quotes(raw))
+    rows = with_defect(type_quotes(spread(raw)))
     return rows.where("defect IS NULL OR defect = 'other_day'").select(*RAW_QUOTES, "defect")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from feedledger.functions.times import QUOTE_DATE
 from feedledger.operators.cleaning import on_days
-from feedledger.operators.conform import conform
 from feedledger.plans import backfill, direct, download, merges, quarantine, staged, transforms, upkeep
 from feedledger.plans.relational import QuoteDatabase
 from feedledger.plans.sandbox import Sandbox
@@ -15,7 +14,7 @@ from feedledger.schemas import FEED_DAY
 from feedledger.sinks.audit import describe_runs
 from feedledger.sinks.quotes import QuoteTable
 from feedledger.sources.fetch import recorded_transport
-from feedledger.sources.manifest import arrival_manifest
+from feedledger.sources.manifest import between_days
 from feedledger.sources.tables import read_table
 
 FIRST_DAY, LAST_DAY = date(2025, 8, 1), date(2025, 8, 31)
@@ -24,10 +23,14 @@ MONTH_ENDS = (date(2025, 5, 31), date(2025, 6, 30), date(2025, 7, 31))
 CLOCK = datetime(2025, 9, 1, 1)
 
 
-def feed_manifest(spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY) -> DataFrame:
+def feed_manifest(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+) -> DataFrame:
     """Every file that each feed should have served, and whether it arrived."""
-    feeds, fetches = read_table(spark, data_dir, "feeds"), read_table(spark, data_dir, "quote_fetches")
-    return arrival_manifest(feeds, fetches, first_day, last_day)
+    box = Sandbox(spark, data_dir)
+    sources = box.source("feeds"), box.source("quote_fetches")
+    arrived, missing = download.publish_manifest(spark, *sources, first_day, last_day, box.output("manifest"))
+    return arrived.unionByName(missing)
 
 
 def fetch_daily_files(
@@ -35,7 +38,7 @@ def fetch_daily_files(
 ) -> DataFrame:
     """Download a range of days, with the recorded fetches answering, and describe what was landed."""
     box = Sandbox(spark, data_dir)
-    transport = recorded_transport(read_table(spark, data_dir, "quote_fetches"))
+    transport = recorded_transport(between_days(read_table(spark, data_dir, "quote_fetches"), first_day, last_day))
     done = download.download_range(spark, box.source("feeds"), transport, first_day, last_day, box.output("fetches"))
     return done.responses.selectExpr(
         *FEED_DAY,
@@ -67,7 +70,9 @@ def transform_lenient(spark: SparkSession, data_dir: str, now: datetime = CLOCK)
 
 def conform_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows in the target's types, each with the constraint that it breaks, if any."""
-    return conform(read_table(spark, data_dir, "staged_quotes"))
+    box = Sandbox(spark, data_dir)
+    conforming, refused = staged.check_staging(spark, box.source("staged_quotes"), box.output("checked"))
+    return conforming.unionByName(refused)
 
 
 def quotes_on_days(spark: SparkSession, data_dir: str, days: tuple[date, ...] = MONTH_ENDS) -> DataFrame:
@@ -96,12 +101,15 @@ def load_staged(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_one_day(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
     """The evening run for one day: what was audited for each feed."""
     box = Sandbox(spark, data_dir)
-    transport = recorded_transport(read_table(spark, data_dir, "quote_fetches"))
-    report = direct.run_daily_load(spark, box.source("feeds"), transport, run_date, box.copy_quotes(), box.output("audit"))
+    transport = recorded_transport(between_days(read_table(spark, data_dir, "quote_fetches"), run_date, run_date))
+    target, audit = box.copy_quotes(), box.output("audit")
+    report = direct.run_daily_load(spark, box.source("feeds"), transport, run_date, target, audit)
     return describe_runs(report.runs).select("feed_id", "no_arquivo", "outcome", "loaded", "ds_observacao")
 
 
-def backfill_days(spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY) -> DataFrame:
+def backfill_days(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+) -> DataFrame:
     """Reload a range of days: the rows deleted and loaded for each feed-day, and the files missing."""
     box = Sandbox(spark, data_dir)
     sources = box.source("feeds"), box.source("quote_fetches")
@@ -115,12 +123,20 @@ def resume_backfill(
     """Load only the feed-days of a range that the audit log does not show as loaded."""
     box = Sandbox(spark, data_dir)
     sources = box.source("feeds"), box.source("quote_fetches")
-    report = backfill.run_backfill(spark, *sources, first_day, last_day, box.copy_quotes(), box.copy_audit(), resume=True)
+    target, audit = box.copy_quotes(), box.copy_audit()
+    report = backfill.run_backfill(spark, *sources, first_day, last_day, target, audit, resume=True)
     return report.runs.selectExpr(
         *FEED_DAY, "previous_outcome", "fetch_id", "if(fetch_id IS NULL, NULL, loaded) AS loaded"
     )
 
 
+def reload_stale_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload just the feed-days whose stored rows disagree with their newest file, and count what changed."""
+    box = Sandbox(spark, data_dir)
+    report = backfill.reload_stale(spark, box.source("quote_fetches"), box.copy_quotes(), box.output("audit"))
+    return report.runs.select(*FEED_DAY, "fetch_id", "deleted", "loaded")
+
+
 def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the good lines of each day's newest file, and return the refused ones with their reason."""
     box = Sandbox(spark, data_dir)
@@ -161,7 +177,7 @@ def replace_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target after each extracted feed-day has been replaced by its newest batch."""
     box = Sandbox(spark, data_dir)
     target = box.copy_quotes()
-    merges.replace_with_newest_batches(spark, box.source("raw_quotes"), target)
+    merges.replace_with_newest_batches(spark, box.source("raw_quotes"), target, box.output("strays"))
     return QuoteTable(spark, target).rows()
 
 

@@ -1,11 +1,11 @@
 """Fresh output tables for trying a job on a data folder without changing that folder."""
 
 import os
-import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
-from feedledger.session import scratch_folder
+from feedledger.session import is_local, scratch_folder
 from feedledger.sinks.audit import AuditTable
 from feedledger.sinks.database import Database
 from feedledger.sinks.quotes import QuoteTable
@@ -41,7 +41,12 @@ class Sandbox:
         return audit
 
     def embedded_database(self) -> Database:
-        """A new Derby database in this JVM's memory. Only a single-machine session can use it."""
+        """A new Derby database inside this JVM, with no server. Executors in other processes cannot reach it."""
+        if not is_local(self._spark):
+            raise ValueError("an embedded database serves only a single-machine session; on a cluster, name your own")
         settings = self._spark._jvm.java.lang.System.getProperties()
         settings.putIfAbsent("derby.stream.error.file", os.devnull)
-        return Database(self._spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=2)
+        location = urlparse(self.output("database"))
+        name = location.path if location.scheme == "file" else f"memory:{location.path}"
+        # Derby's writers queue for the last page of a table, so several are slower than one.
+        return Database(self._spark, f"jdbc:derby:{name};create=true", readers=4, writers=1)

@@ -1,7 +1,8 @@
 -- uses: typed_lines
 WITH counted AS (
   SELECT *,
-         (SELECT count(*) FROM stored_quotes s WHERE s.feed_id = q.feed_id AND s.dt_referencia::DATE = q.run_date) AS held,
+         (SELECT count(*) FROM stored_quotes s
+            WHERE s.feed_id = q.feed_id AND s.dt_referencia::DATE = q.run_date) AS held,
          (SELECT count(*) FROM typed_lines l WHERE l.fetch_id = q.fetch_id AND reason IS NULL) AS loaded
   FROM quote_fetches q
 )

@@ -5,7 +5,8 @@ WITH texts AS (
 ), files AS (
   SELECT *, [line FOR line IN string_split_regex(text, '[\r\n]') IF replace(line, ' ', '') <> ''] AS lines FROM texts
 ), lines AS (
-  SELECT fetch_id, feed_id, run_date, fetched_at, generate_subscripts(lines, 1)::INT AS line_no, unnest(lines) AS line_text
+  SELECT fetch_id, feed_id, run_date, fetched_at, generate_subscripts(lines, 1)::INT AS line_no,
+         unnest(lines) AS line_text
   FROM files
 )
 SELECT * EXCLUDE (f), nullif(f[1], '') AS dt_referencia, nullif(f[2], '') AS co_moeda,

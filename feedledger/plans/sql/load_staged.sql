@@ -17,4 +17,5 @@ SELECT feed_id, co_moeda, dt_referencia, dt_execucao_dag, tp_moeda, no_moeda, st
 FROM lines l SEMI JOIN loads USING (fetch_id)
 WHERE NOT EXISTS (
   FROM loads r
-  WHERE r.feed_id = l.feed_id AND r.run_date = l.dt_referencia AND (r.fetched_at, r.fetch_id) > (l.fetched_at, l.fetch_id))
+  WHERE r.feed_id = l.feed_id AND r.run_date = l.dt_referencia
+    AND (r.fetched_at, r.fetch_id) > (l.fetched_at, l.fetch_id))

@@ -1,4 +1,6 @@
-"""The lenient loader, which goes through a staging table, and its two final steps as jobs of their own."""
+"""The lenient loader, which goes through a staging table, and its final steps as jobs of their own."""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,12 +12,17 @@ from feedledger.plans.transforms import lenient_projection
 from feedledger.schemas import FEED_DAY, FETCH_ORDER, QUOTE_FETCHES, STAGED_QUOTES
 from feedledger.session import materialize, scratch_folder
 from feedledger.sinks.audit import AuditTable
-from feedledger.sinks.locations import write_parquet
+from feedledger.sinks.locations import write_parquet, write_routed
 from feedledger.sinks.quotes import QuoteTable
 from feedledger.sources.files import scan_fetched
 from feedledger.sources.tables import Source, read_source
 
 
+class Conformity(NamedTuple):
+    conforming: DataFrame
+    refused: DataFrame
+
+
 def run_staged_load(
     spark: SparkSession, source: Source, staging: str, target: str, audit: str, batches: str | None = None
 ) -> LoadReport:
@@ -40,6 +47,16 @@ def run_staged_load(
     return store_runs(runs, surviving_lines(lines, runs), quotes, log, FETCH_ORDER, clock="fetched_at")
 
 
+def check_staging(spark: SparkSession, staging: Source, output: str, strict: bool = False) -> Conformity:
+    """Write the staged rows in the target's types, the conforming and the refused in folders of their own.
+
+    With ``strict``, any violation raises ``ConstraintViolation`` and nothing is written.
+    """
+    checked = conform(read_source(spark, staging, STAGED_QUOTES), strict)
+    written = write_routed(checked.selectExpr("*", "violation IS NOT NULL AS refused"), output, "refused")
+    return Conformity(written.where("NOT refused").drop("refused"), written.where("refused").drop("refused"))
+
+
 def delete_staged_days(spark: SparkSession, staging: Source, target: str) -> DataFrame:
     """Delete the feed-days that staged batches are for, and return each with its ``deleted`` count."""
     quotes = QuoteTable(spark, target).open()

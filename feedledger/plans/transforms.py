@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedledger.functions.fields import parse_date, parse_rate
 from feedledger.operators.cleaning import sql_transform, stamp_load_time
+from feedledger.operators.groups import spread
 from feedledger.operators.quotes import type_quotes, with_defect
 from feedledger.schemas import LABELS, QUOTE_FETCHES, RATES, RAW_BATCH, RAW_QUOTES
 from feedledger.session import materialize
@@ -32,7 +33,7 @@ def clean_strictly(spark: SparkSession, source: Source, output: str) -> StrictBa
 
     ``refused`` lists the other batches with their number of ``bad_rows`` and one ``bad_text``.
     """
-    typed = type_quotes(read_source(spark, source, RAW_QUOTES), "double")
+    typed = type_quotes(spread(read_source(spark, source, RAW_QUOTES)), "double")
     rows = with_defect(typed, ["bad_date", "bad_rate", "incomplete"])
     refused = materialize(
         rows.where("defect != 'incomplete'")
@@ -68,5 +69,5 @@ def stage_leniently(
     ``projection`` replaces the typing rules: it is SQL over ``{batch}``, the raw rows with their
     load time in ``dt_execucao_dag``.
     """
-    raw = stamp_load_time(read_source(spark, source, RAW_QUOTES), now)
+    raw = stamp_load_time(spread(read_source(spark, source, RAW_QUOTES)), now)
     return write_parquet(sql_transform(raw, projection or lenient_projection()), staging)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedledger.functions.fields import is_bad, is_blank, is_too_long, parse_date, parse_rate
 from feedledger.operators.changes import align_versions, presence
+from feedledger.operators.groups import spread
 from feedledger.operators.ordered import with_previous
 from feedledger.operators.quotes import type_quotes
 from feedledger.schemas import FEED_DAY, LABELS, RATE_TYPE, RATES, RAW_BATCH
@@ -20,7 +21,7 @@ def loader_disagreements(raw: DataFrame) -> DataFrame:
     strict_fails = "bool_or(bad_date OR bad_rate OR too_long AND NOT incomplete)"
     lenient_fails = "bool_or(co_moeda IS NULL OR too_long OR oversized_rate)"
     return (
-        type_quotes(raw)
+        type_quotes(spread(raw))
         .groupBy(RAW_BATCH)
         .agg(
             F.expr("count(*) AS rows_read"),
@@ -41,7 +42,8 @@ def field_profile(raw: DataFrame) -> DataFrame:
                    WHEN field_name = 'dt_referencia' THEN {is_bad("text", parse_date("text"))}
                    ELSE {is_bad("text", parse_rate("text"))} END"""
     return (
-        raw.selectExpr("feed_id", *(f"{text} AS {name}" for name, text in texts.items()))
+        spread(raw)
+        .selectExpr("feed_id", *(f"{text} AS {name}" for name, text in texts.items()))
         .unpivot("feed_id", list(texts), "field_name", "text")
         .groupBy("feed_id", "field_name", "text")
         .agg(F.expr("count(*) AS copies"))
@@ -59,7 +61,7 @@ def field_profile(raw: DataFrame) -> DataFrame:
 def float_distortion(raw: DataFrame) -> DataFrame:
     """For each code, how many rates a trip through a 32-bit float would change, and by how much at most."""
     return (
-        raw.where("co_moeda IS NOT NULL")
+        spread(raw.where("co_moeda IS NOT NULL"))
         .unpivot("co_moeda", RATES, "field_name", "text")
         .selectExpr("co_moeda", f"{parse_rate('text')} AS rate")
         # The float nearest to a rate just under the limit is over it, hence the extra digit.
@@ -80,7 +82,8 @@ def revisions(raw: DataFrame) -> DataFrame:
     Rates are compared by value, so a rate that is only written differently is no change.
     """
     steps = with_previous(raw.select(RAW_BATCH).distinct(), FEED_DAY, ["extracted_at"], "previous_extracted_at")
-    aligned = align_versions(raw.where("co_moeda IS NOT NULL"), steps, FEED_DAY, "extracted_at", "previous_extracted_at")
+    coded = raw.where("co_moeda IS NOT NULL")
+    aligned = align_versions(coded, steps, FEED_DAY, "extracted_at", "previous_extracted_at")
     code = [*RAW_BATCH, "co_moeda", "previous_extracted_at"]
     kind = """CASE WHEN NOT bool_or(in_earlier) THEN 'added'
                    WHEN NOT bool_or(in_later) THEN 'removed'
@@ -103,7 +106,8 @@ def frequent_bad_texts(raw: DataFrame, share: float = 0.02) -> DataFrame:
     texts = ", ".join(f"if({is_bad(name, parse(name))}, {name}, NULL)" for name, parse in parsers.items())
     sketch = f"approx_top_k(text, {ceil(2 / share)}, {ceil(100 / share)})"
     return (
-        raw.selectExpr(f"explode(array({texts})) AS text")
+        spread(raw)
+        .selectExpr(f"explode(array({texts})) AS text")
         .where("text IS NOT NULL")
         .selectExpr(f"{sketch} AS frequent", "count(*) AS total")
         .selectExpr("inline(frequent) AS (bad_text, approx_count)", "total")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedledger.functions.fields import INTEGER, POINT_NUMBER, is_blank, matches
+from feedledger.functions.fields import INTEGER, POINT_NUMBER, is_blank, spells
 from feedledger.functions.responses import HAS_FILE, file_lines
 from feedledger.functions.times import QUOTE_DATE
 from feedledger.operators.components import connected_groups
@@ -31,7 +31,8 @@ _DIGEST = "if(length(content) > 0, unhex(sha2(content, 256)), NULL)"
 def first_lines(fetches: DataFrame, count: int = 5) -> DataFrame:
     """The first lines of each feed's most recent file, with the fields as written."""
     latest = greatest_row(downloaded_files(fetches), ["feed_id"], ["run_date", *FETCH_ORDER])
-    return read_lines(latest).where(f"line_no <= {count}").select("feed_id", "line_no", "fetch_id", "run_date", *FILE_FIELDS)
+    lines = read_lines(latest).where(f"line_no <= {count}")
+    return lines.select("feed_id", "line_no", "fetch_id", "run_date", *FILE_FIELDS)
 
 
 def field_types(fetches: DataFrame) -> DataFrame:
@@ -42,8 +43,8 @@ def field_types(fetches: DataFrame) -> DataFrame:
 
     def summary(field: str) -> str:
         rank = f"""CASE WHEN {is_blank(field)} THEN 0
-                        WHEN {matches(f"trim({field})", INTEGER)} THEN 1
-                        WHEN {matches(f"trim({field})", POINT_NUMBER)} THEN 2 ELSE 3 END"""
+                        WHEN {spells(field, INTEGER)} THEN 1
+                        WHEN {spells(field, POINT_NUMBER)} THEN 2 ELSE 3 END"""
         return f"""struct('{field}' AS field_name,
                           array{_TYPES}[max({rank})] AS inferred_type,
                           count_if({is_blank(field)}) AS null_count)"""
@@ -84,9 +85,9 @@ def repeats_of_earlier_days(fetches: DataFrame) -> DataFrame:
 
 def mirror_groups(fetches: DataFrame) -> DataFrame:
     """Group the feeds that served the same bytes for the same day, directly or through a chain of others."""
-    served = fetches.selectExpr("feed_id", f"if({HAS_FILE} AND length(content) > 0, run_date, NULL) AS day", "content")
-    served = served.selectExpr("feed_id", "day", f"if(day IS NULL, NULL, {_DIGEST}) AS digest")
-    return connected_groups(served, "feed_id", ["day", "digest"]).withColumnRenamed("root", "group_id")
+    served = fetches.selectExpr("feed_id", f"if({HAS_FILE}, {_DIGEST}, NULL) AS digest", "run_date")
+    served = served.withColumn("run_date", F.expr("if(digest IS NULL, NULL, run_date)"))
+    return connected_groups(served, "feed_id", ["run_date", "digest"]).withColumnRenamed("root", "group_id")
 
 
 def compare_with_target(fetches: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -94,7 +95,8 @@ def compare_with_target(fetches: DataFrame, quotes: DataFrame) -> DataFrame:
 
     A sell rate counts as changed only beyond a millionth, which is more than staging as floats does to it.
     """
-    in_files = loadable(read_lines(newest_files(fetches))).selectExpr(*FEED_DAY, "co_moeda", "tx_venda", "true AS filed")
+    lines = loadable(read_lines(newest_files(fetches)))
+    in_files = lines.selectExpr(*FEED_DAY, "co_moeda", "tx_venda", "true AS filed")
     in_table = quotes.selectExpr("feed_id", f"{QUOTE_DATE} AS run_date", "co_moeda", "tx_venda", "false AS filed")
     days = fetches.where(HAS_FILE).select(FEED_DAY).distinct()
     changed = "stored_rate IS NULL OR abs(stored_rate - file_rate) * 1000000 > abs(file_rate)"

@@ -8,8 +8,10 @@ WITH filed AS (
 ), codes AS (
   SELECT * FROM filed FULL JOIN held USING (feed_id, run_date, co_moeda)
 )
-SELECT feed_id, run_date, coalesce(sum(in_file), 0)::BIGINT AS file_rows, coalesce(sum(in_table), 0)::BIGINT AS stored_rows,
-       count(in_file) FILTER (in_table IS NULL) AS only_in_file, count(in_table) FILTER (in_file IS NULL) AS only_in_table,
+SELECT feed_id, run_date, coalesce(sum(in_file), 0)::BIGINT AS file_rows,
+       coalesce(sum(in_table), 0)::BIGINT AS stored_rows,
+       count(in_file) FILTER (in_table IS NULL) AS only_in_file,
+       count(in_table) FILTER (in_file IS NULL) AS only_in_table,
        count(in_file + in_table)
          FILTER (stored_rate IS NULL OR abs(stored_rate - file_rate) * 1000000 > abs(file_rate)) AS changed_codes,
        file_rows <> stored_rows OR greatest(only_in_file, only_in_table, changed_codes) > 0 AS needs_reload

@@ -14,7 +14,7 @@ _STORED_DAY = ["feed_id", "quote_date"]
 # Far above the error of doubles and far below the eighth place, so that a price exactly at the limit passes.
 _ROUNDING_ALLOWANCE = 1e-14
 
-# 2**14 registers give a standard error of about 0.8%.
+# A sketch of the 2**14 lowest hashes is exact up to that many items, and has a standard error of 0.8% beyond.
 _SKETCH_BITS = 14
 
 
@@ -71,7 +71,8 @@ def spread_quantiles(quotes: DataFrame, rank_error: float = 0.001) -> DataFrame:
 def monthly_coverage(quotes: DataFrame) -> DataFrame:
     """The estimated numbers of feeds, rate series and series-days for each month, and for ``all`` of them.
 
-    The table is sketched once; the overall figures come from merging the months' sketches.
+    The table is sketched once; the overall figures come from merging the months' sketches. They are
+    theta sketches because the estimate of Spark's HLL sketch changes with the order of the rows.
     """
     counted = {
         "approx_feeds": "feed_id",
@@ -83,7 +84,7 @@ def monthly_coverage(quotes: DataFrame) -> DataFrame:
         .groupBy(F.expr("trunc(quote_date, 'month') AS month_start"))
         .agg(
             F.expr("count(*) AS row_count"),
-            *(F.expr(f"hll_sketch_agg({item}, {_SKETCH_BITS}) AS {name}") for name, item in counted.items()),
+            *(F.expr(f"theta_sketch_agg({item}, {_SKETCH_BITS}) AS {name}") for name, item in counted.items()),
         )
     )
     return (
@@ -91,7 +92,7 @@ def monthly_coverage(quotes: DataFrame) -> DataFrame:
         .groupBy("period_name")
         .agg(
             F.expr("sum(row_count) AS row_count"),
-            *(F.expr(f"hll_sketch_estimate(hll_union_agg({name})) AS {name}") for name in counted),
+            *(F.expr(f"theta_sketch_estimate(theta_union_agg({name}, {_SKETCH_BITS})) AS {name}") for name in counted),
         )
     )
 

@@ -57,8 +57,8 @@ def cross_rate_tables(quotes: DataFrame, codes_per_block: int = CODES_PER_BLOCK)
     banded = look_up(closes, sizes, ["feed_id"]).selectExpr(
         "*", "pmod(hash(co_moeda), bands) AS own_band", "explode(sequence(0, bands - 1)) AS other_band"
     )
-    sold = banded.selectExpr(
-        "feed_id", "own_band AS down", "other_band AS across", "co_moeda AS from_code", "close_rate AS from_close", "quote_date"
+    sold = banded.withColumnsRenamed(
+        {"own_band": "down", "other_band": "across", "co_moeda": "from_code", "close_rate": "from_close"}
     )
     bought = banded.selectExpr(
         "feed_id", "other_band AS down", "own_band AS across", "co_moeda AS to_code", "close_rate AS to_close"
@@ -69,5 +69,6 @@ def cross_rate_tables(quotes: DataFrame, codes_per_block: int = CODES_PER_BLOCK)
         sold.repartition(tasks, *block)
         .join(bought.repartition(tasks, *block), block)
         .where("from_code != to_code")
-        .selectExpr("feed_id", "from_code", "to_code", "quote_date", "double(from_close) / double(to_close) AS cross_rate")
+        .withColumn("cross_rate", F.expr("double(from_close) / double(to_close)"))
+        .select("feed_id", "from_code", "to_code", "quote_date", "cross_rate")
     )

@@ -4,20 +4,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedledger.functions.times import QUOTE_DATE
-from feedledger.operators.changes import align_versions, membership_changes
 from feedledger.operators.components import connected_groups
-from feedledger.rates.closes import along_series, with_stretch_numbers
+from feedledger.operators.groups import look_up
+from feedledger.rates.closes import with_stretch_numbers
 from feedledger.schemas import LABELS, SERIES, SERIES_DAY
 
 
 def roster_changes(quotes: DataFrame) -> DataFrame:
-    """The codes that ``joined`` or ``left`` a feed since its previous day with stored rows."""
-    quoted = quotes.where("dt_referencia IS NOT NULL").selectExpr(*SERIES, f"{QUOTE_DATE} AS quote_date")
-    previous = F.lag("quote_date").over(Window.partitionBy("feed_id").orderBy("quote_date"))
-    steps = quoted.select("feed_id", "quote_date").distinct().withColumn("previous_date", previous)
-    aligned = align_versions(quoted, steps, ["feed_id"], "quote_date", "previous_date")
-    return membership_changes(aligned, "joined", "left").select(
-        "feed_id", "quote_date", "co_moeda", "previous_date", "change_kind"
+    """The codes that ``joined`` or ``left`` a feed since its previous day with stored rows.
+
+    Each series is reduced to its set of days, which the calendar bounds, and walked along its feed's days.
+    """
+    dated = quotes.where("dt_referencia IS NOT NULL").selectExpr(*SERIES, f"{QUOTE_DATE} AS day")
+    series = dated.groupBy(SERIES).agg(F.expr("collect_set(day) AS quoted"))
+    feed_days = dated.select("feed_id", "day").distinct()
+    feeds = feed_days.groupBy("feed_id").agg(F.expr("sort_array(collect_list(day)) AS loaded"))
+    return (
+        look_up(series, feeds, ["feed_id"])
+        .where("size(quoted) < size(loaded)")
+        .selectExpr("*", "posexplode(loaded) AS (place, quote_date)")
+        .selectExpr("*", "get(loaded, place - 1) AS previous_date", "array_contains(quoted, quote_date) AS listed")
+        .where("listed != array_contains(quoted, previous_date)")
+        .selectExpr("feed_id", "quote_date", "co_moeda", "previous_date", "if(listed, 'joined', 'left') AS change_kind")
     )
 
 

@@ -7,7 +7,7 @@ from math import ceil
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedledger.operators.groups import look_up
@@ -20,9 +20,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CODE_DAY = ["co_moeda", "quote_date"]
 CODES_PER_BLOCK = 128
+TOLERANCE = Decimal("0.02")
 
 
-def consensus(quotes: DataFrame, tolerance: Decimal = Decimal("0.02")) -> DataFrame:
+def consensus(quotes: DataFrame, tolerance: Decimal = TOLERANCE) -> DataFrame:
     """The exact median of the feeds' closes of each code and day, and how many are over ``tolerance`` from it."""
     closes = materialize(daily_closes(quotes).drop("feed_id"))
     return (
@@ -33,7 +34,29 @@ def consensus(quotes: DataFrame, tolerance: Decimal = Decimal("0.02")) -> DataFr
             F.expr("double(max(median)) AS consensus_rate"),
             F.expr("min(close_rate) AS low_close"),
             F.expr("max(close_rate) AS high_close"),
-            F.expr(f"count_if(abs(close_rate - median) > {tolerance} * median) AS outlier_feeds"),
+            F.expr(f"count_if({_is_outlier(tolerance)}) AS outlier_feeds"),
+        )
+    )
+
+
+def feed_gaps(quotes: DataFrame, tolerance: Decimal = TOLERANCE, least_feeds: int = 3) -> DataFrame:
+    """For each feed, how often and how far its closes stray from the consensus of at least ``least_feeds`` feeds.
+
+    Gaps are shares of the consensus rate. ``mean_gap`` is signed and leaves out the outliers, so it
+    shows whether a feed usually quotes high or low.
+    """
+    closes = materialize(daily_closes(quotes))
+    agreed = group_medians(closes, CODE_DAY, "close_rate").where(f"value_count >= {least_feeds}")
+    gap = "double(close_rate - median) / double(median)"
+    return (
+        look_up(closes, agreed, CODE_DAY, "inner")
+        .selectExpr("feed_id", f"{gap} AS gap", f"{_is_outlier(tolerance)} AS outlier")
+        .groupBy("feed_id")
+        .agg(
+            F.expr("count(*) AS compared_closes"),
+            F.expr("count_if(outlier) AS outlier_closes"),
+            F.expr("avg(gap) FILTER (WHERE NOT outlier) AS mean_gap"),
+            F.expr("max(abs(gap)) AS widest_gap"),
         )
     )
 
@@ -75,27 +98,28 @@ def correlations(quotes: DataFrame, least_days: int = 20, codes_per_block: int =
     )
 
 
+def _is_outlier(tolerance: Decimal) -> str:
+    return f"abs(close_rate - median) > {tolerance} * median"
+
+
 def _correlate_block(rows: pd.DataFrame, down: int, across: int, least_days: int) -> pd.DataFrame:
     table = rows.pivot(index=["band", "co_moeda"], columns="quote_date", values="log_return")
     bands, codes = (table.index.get_level_values(level).to_numpy() for level in range(2))
     left, right = bands == down, bands == across
     known = table.notna().to_numpy(float)
+    days = known[left] @ known[right].T
 
-    def over_common_days(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        return first[left] @ second[right].T
-
-    days = over_common_days(known, known)
-
-    def scatter(values: np.ndarray) -> np.ndarray:
-        """The product of the two codes' variances on their common days, each times the square of that count."""
-        own = days * over_common_days(values**2, known) - over_common_days(values, known) ** 2
-        return own * (days * over_common_days(known, values**2) - over_common_days(known, values) ** 2)
+    def moments(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each pair on its common days, the covariance and the product of the variances, up to a factor."""
+        left_sum, right_sum = values[left] @ known[right].T, known[left] @ values[right].T
+        left_variance = days * (values[left] ** 2 @ known[right].T) - left_sum**2
+        right_variance = days * (known[left] @ values[right].T ** 2) - right_sum**2
+        return days * (values[left] @ values[right].T) - left_sum * right_sum, left_variance * right_variance
 
-    centred = table.sub(table.median(axis=1), axis=0).fillna(0).to_numpy()
-    together = days * over_common_days(centred, centred) - over_common_days(centred, known) * over_common_days(known, centred)
+    covariance, variances = moments(table.sub(table.median(axis=1), axis=0).fillna(0).to_numpy())
     # Sums of small whole numbers are exact, so ranks tell a constant series from rounding noise.
-    varied = scatter(table.rank(axis=1, method="dense").fillna(0).to_numpy()) > 0
-    correlation = np.clip(together / np.sqrt(np.where(varied, scatter(centred), np.nan)), -1, 1)
+    _, rank_variances = moments(table.rank(axis=1, method="dense").fillna(0).to_numpy())
+    correlation = np.clip(covariance / np.sqrt(np.where(rank_variances > 0, variances, np.nan)), -1, 1)
 
     first, second = np.meshgrid(codes[left], codes[right], indexing="ij")
     wanted = (days >= least_days) & ((first < second) | (down != across))

@@ -66,6 +66,11 @@ def consensus_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.consensus(read_table(spark, data_dir, "stored_quotes"))
 
 
+def feed_consensus_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which feeds stray from the consensus, how often and to which side."""
+    return market.feed_gaps(read_table(spark, data_dir, "stored_quotes"))
+
+
 def currency_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which currencies move together, by the daily returns of their consensus rates."""
     return market.correlations(read_table(spark, data_dir, "stored_quotes"))

@@ -64,7 +64,8 @@ def rolling_statistics(quotes: DataFrame, span: int = 20) -> DataFrame:
     return (
         daily_closes(quotes)
         .withColumn("level", F.expr("double(close_rate)"))
-        .selectExpr("*", f"ln(level / lag(level) OVER ({series})) AS log_return", f"row_number() OVER ({series}) AS seen")
+        .withColumn("log_return", F.expr(f"ln(level / lag(level) OVER ({series}))"))
+        .withColumn("seen", F.expr(f"row_number() OVER ({series})"))
         .selectExpr(
             *SERIES_DAY,
             "close_rate",

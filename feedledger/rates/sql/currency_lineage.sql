@@ -1,7 +1,8 @@
 WITH RECURSIVE symbols AS (
   SELECT DISTINCT feed_id, co_moeda, no_moeda FROM stored_quotes WHERE no_moeda <> ''
 ), links AS (
-  SELECT DISTINCT feed_id, a.co_moeda AS here, b.co_moeda AS there FROM symbols a JOIN symbols b USING (feed_id, no_moeda)
+  SELECT DISTINCT feed_id, a.co_moeda AS here, b.co_moeda AS there
+  FROM symbols a JOIN symbols b USING (feed_id, no_moeda)
 ), reach(feed_id, co_moeda, reached) AS (
   SELECT DISTINCT feed_id, co_moeda, co_moeda FROM stored_quotes
   UNION

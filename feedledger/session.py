@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One load generates more classes than the usual 100, which a stream would compile anew for each batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -41,6 +43,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.set(name, value)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a step should use when it has to choose the number itself."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -54,7 +61,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         root = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not root and context.master.partition("[")[0] != "local":
+        if not root and not is_local(spark):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(root or tempfile.mkdtemp(prefix="feedledger-"))
     return context.getCheckpointDir()

@@ -11,7 +11,7 @@ from feedledger.functions.times import file_name
 from feedledger.operators.cleaning import select_columns
 from feedledger.operators.ordered import number_rows
 from feedledger.schemas import AUDIT_LOG, ddl
-from feedledger.sinks.locations import Folder, write_parquet
+from feedledger.sinks.locations import Folder, highest_id, write_parquet
 
 AUDIT_ID = "co_controle_execucao"
 
@@ -56,8 +56,8 @@ class AuditTable:
         A run has ``feed_id``, ``dt_execucao`` and what ``describe_runs`` needs. Appending under a
         ``key`` that has been written before changes nothing, which makes a replay harmless.
         """
-        highest = self.rows().selectExpr(f"coalesce(max({AUDIT_ID}), 0)").first()[0]
-        entries = describe_runs(number_rows(runs, order, AUDIT_ID, first=highest + 1))
+        next_id = highest_id(self.spark, self._folder.path, AUDIT_ID) + 1
+        entries = describe_runs(number_rows(runs, order, AUDIT_ID, first=next_id))
         return self._append_once(entries, key or uuid.uuid4().hex)
 
     def _append_once(self, entries: DataFrame, key: str) -> DataFrame:

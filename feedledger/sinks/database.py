@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from feedledger.operators.cleaning import select_columns
-from feedledger.schemas import LABEL_WIDTH, Schema
+from feedledger.schemas import LABEL_WIDTH, Schema, ddl
 
 _WRITE_ATTEMPTS = 3
 _NULL_STAND_IN = "<null>"
@@ -28,9 +28,10 @@ class Dialect:
 DIALECTS = {
     "mysql": Dialect(timestamp="DATETIME(6)", identity="AUTO_INCREMENT"),
     "postgresql": Dialect(),
-    # Derby measures text in UTF-16 units, and refuses the CLOB-typed nulls that Spark sends it for text.
+    # Derby measures text in UTF-16 units, so the width is left to ``conform``. It also refuses the
+    # CLOB-typed nulls that Spark sends it for text.
     "derby": Dialect(
-        label=f"VARCHAR({2 * LABEL_WIDTH})",
+        label="VARCHAR(32672)",
         number_as_text="TRIM(CHAR({}))",
         concatenate=" || ".join,
         takes_null_text=False,
@@ -39,9 +40,16 @@ DIALECTS = {
 
 
 class Database:
-    """``properties`` go to JDBC as they are, and ``connections`` limits how many tasks use it at once."""
-
-    def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, connections: int = 8):
+    """``properties`` go to JDBC as they are. ``readers`` and ``writers`` limit the connections in use at once."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        url: str,
+        properties: Mapping[str, str] | None = None,
+        readers: int = 8,
+        writers: int = 8,
+    ):
         product = url.removeprefix("jdbc:").partition(":")[0]
         if product not in DIALECTS:
             raise ValueError(f"no dialect for {product!r}; known are {', '.join(DIALECTS)}")
@@ -49,7 +57,8 @@ class Database:
         self.dialect = DIALECTS[product]
         self._url = url
         self._properties = dict(properties or {})
-        self._connections = connections
+        self._readers = readers
+        self._writers = writers
 
     @contextmanager
     def transaction(self) -> Iterator[Callable[[str], int]]:
@@ -64,18 +73,17 @@ class Database:
                 connection.rollback()
                 raise
 
-    def create_table(self, table: str, columns: Mapping[str, str], indexed: Sequence[str] = ()) -> None:
-        """Create a table, with an index on the given columns, unless it exists."""
-        with closing(self._connect()) as connection:
-            catalog = connection.getMetaData()
-            name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
-            with closing(catalog.getTables(connection.getCatalog(), connection.getSchema(), name, None)) as found:
-                if found.next():
-                    return
-        with self.transaction() as execute:
-            execute(f"CREATE TABLE {table} ({', '.join(f'{name} {kind}' for name, kind in columns.items())})")
-            if indexed:
-                execute(f"CREATE INDEX {table}_lookup ON {table} ({', '.join(indexed)})")
+    def create_table(self, table: str, columns: Mapping[str, str]) -> None:
+        """Create a table unless it exists."""
+        if not self._is_listed("getTables", table, None):
+            with self.transaction() as execute:
+                execute(f"CREATE TABLE {table} ({ddl(columns)})")
+
+    def create_index(self, table: str, columns: Sequence[str]) -> None:
+        """Index a table unless it has an index of any kind."""
+        if not self._is_listed("getIndexInfo", table, False, True):
+            with self.transaction() as execute:
+                execute(f"CREATE INDEX {table}_lookup ON {table} ({', '.join(columns)})")
 
     def count(self, table: str) -> int:
         with closing(self._connect()) as connection, closing(connection.createStatement()) as statement:
@@ -106,13 +114,22 @@ class Database:
 
     def read(self, table: str, schema: Schema, split_by: str) -> DataFrame:
         """The table, read side by side in shares of a whole-number column that is never null."""
-        shares = [f"ABS(MOD({split_by}, {self._connections})) = {share}" for share in range(self._connections)]
+        shares = [f"ABS(MOD({split_by}, {self._readers})) = {share}" for share in range(self._readers)]
         reader = self.spark.read.options(preferTimestampNTZ=True, fetchsize=10_000)
         rows = reader.jdbc(self._url, table, predicates=shares, properties=self._properties)
         return select_columns(rows.toDF(*(name.lower() for name in rows.columns)), schema)
 
+    def _is_listed(self, listing: str, table: str, *options: object) -> bool:
+        """Whether one of JDBC's catalog listings has an entry for the table."""
+        with closing(self._connect()) as connection:
+            catalog = connection.getMetaData()
+            name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
+            place = connection.getCatalog(), connection.getSchema(), name
+            with closing(getattr(catalog, listing)(*place, *options)) as entries:
+                return entries.next()
+
     def _insert(self, table: str, rows: DataFrame) -> None:
-        writer = rows.write.options(numPartitions=self._connections, batchsize=10_000)
+        writer = rows.write.options(numPartitions=self._writers, batchsize=5000)
         writer.jdbc(self._url, table, "append", self._properties)
 
     def _connect(self):

@@ -6,6 +6,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedledger.session import session_settings
+
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows in place of whatever the location held, and return them as read back from it."""
@@ -13,6 +15,22 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_routed(rows: DataFrame, path: str, route: str) -> DataFrame:
+    """Like ``write_parquet``, with a separate output folder for each of the few values of ``route``, in one pass."""
+    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", route)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
+def highest_id(spark: SparkSession, path: str, column: str) -> int:
+    """The greatest id in a Parquet folder, 0 if it is absent or empty. Only the files' footers are read."""
+    if not Folder(spark, path).exists():
+        return 0
+    from_footers = {"spark.sql.parquet.aggregatePushdown": "true", "spark.sql.sources.useV1SourceList": ""}
+    with session_settings(spark, from_footers):
+        ids = spark.read.schema(f"{column} bigint").option("recursiveFileLookup", True).parquet(path)
+        return ids.selectExpr(f"max({column})").first()[0] or 0
+
+
 class Folder:
     """The few things that tables need of their folder besides Spark's readers and writers."""
 
@@ -46,7 +64,7 @@ class Folder:
 
     @contextmanager
     def draft(self) -> Iterator[str]:
-        """The name of a new subfolder that readers ignore. It is removed only if the block succeeds."""
+        """A new place in the folder that readers ignore. It is removed only if the block succeeds."""
         name = f"_draft-{uuid.uuid4().hex}"
-        yield name
+        yield f"{name}/rows"
         self._files.delete(self._hadoop_path(self / name), True)

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import Self
 
@@ -9,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedledger.operators.cleaning import select_columns
+from feedledger.operators.groups import look_up
 from feedledger.schemas import Schema, ddl
-from feedledger.session import materialize, session_settings
+from feedledger.session import materialize, session_settings, task_count
 from feedledger.sinks.locations import Folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -45,7 +47,7 @@ class PartitionedTable:
     def open(self) -> Self:
         """Get ready to write: create the table if it is absent, and finish a change that was cut short."""
         if not self._folder.exists():
-            self._write_empty(_NULL_PARTITION)
+            self._write_empty(self._folder / f"{self.layout.partition}={_NULL_PARTITION}")
         elif pending := self._folder.read_note(_PENDING):
             self._publish(**json.loads(pending))
         return self
@@ -59,9 +61,7 @@ class PartitionedTable:
         paths = [self._folder.path] if partitions is None else self._existing(partitions)
         if not paths or not self._folder.exists():
             return select_columns(self.spark.range(0).limit(0), self._schema)
-        # Spark would otherwise start a task for every folder that it lists.
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": self.spark.sparkContext.defaultParallelism}
-        with session_settings(self.spark, listing):
+        with _many_files(self.spark):
             return self.spark.read.schema(ddl(self._schema)).option("basePath", self._folder.path).parquet(*paths)
 
     def near(self, keys: DataFrame) -> DataFrame:
@@ -83,18 +83,12 @@ class PartitionedTable:
         """
         keys = self._with_partition(keys)
         touched = self._partitions(keys)
-        content = self.read(touched).join(keys, keys.columns, "left_anti")
-        if rows is None:
-            self._rewrite(touched, content)
-            return
-        rows = self._shaped(rows)
-        inside = self._is_in(touched)
-        elsewhere = not rows.where(f"NOT {inside}").isEmpty()
-        self._rewrite(touched, content.unionByName(rows.where(inside)))
-        if elsewhere:
-            self._write(rows.where(f"NOT {inside}"), "append")
-
-    def merge(self, rows: DataFrame, key: Sequence[str], settle: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        content = look_up(self.read(touched), keys.distinct(), keys.columns, "left_anti")
+        self._rewrite(touched, content if rows is None else content.unionByName(self._shaped(rows)))
+
+    def merge(
+        self, rows: DataFrame, key: Sequence[str], settle: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
         """Keep one row per key. ``rows`` has one per key too, and wins over what is stored.
 
         With ``settle``, the stored and the new row of each key are reduced to one by that function.
@@ -117,33 +111,36 @@ class PartitionedTable:
         the table and noted as pending, and ``open`` can publish it again.
         """
         if not self._existing(partitions):
-            self._write(content, "overwrite")
+            self._write(content, "append")
             return
-        with self._folder.draft() as draft:
-            content.write.parquet(self._folder / f"{draft}/rows")
-            self._folder.write_note(_PENDING, json.dumps({"draft": draft, "partitions": partitions}))
-            self._publish(draft, partitions)
-
-    def _publish(self, draft: str, partitions: list[str]) -> None:
-        content = self.spark.read.schema(ddl(self._schema)).parquet(self._folder / f"{draft}/rows")
-        self._write(content, "overwrite")
+        with self._folder.draft() as draft, _many_files(self.spark):
+            content.write.option("parquet.enable.dictionary", False).parquet(self._folder / draft)
+            filled = self._partitions(self._drafted(draft))
+            change = {"draft": draft, "partitions": partitions, "emptied": sorted({*partitions} - {*filled})}
+            self._folder.write_note(_PENDING, json.dumps(change))
+            self._publish(**change)
+            if elsewhere := sorted({*filled} - {*partitions}):
+                self._write(self._drafted(draft).where(self._is_in(elsewhere)), "append")
+
+    def _publish(self, draft: str, partitions: list[str], emptied: list[str]) -> None:
+        self._write(self._drafted(draft).where(self._is_in(partitions)), "overwrite")
         # Spark overwrites only the partitions that it has rows for.
-        for emptied in set(partitions).difference(self._partitions(content)):
-            if self._existing([emptied]):
-                self._write_empty(emptied)
+        for path in self._existing(emptied):
+            self._write_empty(path)
         self._folder.write_note(_PENDING, "")
 
+    def _drafted(self, draft: str) -> DataFrame:
+        return self.spark.read.schema(ddl(self._schema)).parquet(self._folder / draft)
+
     def _write(self, rows: DataFrame, mode: str) -> None:
         """Rebalancing splits a large partition over tasks and keeps a small one in one file."""
         partition = self.layout.partition
         writer = rows.hint("rebalance", partition).sortWithinPartitions(partition, *self.layout.sorted_by).write
-        # Opening a file costs more than filling a small one, so many small partitions need many tasks too.
-        with session_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}):
+        with _many_files(rows.sparkSession):
             writer.option("partitionOverwriteMode", "dynamic").parquet(self._folder.path, mode, partition)
 
-    def _write_empty(self, partition: str) -> None:
-        empty = self.read([]).drop(self.layout.partition)
-        empty.write.mode("overwrite").parquet(self._folder / f"{self.layout.partition}={partition}")
+    def _write_empty(self, path: str) -> None:
+        self.read([]).drop(self.layout.partition).write.mode("overwrite").parquet(path)
 
     def _shaped(self, rows: DataFrame) -> DataFrame:
         return self._with_partition(select_columns(rows, self.layout.columns))
@@ -153,17 +150,33 @@ class PartitionedTable:
             return rows
         return rows.withColumn(self.layout.partition, F.expr(self.layout.partition_sql))
 
-    @property
-    def _partition_name(self) -> str:
-        return f"coalesce(cast({self.layout.partition} AS string), '{_NULL_PARTITION}')"
-
     def _partitions(self, rows: DataFrame) -> list[str]:
-        names = rows.select(self.layout.partition).distinct().selectExpr(self._partition_name)
-        return sorted(name for (name,) in names.collect())
+        """The partitions of the rows, as they are spelled in folder names."""
+        name = f"coalesce(cast({self.layout.partition} AS string), '{_NULL_PARTITION}')"
+        return sorted(row[0] for row in rows.select(self.layout.partition).distinct().selectExpr(name).collect())
 
     def _is_in(self, partitions: list[str]) -> str:
-        return f"({self._partition_name} IN ({', '.join(map(repr, partitions))}))" if partitions else "false"
+        values = [f"cast('{name}' AS {self.layout.partition_type})" for name in partitions if name != _NULL_PARTITION]
+        listed = f"{self.layout.partition} IN ({', '.join(values) or 'NULL'})"
+        return f"{listed} OR {self.layout.partition} IS NULL" if _NULL_PARTITION in partitions else listed
 
     def _existing(self, partitions: Iterable[object]) -> list[str]:
         names = {f"{self.layout.partition}={partition}" for partition in partitions}
         return [self._folder / name for name in sorted(names) if self._folder.exists(name)]
+
+
+def _many_files(spark: SparkSession) -> AbstractContextManager:
+    """Settings under which many partitions of very different sizes are shared evenly among tasks."""
+    return session_settings(
+        spark,
+        {
+            # List folders with a task per core, not a task per folder.
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+            # Pack files into splits by their real size, so that the largest do not end up together.
+            "spark.sql.files.openCostInBytes": "128k",
+            # Deal partitions out in fine pieces, and to all cores even when they are tiny, since
+            # opening a file costs more than filling a small one.
+            "spark.sql.adaptive.coalescePartitions.initialPartitionNum": max(256, task_count(spark)),
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+        },
+    )

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedledger.operators.changes import align_versions, membership_changes
+from feedledger.operators.changes import align_versions, presence
 from feedledger.operators.groups import look_up
 from feedledger.operators.ordered import with_previous
 from feedledger.schemas import POLL_ORDER
 from feedledger.session import materialize
 from feedledger.snapshots.validator import POLL, bodies
-from feedledger.sources.json_records import scan_json_records
+from feedledger.sources.json_records import scan_json_keys, scan_json_records
 
 
 def record_fields(snapshots: DataFrame) -> DataFrame:
@@ -20,30 +20,27 @@ def record_fields(snapshots: DataFrame) -> DataFrame:
 
 def endpoint_columns(snapshots: DataFrame) -> DataFrame:
     """Every key of an endpoint's records, with how many of them hold a string, nothing or something else in it."""
-    records = scan_json_records(bodies(snapshots).select("endpoint_id", "body"))
-    # A record is counted at its first field, or at the row of nulls that stands for an empty one.
-    tallies = materialize(
-        records.selectExpr("endpoint_id", "quoted", "posexplode_outer(fields) AS (place, field_name, text)")
+    keys = materialize(scan_json_keys(bodies(snapshots).drop("fetched_at")))
+    sizes = keys.select("endpoint_id", "snapshot_id", "records").distinct()
+    tallies = (
+        keys.where("field_name IS NOT NULL")
         .groupBy("endpoint_id", "field_name")
-        .agg(
-            F.expr("count_if(coalesce(place, 0) = 0) AS opened"),
-            F.expr("count_if(quoted[place]) AS strings"),
-            F.expr("count(text) AS filled"),
-        )
+        .agg(F.expr("sum(strings) AS strings"), F.expr("sum(others) AS others"))
     )
-    totals = tallies.groupBy("endpoint_id").agg(F.expr("sum(opened) AS records"))
-    return look_up(tallies.where("field_name IS NOT NULL"), totals, ["endpoint_id"]).selectExpr(
-        "endpoint_id", "field_name", "records", "strings", "records - filled AS nulls", "filled - strings AS others"
+    totals = sizes.groupBy("endpoint_id").agg(F.expr("sum(records) AS records"))
+    return look_up(tallies, totals, ["endpoint_id"]).selectExpr(
+        "endpoint_id", "field_name", "records", "strings", "records - strings - others AS nulls", "others"
     )
 
 
 def column_drift(snapshots: DataFrame) -> DataFrame:
     """The keys ``added`` or ``removed`` since the endpoint's previous snapshot that had any."""
-    columns = materialize(
-        scan_json_records(bodies(snapshots)).selectExpr(*POLL, "explode(map_keys(fields)) AS field_name").distinct()
-    )
+    columns = materialize(scan_json_keys(bodies(snapshots)).where("field_name IS NOT NULL").select(*POLL, "field_name"))
     steps = with_previous(columns.select(POLL).distinct(), ["endpoint_id"], POLL_ORDER, "previous_snapshot_id")
     aligned = align_versions(columns.drop("fetched_at"), steps, ["endpoint_id"], "snapshot_id", "previous_snapshot_id")
-    return membership_changes(aligned, "added", "removed").select(
-        "endpoint_id", "snapshot_id", "field_name", "previous_snapshot_id", "change_kind"
+    change = ["endpoint_id", "snapshot_id", "field_name", "previous_snapshot_id"]
+    return (
+        presence(aligned)
+        .where("in_earlier != in_later")
+        .selectExpr(*change, "if(in_later, 'added', 'removed') AS change_kind")
     )

@@ -24,7 +24,11 @@ def incidents(snapshots: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
         preceding(verdicts, ["endpoint_id"], latest_first, F.min, f"if({IS_VALID}, {turn}, NULL)", "recovery")
         .where(f"NOT {IS_VALID}")
         .groupBy("endpoint_id", "recovery")
-        .agg(F.expr(f"min({turn}) AS onset"), F.expr("max(fetched_at) AS last_invalid_at"), F.expr("count(*) AS snapshots"))
+        .agg(
+            F.expr(f"min({turn}) AS onset"),
+            F.expr("max(fetched_at) AS last_invalid_at"),
+            F.expr("count(*) AS snapshots"),
+        )
         .selectExpr(
             "endpoint_id",
             "onset.snapshot_id AS first_snapshot_id",

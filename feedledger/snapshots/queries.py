@@ -43,6 +43,11 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.record_changes(read_table(spark, data_dir, "api_snapshots"))
 
 
+def padded_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid snapshots whose count includes repeats or non-records, judged again without them."""
+    return records.padded(read_table(spark, data_dir, "api_snapshots"))
+
+
 def merge_valid_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each endpoint's newest records, merged from its valid snapshots only."""
     return records.merge_snapshots(spark, table_path(data_dir, "api_snapshots"), scratch_folder(spark, "records"))

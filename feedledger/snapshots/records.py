@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedledger.operators.changes import align_versions
-from feedledger.operators.counts import MIN_ROWS
+from feedledger.operators.counts import MIN_ROWS, count_gate
 from feedledger.operators.groups import greatest_row
 from feedledger.operators.ordered import with_previous
 from feedledger.schemas import API_SNAPSHOTS, POLL_ORDER
@@ -49,7 +49,9 @@ def record_changes(snapshots: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
     valid = materialize(judge(snapshots, min_rows)).where(IS_VALID).select(POLL)
     steps = with_previous(valid, ["endpoint_id"], POLL_ORDER, "previous_snapshot_id")
     digest = "xxhash64(sort_array(filter(map_entries(fields), field -> field.value IS NOT NULL)))"
-    records = keyed_records(snapshots, min_rows).selectExpr(*RECORD_KEY, "snapshot_id", "record_no", f"{digest} AS digest")
+    records = keyed_records(snapshots, min_rows).selectExpr(
+        *RECORD_KEY, "snapshot_id", "record_no", f"{digest} AS digest"
+    )
     kind = "CASE WHEN earlier IS NULL THEN 'inserted' WHEN later IS NULL THEN 'deleted' ELSE 'updated' END"
     change = ["endpoint_id", "snapshot_id", "report_date", "previous_snapshot_id"]
     return (
@@ -64,6 +66,34 @@ def record_changes(snapshots: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
     )
 
 
+def padded(snapshots: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
+    """The valid snapshots whose count includes elements that add nothing, with the verdict that they get without.
+
+    ``unkeyed`` elements are not records or have no ``report_date``; ``repeated`` ones have that of another.
+    """
+    dates = (
+        keyed_records(snapshots, min_rows)
+        .groupBy("snapshot_id")
+        .agg(F.expr("count(*) AS keyed"), F.expr("count(DISTINCT report_date) AS distinct_dates"))
+    )
+    counted = (
+        materialize(judge(snapshots, min_rows))
+        .where(IS_VALID)
+        .join(dates, "snapshot_id", "left")
+        .fillna(0, ["keyed", "distinct_dates"])
+        .where("distinct_dates < qtd")
+        .selectExpr(
+            "snapshot_id",
+            "endpoint_id",
+            "qtd AS elements",
+            "qtd - keyed AS unkeyed",
+            "keyed - distinct_dates AS repeated",
+            "distinct_dates AS qtd",
+        )
+    )
+    return count_gate(counted, min_rows)
+
+
 def merge_snapshots(spark: SparkSession, source: Source, table: str, min_rows: int = MIN_ROWS) -> DataFrame:
     """Merge the valid snapshots into a table of each endpoint's newest records, and return the table.
 

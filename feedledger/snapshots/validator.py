@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from feedledger.functions.json_arrays import element_count
 from feedledger.operators.counts import INVALID, INVALID_MESSAGE, MIN_ROWS, VALID, VALID_MESSAGE, count_gate
 from feedledger.operators.groups import spread
+from feedledger.operators.ordered import number_rows
 from feedledger.schemas import API_SNAPSHOTS
-from feedledger.sources.tables import Source, read_source
+from feedledger.sinks.locations import highest_id, write_routed
+from feedledger.sources.fetch import Transport
+from feedledger.sources.tables import Source, read_source, scan_parquet
 
 IS_VALID = f"verdict = '{VALID}'"
 
+ENDPOINTS = {"endpoint_id": "bigint", "url": "string"}
 POLL = ["snapshot_id", "endpoint_id", "fetched_at"]
 
 
@@ -24,7 +28,7 @@ class Verdicts(NamedTuple):
 
 def bodies(snapshots: DataFrame) -> DataFrame:
     """The snapshots' bodies, ready for parsing. The HTTP status plays no part in any verdict."""
-    return spread(snapshots.select(*POLL, "body"), "snapshot_id")
+    return spread(snapshots.select(*POLL, "body"))
 
 
 def judge(snapshots: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
@@ -32,6 +36,17 @@ def judge(snapshots: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
     return count_gate(bodies(snapshots).selectExpr(*POLL, f"{element_count('body')} AS qtd"), min_rows)
 
 
+def poll_endpoints(
+    spark: SparkSession, endpoints: Source, transport: Transport, snapshots: str, min_rows: int = MIN_ROWS
+) -> DataFrame:
+    """Ask each endpoint's ``url`` once, append the responses to the snapshot table, and return their verdicts."""
+    highest = highest_id(spark, snapshots, "snapshot_id")
+    requests = number_rows(read_source(spark, endpoints, ENDPOINTS), list(ENDPOINTS), "snapshot_id", highest + 1)
+    responses = transport(requests).selectExpr(*POLL, "http_status", "make_valid_utf8(string(content)) AS body")
+    responses.write.mode("append").parquet(snapshots)
+    return judge(scan_parquet(spark, snapshots, API_SNAPSHOTS).where(f"snapshot_id > {highest}"), min_rows)
+
+
 def run_validation(spark: SparkSession, source: Source, output: str, min_rows: int = MIN_ROWS) -> Verdicts:
     """Write the verdicts in place of earlier output, the valid and the invalid in folders of their own.
 
@@ -39,6 +54,5 @@ def run_validation(spark: SparkSession, source: Source, output: str, min_rows: i
     """
     verdicts = judge(read_source(spark, source, API_SNAPSHOTS), min_rows)
     verdicts = verdicts.withColumn("message", F.when(F.expr(IS_VALID), VALID_MESSAGE).otherwise(INVALID_MESSAGE))
-    verdicts.write.option("partitionOverwriteMode", "static").parquet(output, "overwrite", "verdict")
-    written = spark.read.schema(verdicts.schema).parquet(output).select(verdicts.columns)
+    written = write_routed(verdicts, output, "verdict")
     return Verdicts(written, written.where(IS_VALID), written.where(f"verdict = '{INVALID}'"))

@@ -37,17 +37,22 @@ def http_transport(
     credentials. The functions are nested so that executors need no copy of this package.
     """
 
-    def get(url: str) -> tuple:
+    def answer(url: str) -> tuple[int, bytes]:
+        if not url.lower().startswith(("http://", "https://")):
+            raise ValueError(f"not an HTTP address: {url}")
         try:
-            if not url.lower().startswith(("http://", "https://")):
-                raise ValueError(f"not an HTTP address: {url}")
-            with opener(url, timeout=timeout_seconds) as response:
-                answer = response.status, response.read(), None
+            response = opener(url, timeout=timeout_seconds)
         except HTTPError as refusal:
-            answer = refusal.code, None, None
+            response = refusal
+        with response:
+            return response.status, response.read()
+
+    def get(url: str) -> tuple:
+        try:
+            outcome = *answer(url), None
         except (OSError, HTTPException, ValueError) as error:
-            answer = None, None, f"{type(error).__name__}: {error}"
-        return datetime.now(UTC).replace(tzinfo=None), *answer
+            outcome = None, None, f"{type(error).__name__}: {error}"
+        return datetime.now(UTC).replace(tzinfo=None), *outcome
 
     def download(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = pa.timestamp("us"), pa.int32(), pa.binary(), pa.string()

@@ -1,16 +1,20 @@
-"""JSON array responses as one row per record, without knowing their keys in advance.
+"""JSON array responses as rows, without knowing their keys in advance.
 
 Bodies are decoded in Arrow batches because Spark's own readers lose what the reports need:
 ``from_json`` cannot tell ``7`` from ``"7"`` or an object from a string that spells one, and
 ``parse_json`` reorders nested keys and refuses repeated ones. Both rewrite numbers.
+
+A *record* is an element that is an object, and of a key that it repeats the last counts. A body
+that is not one well-formed array has no records. Columns other than ``body`` pass through.
 """
 
 import json
 import sys
-from collections.abc import Iterator
-from functools import partial
-from itertools import accumulate, chain
+from collections import Counter
+from collections.abc import Callable, Iterator
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -19,72 +23,96 @@ from pyspark.sql.types import StructType
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_RECORD = "record_no int, fields map<string, string>, quoted array<boolean>"
+# A body's records by their place among all its elements, from 1.
+_Records = dict[int, dict]
 
 
 def scan_json_records(responses: DataFrame, min_elements: int = 0) -> DataFrame:
-    """Replace ``body`` by one row for each object in it; the other columns pass through.
+    """One row per record of each body that has at least ``min_elements``, with ``record_no`` and ``fields``.
 
-    ``record_no`` is the object's place among all elements, from 1. ``fields`` maps its keys to text:
-    a string without quotes and escapes, null for null, anything else as compact JSON. The last of a
-    repeated key counts. ``quoted`` tells, in the order of ``fields``, which values are strings.
-    A body that is not a well-formed array of at least ``min_elements`` gives no rows.
+    ``fields`` maps keys to text: a string without its quotes and escapes, null for null, and
+    anything else as compact JSON.
     """
-    schema = StructType([*responses.drop("body").schema, *StructType.fromDDL(_RECORD)])
-    return responses.where("body IS NOT NULL").mapInArrow(partial(_records, min_elements=min_elements), schema)
+    return _scan(responses, _record_rows, "record_no int, fields map<string, string>", min_elements)
 
 
-class _Number(str):
-    """A JSON number, kept as it was written."""
+def scan_json_keys(responses: DataFrame) -> DataFrame:
+    """One row per body and ``field_name``, which is far less to hand to Spark than the records themselves.
 
+    Of the body's ``records``, ``strings`` hold a string under the key and ``others`` any other value
+    but null. A body whose records are all empty gives one row with a null ``field_name``.
+    """
+    return _scan(responses, _key_rows, "field_name string, records bigint, strings bigint, others bigint")
 
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
 
+def _scan(responses: DataFrame, to_columns: Callable[[_Records], list], added: str, min_elements: int = 0) -> DataFrame:
+    schema = StructType([*responses.drop("body").schema, *StructType.fromDDL(added)])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            carried = batch.drop_columns("body")
+            for row, body in enumerate(batch["body"]):
+                if columns := _decode(body.as_py(), to_columns, min_elements):
+                    repeated = carried.take(np.full(len(columns[0]), row))
+                    yield pa.record_batch([*repeated.columns, *columns], schema.names)
 
-def _elements(body: str) -> list:
+    return responses.where("body IS NOT NULL").mapInArrow(read, schema)
+
+
+def _decode(body: str, to_columns: Callable[[_Records], list], min_elements: int) -> list[pa.Array]:
     try:
-        value = json.loads(body, parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
-    except (ValueError, RecursionError):
+        elements = json.loads(body, parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
+        if not isinstance(elements, list) or len(elements) < min_elements:
+            return []
+        records = {number: element for number, element in enumerate(elements, 1) if type(element) is dict}
+        return to_columns(records) if records else []
+    # The validator, too, takes a body nested a thousand deep for malformed.
+    except (json.JSONDecodeError, RecursionError):
         return []
-    return value if isinstance(value, list) else []
+
+
+def _record_rows(records: _Records) -> list[pa.Array]:
+    bounds = np.cumsum([0, *map(len, records.values())], dtype=np.int32)
+    values = chain.from_iterable(map(dict.values, records.values()))
+    texts = [value if type(value) is str or value is None else _compact(value) for value in values]
+    fields = pa.MapArray.from_arrays(bounds, _strings(list(chain.from_iterable(records.values()))), _strings(texts))
+    return [pa.array(list(records), pa.int32()), fields]
+
+
+def _key_rows(records: _Records) -> list[pa.Array]:
+    present = Counter(chain.from_iterable(records.values()))
+    unquoted = [field for record in records.values() for field in record.items() if type(field[1]) is not str]
+    strings = present - Counter(key for key, _ in unquoted)
+    others = Counter(key for key, value in unquoted if value is not None)
+    keys = list(present) or [None]
+    counts = [len(records)] * len(keys), [strings[key] for key in keys], [others[key] for key in keys]
+    return [_strings(keys), *(pa.array(column, pa.int64()) for column in counts)]
+
+
+class _Number(str):
+    """A JSON number, kept as it was written."""
+
+
+def _refuse(constant: str) -> None:
+    raise json.JSONDecodeError("not a JSON number", constant, 0)
 
 
 def _compact(value: object) -> str:
-    if isinstance(value, _Number):
-        return str(value)
-    if isinstance(value, list):
-        return f"[{','.join(map(_compact, value))}]"
-    if isinstance(value, dict):
-        return "{" + ",".join(f"{_compact(key)}:{_compact(item)}" for key, item in value.items()) + "}"
+    match value:
+        case _Number():
+            return str(value)
+        case bool():
+            return "true" if value else "false"
+        case list():
+            return f"[{','.join(map(_compact, value))}]"
+        case dict():
+            return "{" + ",".join([f"{_compact(key)}:{_compact(item)}" for key, item in value.items()]) + "}"
     return json.dumps(value, ensure_ascii=False)
 
 
-def _texts(values: list[str | None]) -> pa.Array:
+def _strings(values: list[str | None]) -> pa.Array:
     try:
         return pa.array(values, pa.string())
     except UnicodeEncodeError:
         # JSON may escape half of a surrogate pair, which UTF-8 cannot hold.
         return pa.array([value and value.encode(errors="replace") for value in values], pa.string())
-
-
-def _records(batches: Iterator[pa.RecordBatch], min_elements: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        carried = batch.drop_columns("body")
-        for row, body in enumerate(batch["body"]):
-            elements = _elements(body.as_py())
-            records = {number: element for number, element in enumerate(elements, 1) if type(element) is dict}
-            if not records or len(elements) < min_elements:
-                continue
-            bounds = pa.array(accumulate(map(len, records.values()), initial=0), pa.int32())
-            keys = list(chain.from_iterable(records.values()))
-            values = list(chain.from_iterable(map(dict.values, records.values())))
-            texts = [value if type(value) is str or value is None else _compact(value) for value in values]
-            yield pa.record_batch(
-                {
-                    **{name: pa.repeat(carried[name][row], len(records)) for name in carried.schema.names},
-                    "record_no": pa.array(list(records), pa.int32()),
-                    "fields": pa.MapArray.from_arrays(bounds, _texts(keys), _texts(texts)),
-                    "quoted": pa.ListArray.from_arrays(bounds, pa.array([type(v) is str for v in values], pa.bool_())),
-                }
-            )

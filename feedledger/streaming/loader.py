@@ -30,7 +30,8 @@ def start_quote_loader(spark: SparkSession, arrivals: Arrivals, target: str, aud
     show that a file is out of date, since a newer file may have left its day empty.
     """
     fetches = arrivals.read(spark, QUOTE_FETCHES)
-    return arrivals.start(fetches.writeStream.foreachBatch(lambda batch, _: load_arrivals(batch, target, audit, ledger)))
+    writer = fetches.writeStream.foreachBatch(lambda batch, _: load_arrivals(batch, target, audit, ledger))
+    return arrivals.start(writer)
 
 
 def load_arrivals(batch: DataFrame, target: str, audit: str, ledger: str) -> None:

@@ -14,10 +14,22 @@ from feedledger.sinks.partitioned import Layout, PartitionedTable
 from feedledger.snapshots.validator import judge
 from feedledger.streaming.runner import Arrivals
 
-VERDICTS = {"snapshot_id": "bigint", "endpoint_id": "bigint", "fetched_at": "timestamp_ntz", "qtd": "bigint", "verdict": "string"}
+VERDICTS = {
+    "snapshot_id": "bigint",
+    "endpoint_id": "bigint",
+    "fetched_at": "timestamp_ntz",
+    "qtd": "bigint",
+    "verdict": "string",
+}
 
 LIVE_RATES = Layout(
-    {"feed_id": "bigint", "co_moeda": "int", "quote_date": "date", "extracted_at": "timestamp_ntz", "tx_venda": RATE_TYPE},
+    {
+        "feed_id": "bigint",
+        "co_moeda": "int",
+        "quote_date": "date",
+        "extracted_at": "timestamp_ntz",
+        "tx_venda": RATE_TYPE,
+    },
     "feed_bucket",
     "int",
     "pmod(hash(feed_id), 16)",
@@ -25,7 +37,13 @@ LIVE_RATES = Layout(
 )
 
 HOURLY_HEALTH = Layout(
-    {"hour_start": "timestamp_ntz", "status": "string", **dict.fromkeys(["fetches", "byte_count", "empty_responses"], "bigint")},
+    {
+        "hour_start": "timestamp_ntz",
+        "status": "string",
+        "fetches": "bigint",
+        "byte_count": "bigint",
+        "empty_responses": "bigint",
+    },
     "fetch_month",
     "date",
     "trunc(cast(hour_start AS date), 'month')",
@@ -83,7 +101,11 @@ def start_fetch_monitor(spark: SparkSession, arrivals: Arrivals, table: str) ->
             f"length({file_bytes('content')}) AS size",
         )
         .groupBy("hour_start", "status")
-        .agg(F.expr("count(*) AS fetches"), F.expr("sum(size) AS byte_count"), F.expr("count_if(size = 0) AS empty_responses"))
+        .agg(
+            F.expr("count(*) AS fetches"),
+            F.expr("sum(size) AS byte_count"),
+            F.expr("count_if(size = 0) AS empty_responses"),
+        )
     )
 
     def update(changed: DataFrame, _: int) -> None:
@@ -99,11 +121,13 @@ def start_edition_filter(spark: SparkSession, arrivals: Arrivals, table: str) ->
     memory for ever. Each batch is checked against the keys already written for its months instead.
     """
     edition = [*FEED_DAY, "sha256"]
-    files = arrivals.read(spark, QUOTE_FETCHES).where(HAS_FILE).selectExpr(*FEED_DAY, f"{file_bytes('content')} AS content")
+    fetches = arrivals.read(spark, QUOTE_FETCHES)
+    files = fetches.where(HAS_FILE).selectExpr(*FEED_DAY, f"{file_bytes('content')} AS content")
 
     def pass_on(batch: DataFrame, _: int) -> None:
         editions = PartitionedTable(batch.sparkSession, table, EDITIONS).open()
         described = batch.selectExpr("*", "sha2(content, 256) AS sha256", "length(content) AS byte_count")
-        editions.append(described.dropDuplicates(edition).join(editions.near(batch).select(edition), edition, "left_anti"))
+        passed_on = editions.near(batch).select(edition)
+        editions.append(described.dropDuplicates(edition).join(passed_on, edition, "left_anti"))
 
     return arrivals.start(files.writeStream.foreachBatch(pass_on))
