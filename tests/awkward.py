@@ -12,10 +12,13 @@ FEED_IDS = [1, 1, 1, 2, 3, -4, 2**40]
 RUN_DATES = [date(2025, 7, 31), *(date(2025, 8, day) for day in (1, 2, 13, 14, 15, 26, 29, 31))]
 CODES = [1, 2, 3, 40, -5, 2**31 - 1]
 
-ODD_DATES = ["", " ", "hoje", "31/02/2025", " 1/8/2025 ", "14/08/25", "2025-08-14", "14/08/2025\t", "01/01/0000", "5/5/1500"]
+ODD_DATES = ["", " ", "hoje", "31/02/2025", " 1/8/2025 ", "14/08/25", "2025-08-14", "14/08/2025\t"]
+ODD_DATES += ["01/01/0000", "5/5/1500"]
 ODD_CODES = ["", " ", "x", " +007 ", "-5", "2147483648", "1.0", "1\x85"]
 ODD_LABELS = ["", " ", "NA", "ÇÃO", "aaa", "LONG", "AB  ", '"A']
-ODD_RATES = ["", "  ", "s/c", "1.234,56", " 2.5 ", "1,5E-03", "-0,000000005", ",5", "5,", "NaN", "1f", "10000000", "9999999,9"]
+ODD_RATES = ["", "  ", "s/c", "1.234,56", " 2.5 ", "1,5E-03", "-0,000000005", ",5", "5,", "NaN", "1f"]
+ODD_RATES += ["10000000", "9999999,9"]
+ODD_NAMES = [None, "20250230.csv", "20250814.CSV", "20250814.csv\n", "20250814xcsv"]
 MESSAGES = [
     "Sucesso: 3 registros carregados",
     "Sucesso: 0 registros carregados",
@@ -34,7 +37,10 @@ MESSAGES = [
 
 def awkward_tables(seed):
     maker = _Maker(seed)
-    return {table: [dict(zip(columns, row, strict=True)) for row in getattr(maker, table)()] for table, columns in TABLES.items()}
+    return {
+        table: [dict(zip(columns, row, strict=True)) for row in getattr(maker, table)()]
+        for table, columns in TABLES.items()
+    }
 
 
 class _Maker(Random):
@@ -58,19 +64,21 @@ class _Maker(Random):
         ]
 
     def feeds(self):
-        starts = {1: date(2025, 5, 1), 2: date(2025, 8, 14), -4: date(2025, 8, 15), 9: date(2025, 9, 1), 8: date(2025, 8, 1)}
-        return [(feed, None, f"https://feed{feed}.example/", start) for feed, start in starts.items()]
+        starts = {1: "2025-05-01", 2: "2025-08-14", -4: "2025-08-15", 9: "2025-09-01", 8: "2025-08-01"}
+        return [(feed, None, f"https://feed{feed}.example/", date.fromisoformat(day)) for feed, day in starts.items()]
 
     def quote_fetches(self):
         bodies = [None, b"", b" \r\n", b"<html>\n<body>fora do ar; tente depois</body>"]
         for fetch_id in self.sample(range(-20, 1000), 220):
             day = self.choice(RUN_DATES)
-            lines = [";".join((self.fields(day) * 2)[: self.mostly(8, [3, 9], 0.05)]) for _ in range(self.randint(1, 5))]
+            rows = [(self.fields(day) * 2)[: self.mostly(8, [3, 9], 0.05)] for _ in range(self.randint(1, 5))]
+            lines = [";".join(row) for row in rows]
             text = self.choice(["\n", "\r\n", "\r", "\n  \n"]).join(self.mostly(lines, [lines * 2]))
             bodies.append(self.mostly(text.encode("latin-1"), bodies[:8], 0.25))
             status = self.mostly(200, [404, 500, 204, None], 0.35)
             error = self.choice([None, "timed out", "it's 🚲 " * 60])
-            yield fetch_id, self.choice(FEED_IDS), day, self.moment(self.choice(RUN_DATES[3:6])), status, bodies[-1], error
+            feed, fetched_at = self.choice(FEED_IDS), self.moment(self.choice(RUN_DATES[3:6]))
+            yield fetch_id, feed, day, fetched_at, status, bodies[-1], error
         for fetch_id, day in enumerate(RUN_DATES[:3], 1000):
             yield fetch_id, 8, day, at(day, 20), 200, b"31/07/2025;1;A;AAA;1;1;1;1", None
 
@@ -79,7 +87,8 @@ class _Maker(Random):
         for _ in range(500):
             day = self.choice(RUN_DATES)
             fields = dict(zip(FILE_FIELDS, self.fields(day)), co_moeda=self.choice(CODES))
-            rows.append((self.choice(FEED_IDS), day, self.moment(day), *(self.mostly(x, [None], 0.01) for x in fields.values())))
+            batch = self.choice(FEED_IDS), day, self.moment(day)
+            rows.append((*batch, *(self.mostly(field, [None], 0.01) for field in fields.values())))
         return self.with_repeats(rows)
 
     def staged_quotes(self):
@@ -98,7 +107,7 @@ class _Maker(Random):
         for _ in range(1200):
             day = date(2025, 7, 20) + timedelta(self.mostly(self.randrange(28), [-50, 40], 0.01))
             code = self.choice(CODES)
-            level = Decimal(5) if code == 3 else self.mostly(Decimal(5), [Decimal(x) for x in ("5.05", "5.1", "5.5", "50")], 0.4)
+            level = Decimal(5 if code == 3 else self.mostly("5", ["5.05", "5.1", "5.5", "50"], 0.4))
             rates = [level, level, Decimal(1), Decimal(1)]
             rows.append(
                 (
@@ -116,16 +125,19 @@ class _Maker(Random):
     def audit_log(self):
         for audit_id in self.sample(range(5000), 400):
             day = self.choice(RUN_DATES)
-            name = self.mostly(f"{day:%Y%m%d}.csv", [None, "20250230.csv", "20250814.CSV", "20250814.csv\n", "20250814xcsv"])
+            name = self.mostly(f"{day:%Y%m%d}.csv", ODD_NAMES)
             yield audit_id, self.choice(FEED_IDS), self.mostly(self.moment(day), [None]), name, self.choice(MESSAGES)
 
     def api_snapshots(self):
         others = [None, "", "[]", "[{}]", "[1, [2]]", '{"a": [1]}', "<html>", '[{"a": 1}] junk', '[{"a": 1', "null"]
         odd_values = [None, 7, "", True, "ç\n🚲", {"z": [1, None], "a": "é"}]
-        odd_elements = [None, 3, '{"report_date": "d1"}', {}, {"report_date": None}, {"report_date": "d2", "Final": False}]
+        odd_elements = [None, 3, '{"report_date": "d1"}', {}, {"report_date": None}]
+        odd_elements += [{"report_date": "d2", "Final": False}]
         for snapshot_id in self.sample(range(500), 50):
             elements = [
-                self.mostly({"report_date": f"d{day}", "visit_count": self.mostly("7", odd_values, 0.004)}, odd_elements, 0.004)
+                self.mostly(
+                    {"report_date": f"d{day}", "visit_count": self.mostly("7", odd_values, 0.004)}, odd_elements, 0.004
+                )
                 for day in range(self.choice([3, 999, 1000, 1001]))
             ]
             body = self.mostly(json.dumps(elements, indent=self.choice([None, 1])), others, 0.3)

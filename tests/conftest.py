@@ -5,7 +5,7 @@ import pytest
 from feedledger.operators.groups import HOT_GROUP_SETTING
 from feedledger.session import build_session, session_settings
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import Store, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -44,7 +44,12 @@ def all_groups_hot(spark):
         yield
 
 
-@pytest.fixture(params=["small groups", "hot groups"])
-def either_path(request):
-    if request.param == "hot groups":
-        request.getfixturevalue("all_groups_hot")
+@pytest.fixture(params=[0, 6, 10**6], ids=["all groups hot", "some groups hot", "no group hot"])
+def any_group_limit(spark, request):
+    with session_settings(spark, {HOT_GROUP_SETTING: request.param}):
+        yield
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    return Store(spark, tmp_path)

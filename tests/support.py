@@ -2,14 +2,19 @@
 
 import math
 from collections import Counter
+from contextlib import contextmanager
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from feedledger.schemas import RATE_TYPE, RATES, TABLES, ddl
+from feedledger.sinks.audit import AUDIT_ID, AuditTable
+from feedledger.sinks.quotes import QuoteTable
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -45,7 +50,8 @@ def quote(feed=1, code=1, day=DAY, rate="1", **changes):
 
 
 def arrow_table(table, rows):
-    return pa.Table.from_pylist(list(rows), pa.schema({name: ARROW_TYPES[kind] for name, kind in TABLES[table].items()}))
+    schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in TABLES[table].items()})
+    return pa.Table.from_pylist(list(rows), schema)
 
 
 def frame(spark, table, rows):
@@ -78,7 +84,7 @@ def run_sql(statement, data_dir, tables=TABLES):
 
 def assert_same_table(actual, expected):
     """Two Arrow tables hold the same columns, types and rows; doubles may differ in their last digits."""
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     loose = [field.name for field in actual.schema if field.type == pa.float64()]
     exact = [name for name in actual.schema.names if name not in loose]
     order = [(name, "ascending") for name in exact + loose]
@@ -89,3 +95,30 @@ def assert_same_table(actual, expected):
     for name in loose:
         for got, wanted in zip(actual[name].to_pylist(), expected[name].to_pylist()):
             assert got == wanted or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12), (name, got, wanted)
+
+
+class Store:
+    """A target and an audit table in a test's own folder."""
+
+    def __init__(self, spark, folder):
+        self.spark, self.folder = spark, folder
+        self.target, self.audit = self.path("quotes"), self.path("audit")
+
+    def path(self, name):
+        return str(self.folder / name)
+
+    def seed(self, quotes):
+        QuoteTable(self.spark, self.target).append(frame(self.spark, "stored_quotes", quotes))
+
+    def quotes(self, *columns):
+        return bag(QuoteTable(self.spark, self.target).rows(), *columns)
+
+    def messages(self):
+        return [row["ds_observacao"] for row in records(AuditTable(self.spark, self.audit).rows().orderBy(AUDIT_ID))]
+
+
+@contextmanager
+def stopping_in(owner, method, message="stopped"):
+    """Expect the block to end because a method, standing in for a crash at that point, raises."""
+    with patch.object(owner, method, side_effect=OSError(message)), pytest.raises(Exception, match=message):
+        yield
