@@ -43,7 +43,9 @@ class PublishingHabits:
             .selectExpr("*", "percentile(missed / tried, 0.5, tried) OVER (PARTITION BY weekday) AS norm")
             .where(f"abs(missed / tried - norm) > {ONE_OFF_GAP}")
         )
-        by_feed = materialize(cases.join(one_offs, "run_date", "left_anti").groupBy("feed_id", "weekday").agg(*tallies))
+        # Safe to broadcast: there is at most one row for each calendar day.
+        usual_days = cases.join(F.broadcast(one_offs), "run_date", "left_anti")
+        by_feed = materialize(usual_days.groupBy("feed_id", "weekday").agg(*tallies))
 
         # How much likelier two days of one feed are to be both missing than chance alone would make them.
         likeness = "(both_missed - rate * rate) / (rate * (1 - rate))"

@@ -22,7 +22,8 @@ def row_count(
     counts = rows.groupBy(*by).agg(F.expr(f"count(*) AS {name}"))
     if expected is None:
         return counts
-    return expected.join(counts, list(by), "left").withColumn(name, F.expr(f"coalesce({name}, 0)"))
+    # Both sides have a row per group and grow with the data, so neither is broadcast.
+    return expected.join(counts.hint("merge"), list(by), "left").withColumn(name, F.expr(f"coalesce({name}, 0)"))
 
 
 def count_gate(counts: DataFrame, min_rows: int | Column = MIN_ROWS) -> DataFrame:

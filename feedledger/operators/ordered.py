@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedledger.operators.groups import split_hot_groups
-from feedledger.session import materialize, task_count
+from feedledger.session import materialize
 
 Order = Sequence[str | Column]
 
@@ -62,8 +62,7 @@ def number_rows(rows: DataFrame, order: Order, name: str, first: int = 1) -> Dat
 
 
 def _in_ranges(rows: DataFrame, order: Order) -> DataFrame:
-    ranged = rows.repartitionByRange(task_count(rows.sparkSession), *order)
-    return ranged.withColumn("_range", F.spark_partition_id())
+    return rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
 
 
 def _earlier(by: Sequence[str], order: Order) -> WindowSpec:

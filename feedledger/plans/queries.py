@@ -12,6 +12,7 @@ from feedledger.plans.relational import QuoteDatabase
 from feedledger.plans.sandbox import Sandbox
 from feedledger.schemas import FEED_DAY
 from feedledger.sinks.audit import describe_runs
+from feedledger.sinks.database import Database
 from feedledger.sinks.quotes import QuoteTable
 from feedledger.sources.fetch import recorded_transport
 from feedledger.sources.manifest import between_days
@@ -144,10 +145,13 @@ def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.run_quarantined_load(spark, source, box.copy_quotes(), box.output("quarantine"))
 
 
-def load_into_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Promote the staged batches in an embedded database, and sum up what it then holds by feed and day."""
+def load_into_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Promote the staged batches in a database, and sum up what it then holds by feed and day.
+
+    The database must hold no quotes yet. Without one, a new embedded database is used.
+    """
     box = Sandbox(spark, data_dir)
-    tables = QuoteDatabase(box.embedded_database())
+    tables = QuoteDatabase(database or box.embedded_database())
     tables.import_history(box.source("stored_quotes"))
     tables.load(box.source("staged_quotes"))
     return (

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,8 @@ DEFAULT_SETTINGS = {
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A snapshot body can be a megabyte, and a scan holds a whole batch of rows in memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # One load generates more classes than the usual 100, which a stream would compile anew for each batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
@@ -59,11 +62,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        root = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not root and not is_local(spark):
+    named, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if named and not (in_use and in_use.rpartition("/")[0].endswith(urlparse(named).path.rstrip("/"))):
+        context.setCheckpointDir(named)
+    elif not in_use:
+        if not is_local(spark):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="feedledger-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="feedledger-"))
     return context.getCheckpointDir()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedledger.functions.responses import HAS_FILE
 from feedledger.operators.counts import row_count
-from feedledger.operators.groups import greatest_row
+from feedledger.operators.groups import greatest_row, look_up
 from feedledger.operators.quotes import loadable, stamped
 from feedledger.schemas import FEED_DAY, FETCH_ORDER, QUOTE_FETCHES
 from feedledger.session import materialize
@@ -43,7 +43,8 @@ def load_arrivals(batch: DataFrame, target: str, audit: str, ledger: str) -> Non
     spark = batch.sparkSession
     quotes, log = QuoteTable(spark, target).open(), AuditTable(spark, audit).open()
     handled = PartitionedTable(spark, ledger, LEDGER)
-    earlier = handled.near(batch).select(*HANDLED_FETCHES)
+    feed_days = batch.select(FEED_DAY).distinct()
+    earlier = look_up(handled.near(batch), feed_days, FEED_DAY, "left_semi").select(*HANDLED_FETCHES)
 
     known_files = earlier.unionByName(batch.select(*HANDLED_FETCHES)).where(HAS_FILE)
     newest = greatest_row(known_files, FEED_DAY, FETCH_ORDER).selectExpr("fetch_id", "true AS is_newest")
@@ -52,7 +53,9 @@ def load_arrivals(batch: DataFrame, target: str, audit: str, ledger: str) -> Non
 
     files = fresh.where("outcome = 'loaded'").select(*FEED_DAY, *FETCH_ORDER, "content")
     rows = materialize(stamped(loadable(read_lines(files).drop("line_no", "line_text")), "fetched_at"))
-    quotes.replace_days(files, rows)
+    # Only corrections make a day be rewritten; first files are appended to it.
+    corrected = materialize(quotes.count_days(files.select(FEED_DAY), "held").where("held > 0"))
+    quotes.replace_days(corrected, rows)
 
     runs = fresh.selectExpr(*FEED_DAY, *FETCH_ORDER, "outcome", "error_text AS error", "fetched_at AS dt_execucao")
     batch_key = batch.selectExpr("concat_ws('-', 'fetches', count(*), hex(bit_xor(xxhash64(fetch_id))))").first()[0]

@@ -10,6 +10,7 @@ from feedledger.functions.times import hour_start
 from feedledger.operators.counts import MIN_ROWS
 from feedledger.operators.groups import greatest_row
 from feedledger.schemas import API_SNAPSHOTS, FEED_DAY, QUOTE_FETCHES, RATE_TYPE, RAW_QUOTES, SERIES
+from feedledger.session import session_settings
 from feedledger.sinks.partitioned import Layout, PartitionedTable
 from feedledger.snapshots.validator import judge
 from feedledger.streaming.runner import Arrivals
@@ -111,7 +112,9 @@ def start_fetch_monitor(spark: SparkSession, arrivals: Arrivals, table: str) ->
     def update(changed: DataFrame, _: int) -> None:
         PartitionedTable(changed.sparkSession, table, HOURLY_HEALTH).open().merge(changed, ["hour_start", "status"])
 
-    return arrivals.start(totals.writeStream.outputMode("update").foreachBatch(update))
+    # Each shuffle partition gets a state store, and so little state needs only a few.
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 4}):
+        return arrivals.start(totals.writeStream.outputMode("update").foreachBatch(update))
 
 
 def start_edition_filter(spark: SparkSession, arrivals: Arrivals, table: str) -> StreamingQuery:

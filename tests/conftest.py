@@ -7,6 +7,9 @@ from feedledger.session import build_session, session_settings
 from tests.awkward import awkward_tables
 from tests.support import Store, write_tables
 
+# Spark would merge the tiny ranges of a test into one, and nothing would be carried between them.
+SEVERAL_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -40,13 +43,13 @@ def awkward_dir(awkward, tmp_path_factory):
 @pytest.fixture
 def all_groups_hot(spark):
     """Send every group down the path that is meant for very large ones."""
-    with session_settings(spark, {HOT_GROUP_SETTING: 0}):
+    with session_settings(spark, {**SEVERAL_TASKS, HOT_GROUP_SETTING: 0}):
         yield
 
 
 @pytest.fixture(params=[0, 6, 10**6], ids=["all groups hot", "some groups hot", "no group hot"])
 def any_group_limit(spark, request):
-    with session_settings(spark, {HOT_GROUP_SETTING: request.param}):
+    with session_settings(spark, {**SEVERAL_TASKS, HOT_GROUP_SETTING: request.param}):
         yield
 
 

@@ -65,7 +65,7 @@ def test_only_groups_over_the_limit_count_as_hot(spark):
     assert split_hot_groups(ordinary, ["key"])[1] is None
 
 
-def test_numbers_follow_the_order_without_gaps(lopsided_rows, lopsided):
+def test_numbers_follow_the_order_without_gaps(lopsided_rows, lopsided, all_groups_hot):
     numbered = number_rows(lopsided_rows, ["key", "position"], "number", first=2**40)
     assert bag(numbered, "number", "position") == Counter(enumerate((row[1] for row in sorted(lopsided)), 2**40))
 
