@@ -73,7 +73,7 @@ JOBS: dict[str, Callable] = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if any run or download failed, after all others took effect."""
+    """Run one command. The exit status is 1 if any run or download failed, and 2 if the job refused its input."""
     options = vars(_parser().parse_args(arguments))
     command = options.pop("command")
     if command == "list":
@@ -85,6 +85,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except LoadFailed as failure:
         print(failure, file=sys.stderr)
         return 1
+    except ValueError as refusal:
+        print(f"feedledger {command}: {refusal}", file=sys.stderr)
+        return 2
     return 0
 
 

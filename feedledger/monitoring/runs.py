@@ -17,8 +17,10 @@ def parse_runs(audit: DataFrame) -> DataFrame:
 
     A row whose file name or message is in any other form is a note and is left out.
     """
+    # A generator, so that filters on these columns do not match the patterns a second time.
+    reading = f"stack(1, {file_day('no_arquivo')}, {message_outcome('ds_observacao')}) AS (run_date, outcome)"
     return (
-        audit.selectExpr("*", f"{file_day('no_arquivo')} AS run_date", f"{message_outcome('ds_observacao')} AS outcome")
+        audit.selectExpr("*", reading)
         .where("run_date IS NOT NULL AND outcome IS NOT NULL")
         .selectExpr(
             *FEED_DAY,

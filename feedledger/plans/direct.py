@@ -61,6 +61,7 @@ def _strict_runs(responses: DataFrame, run_key: Sequence[str], batches: str | No
     raw = write_parquet(read_lines(files).drop("line_text"), f"{batches}/raw")
 
     lines = with_defect(type_quotes(raw), STRICT_RULES)
+    lines = materialize(lines.select(*raw.columns, "defect", "bad_text"))
     complaint = "concat_ws(' ', replace(defect, '_', ' '), 'in line', line_no, quote(bad_text))"
     verdicts = lines.groupBy(*run_key).agg(
         F.expr("count_if(defect IS NULL) AS loaded"),

@@ -35,6 +35,7 @@ def clean_strictly(spark: SparkSession, source: Source, output: str) -> StrictBa
     """
     typed = type_quotes(spread(read_source(spark, source, RAW_QUOTES)), "double")
     rows = with_defect(typed, ["bad_date", "bad_rate", "incomplete"])
+    rows = materialize(rows.select(*RAW_QUOTES, "defect", "bad_text"))
     refused = materialize(
         rows.where("defect != 'incomplete'")
         .groupBy(RAW_BATCH)

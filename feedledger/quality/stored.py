@@ -42,9 +42,8 @@ def implausible(quotes: DataFrame, tolerance: float = 0.01, least_prices: int =
     usable = " AND ".join(["finding IS NULL", *(f"{name} IS NOT NULL" for name in ["dt_referencia", *RATES])])
     price = """CASE tp_moeda WHEN 'A' THEN double(tx_venda) * double(par_compra)
                              WHEN 'B' THEN try_divide(double(tx_venda), double(par_venda)) END"""
-    priced = quotes.selectExpr("*", f"{QUOTE_DATE} AS quote_date", f"{own_finding} AS finding").selectExpr(
-        "*", f"if({usable}, {price}, NULL) AS price"
-    )
+    judged = quotes.selectExpr(*STORED_QUOTES, f"{QUOTE_DATE} AS quote_date", f"{own_finding} AS finding")
+    priced = judged.selectExpr("*", f"if({usable}, {price}, NULL) AS price")
     usual = group_medians(priced, _STORED_DAY, "price").where(f"value_count >= {least_prices}")
     off_parity = f"abs(price - median) > double({tolerance + _ROUNDING_ALLOWANCE!r}) * median"
     return (
@@ -98,4 +97,4 @@ def monthly_coverage(quotes: DataFrame) -> DataFrame:
 
 
 def _dated(quotes: DataFrame) -> DataFrame:
-    return quotes.where("dt_referencia IS NOT NULL").selectExpr("*", f"{QUOTE_DATE} AS quote_date")
+    return quotes.where("dt_referencia IS NOT NULL").withColumn("quote_date", F.expr(QUOTE_DATE))

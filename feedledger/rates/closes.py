@@ -13,7 +13,7 @@ from feedledger.schemas import SERIES, SERIES_DAY
 
 def priced_quotes(quotes: DataFrame) -> DataFrame:
     """The rows that can be a close: dated, with a positive sell rate. Adds ``quote_date``."""
-    return quotes.where("dt_referencia IS NOT NULL AND tx_venda > 0").selectExpr("*", f"{QUOTE_DATE} AS quote_date")
+    return quotes.where("dt_referencia IS NOT NULL AND tx_venda > 0").withColumn("quote_date", F.expr(QUOTE_DATE))
 
 
 def daily_closes(quotes: DataFrame) -> DataFrame:

@@ -45,6 +45,12 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._hadoop_path(self / name))
 
+    def has_loose_files(self) -> bool:
+        """Whether the path is itself a file, or has Parquet files directly in it."""
+        if self._files.isFile(self._hadoop_path(self.path)):
+            return True
+        return bool(self._files.globStatus(self._hadoop_path(self / "*.parquet")))
+
     def read_note(self, name: str) -> str:
         """The text of a small file, empty if there is no such file."""
         if not self.exists(name):

@@ -48,8 +48,7 @@ class PartitionedTable:
         """Get ready to write: create the table if it is absent, and finish a change that was cut short."""
         if not self._folder.exists():
             self._write_empty(self._folder / f"{self.layout.partition}={_NULL_PARTITION}")
-        elif pending := self._folder.read_note(_PENDING):
-            self._publish(**json.loads(pending))
+        self._prepare()
         return self
 
     def rows(self) -> DataFrame:
@@ -59,7 +58,7 @@ class PartitionedTable:
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The rows with their partition column. Naming partitions avoids even listing the others."""
         paths = [self._folder.path] if partitions is None else self._existing(partitions)
-        if not paths or not self._folder.exists():
+        if not paths:
             return select_columns(self.spark.range(0).limit(0), self._schema)
         with _many_files(self.spark):
             return self.spark.read.schema(ddl(self._schema)).option("basePath", self._folder.path).parquet(*paths)
@@ -70,10 +69,12 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows, matching columns by name."""
+        self._prepare()
         self._write(self._shaped(rows), "append")
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the partitions that they fall in, and leave the others."""
+        self._prepare()
         self._write(self._shaped(rows), "overwrite")
 
     def replace(self, keys: DataFrame, rows: DataFrame | None = None) -> None:
@@ -81,6 +82,7 @@ class PartitionedTable:
 
         Rows bound for a partition without keys are appended, so they never cause it to be rewritten.
         """
+        self._prepare()
         keys = self._with_partition(keys)
         touched = self._partitions(keys)
         content = look_up(self.read(touched), keys.distinct(), keys.columns, "left_anti")
@@ -93,6 +95,7 @@ class PartitionedTable:
 
         With ``settle``, the stored and the new row of each key are reduced to one by that function.
         """
+        self._prepare()
         rows = materialize(self._shaped(rows))
         touched = self._partitions(rows)
         if self._existing(touched):
@@ -103,12 +106,18 @@ class PartitionedTable:
             rows = stored.join(keys, list(key), "left_anti").unionByName(rows)
         self._rewrite(touched, rows)
 
+    def _prepare(self) -> None:
+        if self._folder.has_loose_files():
+            raise ValueError(f"{self._folder.path} is not stored by {self.layout.partition}; migrate it first")
+        if pending := self._folder.read_note(_PENDING):
+            self._publish(**json.loads(pending))
+
     def _rewrite(self, partitions: list[str], content: DataFrame) -> None:
         """Give the partitions new content, which may be computed from their present content.
 
         Spark swaps partitions one by one, deleting each before it moves the new one in, and a stop
         in between would lose the rows that were to be kept. So the content is first saved beside
-        the table and noted as pending, and ``open`` can publish it again.
+        the table and noted as pending, and the next writer can publish it again.
         """
         if not self._existing(partitions):
             self._write(content, "append")

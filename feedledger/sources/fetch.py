@@ -38,7 +38,7 @@ def http_transport(
     """
 
     def answer(url: str) -> tuple[int, bytes]:
-        if not url.lower().startswith(("http://", "https://")):
+        if not str(url).lower().startswith(("http://", "https://")):
             raise ValueError(f"not an HTTP address: {url}")
         try:
             response = opener(url, timeout=timeout_seconds)

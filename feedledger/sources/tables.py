@@ -14,8 +14,10 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def scan_parquet(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
-    """Read a Parquet location. Declaring the schema saves the job that would infer it."""
-    return (spark.read.schema(ddl(schema)) if schema else spark.read).parquet(path)
+    """Read a Parquet location. A schema saves inferring one, and leaves out partition columns that it lacks."""
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(ddl(schema)).parquet(path).selectExpr(*schema)
 
 
 def read_source(spark: SparkSession, source: Source, schema: Schema) -> DataFrame:
@@ -34,4 +36,4 @@ def stream_parquet(spark: SparkSession, path: str, schema: Schema, files_per_bat
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the plain path of a file, but takes a pattern that matches only it.
-    return reader.parquet(f"{path[:-1]}[t]" if path.endswith(".parquet") else path)
+    return reader.parquet(f"{path[:-1]}[t]" if path.endswith(".parquet") else path).selectExpr(*schema)

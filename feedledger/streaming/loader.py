@@ -48,8 +48,8 @@ def load_arrivals(batch: DataFrame, target: str, audit: str, ledger: str) -> Non
 
     known_files = earlier.unionByName(batch.select(*HANDLED_FETCHES)).where(HAS_FILE)
     newest = greatest_row(known_files, FEED_DAY, FETCH_ORDER).selectExpr("fetch_id", "true AS is_newest")
-    fresh = batch.join(earlier, "fetch_id", "left_anti").join(newest, "fetch_id", "left")
-    fresh = materialize(fresh.withColumn("outcome", F.expr(_OUTCOME)))
+    fresh = batch.dropDuplicates(["fetch_id"]).join(earlier, "fetch_id", "left_anti")
+    fresh = materialize(fresh.join(newest, "fetch_id", "left").withColumn("outcome", F.expr(_OUTCOME)))
 
     files = fresh.where("outcome = 'loaded'").select(*FEED_DAY, *FETCH_ORDER, "content")
     rows = materialize(stamped(loadable(read_lines(files).drop("line_no", "line_text")), "fetched_at"))

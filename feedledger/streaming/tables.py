@@ -82,9 +82,10 @@ def start_live_rates(spark: SparkSession, arrivals: Arrivals, table: str) -> Str
         return greatest_row(rows, SERIES, ["quote_date", "extracted_at", "tx_venda"])
 
     def update(batch: DataFrame, _: int) -> None:
-        live = PartitionedTable(batch.sparkSession, table, LIVE_RATES).open()
+        live = PartitionedTable(batch.sparkSession, table, LIVE_RATES)
         live.merge(newest(batch.where("tx_venda > 0")), SERIES, settle=newest)
 
+    PartitionedTable(spark, table, LIVE_RATES).open()
     return arrivals.start(rates.writeStream.foreachBatch(update))
 
 
@@ -110,8 +111,9 @@ def start_fetch_monitor(spark: SparkSession, arrivals: Arrivals, table: str) ->
     )
 
     def update(changed: DataFrame, _: int) -> None:
-        PartitionedTable(changed.sparkSession, table, HOURLY_HEALTH).open().merge(changed, ["hour_start", "status"])
+        PartitionedTable(changed.sparkSession, table, HOURLY_HEALTH).merge(changed, ["hour_start", "status"])
 
+    PartitionedTable(spark, table, HOURLY_HEALTH).open()
     # Each shuffle partition gets a state store, and so little state needs only a few.
     with session_settings(spark, {"spark.sql.shuffle.partitions": 4}):
         return arrivals.start(totals.writeStream.outputMode("update").foreachBatch(update))
@@ -128,9 +130,10 @@ def start_edition_filter(spark: SparkSession, arrivals: Arrivals, table: str) ->
     files = fetches.where(HAS_FILE).selectExpr(*FEED_DAY, f"{file_bytes('content')} AS content")
 
     def pass_on(batch: DataFrame, _: int) -> None:
-        editions = PartitionedTable(batch.sparkSession, table, EDITIONS).open()
+        editions = PartitionedTable(batch.sparkSession, table, EDITIONS)
         described = batch.selectExpr("*", "sha2(content, 256) AS sha256", "length(content) AS byte_count")
         passed_on = editions.near(batch).select(edition)
         editions.append(described.dropDuplicates(edition).join(passed_on, edition, "left_anti"))
 
+    PartitionedTable(spark, table, EDITIONS).open()
     return arrivals.start(files.writeStream.foreachBatch(pass_on))

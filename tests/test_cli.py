@@ -32,6 +32,11 @@ def test_failed_runs_give_a_failing_exit_status_after_the_rest_is_stored(awkward
     assert store.quotes() and len(store.messages()) == len(awkward["quote_fetches"])
 
 
+def test_refused_input_is_explained(spark, sample_dir, capsys):
+    assert run("query", name="unheard_of", data_dir=sample_dir) == 2
+    assert "no query is named 'unheard_of'" in capsys.readouterr().err
+
+
 def test_a_backfill_creates_its_tables(awkward_dir, store):
     inputs = {"feeds": table_path(awkward_dir, "feeds"), "fetches": table_path(awkward_dir, "quote_fetches")}
     days = {"first_day": "20250801", "last_day": "2025-08-02"}

@@ -53,7 +53,7 @@ def test_a_late_older_file_does_not_refill_a_day_that_a_newer_one_emptied(spark,
 @pytest.mark.parametrize("stop", [(PartitionedTable, "_publish"), (AuditTable, "append"), (PartitionedTable, "append")])
 def test_a_batch_of_fetches_can_be_replayed_after_a_stop_at_any_step(spark, store, stop):
     store.seed([quote(), quote(feed=2)])
-    batch = frame(spark, "quote_fetches", [fetch(1, [line(7)]), fetch(2, feed=2, status=404)])
+    batch = frame(spark, "quote_fetches", [fetch(1, [line(7)]), fetch(2, feed=2, status=404)] * 2)
     locations = store.target, store.audit, store.path("ledger")
     with stopping_in(*stop):
         loader.load_arrivals(batch, *locations)

@@ -3,10 +3,14 @@
 from datetime import timedelta
 from pathlib import Path
 
+import pytest
+
+from feedledger.catalog import named_queries
 from feedledger.schemas import AUDIT_LOG, STORED_QUOTES
 from feedledger.sinks.audit import AUDIT_ID, AuditTable
 from feedledger.sinks.partitioned import PartitionedTable
 from feedledger.sinks.quotes import QuoteTable
+from feedledger.sources.tables import read_table, table_path
 from tests.support import DAY, at, bag, frame, quote, stopping_in
 
 EVE = DAY - timedelta(1)
@@ -33,6 +37,22 @@ def test_new_tables_have_their_declared_types_and_opening_again_keeps_rows(spark
     assert table.open().rows().count() == 2
 
 
+def test_a_table_that_is_not_stored_by_day_is_refused(spark, store, awkward_dir):
+    frame(spark, "stored_quotes", [quote()]).write.parquet(store.target)
+    for path in (store.target, table_path(awkward_dir, "stored_quotes")):
+        with pytest.raises(ValueError, match="not stored by quote_date"):
+            QuoteTable(spark, path).open()
+
+
+def test_reports_run_on_the_tables_that_loads_write(spark, tmp_path, awkward_dir):
+    quotes, audit = (read_table(spark, awkward_dir, table) for table in ("stored_quotes", "audit_log"))
+    QuoteTable(spark, table_path(tmp_path, "stored_quotes")).open().append(quotes)
+    AuditTable(spark, table_path(tmp_path, "audit_log")).open().import_history(audit)
+    for name in ("quotes_on_days", "latest_rates", "implausible_quotes", "reconcile_audit_with_table"):
+        report = named_queries()[name]
+        assert bag(report(spark, str(tmp_path))) == bag(report(spark, awkward_dir))
+
+
 def test_replacing_a_day_rewrites_no_other(spark, store):
     store.seed([quote(), quote(feed=2), quote(day=EVE), quote(day=None)])
     untouched = {path for path in Path(store.target).glob("*/*.parquet") if str(DAY) not in path.parent.name}
