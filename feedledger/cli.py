@@ -59,6 +59,7 @@ JOBS: dict[str, Callable] = {
     "upsert": merges.upsert_corrections,
     "audit-fetches": backfill.audit_fetches,
     "migrate": upkeep.migrate_history,
+    "compact": upkeep.compact_days,
     "repair": upkeep.repair_repeats,
     "poll": validator.poll_endpoints,
     "validate": validator.run_validation,

@@ -1,11 +1,12 @@
-"""Looking after the target table: moving an existing history into it, and repairing repeated rows."""
+"""Looking after the target table: moving a history into it, compacting its files and repairing repeated rows."""
 
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedledger.functions.times import QUOTE_DATE
+from feedledger.functions.times import QUOTE_DATE, as_day
 from feedledger.operators.groups import greatest_row
 from feedledger.schemas import SERIES, SERIES_DAY, STORED_QUOTES, TIE_BREAKERS
 from feedledger.session import materialize
@@ -54,6 +55,12 @@ def migrate_history(spark: SparkSession, source: Source, target: str, audit: str
     return totals
 
 
+def compact_days(spark: SparkSession, target: str, first_day: date | str, last_day: date | str) -> None:
+    """Merge the small files that appends have left in a range of days. No row changes."""
+    first, last = as_day(first_day), as_day(last_day)
+    QuoteTable(spark, target).compact(first + timedelta(offset) for offset in range((last - first).days + 1))
+
+
 def repair_repeats(spark: SparkSession, source: Source, repaired: str, set_aside: str) -> Repair:
     """Write a target with one row per feed, code and day: the one loaded last.
 

@@ -106,6 +106,12 @@ class PartitionedTable:
             rows = stored.join(keys, list(key), "left_anti").unionByName(rows)
         self._rewrite(touched, rows)
 
+    def compact(self, partitions: Iterable[object]) -> None:
+        """Rewrite the partitions with the same rows, in as few sorted files as their size allows."""
+        self._prepare()
+        names = sorted(map(str, partitions))
+        self._rewrite(names, self.read(names))
+
     def _prepare(self) -> None:
         if self._folder.has_loose_files():
             raise ValueError(f"{self._folder.path} is not stored by {self.layout.partition}; migrate it first")

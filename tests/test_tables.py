@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from feedledger.catalog import named_queries
+from feedledger.plans.upkeep import compact_days
 from feedledger.schemas import AUDIT_LOG, STORED_QUOTES
 from feedledger.sinks.audit import AUDIT_ID, AuditTable
 from feedledger.sinks.partitioned import PartitionedTable
@@ -74,6 +75,16 @@ def test_a_day_can_be_emptied_and_filled_again(spark, store):
     assert bag(table.on_days([DAY, DAY, EVE])) == store.quotes() == bag([quote(code=2)])
 
 
+def test_compacting_merges_the_files_of_just_its_days_and_keeps_every_row(spark, store):
+    appended = [quote(), quote(day=EVE), quote(day=None)]
+    for _ in range(3):
+        store.seed(appended)
+    compact_days(spark, store.target, DAY, DAY + timedelta(5))
+    files = [len(list(Path(store.target).glob(f"quote_date={day}/*.parquet"))) for day in (EVE, DAY)]
+    assert files == [3, 1]
+    assert store.quotes() == bag(appended * 3)
+
+
 def test_a_stop_in_the_middle_of_a_swap_loses_no_other_feed(spark, store):
     store.seed([quote(), quote(feed=2)])
     table = QuoteTable(spark, store.target)
