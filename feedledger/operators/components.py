@@ -29,11 +29,7 @@ def connected_groups(rows: DataFrame, member: str, link: Sequence[str], scope: S
         .where("holders > 1")
     )
     edges = look_up(holders, lowest, [*scope, *link], "inner").selectExpr(*scope, f"{member} AS high", "low")
-    edges = materialize(edges.where("high != low").distinct())
-    while not _only_stars(edges, scope):
-        edges = materialize(_small_star(materialize(_large_star(edges, scope)), scope))
-
-    roots = edges.selectExpr(*scope, f"high AS {member}", "low AS root")
+    roots = component_roots(edges, scope).toDF(*scope, member, "root")
     sizes = roots.groupBy(*scope, "root").agg(F.expr("count(*) + 1 AS group_size"))
     rooted = (
         holders.select(*scope, member)
@@ -46,6 +42,14 @@ def connected_groups(rows: DataFrame, member: str, link: Sequence[str], scope: S
     )
 
 
+def component_roots(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """From edges (``high``, ``low``), each ``member`` but the lowest of its component, with that one as ``root``."""
+    edges = materialize(edges.where("high != low").distinct())
+    while not _only_stars(edges, scope):
+        edges = materialize(_small_star(materialize(_large_star(edges, scope)), scope))
+    return edges.selectExpr(*scope, "high AS member", "low AS root")
+
+
 def _large_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Move the low end of every edge to that end's lowest neighbour."""
     lowest = edges.groupBy(*scope, F.col("high").alias("low")).agg(F.expr("min(low) AS lowest"))

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedledger.session import session_settings
+from feedledger.session import scratch_folder, session_settings
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
@@ -15,6 +15,14 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def spool(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a Parquet table in the shared folder.
+
+    Unlike a checkpoint, the table is compressed, has a known size, and lets each reader take only its columns.
+    """
+    return write_parquet(rows, scratch_folder(rows.sparkSession, "spool"))
+
+
 def write_routed(rows: DataFrame, path: str, route: str) -> DataFrame:
     """Like ``write_parquet``, with a separate output folder for each of the few values of ``route``, in one pass."""
     rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", route)
@@ -62,9 +70,12 @@ class Folder:
             stream.close()
 
     def write_note(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         stream = self._files.create(self._hadoop_path(self / name))
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
