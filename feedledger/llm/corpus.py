@@ -1,7 +1,8 @@
-"""The text tables of a data folder, and the vocabularies that the jobs use on them."""
+"""The text tables of a data folder, and the vocabularies and folds that the jobs use on them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from feedledger.llm.columns import fold
 from feedledger.sources.tables import scan_parquet, table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -22,3 +23,13 @@ def read_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
 def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """``item_id`` and ``text`` of the evaluation items that must stay out of the training data."""
     return scan_parquet(spark, table_path(data_dir, "benchmark"))
+
+
+def toxicity_held_out() -> Column:
+    """The quarter of the rows whose toxicity labels are never learned, so that accuracy can be measured on them."""
+    return fold(4) == 2
+
+
+def language_model_held_out() -> Column:
+    """The fifth of the rows whose texts the language model does not learn."""
+    return fold(5) == 1

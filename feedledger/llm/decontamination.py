@@ -55,6 +55,28 @@ def measure_contamination(
     Repeated items count once; an item with a null id hits words but is not listed. Repeated documents
     get equal results, and input columns with the result's names are replaced.
     """
+    return attach(docs, _totals(docs, benchmark, rule, min_percent))
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule(), min_percent: int = 5
+) -> DataFrame:
+    """The rows, with all their columns, that ``measure_contamination`` does not call contaminated."""
+    key, totals = spare_name(), _totals(docs, benchmark, rule, min_percent)
+    # A stored list has a known size, so Spark leaves the texts unshuffled whenever it is small enough to broadcast.
+    leaks = spool(totals.where("contaminated").select(F.col("row").alias(key)))
+    return docs.withColumn(key, row_key()).join(leaks, key, "left_anti").drop(key)
+
+
+def find_passages(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
+    """One row per occurrence and item: ``doc_id``, ``item_id``, ``passage``, ``start``, ``end``, ``containment``.
+
+    ``start`` and ``end`` number the document's words from 0, the end excluded. Repeated rows count once.
+    """
+    return _search(docs, benchmark, rule)[1].select("row.doc_id", "item_id", "passage", "start", "end", "containment")
+
+
+def _totals(docs: DataFrame, benchmark: DataFrame, rule: MatchRule, min_percent: int) -> DataFrame:
     lengths, found = _search(docs, benchmark, rule)
     earlier = Window.partitionBy("row").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     new_words = F.greatest(F.col("end") - F.greatest("start", F.max("end").over(earlier)), F.lit(0))
@@ -69,15 +91,7 @@ def measure_contamination(
         )
     )
     contaminated = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_percent * F.col("n_words"))
-    return attach(docs, totals.withColumn("contaminated", contaminated))
-
-
-def find_passages(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
-    """One row per occurrence and item: ``doc_id``, ``item_id``, ``passage``, ``start``, ``end``, ``containment``.
-
-    ``start`` and ``end`` number the document's words from 0, the end excluded. Repeated rows count once.
-    """
-    return _search(docs, benchmark, rule)[1].select("row.doc_id", "item_id", "passage", "start", "end", "containment")
+    return totals.withColumn("contaminated", contaminated)
 
 
 def _search(docs: DataFrame, benchmark: DataFrame, rule: MatchRule) -> tuple[DataFrame, DataFrame]:

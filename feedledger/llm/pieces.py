@@ -153,7 +153,7 @@ class PieceModel:
         All paths meet between two characters that are adjacent in no piece. The stretches between
         such places, words for the most part, are searched once and then remembered.
         """
-        normalized = [self.normalize(text.decode(errors="replace")).encode() for text in texts.to_pylist()]
+        normalized = [self.normalize(text.decode()).encode() for text in texts.to_pylist()]
         text_starts = running_total([len(text) for text in normalized])
         data = np.frombuffer(b"".join(normalized), np.uint8)
         is_cut = np.zeros(len(data) + 1, bool)

@@ -3,14 +3,28 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedledger.llm.corpus import END_ID, PIECE_MODEL, WORD_TOKENIZER, read_benchmark, read_documents
+from feedledger.llm.corpus import (
+    END_ID,
+    PIECE_MODEL,
+    WORD_TOKENIZER,
+    language_model_held_out,
+    read_benchmark,
+    read_documents,
+    read_labels,
+    toxicity_held_out,
+)
 from feedledger.llm.decontamination import measure_contamination
 from feedledger.llm.files import tokenizer_file
+from feedledger.llm.language_model import fit_language_model
 from feedledger.llm.licenses import scan_licenses
 from feedledger.llm.pieces import encode_pieces
 from feedledger.llm.pii import SEED_KINDS, find_pii
+from feedledger.llm.quality_rules import fit_quality_trees, judge_quality
 from feedledger.llm.simhash import simhash_groups
+from feedledger.llm.text_statistics import COUNTS
 from feedledger.llm.token_store import write_token_store
+from feedledger.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
+from feedledger.llm.weak_labels import classify_quality, fit_quality_classifier
 from feedledger.session import scratch_folder
 
 
@@ -27,6 +41,13 @@ def token_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store.fetch(store.keys(spark)).select("doc_id", "start", "n_tokens", F.crc32("payload").alias("ids_crc32"))
 
 
+def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's counts, and the verdicts of the fixed rules and of trees fitted on the quality labels."""
+    docs = read_documents(spark, sf_dir)
+    forest = fit_quality_trees(docs, read_labels(spark, sf_dir, "quality"))
+    return judge_quality(docs, forest).select("doc_id", *COUNTS, "base_failed", "kept", "score")
+
+
 def pii_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The personal data in each document: counts and a digest of the seeds, and all spans as text."""
 
@@ -44,6 +65,28 @@ def pii_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the held-out rows."""
+    docs = read_documents(spark, sf_dir)
+    model = fit_toxicity(docs, read_labels(spark, sf_dir, "toxic").where(~toxicity_held_out()))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", toxicity_held_out().alias("held_out"), "score", predicted)
+
+
+def quality_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality, by a classifier that learns from heuristics and reads no label."""
+    docs = read_documents(spark, sf_dir)
+    return classify_quality(docs, fit_quality_classifier(docs)).select("doc_id", "score", "kept")
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log probability under unigram and trigram models of the texts that are not held out."""
+    held_out = language_model_held_out()
+    model, scores = fit_language_model(read_documents(spark, sf_dir), scratch_folder(spark, "model"), ~held_out)
+    learned = F.lit(model.vocabulary.tokens).cast("bigint").alias("train_tokens")
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", learned, "base_score", "score")
+
+
 def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licenses that each document names outright, and those whose notices it contains."""
     return scan_licenses(read_documents(spark, sf_dir)).select(

@@ -60,7 +60,8 @@ def map_batches(
 
 
 def text_bytes() -> Column:
-    return whole_text().cast("binary")
+    """The text as well-formed UTF-8, which Spark does not promise of a string that it read from a file."""
+    return F.make_valid_utf8(whole_text()).cast("binary")
 
 
 def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:

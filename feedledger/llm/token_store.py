@@ -186,8 +186,7 @@ def _encoder(definition: bytes, by_word: bool) -> Callable[[pa.Array], pa.ListAr
     tokenizer.no_padding()
 
     def whole_texts(texts: pa.Array) -> pa.ListArray:
-        decoded = (text.decode(errors="replace") for text in texts.to_pylist())
-        ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in decoded]
+        ids = [tokenizer.encode(text.decode(), add_special_tokens=False).ids for text in texts.to_pylist()]
         return pa.array(ids, pa.list_(pa.int32()))
 
     def new_words(words: list[str]) -> Iterator[list[int]]:

@@ -12,6 +12,8 @@ from xxhash import xxh3_64_intdigest
 
 SPACE = ord(" ")
 
+_SHORT_TERM_BYTES = 32
+
 
 def _reading(separators: str, lower: bool) -> bytes:
     capitals = string.ascii_uppercase if lower else ""
@@ -67,7 +69,7 @@ class TokenMemo:
         stretches = distinct.to_pylist()
         packed = list(map(self._known.get, stretches))
         new = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(new, self._tokenize([stretches[place].decode(errors="replace") for place in new])):
+        for place, ids in zip(new, self._tokenize([stretches[place].decode() for place in new])):
             packed[place] = array("i", ids).tobytes()
             if len(stretches[place]) <= self.LONGEST_BYTES:
                 self._known[stretches[place]] = packed[place]
@@ -76,9 +78,8 @@ class TokenMemo:
             while len(self._known) > 0.8 * self.CAPACITY:
                 self._known.popitem()
 
-        _, offsets, content = pa.array(packed, pa.large_binary()).take(codes).buffers()
-        starts = np.frombuffer(offsets, np.int64, len(codes) + 1)[bounds] // 4
-        return pa.ListArray.from_arrays(starts, np.frombuffer(content or b"", np.int32, starts[-1]))
+        data, offsets = flat_bytes(pa.array(packed, pa.large_binary()).take(codes))
+        return pa.ListArray.from_arrays(offsets[bounds] // 4, data.view(np.int32))
 
 
 def distinct_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, pa.Array]:
@@ -99,8 +100,27 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], counts)
 
 
+def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values end to end, and the offsets at which the values start and the last one ends."""
+    values = values.cast(pa.large_binary())
+    _, offsets, content = values.buffers()
+    edges = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+    return np.frombuffer(content or b"", np.uint8)[edges[0] : edges[-1]], edges - edges[0]
+
+
 def hash_terms(terms: pa.Array) -> np.ndarray:
-    return np.fromiter(map(xxh3_64_intdigest, terms.to_pylist()), np.uint64, len(terms))
+    """A 64-bit hash of each term. All short terms are hashed together, eight bytes at a time."""
+    data, offsets = flat_bytes(terms)
+    from_each_byte = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+    lengths = np.diff(offsets)
+    hashes, unfinished = scramble(lengths + 1), np.arange(len(terms))
+    for done in range(0, _SHORT_TERM_BYTES, 8):
+        unfinished = unfinished[lengths[unfinished] > done]
+        excess_bits = 8 * np.maximum(done + 8 - lengths[unfinished], 0).astype(np.uint64)
+        hashes[unfinished] = scramble(hashes[unfinished] ^ (from_each_byte[offsets[unfinished] + done] << excess_bits))
+    for term in np.flatnonzero(lengths > _SHORT_TERM_BYTES):
+        hashes[term] = xxh3_64_intdigest(data[offsets[term] : offsets[term + 1]])
+    return hashes
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
