@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedledger.llm.columns import attach, lower_ascii, row_key, whole_text, words_of
+from feedledger.llm.columns import attach, lower_ascii, row_key, spare_name, whole_text, words_of
 from feedledger.operators.groups import look_up
 from feedledger.sinks.locations import spool
 

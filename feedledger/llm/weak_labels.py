@@ -79,11 +79,16 @@ class QualityClassifier(NamedTuple):
     scorer: FactorizationMachine
 
 
-def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, iterations: int = 200) -> LabelModel:
+def estimate_accuracies(
+    votes: np.ndarray, counts: np.ndarray, catches: tuple[float, float] = (0.2, 0.7), iterations: int = 200
+) -> LabelModel:
     """Fit the label model to distinct rows of votes and their counts.
 
     Each bad vote halves the first guess, which settles which class is the good one. Every estimate
     starts from a few imagined votes, so none is ever 0 or 1, even for a heuristic that never votes.
+
+    Text goes bad in unrelated ways, and a heuristic looks for only one. ``catches`` therefore bounds
+    its accuracy on bad documents; left free, the bad class can shrink to the commonest defect.
     """
     good = 0.5 ** (votes < 0).sum(axis=1)
     for _ in range(iterations):
@@ -91,7 +96,7 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, iterations: int =
         model = LabelModel(
             float((as_good.sum() + 1) / (counts.sum() + 2)),
             (as_good @ (votes > 0) + 3) / (as_good @ (votes != 0) + 4),
-            (as_bad @ (votes < 0) + 2) / (as_bad @ (votes != 0) + 4),
+            np.clip((as_bad @ (votes < 0) + 2) / (as_bad @ (votes != 0) + 4), *catches),
         )
         good, before = model.posterior(votes), good
         if np.allclose(good, before, rtol=0, atol=1e-9):
