@@ -1,4 +1,4 @@
-"""Scoring staged quotes against the recent history of their series, before they are promoted."""
+"""Scoring staged quotes against the whole history of their series, before they are promoted."""
 
 from dataclasses import dataclass
 from typing import NamedTuple, Self
@@ -11,7 +11,6 @@ from feedledger.rates.closes import priced_quotes
 from feedledger.schemas import RATES, SERIES, SERIES_DAY
 from feedledger.session import materialize
 
-HISTORY_DAYS = 40
 LEVEL_DAYS = 5
 HOLD_SCORE = 6.0
 MAX_SCORE = 1000.0
@@ -48,25 +47,29 @@ class QuoteNorms:
 
     by_series: DataFrame
     by_code: DataFrame
+    level_days: int
 
     @classmethod
-    def fit(cls, quotes: DataFrame) -> Self:
+    def fit(cls, quotes: DataFrame, level_days: int = LEVEL_DAYS) -> Self:
+        """Learn the usual steps from every stored day, and the present levels from a series' last ``level_days``.
+
+        Every series counts towards the norm of its code. One with fewer days than that has too little
+        history to be judged by its own, so its quotes are held against that norm.
+        """
         usable = priced_quotes(quotes).where(_USABLE).select(*SERIES_DAY, "dt_execucao_dag", *RATES)
         newest_first = Window.partitionBy(*SERIES).orderBy(F.desc("quote_date"))
-        recent = (
+        days = (
             greatest_row(usable, SERIES_DAY, ["dt_execucao_dag"])
             .selectExpr(*SERIES_DAY, *(f"{signal.sql} AS {name}" for name, signal in SIGNALS.items()))
             .withColumn("age", F.row_number().over(newest_first))
-            .where(f"age <= {HISTORY_DAYS}")
             .withColumns({f"{name}_before": F.lead(name).over(newest_first) for name in SIGNALS})
         )
         own = _norm(
             last_day="max(quote_date)",
-            level=f"median({{0}}) FILTER (WHERE age <= {LEVEL_DAYS})",
+            level=f"median({{0}}) FILTER (WHERE age <= {level_days})",
             scale=f"{_MEDIAN_TO_DEVIATION} * median(abs({{0}} - {{0}}_before))",
         )
-        by_series = recent.groupBy(SERIES).agg(F.expr(own), F.expr("count(*) AS days"))
-        by_series = materialize(by_series.where(f"days >= {LEVEL_DAYS}").drop("days"))
+        series = materialize(days.groupBy(SERIES).agg(F.expr(own), F.expr("count(*) AS days")))
 
         # Feeds differ from one another more than a feed does from itself, so their range widens the scale.
         range_of_feeds = "approx_percentile(norm.{0}_level, 0.9) - approx_percentile(norm.{0}_level, 0.1)"
@@ -75,7 +78,8 @@ class QuoteNorms:
             level="approx_percentile(norm.{0}_level, 0.5)",
             scale=f"greatest(approx_percentile(norm.{{0}}_scale, 0.5), ({range_of_feeds}) / 2, 0.002d)",
         )
-        return cls(by_series, by_series.groupBy("co_moeda").agg(F.expr(shared)))
+        established = series.where(f"days >= {level_days}").drop("days")
+        return cls(established, series.groupBy("co_moeda").agg(F.expr(shared)), level_days)
 
     def score(self, staged: DataFrame, hold_score: float = HOLD_SCORE) -> DataFrame:
         """Add a score for each signal, in standard deviations, and the greatest of them as ``anomaly_score``.
@@ -88,6 +92,7 @@ class QuoteNorms:
         known = look_up(look_up(staged, self.by_series, SERIES), by_code, ["co_moeda"])
         basis = "CASE WHEN norm IS NOT NULL THEN 'series' WHEN shared IS NOT NULL THEN 'market' ELSE 'none' END"
         scores = [f"{name}_score" for name in SIGNALS]
+        deviations = [f"if(usable, {_deviations(name, self.level_days)}, NULL) AS {name}_score" for name in SIGNALS]
         strongest = " ".join(f"WHEN {name}_score >= anomaly_score THEN '{name}'" for name in SIGNALS)
         reason = f"""CASE WHEN NOT usable THEN 'unusable' WHEN basis = 'none' THEN 'unknown_code'
                           WHEN anomaly_score < {hold_score} THEN NULL {strongest} END"""
@@ -96,7 +101,7 @@ class QuoteNorms:
         return (
             known.selectExpr(*staged.columns, f"{basis} AS basis", "coalesce(norm, shared) AS norm")
             .selectExpr("*", f"co_moeda IS NOT NULL AND {_USABLE} AS usable")
-            .selectExpr("*", *(f"if(usable, {_deviations(name)}, NULL) AS {name}_score" for name in SIGNALS))
+            .selectExpr("*", *deviations)
             .selectExpr("*", f"{overall} AS anomaly_score")
             .selectExpr(*staged.columns, "basis", *scores, "anomaly_score", f"{reason} AS reason")
             .selectExpr("*", "reason IS NOT NULL AS suspect")
@@ -109,7 +114,7 @@ def _norm(last_day: str, level: str, scale: str) -> str:
     return f"struct({last_day} AS last_day, {', '.join(parts)}) AS norm"
 
 
-def _deviations(name: str) -> str:
+def _deviations(name: str, level_days: int) -> str:
     signal = SIGNALS[name]
-    unseen = f"sqrt(abs(datediff(run_date, norm.last_day)) + {LEVEL_DAYS // 2})" if signal.wanders else "1"
+    unseen = f"sqrt(abs(datediff(run_date, norm.last_day)) + {max(level_days // 2, 1)})" if signal.wanders else "1"
     return f"abs({signal.sql} - norm.{name}_level) / (greatest(norm.{name}_scale, {signal.least_scale}d) * {unseen})"

@@ -160,3 +160,25 @@ def test_faults_are_caught_and_named(held_out, fault, basis, reason):
     scored = bag(norms.score(staged.withColumns({name: F.expr(sql) for name, sql in fault.items()})), "basis", "reason")
     assert scored.total() == staged.count()
     assert scored[basis, reason] > 0.9 * scored.total()
+
+
+def history(rates, code=1):
+    """A series that ends on the eve of ``DAY``, from its newest rate back."""
+    return [quote(code=code, day=DAY - timedelta(age), rate=rate) for age, rate in enumerate(rates, 1)]
+
+
+def scored_at(spark, quotes, rate, codes):
+    staged = [{"feed_id": 1, "run_date": DAY, "co_moeda": code, **dict.fromkeys(RATES, rate)} for code in codes]
+    norms = QuoteNorms.fit(frame(spark, "stored_quotes", quotes))
+    return bag(norms.score(frame(spark, "staged_quotes", staged)), "co_moeda", "basis", "reason")
+
+
+def test_old_days_count_towards_the_usual_step(spark):
+    quotes = history(["5"] * 45) + history(["5"] * 45 + ["5.5", "5"] * 30, code=2)
+    assert scored_at(spark, quotes, 5.5, [1, 2]) == {(1, "series", "rate"): 1, (2, "series", None): 1}
+
+
+def test_a_code_with_a_short_history_is_judged_by_the_market(spark):
+    quotes = history(["5"] * 4) + history(["5"], code=2) + history(["5"] * 5, code=3)
+    expected = {(1, "market", None): 1, (2, "market", None): 1, (3, "series", None): 1}
+    assert scored_at(spark, quotes, 5.0, [1, 2, 3]) == expected
