@@ -45,10 +45,12 @@ JOBS: dict[str, Callable] = {
     "daily": direct.run_daily_load,
     "backfill": backfill.run_backfill,
     "reload-stale": backfill.reload_stale,
+    "load-folder": direct.run_folder_load,
     "load-direct": direct.run_direct_load,
     "load-staged": staged.run_staged_load,
     "load-quarantined": quarantine.run_quarantined_load,
     "load-database": load_database,
+    "try-files": transforms.try_out_files,
     "extract": transforms.extract_files,
     "clean": transforms.clean_strictly,
     "stage": transforms.stage_leniently,
@@ -60,12 +62,16 @@ JOBS: dict[str, Callable] = {
     "audit-fetches": backfill.audit_fetches,
     "migrate": upkeep.migrate_history,
     "compact": upkeep.compact_days,
+    "compact-audit": upkeep.compact_audit,
     "repair": upkeep.repair_repeats,
     "poll": validator.poll_endpoints,
     "validate": validator.run_validation,
     "merge-snapshots": records.merge_snapshots,
     "stream-quotes": loader.start_quote_loader,
+    "stream-folder": loader.start_folder_loader,
+    "held-files": loader.held_files,
     "stream-verdicts": tables.start_validator,
+    "stream-json-folder": tables.start_folder_validator,
     "stream-rates": tables.start_live_rates,
     "stream-health": tables.start_fetch_monitor,
     "stream-editions": tables.start_edition_filter,
@@ -111,8 +117,10 @@ def _report(result: object) -> None:
             result.raise_if_failed()
         case download.Downloads():
             result.responses.groupBy("status").count().show()
-            if unanswered := result.transport_errors.count():
-                raise LoadFailed(f"{unanswered} requests got no answer")
+            _raise_if_unanswered(result.transport_errors)
+        case validator.Polls():
+            result.all.groupBy("verdict").count().show()
+            _raise_if_unanswered(result.transport_errors)
         case DataFrame():
             result.show()
         case tuple():
@@ -121,6 +129,11 @@ def _report(result: object) -> None:
                 rows.show()
 
 
+def _raise_if_unanswered(transport_errors: DataFrame) -> None:
+    if unanswered := transport_errors.count():
+        raise LoadFailed(f"{unanswered} requests got no answer")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("feedledger", description="Fetch, load, audit and check dated feeds on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")

@@ -3,9 +3,17 @@
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
+def is_bracketed(body: str) -> str:
+    """Whether the text, apart from white space, starts and ends like an array."""
+    trimmed = rf"btrim({body}, ' \t\n\r')"
+    return f"(startswith({trimmed}, '[') AND endswith({trimmed}, ']'))"
+
+
 def element_count(body: str) -> str:
     """How many elements the text has if the whole of it is one well-formed JSON array, else null.
 
+    It is also null beyond the limits of the JVM's parser, such as a thousand levels or digits.
+
     ``json_array_length`` would pass single quotes and raw control characters, and like ``from_json``
     it ignores whatever follows the array, such as an error page. So the body is parsed inside an
     outer array, followed by a seal that is only reached, in second place, if the body is sound.

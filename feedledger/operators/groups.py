@@ -10,7 +10,7 @@ from feedledger.session import materialize
 HOT_GROUP_SETTING = "spark.feedledger.hotGroupRows"
 HOT_GROUP_ROWS = 50_000
 
-_SMALL_SHARE_BYTES = 2**20
+PARSE_TASKS_SETTING = "spark.feedledger.parseTasks"
 
 
 def greatest_row(rows: DataFrame, by: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
@@ -51,13 +51,9 @@ def split_hot_groups(rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, Dat
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share a small input among all cores before heavy parsing; a larger one is never shuffled for this.
+    """Deal the rows out to ``spark.feedledger.parseTasks`` tasks before heavy parsing, if that is set.
 
-    Spark splits a scan by its compressed size, which leaves a few megabytes of well-compressed text
-    to one or two tasks.
+    Spark splits a scan by its compressed size, so set it where well-compressed text leaves cores idle.
     """
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores) if estimated_bytes <= cores * _SMALL_SHARE_BYTES else rows
+    tasks = rows.sparkSession.conf.get(PARSE_TASKS_SETTING, None)
+    return rows.repartition(int(tasks)) if tasks else rows

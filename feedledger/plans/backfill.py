@@ -13,11 +13,12 @@ from feedledger.functions.times import clock_literal, day_literal, file_name
 from feedledger.monitoring.runs import last_runs
 from feedledger.operators.counts import row_count
 from feedledger.operators.quotes import loadable, stamped
-from feedledger.plans.runs import IS_LOAD, LoadReport, judge_runs, store_runs, with_deleted
+from feedledger.plans.runs import IS_LOAD, LoadReport, judge_runs, lines_by_day, store_runs, with_deleted
 from feedledger.quality.files import compare_with_target
 from feedledger.schemas import FEED_DAY, FEEDS, FETCH_ORDER, QUOTE_FETCHES, STORED_QUOTES
 from feedledger.session import materialize
 from feedledger.sinks.audit import AuditTable
+from feedledger.sinks.locations import spool
 from feedledger.sinks.quotes import QuoteTable
 from feedledger.sources.files import downloaded_files, newest_files, read_lines
 from feedledger.sources.manifest import between_days, due_files
@@ -67,10 +68,10 @@ def audit_fetches(spark: SparkSession, fetches: Source, stored: Source, audit: s
     with ``stored`` as the quotes held before the first attempt.
     """
     attempts = read_source(spark, fetches, QUOTE_FETCHES)
-    lines = loadable(read_lines(downloaded_files(attempts)))
-    lines = materialize(lines.select("feed_id", "dt_referencia", *FETCH_ORDER))
-    files = row_count(lines, ["fetch_id"], name="loaded").selectExpr("*", "cast(NULL AS string) AS error")
-    runs = with_deleted(judge_runs(attempts, files, ["fetch_id"]), lines, read_source(spark, stored, STORED_QUOTES))
+    added = materialize(lines_by_day(loadable(read_lines(downloaded_files(attempts)))))
+    # Loadable lines are all dated on their run date, so a file has at most one of these counts.
+    files = added.selectExpr("fetch_id", "added AS loaded", "cast(NULL AS string) AS error")
+    runs = with_deleted(judge_runs(attempts, files, ["fetch_id"]), added, read_source(spark, stored, STORED_QUOTES))
     runs = materialize(runs.withColumn("dt_execucao", F.col("fetched_at")))
     return AuditTable(spark, audit).open().append(runs, FETCH_ORDER)
 
@@ -78,9 +79,9 @@ def audit_fetches(spark: SparkSession, fetches: Source, stored: Source, audit: s
 def _reload(
     feed_days: DataFrame, fetches: DataFrame, quotes: QuoteTable, log: AuditTable, now: datetime | None
 ) -> LoadReport:
-    days = materialize(feed_days.join(newest_files(fetches), FEED_DAY, "left"))
+    days = spool(feed_days.join(newest_files(fetches), FEED_DAY, "left"))
     lines = read_lines(days.select(*FEED_DAY, "fetched_at", "content")).drop("line_no", "line_text")
-    rows = materialize(stamped(loadable(lines), "fetched_at"))
+    rows = spool(stamped(loadable(lines), "fetched_at"))
 
     runs = days.selectExpr(
         "* EXCEPT (content, fetched_at)",

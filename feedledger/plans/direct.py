@@ -17,6 +17,7 @@ from feedledger.sinks.locations import write_parquet
 from feedledger.sinks.quotes import QuoteTable
 from feedledger.sources.fetch import Transport, fetch
 from feedledger.sources.files import read_lines
+from feedledger.sources.landing import landed_fetches
 from feedledger.sources.manifest import due_files
 from feedledger.sources.tables import Source, read_source
 
@@ -35,6 +36,14 @@ def run_direct_load(
     return store_runs(runs, surviving_lines(lines, runs), quotes, log, FETCH_ORDER, clock="fetched_at")
 
 
+def run_folder_load(spark: SparkSession, folder: str, target: str, audit: str, batches: str | None = None) -> LoadReport:
+    """Load the daily files of a folder, such as ``feed_id=7/20250814.csv``, under the strict rules.
+
+    Files are applied in the order of their days, unless their paths say when they were fetched. Each is audited.
+    """
+    return run_direct_load(spark, landed_fetches(spark, folder), target, audit, batches)
+
+
 def run_daily_load(
     spark: SparkSession,
     feeds: Source,
@@ -61,7 +70,6 @@ def _strict_runs(responses: DataFrame, run_key: Sequence[str], batches: str | No
     raw = write_parquet(read_lines(files).drop("line_text"), f"{batches}/raw")
 
     lines = with_defect(type_quotes(raw), STRICT_RULES)
-    lines = materialize(lines.select(*raw.columns, "defect", "bad_text"))
     complaint = "concat_ws(' ', replace(defect, '_', ' '), 'in line', line_no, quote(bad_text))"
     verdicts = lines.groupBy(*run_key).agg(
         F.expr("count_if(defect IS NULL) AS loaded"),

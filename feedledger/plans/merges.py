@@ -8,7 +8,7 @@ from feedledger.operators.groups import greatest_row, spread
 from feedledger.operators.quotes import stamped, type_quotes, with_defect
 from feedledger.schemas import FEED_DAY, LABELS, RATES, RAW_BATCH, RAW_QUOTES, SERIES, SERIES_DAY, TIE_BREAKERS
 from feedledger.session import materialize
-from feedledger.sinks.locations import write_parquet
+from feedledger.sinks.locations import spool, write_parquet
 from feedledger.sinks.quotes import QuoteTable
 from feedledger.sources.tables import Source, read_source
 
@@ -21,7 +21,7 @@ def replace_with_newest_batches(spark: SparkSession, source: Source, target: str
     """
     raw = read_source(spark, source, RAW_QUOTES)
     newest = materialize(raw.groupBy(FEED_DAY).agg(F.expr("max(extracted_at) AS extracted_at")))
-    rows = materialize(_sound_rows(raw.join(newest, RAW_BATCH, "left_semi")))
+    rows = spool(_sound_rows(raw.join(newest, RAW_BATCH, "left_semi")))
     QuoteTable(spark, target).open().replace_days(newest, stamped(rows.where("defect IS NULL"), "extracted_at"))
     return write_parquet(rows.where("defect = 'other_day'").drop("defect"), strays)
 

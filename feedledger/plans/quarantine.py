@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedledger.operators.quotes import stamped, type_quotes, with_defect
 from feedledger.schemas import FEED_DAY, FETCH_ORDER, FILE_FIELDS, QUOTE_FETCHES
-from feedledger.session import materialize
-from feedledger.sinks.partitioned import Layout, PartitionedTable
+from feedledger.sinks.locations import spool
+from feedledger.sinks.partitioned import Layout, Partition, PartitionedTable
 from feedledger.sinks.quotes import QuoteTable
 from feedledger.sources.files import newest_files, read_lines
 from feedledger.sources.tables import Source, read_source
@@ -18,7 +18,7 @@ REFUSED_LINES = {
     "reason": "string",
     "line_text": "string",
 }
-QUARANTINE = Layout(REFUSED_LINES, "run_month", "date", "trunc(run_date, 'month')", ["run_date", "feed_id"])
+QUARANTINE = Layout(REFUSED_LINES, [Partition("run_month", "date", "trunc(run_date, 'month')")], ["run_date", "feed_id"])
 
 
 def run_quarantined_load(spark: SparkSession, source: Source, target: str, quarantine: str) -> DataFrame:
@@ -26,8 +26,8 @@ def run_quarantined_load(spark: SparkSession, source: Source, target: str, quara
 
     Both tables have the feed-day replaced, so a corrected file also releases its day from quarantine.
     """
-    files = materialize(newest_files(read_source(spark, source, QUOTE_FETCHES)))
-    lines = materialize(
+    files = spool(newest_files(read_source(spark, source, QUOTE_FETCHES)))
+    lines = spool(
         with_defect(type_quotes(read_lines(files))).selectExpr(
             *FEED_DAY,
             *FETCH_ORDER,

@@ -5,9 +5,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from feedledger.operators.cleaning import sql_transform
-from feedledger.operators.conform import batch_verdicts, conform
+from feedledger.operators.conform import batch_verdicts, conform, tallied_verdicts, violation_tallies
 from feedledger.operators.quotes import stamped
-from feedledger.plans.runs import IS_LOAD, LoadReport, judge_runs, store_runs, surviving_lines, with_deleted
+from feedledger.plans.runs import (
+    IS_LOAD,
+    LoadReport,
+    judge_runs,
+    lines_by_day,
+    store_runs,
+    surviving_lines,
+    with_deleted,
+)
 from feedledger.plans.transforms import lenient_projection
 from feedledger.schemas import FEED_DAY, FETCH_ORDER, QUOTE_FETCHES, STAGED_QUOTES
 from feedledger.session import materialize, scratch_folder
@@ -40,10 +48,13 @@ def run_staged_load(
     typed = sql_transform(stamped(raw, "fetched_at"), lenient_projection([*FEED_DAY, *FETCH_ORDER]))
     staged = conform(write_parquet(write_parquet(typed, f"{batches}/typed"), staging))
 
-    verdicts = batch_verdicts(staged, ["fetch_id"]).withColumnRenamed("staged_rows", "loaded")
+    # One pass over the staging table gives both the verdicts and what each run deletes.
+    tallies = materialize(lines_by_day(staged, *violation_tallies()))
+    verdicts = tallied_verdicts(tallies, ["fetch_id"], "added").withColumnRenamed("staged_rows", "loaded")
     runs = materialize(judge_runs(fetches, verdicts, ["fetch_id"]))
-    lines = staged.join(runs.where("outcome = 'failed'").select("fetch_id"), "fetch_id", "left_anti")
-    runs = materialize(with_deleted(runs, lines, quotes.around_days(runs.where(IS_LOAD))))
+    failed = runs.where("outcome = 'failed'").select("fetch_id")
+    lines, added = (rows.join(failed, "fetch_id", "left_anti") for rows in (staged, tallies))
+    runs = materialize(with_deleted(runs, added, quotes.around_days(runs.where(IS_LOAD))))
     return store_runs(runs, surviving_lines(lines, runs), quotes, log, FETCH_ORDER, clock="fetched_at")
 
 

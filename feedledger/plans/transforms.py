@@ -8,13 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedledger.functions.fields import parse_date, parse_rate
-from feedledger.operators.cleaning import sql_transform, stamp_load_time
+from feedledger.operators.cleaning import (
+    drop_incomplete,
+    parse_day_first,
+    parse_decimal_comma,
+    preview,
+    sql_transform,
+    stamp_load_time,
+)
 from feedledger.operators.groups import spread
 from feedledger.operators.quotes import type_quotes, with_defect
 from feedledger.schemas import LABELS, QUOTE_FETCHES, RATES, RAW_BATCH, RAW_QUOTES
 from feedledger.session import materialize
-from feedledger.sinks.locations import write_parquet
-from feedledger.sources.files import scan_fetched
+from feedledger.sinks.locations import spool, write_parquet
+from feedledger.sources.files import scan_csv_inferred, scan_fetched
 from feedledger.sources.tables import Source, read_source
 
 
@@ -28,6 +35,17 @@ def extract_files(spark: SparkSession, source: Source, output: str) -> DataFrame
     return write_parquet(scan_fetched(read_source(spark, source, QUOTE_FETCHES)), output)
 
 
+def try_out_files(spark: SparkSession, path: str, count: int = 5, strict: bool = False) -> DataFrame:
+    """Show how the first lines of some CSV files would be typed, before a new publisher is added.
+
+    A bad date or rate shows as null. With ``strict`` it is an error, and incomplete lines are left out.
+    """
+    on_bad, lines = "fail" if strict else "null", scan_csv_inferred(spark, path)
+    lines = lines.withColumns({name: F.col(name).cast("string") for name in ["dt_referencia", *RATES]})
+    typed = parse_decimal_comma(parse_day_first(lines, ["dt_referencia"], on_bad), RATES, on_bad=on_bad)
+    return preview(drop_incomplete(typed) if strict else typed, count)
+
+
 def clean_strictly(spark: SparkSession, source: Source, output: str) -> StrictBatches:
     """Write the complete rows, with rates as doubles, of the raw batches that hold no bad date or rate.
 
@@ -35,7 +53,7 @@ def clean_strictly(spark: SparkSession, source: Source, output: str) -> StrictBa
     """
     typed = type_quotes(spread(read_source(spark, source, RAW_QUOTES)), "double")
     rows = with_defect(typed, ["bad_date", "bad_rate", "incomplete"])
-    rows = materialize(rows.select(*RAW_QUOTES, "defect", "bad_text"))
+    rows = spool(rows.select(*RAW_QUOTES, "defect", "bad_text"))
     refused = materialize(
         rows.where("defect != 'incomplete'")
         .groupBy(RAW_BATCH)

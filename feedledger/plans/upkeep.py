@@ -1,5 +1,6 @@
 """Looking after the target table: moving a history into it, compacting its files and repairing repeated rows."""
 
+import math
 from datetime import date, timedelta
 from typing import NamedTuple
 
@@ -10,11 +11,14 @@ from feedledger.functions.times import QUOTE_DATE, as_day
 from feedledger.operators.groups import greatest_row
 from feedledger.schemas import SERIES, SERIES_DAY, STORED_QUOTES, TIE_BREAKERS
 from feedledger.session import materialize
-from feedledger.sinks.audit import AuditTable
-from feedledger.sinks.locations import write_parquet
+from feedledger.sinks.audit import AUDIT_ID, AuditTable
+from feedledger.sinks.locations import Folder, write_parquet
 from feedledger.sinks.quotes import QuoteTable
 from feedledger.sources.tables import Source, read_source
 
+# About 100 MB of Parquet: the most that a correction should have to rewrite.
+BUCKET_ROWS = 5_000_000
+
 SURVIVOR_ORDER = ["dt_execucao_dag", "dt_referencia", *TIE_BREAKERS]
 
 
@@ -38,19 +42,22 @@ def control_totals(quotes: DataFrame) -> DataFrame:
     )
 
 
-def migrate_history(spark: SparkSession, source: Source, target: str, audit: str) -> DataFrame:
+def migrate_history(spark: SparkSession, source: Source, target: str, audit: str, feed_buckets: int = 0) -> DataFrame:
     """Copy a quote history into a new target, and return the copy's control totals.
 
-    The history's days are overwritten, so a second run doubles nothing. Raises
+    Each day is divided into ``feed_buckets``, by default as many as give the largest day about five
+    million rows in each. The history's days are overwritten, so a second run doubles nothing. Raises
     ``MigrationMismatch`` if the totals of any of them differ from the history's own.
     """
     history = read_source(spark, source, STORED_QUOTES)
-    quotes = QuoteTable(spark, target).open()
+    expected = materialize(control_totals(history))
+    largest_day = expected.selectExpr("coalesce(max(row_count), 1)").first()[0]
+    quotes = QuoteTable(spark, target, feed_buckets or math.ceil(largest_day / BUCKET_ROWS)).open()
     AuditTable(spark, audit).open()
     quotes.overwrite_partitions(history)
 
     totals = materialize(control_totals(quotes.rows()))
-    if differing := control_totals(history).subtract(totals).count():
+    if differing := expected.subtract(totals).count():
         raise MigrationMismatch(f"the control totals of {differing} days differ in {target}")
     return totals
 
@@ -61,6 +68,17 @@ def compact_days(spark: SparkSession, target: str, first_day: date | str, last_d
     QuoteTable(spark, target).compact(first + timedelta(offset) for offset in range((last - first).days + 1))
 
 
+def compact_audit(spark: SparkSession, audit: str, compacted: str) -> None:
+    """Copy an audit log, with its ids, from its many small appends into a new one of a few sorted files.
+
+    Let the streams that write to it catch up and stop first, then point the jobs at the new log.
+    """
+    if Folder(spark, compacted).exists():
+        raise ValueError(f"{compacted} exists already")
+    entries = AuditTable(spark, audit).rows().repartitionByRange(AUDIT_ID).sortWithinPartitions(AUDIT_ID)
+    AuditTable(spark, compacted).import_history(entries)
+
+
 def repair_repeats(spark: SparkSession, source: Source, repaired: str, set_aside: str) -> Repair:
     """Write a target with one row per feed, code and day: the one loaded last.
 

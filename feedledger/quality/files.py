@@ -7,10 +7,10 @@ from feedledger.functions.fields import INTEGER, POINT_NUMBER, is_blank, spells
 from feedledger.functions.responses import HAS_FILE, file_lines
 from feedledger.functions.times import QUOTE_DATE
 from feedledger.operators.components import connected_groups
-from feedledger.operators.groups import greatest_row, look_up
+from feedledger.operators.groups import greatest_row, spread
 from feedledger.operators.quotes import loadable, type_quotes, with_defect
 from feedledger.schemas import FEED_DAY, FETCH_ORDER, FILE_FIELDS
-from feedledger.sources.files import downloaded_files, newest_files, read_lines
+from feedledger.sources.files import downloaded_files, newest_files, read_lines, with_fields
 
 # Each type can hold the values of those before it.
 _TYPES = ("empty", "integer", "double", "string")
@@ -59,16 +59,13 @@ def field_types(fetches: DataFrame) -> DataFrame:
 
 def line_accounts(fetches: DataFrame) -> DataFrame:
     """For each file, its lines counted by the first thing wrong with them, and how many repeat another."""
-    files = downloaded_files(fetches)
-    counts = (
-        with_defect(type_quotes(read_lines(files)))
-        .groupBy("fetch_id")
-        .agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in _LINE_CLASSES.items()))
-    )
+    decoded = spread(downloaded_files(fetches)).selectExpr("fetch_id", *FEED_DAY, f"{file_lines('content')} AS lines")
+    decoded = decoded.withColumn("different_lines", F.expr("size(array_distinct(lines))"))
+    lines = with_fields(decoded.selectExpr("* EXCEPT (lines)", "explode_outer(lines) AS line_text"))
     return (
-        files.selectExpr("fetch_id", *FEED_DAY, f"size(array_distinct({file_lines('content')})) AS different_lines")
-        .join(counts, "fetch_id", "left")
-        .fillna(0, list(_LINE_CLASSES))
+        with_defect(type_quotes(lines))
+        .groupBy("fetch_id", *FEED_DAY, "different_lines")
+        .agg(*(F.expr(f"count(line_text) FILTER (WHERE {test}) AS {name}") for name, test in _LINE_CLASSES.items()))
         .selectExpr("fetch_id", *FEED_DAY, *_LINE_CLASSES, "lines_read - different_lines AS repeated_lines")
     )
 
@@ -98,29 +95,30 @@ def compare_with_target(fetches: DataFrame, quotes: DataFrame) -> DataFrame:
     lines = loadable(read_lines(newest_files(fetches)))
     in_files = lines.selectExpr(*FEED_DAY, "co_moeda", "tx_venda", "true AS filed")
     in_table = quotes.selectExpr("feed_id", f"{QUOTE_DATE} AS run_date", "co_moeda", "tx_venda", "false AS filed")
-    days = fetches.where(HAS_FILE).select(FEED_DAY).distinct()
+    # A row without a code marks each feed-day that has a file, even an empty one.
+    marks = fetches.where(HAS_FILE).selectExpr(*FEED_DAY, "true AS has_file")
     changed = "stored_rate IS NULL OR abs(stored_rate - file_rate) * 1000000 > abs(file_rate)"
     measures = {
         "file_rows": "sum(file_count)",
         "stored_rows": "sum(stored_count)",
-        "only_in_file": "count_if(stored_count = 0)",
-        "only_in_table": "count_if(file_count = 0)",
+        "only_in_file": "count_if(file_count > 0 AND stored_count = 0)",
+        "only_in_table": "count_if(file_count = 0 AND stored_count > 0)",
         "changed_codes": f"count_if(file_count > 0 AND stored_count > 0 AND ({changed}))",
     }
-    compared = (
-        in_files.unionByName(look_up(in_table, days, FEED_DAY, "left_semi"))
+    return (
+        in_files.unionByName(in_table)
+        .unionByName(marks, allowMissingColumns=True)
         .groupBy(*FEED_DAY, "co_moeda")
         .agg(
+            F.expr("bool_or(has_file) AS has_file"),
             F.expr("count_if(filed) AS file_count"),
             F.expr("count_if(NOT filed) AS stored_count"),
             F.expr("max(tx_venda) FILTER (WHERE filed) AS file_rate"),
             F.expr("max(tx_venda) FILTER (WHERE NOT filed) AS stored_rate"),
         )
         .groupBy(FEED_DAY)
-        .agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
-    )
-    return (
-        days.join(compared, FEED_DAY, "left")
-        .fillna(0, list(measures))
+        .agg(F.expr("bool_or(has_file) AS has_file"), *(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
+        .where("has_file")
+        .drop("has_file")
         .selectExpr("*", "file_rows != stored_rows OR only_in_file + only_in_table + changed_codes > 0 AS needs_reload")
     )

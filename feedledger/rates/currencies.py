@@ -13,19 +13,24 @@ from feedledger.schemas import LABELS, SERIES, SERIES_DAY
 def roster_changes(quotes: DataFrame) -> DataFrame:
     """The codes that ``joined`` or ``left`` a feed since its previous day with stored rows.
 
-    Each series is reduced to its set of days, which the calendar bounds, and walked along its feed's days.
+    A code joins on a day if its own previous day is not its feed's, and leaves after one if its next
+    day is not. Both windows run over distinct days, which the calendar bounds.
     """
-    dated = quotes.where("dt_referencia IS NOT NULL").selectExpr(*SERIES, f"{QUOTE_DATE} AS day")
-    series = dated.groupBy(SERIES).agg(F.expr("collect_set(day) AS quoted"))
-    feed_days = dated.select("feed_id", "day").distinct()
-    feeds = feed_days.groupBy("feed_id").agg(F.expr("sort_array(collect_list(day)) AS loaded"))
+    dated = quotes.where("dt_referencia IS NOT NULL").selectExpr(*SERIES, f"{QUOTE_DATE} AS quote_date")
+
+    def with_neighbours(by: list[str], before: str, after: str) -> DataFrame:
+        in_order = Window.partitionBy(*by).orderBy("quote_date")
+        days = dated.groupBy(*by).agg(F.expr("explode(collect_set(quote_date)) AS quote_date"))
+        return days.withColumns({before: F.lag("quote_date").over(in_order), after: F.lead("quote_date").over(in_order)})
+
+    feed_days = with_neighbours(["feed_id"], "feed_before", "feed_after")
+    changes = """stack(2, quote_date, feed_before, 'joined', NOT own_before <=> feed_before,
+                          feed_after, quote_date, 'left', NOT own_after <=> feed_after)"""
     return (
-        look_up(series, feeds, ["feed_id"])
-        .where("size(quoted) < size(loaded)")
-        .selectExpr("*", "posexplode(loaded) AS (place, quote_date)")
-        .selectExpr("*", "get(loaded, place - 1) AS previous_date", "array_contains(quoted, quote_date) AS listed")
-        .where("listed != array_contains(quoted, previous_date)")
-        .selectExpr("feed_id", "quote_date", "co_moeda", "previous_date", "if(listed, 'joined', 'left') AS change_kind")
+        look_up(with_neighbours(SERIES, "own_before", "own_after"), feed_days, ["feed_id", "quote_date"], "inner")
+        .selectExpr(*SERIES, f"{changes} AS (quote_date, previous_date, change_kind, happens)")
+        .where("happens")
+        .select("feed_id", "quote_date", "co_moeda", "previous_date", "change_kind")
     )
 
 

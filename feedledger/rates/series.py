@@ -5,8 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedledger.operators.groups import look_up
-from feedledger.rates.closes import along_series, daily_closes, last_close_days, with_stretch_numbers
+from feedledger.rates.closes import along_series, daily_closes, with_stretch_numbers
 from feedledger.schemas import SERIES, SERIES_DAY
 
 
@@ -20,9 +19,9 @@ def current_rates(quotes: DataFrame) -> DataFrame:
         F.expr("max(close_rate) FILTER (WHERE age = 1) AS close_rate"),
         F.expr("max(close_rate) FILTER (WHERE age = 2) AS previous_close"),
     )
-    return look_up(last, last_close_days(quotes), ["feed_id"]).selectExpr(
-        *last.columns, "datediff(last_day, quote_date) AS days_behind"
-    )
+    # A feed has one row per currency here, however long its history.
+    last_day = F.max("quote_date").over(Window.partitionBy("feed_id"))
+    return last.withColumn("days_behind", F.datediff(last_day, "quote_date"))
 
 
 def spikes(quotes: DataFrame, factor: Decimal = Decimal("1.1")) -> DataFrame:

@@ -74,6 +74,8 @@ API_SNAPSHOTS = {
     "body": "string",
 }
 
+ENDPOINTS = {"endpoint_id": "bigint", "url": "string"}
+
 TABLES = {
     "feeds": FEEDS,
     "quote_fetches": QUOTE_FETCHES,
@@ -82,6 +84,7 @@ TABLES = {
     "stored_quotes": STORED_QUOTES,
     "audit_log": AUDIT_LOG,
     "api_snapshots": API_SNAPSHOTS,
+    "endpoints": ENDPOINTS,
 }
 
 

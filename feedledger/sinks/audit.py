@@ -1,7 +1,9 @@
 """The audit log: one row per run, with rising ids, only ever appended to."""
 
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import suppress
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,8 @@ from feedledger.sinks.locations import Folder, highest_id, write_parquet
 
 AUDIT_ID = "co_controle_execucao"
 
+_LAST_APPEND = "_last_append.json"
+
 
 def describe_runs(runs: DataFrame) -> DataFrame:
     """Add ``no_arquivo`` and ``ds_observacao`` to runs.
@@ -36,11 +40,12 @@ class AuditTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._folder = Folder(spark, path)
+        self.path = self._folder.address
 
     def open(self) -> Self:
         """Create the table if it is absent."""
         if not self._folder.exists():
-            self._append_once(self.spark.range(0, numPartitions=1), "created")
+            self._append_once(lambda _: self.spark.range(0, numPartitions=1), "created")
         return self
 
     def rows(self) -> DataFrame:
@@ -48,7 +53,7 @@ class AuditTable:
 
     def import_history(self, history: DataFrame) -> None:
         """Take over an earlier log with its ids. Only the first import of a table has any effect."""
-        self._append_once(history, "history")
+        self._append_once(lambda _: history, "history")
 
     def append(self, runs: DataFrame, order: Sequence[str], key: str | None = None) -> DataFrame:
         """Record the runs under consecutive ids above all earlier ones, and return the new rows.
@@ -56,15 +61,24 @@ class AuditTable:
         A run has ``feed_id``, ``dt_execucao`` and what ``describe_runs`` needs. Appending under a
         ``key`` that has been written before changes nothing, which makes a replay harmless.
         """
-        next_id = highest_id(self.spark, self._folder.path, AUDIT_ID) + 1
-        entries = describe_runs(number_rows(runs, order, AUDIT_ID, first=next_id))
-        return self._append_once(entries, key or uuid.uuid4().hex)
+        return self._append_once(
+            lambda highest: describe_runs(number_rows(runs, order, AUDIT_ID, first=highest + 1)), key or uuid.uuid4().hex
+        )
 
-    def _append_once(self, entries: DataFrame, key: str) -> DataFrame:
+    def _append_once(self, entries_above: Callable[[int], DataFrame], key: str) -> DataFrame:
         name = f"append_key={key}"
         if self._folder.exists(f"{name}/_SUCCESS"):
             return self._read(self._folder / name)
-        return write_parquet(select_columns(entries, AUDIT_LOG), self._folder / name)
+        highest = self._highest_id()
+        self._folder.write_note(_LAST_APPEND, json.dumps({"folder": name, "highest_before": highest}))
+        return write_parquet(select_columns(entries_above(highest), AUDIT_LOG), self._folder / name)
+
+    def _highest_id(self) -> int:
+        """Each append first notes the highest id before it, so only the last one's files need to be opened."""
+        with suppress(json.JSONDecodeError):
+            last = json.loads(self._folder.read_note(_LAST_APPEND))
+            return max(last["highest_before"], highest_id(self.spark, self._folder / last["folder"], AUDIT_ID))
+        return highest_id(self.spark, self._folder.path, AUDIT_ID)
 
     def _read(self, path: str) -> DataFrame:
         return self.spark.read.schema(ddl(AUDIT_LOG)).option("recursiveFileLookup", True).parquet(path)

@@ -1,12 +1,13 @@
 """Files and folders on any file system that Spark can reach."""
 
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedledger.session import scratch_folder, session_settings
+from feedledger.session import scratch_folder, session_settings, shared_folder
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
@@ -23,6 +24,14 @@ def spool(rows: DataFrame) -> DataFrame:
     return write_parquet(rows, scratch_folder(rows.sparkSession, "spool"))
 
 
+@contextmanager
+def spooling(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a ``spool`` whose tables are removed after the block, so that a long-running stream leaves none behind."""
+    folder = Folder(spark, shared_folder(spark))
+    with folder.draft() as draft:
+        yield lambda rows: write_parquet(rows, folder / f"{draft}/{uuid.uuid4().hex}")
+
+
 def write_routed(rows: DataFrame, path: str, route: str) -> DataFrame:
     """Like ``write_parquet``, with a separate output folder for each of the few values of ``route``, in one pass."""
     rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", route)
@@ -50,14 +59,38 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def address(self) -> str:
+        """The path in full, which means the same from any working directory."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._hadoop_path(self / name))
 
-    def has_loose_files(self) -> bool:
-        """Whether the path is itself a file, or has Parquet files directly in it."""
-        if self._files.isFile(self._hadoop_path(self.path)):
-            return True
-        return bool(self._files.globStatus(self._hadoop_path(self / "*.parquet")))
+    def has_other_than(self, prefix: str) -> bool:
+        """Whether the path is a file, or a folder whose first entry that readers see lacks the prefix."""
+        if not self.exists():
+            return False
+        names = (entry.getPath().getName() for entry in self._files.listStatus(self._hadoop_path(self.path)))
+        return not next((name for name in names if not name.startswith(("_", "."))), prefix).startswith(prefix)
+
+    def file_counts(self, pattern: str) -> dict[str, tuple[int, int]]:
+        """For each folder that matches the pattern, the number of its files and their bytes."""
+        summaries = {name: self._files.getContentSummary(path) for name, path in self._matching("", pattern)}
+        return {name: (summary.getFileCount(), summary.getLength()) for name, summary in summaries.items()}
+
+    def move_up(self, below: str, pattern: str) -> None:
+        """Move the files that match the pattern in the subfolder ``below`` to the same places in this folder."""
+        for name, path in self._matching(f"{below}/", pattern):
+            target = self._hadoop_path(self / name)
+            if not (self._files.mkdirs(target.getParent()) and self._files.rename(path, target)):
+                raise OSError(f"could not put {self / name} in place")
+
+    def _matching(self, below: str, pattern: str) -> Iterator[tuple[str, object]]:
+        literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", self / below)
+        for entry in self._files.globStatus(self._hadoop_path(literal + pattern)) or ():
+            path = entry.getPath()
+            yield "/".join(path.toString().split("/")[-1 - pattern.count("/") :]), path
 
     def read_note(self, name: str) -> str:
         """The text of a small file, empty if there is no such file."""
@@ -80,8 +113,11 @@ class Folder:
             stream.close()
 
     @contextmanager
-    def draft(self) -> Iterator[str]:
-        """A new place in the folder that readers ignore. It is removed only if the block succeeds."""
+    def draft(self, keep_if: Callable[[], object] = bool) -> Iterator[str]:
+        """The name of a new subfolder that readers ignore. It is removed after the block, unless ``keep_if()`` holds."""
         name = f"_draft-{uuid.uuid4().hex}"
-        yield f"{name}/rows"
-        self._files.delete(self._hadoop_path(self / name), True)
+        try:
+            yield name
+        finally:
+            if not keep_if():
+                self._files.delete(self._hadoop_path(self / name), True)

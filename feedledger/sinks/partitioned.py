@@ -2,32 +2,51 @@
 
 import json
 from collections.abc import Callable, Iterable, Sequence
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, suppress
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedledger.operators.cleaning import select_columns
 from feedledger.operators.groups import look_up
 from feedledger.schemas import Schema, ddl
-from feedledger.session import materialize, session_settings, task_count
-from feedledger.sinks.locations import Folder
+from feedledger.session import session_settings, task_count
+from feedledger.sinks.locations import Folder, spooling
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PENDING = "_pending.json"
 
+# A settling partition is compacted when it has this many files more than its size calls for.
+SPARE_FILES = 64
+_FILE_BYTES = 2**24
+
+
+class UnfinishedChange(OSError):
+    """A change was committed but not put in place. It has not failed: the table's next writer completes it."""
+
+
+class Partition(NamedTuple):
+    """A date or number that names a level of folders, and the SQL that derives it from a row."""
+
+    name: str
+    kind: str
+    sql: str
+
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, the date or number that partitions it, and the order of rows within a file."""
+    """A table's columns, its levels of folders, and the order of rows within a file.
+
+    A table with ``settle`` may hold several versions of a row. That function reduces them to one, in
+    whatever order and however often it is given them, and is applied whenever the table is read.
+    """
 
     columns: Schema
-    partition: str
-    partition_type: str
-    partition_sql: str
-    sorted_by: Sequence[str] = ()
+    partitions: Sequence[Partition]
+    sorted_by: Sequence[str]
+    settle: Callable[[DataFrame], DataFrame] | None = None
 
 
 class PartitionedTable:
@@ -42,30 +61,32 @@ class PartitionedTable:
         self.spark = spark
         self.layout = layout
         self._folder = Folder(spark, path)
-        self._schema = {**layout.columns, layout.partition: layout.partition_type}
+        self._levels = [level.name for level in layout.partitions]
+        self._schema = {**layout.columns, **{level.name: level.kind for level in layout.partitions}}
 
     def open(self) -> Self:
         """Get ready to write: create the table if it is absent, and finish a change that was cut short."""
-        if not self._folder.exists():
-            self._write_empty(self._folder / f"{self.layout.partition}={_NULL_PARTITION}")
+        is_new = not self._folder.exists()
         self._prepare()
+        if is_new:
+            self._write_empty("/".join(f"{level}={_NULL_PARTITION}" for level in self._levels))
         return self
 
     def rows(self) -> DataFrame:
         """All rows, in the declared columns."""
-        return self.read().select(*self.layout.columns)
+        return self._settled(self.read())
 
-    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """The rows with their partition column. Naming partitions avoids even listing the others."""
-        paths = [self._folder.path] if partitions is None else self._existing(partitions)
-        if not paths:
-            return select_columns(self.spark.range(0).limit(0), self._schema)
-        with _many_files(self.spark):
-            return self.spark.read.schema(ddl(self._schema)).option("basePath", self._folder.path).parquet(*paths)
+    def read(self, values: Iterable[object] | None = None) -> DataFrame:
+        """The stored rows with their partition columns. Naming values of the first avoids even listing the others."""
+        return self._read([""] if values is None else {f"{self._levels[0]}={value}" for value in values})
 
     def near(self, keys: DataFrame) -> DataFrame:
-        """The stored rows of just those partitions in which the keys can occur."""
-        return self.read(self._partitions(self._with_partition(keys)))
+        """The stored rows that can match the keys: in their partitions, and in their range of the first sort column."""
+        leading = self.layout.sorted_by[0]
+        spans = self._with_partition(keys).groupBy(*self._levels).agg(F.min(leading), F.max(leading))
+        spans = spans.select(self._folder_name(), *spans.columns[-2:]).collect()
+        names, lows, highs = zip(*spans) if spans else ((), [None], [None])
+        return self._read(names).where(F.col(leading).between(min(lows), max(highs)))
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows, matching columns by name."""
@@ -77,107 +98,137 @@ class PartitionedTable:
         self._prepare()
         self._write(self._shaped(rows), "overwrite")
 
-    def replace(self, keys: DataFrame, rows: DataFrame | None = None) -> None:
-        """Delete the stored rows that match a row of ``keys`` in all its columns, and add ``rows``.
+    def replace(
+        self, keys: DataFrame, rows: DataFrame | None = None, enclose: Callable[[str], dict] | None = None
+    ) -> None:
+        """Delete the stored rows that match a row of ``keys`` in all its columns, and add ``rows``: all or nothing.
 
         Rows bound for a partition without keys are appended, so they never cause it to be rewritten.
+        ``enclose`` may save more in the draft's folder; what it returns is committed with the change.
         """
         self._prepare()
         keys = self._with_partition(keys)
         touched = self._partitions(keys)
-        content = look_up(self.read(touched), keys.distinct(), keys.columns, "left_anti")
-        self._rewrite(touched, content if rows is None else content.unionByName(self._shaped(rows)))
+        content = look_up(self._read(touched), keys.distinct(), keys.columns, "left_anti")
+        self._change(touched, content if rows is None else content.unionByName(self._shaped(rows)), enclose)
 
-    def merge(
-        self, rows: DataFrame, key: Sequence[str], settle: Callable[[DataFrame], DataFrame] | None = None
-    ) -> None:
-        """Keep one row per key. ``rows`` has one per key too, and wins over what is stored.
+    def merge(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Keep one row per key. ``rows`` has one per key too, and wins over what is stored unless the table settles.
 
-        With ``settle``, the stored and the new row of each key are reduced to one by that function.
+        A settling table is only appended to, and only with the rows that change what it shows. A
+        partition is compacted once it has many more files than its size calls for, so the larger it
+        is, the more rarely that happens.
         """
         self._prepare()
-        rows = materialize(self._shaped(rows))
-        touched = self._partitions(rows)
-        if self._existing(touched):
-            stored, keys = self.read(touched), rows.select(*key)
-            if settle:
-                rivals = stored.join(keys, list(key), "left_semi").unionByName(rows)
-                rows = self._shaped(settle(rivals.select(*self.layout.columns)))
-            rows = stored.join(keys, list(key), "left_anti").unionByName(rows)
-        self._rewrite(touched, rows)
-
-    def compact(self, partitions: Iterable[object]) -> None:
-        """Rewrite the partitions with the same rows, in as few sorted files as their size allows."""
+        with spooling(self.spark) as spool:
+            rows = spool(self._shaped(rows))
+            if not self.layout.settle:
+                self.replace(rows.select(*key, *self._levels), rows)
+                return
+            before = self._settled(self.near(rows).join(rows.select(*key), list(key), "left_semi"))
+            self.append(self._settled(before.unionByName(rows.select(before.columns))).subtract(before))
+        sizes = self._folder.file_counts("/".join(f"{level}=*" for level in self._levels))
+        self._compact([name for name, (files, size) in sizes.items() if files > SPARE_FILES + size / _FILE_BYTES])
+
+    def compact(self, values: Iterable[object]) -> None:
+        """Rewrite some values of the first partition column with the same rows, in as few sorted files as possible."""
         self._prepare()
-        names = sorted(map(str, partitions))
-        self._rewrite(names, self.read(names))
+        self._compact(self._partitions(self.read(values)))
 
-    def _prepare(self) -> None:
-        if self._folder.has_loose_files():
-            raise ValueError(f"{self._folder.path} is not stored by {self.layout.partition}; migrate it first")
-        if pending := self._folder.read_note(_PENDING):
-            self._publish(**json.loads(pending))
-
-    def _rewrite(self, partitions: list[str], content: DataFrame) -> None:
-        """Give the partitions new content, which may be computed from their present content.
+    def _compact(self, partitions: list[str]) -> None:
+        if partitions:
+            self._change(partitions, self._shaped(self._settled(self._read(partitions))))
 
-        Spark swaps partitions one by one, deleting each before it moves the new one in, and a stop
-        in between would lose the rows that were to be kept. So the content is first saved beside
-        the table and noted as pending, and the next writer can publish it again.
+    def _prepare(self) -> None:
+        if self._folder.has_other_than(f"{self._levels[0]}="):
+            raise ValueError(f"{self._folder.path} is not stored by {self._levels[0]}; migrate it first")
+        if change := self._pending():
+            self._complete(change)
+
+    def _pending(self) -> dict | None:
+        """The committed change that is not in place yet. A note that is empty or was cut off commits nothing."""
+        with suppress(json.JSONDecodeError):
+            return json.loads(self._folder.read_note(_PENDING))
+
+    def _change(self, partitions: list[str], content: DataFrame, enclose: Callable[[str], dict] | None = None) -> None:
+        """Give the partitions new content, which may be computed from their present one, and append the rest of it.
+
+        Everything is first saved in a draft beside the table. Writing the note that names the draft
+        is the one commit point. A stop before it has changed nothing. After it, every step can be
+        repeated, and the next writer repeats them until all are done.
         """
-        if not self._existing(partitions):
-            self._write(content, "append")
-            return
-        with self._folder.draft() as draft, _many_files(self.spark):
-            content.write.option("parquet.enable.dictionary", False).parquet(self._folder / draft)
-            filled = self._partitions(self._drafted(draft))
-            change = {"draft": draft, "partitions": partitions, "emptied": sorted({*partitions} - {*filled})}
-            self._folder.write_note(_PENDING, json.dumps(change))
-            self._publish(**change)
-            if elsewhere := sorted({*filled} - {*partitions}):
-                self._write(self._drafted(draft).where(self._is_in(elsewhere)), "append")
-
-    def _publish(self, draft: str, partitions: list[str], emptied: list[str]) -> None:
-        self._write(self._drafted(draft).where(self._is_in(partitions)), "overwrite")
-        # Spark overwrites only the partitions that it has rows for.
-        for path in self._existing(emptied):
-            self._write_empty(path)
+        committed = False
+        try:
+            with self._folder.draft(keep_if=self._pending) as draft, _many_files(self.spark):
+                change = {**self._save(draft, partitions, content), **(enclose(self._folder / draft) if enclose else {})}
+                self._folder.write_note(_PENDING, json.dumps(change))
+                committed = True
+                self._complete(change)
+        except Exception as error:
+            if committed or self._pending():
+                raise UnfinishedChange(f"the next writer completes this change of {self._folder.path}: {error}") from error
+            raise
+
+    def _save(self, draft: str, partitions: list[str], content: DataFrame) -> dict:
+        rewritten, filled = {name for name in partitions if self._folder.exists(name)}, set()
+        if rewritten:
+            content.write.option("parquet.enable.dictionary", False).parquet(self._folder / f"{draft}/rows")
+            filled = set(self._partitions(self._drafted(draft)))
+            content = self._drafted(draft).where(~self._folder_name().isin(sorted(rewritten)))
+        if not rewritten or filled - rewritten:
+            self._write(content, "append", f"{draft}/added")
+        return {"draft": draft, "refilled": sorted(rewritten & filled), "emptied": sorted(rewritten - filled)}
+
+    def _complete(self, change: dict) -> None:
+        self._publish(**change)
         self._folder.write_note(_PENDING, "")
 
+    def _publish(self, draft: str, refilled: list[str], emptied: list[str]) -> None:
+        if refilled:
+            self._write(self._drafted(draft).where(self._folder_name().isin(refilled)), "overwrite")
+        # Spark overwrites only the partitions that it has rows for.
+        for name in emptied:
+            self._write_empty(name)
+        # A file that has been moved is no longer in the draft, so no repeat can add it twice.
+        self._folder.move_up(f"{draft}/added", "/".join([*(f"{level}=*" for level in self._levels), "*.parquet"]))
+
     def _drafted(self, draft: str) -> DataFrame:
-        return self.spark.read.schema(ddl(self._schema)).parquet(self._folder / draft)
+        return self.spark.read.schema(ddl(self._schema)).parquet(self._folder / f"{draft}/rows")
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _read(self, names: Iterable[str]) -> DataFrame:
+        paths = [self._folder / name for name in sorted(names) if self._folder.exists(name)]
+        if not paths:
+            return select_columns(self.spark.range(0).limit(0), self._schema)
+        with _many_files(self.spark):
+            return self.spark.read.schema(ddl(self._schema)).option("basePath", self._folder.path).parquet(*paths)
+
+    def _write(self, rows: DataFrame, mode: str, below: str = "") -> None:
         """Rebalancing splits a large partition over tasks and keeps a small one in one file."""
-        partition = self.layout.partition
-        writer = rows.hint("rebalance", partition).sortWithinPartitions(partition, *self.layout.sorted_by).write
+        writer = rows.hint("rebalance", *self._levels).sortWithinPartitions(*self._levels, *self.layout.sorted_by).write
         with _many_files(rows.sparkSession):
-            writer.option("partitionOverwriteMode", "dynamic").parquet(self._folder.path, mode, partition)
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self._folder / below, mode, self._levels)
+
+    def _write_empty(self, name: str) -> None:
+        self._read([]).drop(*self._levels).write.mode("overwrite").parquet(self._folder / name)
 
-    def _write_empty(self, path: str) -> None:
-        self.read([]).drop(self.layout.partition).write.mode("overwrite").parquet(path)
+    def _settled(self, rows: DataFrame) -> DataFrame:
+        rows = rows.select(*self.layout.columns)
+        return self.layout.settle(rows).select(*self.layout.columns) if self.layout.settle else rows
 
     def _shaped(self, rows: DataFrame) -> DataFrame:
         return self._with_partition(select_columns(rows, self.layout.columns))
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
-        if self.layout.partition in rows.columns:
-            return rows
-        return rows.withColumn(self.layout.partition, F.expr(self.layout.partition_sql))
+        absent = [level for level in self.layout.partitions if level.name not in rows.columns]
+        return rows.selectExpr("*", *(f"{level.sql} AS {level.name}" for level in absent))
 
     def _partitions(self, rows: DataFrame) -> list[str]:
-        """The partitions of the rows, as they are spelled in folder names."""
-        name = f"coalesce(cast({self.layout.partition} AS string), '{_NULL_PARTITION}')"
-        return sorted(row[0] for row in rows.select(self.layout.partition).distinct().selectExpr(name).collect())
-
-    def _is_in(self, partitions: list[str]) -> str:
-        values = [f"cast('{name}' AS {self.layout.partition_type})" for name in partitions if name != _NULL_PARTITION]
-        listed = f"{self.layout.partition} IN ({', '.join(values) or 'NULL'})"
-        return f"{listed} OR {self.layout.partition} IS NULL" if _NULL_PARTITION in partitions else listed
-
-    def _existing(self, partitions: Iterable[object]) -> list[str]:
-        names = {f"{self.layout.partition}={partition}" for partition in partitions}
-        return [self._folder / name for name in sorted(names) if self._folder.exists(name)]
+        return sorted(row[0] for row in rows.select(*self._levels).distinct().select(self._folder_name()).collect())
+
+    def _folder_name(self) -> Column:
+        """A row's partition, as it is spelled in folder names."""
+        parts = (f"concat('{level}=', coalesce(string({level}), '{_NULL_PARTITION}'))" for level in self._levels)
+        return F.expr(f"concat_ws('/', {', '.join(parts)})")
 
 
 def _many_files(spark: SparkSession) -> AbstractContextManager:

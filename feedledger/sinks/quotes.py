@@ -1,33 +1,47 @@
-"""The target table: the quotes of all feeds, stored by day."""
+"""The target table: the quotes of all feeds, stored by day and, if a day is large, by bucket of feeds."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedledger.functions.times import QUOTE_DATE, as_day
 from feedledger.operators.counts import row_count
 from feedledger.schemas import FEED_DAY, SERIES, STORED_QUOTES
-from feedledger.sinks.partitioned import Layout, PartitionedTable
+from feedledger.sinks.audit import AuditTable
+from feedledger.sinks.locations import Folder
+from feedledger.sinks.partitioned import Layout, Partition, PartitionedTable
 
-BY_DAY = Layout(STORED_QUOTES, "quote_date", "date", QUOTE_DATE, sorted_by=SERIES)
+BUCKETS_SETTING = "spark.feedledger.feedBuckets"
+
+_BUCKETS_NOTE = "_feed_buckets"
 
 
 class QuoteTable(PartitionedTable):
     """It has no key: repeated rows are kept, and undated rows lie in a partition that no load rewrites.
 
+    A correction rewrites one bucket of its day. The number of buckets is fixed when the table is
+    first written: ``feed_buckets``, else ``spark.feedledger.feedBuckets``, else one.
+
     ``feed_days`` arguments are DataFrames with ``feed_id`` and ``run_date``.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, BY_DAY)
+    def __init__(self, spark: SparkSession, path: str, feed_buckets: int | None = None):
+        folder = Folder(spark, path)
+        wanted = feed_buckets or spark.conf.get(BUCKETS_SETTING, None)
+        self.feed_buckets = int((folder.read_note(_BUCKETS_NOTE) if folder.exists() else wanted) or 1)
+        partitions = [Partition("quote_date", "date", QUOTE_DATE)]
+        if self.feed_buckets > 1:
+            partitions.append(Partition("feed_bucket", "int", f"pmod(hash(bigint(feed_id)), {self.feed_buckets})"))
+        super().__init__(spark, path, Layout(STORED_QUOTES, partitions, SERIES))
 
     def on_days(self, days: Iterable[date | str]) -> DataFrame:
         """The quotes of the given days, without touching the files of any other day."""
         return self.read(map(as_day, days)).select(*STORED_QUOTES)
 
     def around_days(self, feed_days: DataFrame) -> DataFrame:
-        """The quotes, of all feeds, on the days that occur among the feed-days."""
+        """The quotes of the feed-days, and those of other feeds that are stored next to them."""
         return self.near(_keys(feed_days))
 
     def count_days(self, feed_days: DataFrame, name: str) -> DataFrame:
@@ -35,6 +49,12 @@ class QuoteTable(PartitionedTable):
         stored = self.around_days(feed_days).selectExpr("feed_id", "quote_date AS run_date")
         return row_count(stored, FEED_DAY, expected=feed_days, name=name)
 
+    def sum_up_days(self, feed_days: DataFrame) -> DataFrame:
+        """Add to the feed-days their number of ``stored_rows`` and ``sum_tx_venda``, as a check on a load."""
+        stored = self.around_days(feed_days).groupBy("feed_id", F.col("quote_date").alias("run_date"))
+        totals = stored.agg(F.expr("count(*) AS stored_rows"), F.expr("sum(tx_venda) AS sum_tx_venda"))
+        return feed_days.join(totals, FEED_DAY, "left").fillna({"stored_rows": 0})
+
     def replace_days(self, feed_days: DataFrame, rows: DataFrame | None = None) -> None:
         """Delete the feed-days, whatever their rows' time of day, and add the rows.
 
@@ -43,6 +63,28 @@ class QuoteTable(PartitionedTable):
         """
         self.replace(_keys(feed_days), rows)
 
+    def load_days(
+        self, feed_days: DataFrame, rows: DataFrame, runs: DataFrame, audit: AuditTable, order: Sequence[str]
+    ) -> None:
+        """Replace the days and append the runs to the audit log as one change: both happen once, or neither does."""
+
+        def enclose(draft: str) -> dict:
+            runs.write.parquet(f"{draft}/runs")
+            return {"audit": {"path": audit.path, "columns": runs.schema.toDDL(), "order": list(order)}}
+
+        self.replace(_keys(feed_days), rows, enclose)
+
+    def _prepare(self) -> None:
+        if self.feed_buckets > 1 and not self._folder.exists():
+            self._folder.write_note(_BUCKETS_NOTE, str(self.feed_buckets))
+        super()._prepare()
+
+    def _publish(self, draft: str, refilled: list[str], emptied: list[str], audit: dict | None = None) -> None:
+        super()._publish(draft, refilled, emptied)
+        if audit:
+            runs = self.spark.read.schema(audit["columns"]).parquet(self._folder / f"{draft}/runs")
+            AuditTable(self.spark, audit["path"]).append(runs, audit["order"], key=draft.lstrip("_"))
+
 
 def _keys(feed_days: DataFrame) -> DataFrame:
     return feed_days.selectExpr("feed_id", "run_date AS quote_date")

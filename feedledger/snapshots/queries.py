@@ -1,11 +1,24 @@
 """The snapshot jobs and reports as named queries over a data folder."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedledger.session import scratch_folder
-from feedledger.snapshots import columns, polls, records, validator
+from feedledger.snapshots import columns, freshness, polls, records, validator
+from feedledger.sources.fetch import recorded_polls
 from feedledger.sources.tables import read_table, table_path
 
+POLL_TIME = datetime(2025, 9, 1, 0, 30)
+
+
+def poll_endpoints(spark: SparkSession, data_dir: str, now: datetime = POLL_TIME) -> DataFrame:
+    """One hourly run, with the recorded snapshots answering: each endpoint's stored response and its verdict."""
+    endpoints = read_table(spark, data_dir, "endpoints")
+    transport = recorded_polls(endpoints, read_table(spark, data_dir, "api_snapshots"), now)
+    polled = validator.poll_endpoints(spark, endpoints, transport, scratch_folder(spark, "snapshots"))
+    return polled.all.select("endpoint_id", "url", "fetched_at", "http_status", "sha256", "qtd", "verdict")
+
 
 def validate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each polled response with its record count and verdict."""
@@ -23,6 +36,11 @@ def missed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return polls.unpolled_slots(read_table(spark, data_dir, "api_snapshots"))
 
 
+def snapshot_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How recent each response's daily records are, and how many days they skip."""
+    return freshness.freshness(read_table(spark, data_dir, "api_snapshots"))
+
+
 def snapshot_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key and value of every record, as rows."""
     return columns.record_fields(read_table(spark, data_dir, "api_snapshots"))

@@ -8,15 +8,21 @@ from feedledger.operators.counts import MIN_ROWS, count_gate
 from feedledger.operators.groups import greatest_row
 from feedledger.operators.ordered import with_previous
 from feedledger.schemas import API_SNAPSHOTS, POLL_ORDER
-from feedledger.session import materialize
-from feedledger.sinks.partitioned import Layout, PartitionedTable
-from feedledger.snapshots.validator import IS_VALID, POLL, bodies, judge
-from feedledger.sources.json_records import scan_json_records
+from feedledger.sinks.locations import spool
+from feedledger.sinks.partitioned import Layout, Partition, PartitionedTable
+from feedledger.snapshots.validator import POLL, bodies
+from feedledger.sources.json_records import scan_json_arrays
 from feedledger.sources.tables import Source, read_source
 
 RECORD_KEY = ["endpoint_id", "report_date"]
 KEPT_FIELDS = ["visit_count", "repair_count"]
 
+
+def _newest(records: DataFrame) -> DataFrame:
+    newest = greatest_row(records, RECORD_KEY, [*POLL_ORDER, "record_no"], F.expr("min(first_seen_at) AS earliest"))
+    return newest.drop("first_seen_at").withColumnRenamed("earliest", "first_seen_at")
+
+
 NEWEST_RECORDS = Layout(
     {
         "endpoint_id": "bigint",
@@ -27,17 +33,15 @@ NEWEST_RECORDS = Layout(
         "fetched_at": "timestamp_ntz",
         "record_no": "int",
     },
-    "endpoint_bucket",
-    "int",
-    "pmod(hash(endpoint_id), 16)",
+    [Partition("endpoint_bucket", "int", "pmod(hash(endpoint_id), 16)")],
     sorted_by=RECORD_KEY,
+    settle=_newest,
 )
 
 
-def keyed_records(snapshots: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
-    """The records of valid snapshots that have a ``report_date`` to identify them."""
-    records = scan_json_records(bodies(snapshots), min_elements=min_rows)
-    return records.selectExpr("*", "fields['report_date'] AS report_date").where("report_date IS NOT NULL")
+def valid_records(snapshots: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
+    """The records of valid snapshots, with the ``report_date`` that identifies them. Each snapshot has at least a row."""
+    return scan_json_arrays(bodies(snapshots), min_rows).selectExpr("*", "fields['report_date'] AS report_date")
 
 
 def record_changes(snapshots: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
@@ -46,12 +50,10 @@ def record_changes(snapshots: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
     Values are compared as text, a null equals an absent key, and of a repeated record the last
     counts. Only a 64-bit digest of each record is shuffled, and only two are ever compared.
     """
-    valid = materialize(judge(snapshots, min_rows)).where(IS_VALID).select(POLL)
-    steps = with_previous(valid, ["endpoint_id"], POLL_ORDER, "previous_snapshot_id")
-    digest = "xxhash64(sort_array(filter(map_entries(fields), field -> field.value IS NOT NULL)))"
-    records = keyed_records(snapshots, min_rows).selectExpr(
-        *RECORD_KEY, "snapshot_id", "record_no", f"{digest} AS digest"
-    )
+    digest = "xxhash64(sort_array(filter(map_entries(fields), field -> field.value IS NOT NULL))) AS digest"
+    digests = spool(valid_records(snapshots, min_rows).selectExpr(*POLL, "report_date", "record_no", digest))
+    steps = with_previous(digests.select(POLL).distinct(), ["endpoint_id"], POLL_ORDER, "previous_snapshot_id")
+    records = digests.where("report_date IS NOT NULL").drop("fetched_at")
     kind = "CASE WHEN earlier IS NULL THEN 'inserted' WHEN later IS NULL THEN 'deleted' ELSE 'updated' END"
     change = ["endpoint_id", "snapshot_id", "report_date", "previous_snapshot_id"]
     return (
@@ -71,25 +73,12 @@ def padded(snapshots: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
 
     ``unkeyed`` elements are not records or have no ``report_date``; ``repeated`` ones have that of another.
     """
-    dates = (
-        keyed_records(snapshots, min_rows)
-        .groupBy("snapshot_id")
-        .agg(F.expr("count(*) AS keyed"), F.expr("count(DISTINCT report_date) AS distinct_dates"))
-    )
     counted = (
-        materialize(judge(snapshots, min_rows))
-        .where(IS_VALID)
-        .join(dates, "snapshot_id", "left")
-        .fillna(0, ["keyed", "distinct_dates"])
-        .where("distinct_dates < qtd")
-        .selectExpr(
-            "snapshot_id",
-            "endpoint_id",
-            "qtd AS elements",
-            "qtd - keyed AS unkeyed",
-            "keyed - distinct_dates AS repeated",
-            "distinct_dates AS qtd",
-        )
+        valid_records(snapshots, min_rows)
+        .groupBy("snapshot_id", "endpoint_id", "elements")
+        .agg(F.expr("count(report_date) AS keyed"), F.expr("count(DISTINCT report_date) AS qtd"))
+        .where("qtd < elements")
+        .selectExpr("snapshot_id", "endpoint_id", "elements", "elements - keyed AS unkeyed", "keyed - qtd AS repeated", "qtd")
     )
     return count_gate(counted, min_rows)
 
@@ -98,9 +87,10 @@ def merge_snapshots(spark: SparkSession, source: Source, table: str, min_rows: i
     """Merge the valid snapshots into a table of each endpoint's newest records, and return the table.
 
     The table remembers where each record came from, so snapshots may be merged in any order and
-    any number of times. A record that later snapshots leave out stays.
+    any number of times. Only the records that change are written, and one that later snapshots leave out stays.
     """
-    records = keyed_records(read_source(spark, source, API_SNAPSHOTS), min_rows).selectExpr(
+    records = valid_records(read_source(spark, source, API_SNAPSHOTS), min_rows)
+    records = records.where("report_date IS NOT NULL").selectExpr(
         *RECORD_KEY,
         *POLL_ORDER,
         "record_no",
@@ -108,10 +98,5 @@ def merge_snapshots(spark: SparkSession, source: Source, table: str, min_rows: i
         "fetched_at AS first_seen_at",
     )
     merged = PartitionedTable(spark, table, NEWEST_RECORDS).open()
-    merged.merge(_newest(records), RECORD_KEY, settle=_newest)
+    merged.merge(_newest(records), RECORD_KEY)
     return merged.rows().drop("fetched_at", "record_no")
-
-
-def _newest(records: DataFrame) -> DataFrame:
-    newest = greatest_row(records, RECORD_KEY, [*POLL_ORDER, "record_no"], F.expr("min(first_seen_at) AS earliest"))
-    return newest.drop("first_seen_at").withColumnRenamed("earliest", "first_seen_at")

@@ -5,18 +5,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedledger.functions.json_arrays import element_count
 from feedledger.operators.counts import INVALID, INVALID_MESSAGE, MIN_ROWS, VALID, VALID_MESSAGE, count_gate
 from feedledger.operators.groups import spread
 from feedledger.operators.ordered import number_rows
-from feedledger.schemas import API_SNAPSHOTS
+from feedledger.schemas import API_SNAPSHOTS, ENDPOINTS
+from feedledger.session import scratch_folder
 from feedledger.sinks.locations import highest_id, write_routed
 from feedledger.sources.fetch import Transport
+from feedledger.sources.json_records import count_elements
 from feedledger.sources.tables import Source, read_source, scan_parquet
 
 IS_VALID = f"verdict = '{VALID}'"
 
-ENDPOINTS = {"endpoint_id": "bigint", "url": "string"}
+POLL_LOG = {**API_SNAPSHOTS, "url": "string", "error_text": "string"}
 POLL = ["snapshot_id", "endpoint_id", "fetched_at"]
 
 
@@ -26,6 +27,13 @@ class Verdicts(NamedTuple):
     invalid: DataFrame
 
 
+class Polls(NamedTuple):
+    all: DataFrame
+    valid: DataFrame
+    invalid: DataFrame
+    transport_errors: DataFrame
+
+
 def bodies(snapshots: DataFrame) -> DataFrame:
     """The snapshots' bodies, ready for parsing. The HTTP status plays no part in any verdict."""
     return spread(snapshots.select(*POLL, "body"))
@@ -33,18 +41,31 @@ def bodies(snapshots: DataFrame) -> DataFrame:
 
 def judge(snapshots: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
     """Each snapshot with ``qtd``, its number of elements or null if it is no array, and its ``verdict``."""
-    return count_gate(bodies(snapshots).selectExpr(*POLL, f"{element_count('body')} AS qtd"), min_rows)
+    return count_gate(count_elements(bodies(snapshots)), min_rows)
 
 
 def poll_endpoints(
-    spark: SparkSession, endpoints: Source, transport: Transport, snapshots: str, min_rows: int = MIN_ROWS
-) -> DataFrame:
-    """Ask each endpoint's ``url`` once, append the responses to the snapshot table, and return their verdicts."""
+    spark: SparkSession,
+    endpoints: Source,
+    transport: Transport,
+    snapshots: str,
+    min_rows: int = MIN_ROWS,
+    output: str | None = None,
+) -> Polls:
+    """Ask each endpoint's ``url`` once, append the responses to the snapshot table, and judge what was stored.
+
+    This poll's verdicts replace what ``output`` held, the valid and the invalid in folders of their
+    own. A request that gets no answer is stored without a body, is invalid, and stops no other.
+    """
     highest = highest_id(spark, snapshots, "snapshot_id")
     requests = number_rows(read_source(spark, endpoints, ENDPOINTS), list(ENDPOINTS), "snapshot_id", highest + 1)
-    responses = transport(requests).selectExpr(*POLL, "http_status", "make_valid_utf8(string(content)) AS body")
-    responses.write.mode("append").parquet(snapshots)
-    return judge(scan_parquet(spark, snapshots, API_SNAPSHOTS).where(f"snapshot_id > {highest}"), min_rows)
+    responses = transport(requests).withColumn("body", F.expr("make_valid_utf8(string(content))"))
+    responses.select(*POLL_LOG).write.mode("append").parquet(snapshots)
+
+    stored = scan_parquet(spark, snapshots, POLL_LOG).where(f"snapshot_id > {highest}")
+    verdicts = count_gate(count_elements(spread(stored).withColumn("sha256", F.sha2("body", 256))), min_rows)
+    routed = _route(verdicts, output or scratch_folder(spark, "verdicts"))
+    return Polls(*routed, routed.all.where("http_status IS NULL").select(*ENDPOINTS, "error_text"))
 
 
 def run_validation(spark: SparkSession, source: Source, output: str, min_rows: int = MIN_ROWS) -> Verdicts:
@@ -54,5 +75,9 @@ def run_validation(spark: SparkSession, source: Source, output: str, min_rows: i
     """
     verdicts = judge(read_source(spark, source, API_SNAPSHOTS), min_rows)
     verdicts = verdicts.withColumn("message", F.when(F.expr(IS_VALID), VALID_MESSAGE).otherwise(INVALID_MESSAGE))
+    return _route(verdicts, output)
+
+
+def _route(verdicts: DataFrame, output: str) -> Verdicts:
     written = write_routed(verdicts, output, "verdict")
     return Verdicts(written, written.where(IS_VALID), written.where(f"verdict = '{INVALID}'"))

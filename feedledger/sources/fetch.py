@@ -1,7 +1,7 @@
 """Downloads, made by the executors from a table of addresses.
 
 A *transport* is any function that takes a DataFrame of requests and returns it with the columns of
-``RESPONSE`` added. ``http_transport`` uses the network and ``recorded_transport`` replays a log.
+``RESPONSE`` added. ``http_transport`` uses the network, and the recorded ones replay a log.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,9 +18,10 @@ from pyspark.sql.types import StructType
 
 from feedledger.functions.responses import HAS_FILE, fetch_status, file_bytes
 from feedledger.functions.times import clock_literal
-from feedledger.operators.groups import greatest_row
-from feedledger.schemas import FEED_DAY, FETCH_ORDER, ddl
-from feedledger.session import materialize, task_count
+from feedledger.operators.groups import greatest_row, look_up
+from feedledger.schemas import FEED_DAY, FETCH_ORDER, POLL_ORDER, ddl
+from feedledger.session import task_count
+from feedledger.sinks.locations import spool
 
 Transport = Callable[[DataFrame], DataFrame]
 
@@ -88,6 +89,24 @@ def recorded_transport(fetches: DataFrame) -> Transport:
     return transport
 
 
+def recorded_polls(endpoints: DataFrame, snapshots: DataFrame, now: datetime | None = None) -> Transport:
+    """Answer each ``url`` with the latest snapshot of any endpoint listed at it, or with 404 if there is none."""
+
+    def transport(requests: DataFrame) -> DataFrame:
+        by_endpoint = greatest_row(snapshots, ["endpoint_id"], POLL_ORDER).join(endpoints, "endpoint_id")
+        latest = greatest_row(by_endpoint, ["url"], POLL_ORDER)
+        answers = latest.selectExpr("url", "snapshot_id AS replayed", "http_status", "body")
+        return look_up(requests, answers, ["url"]).selectExpr(
+            *requests.columns,
+            f"{clock_literal(now)} AS fetched_at",
+            "if(replayed IS NULL, 404, http_status) AS http_status",
+            "if(http_status IS NULL, NULL, binary(body)) AS content",
+            "if(replayed IS NOT NULL AND http_status IS NULL, 'the recorded poll got no answer', NULL) AS error_text",
+        )
+
+    return transport
+
+
 def classify_fetch(responses: DataFrame) -> DataFrame:
     """Add ``status``, and keep a body only for ``ok``: no bytes is an empty file, null is no file."""
     return responses.withColumns(
@@ -100,4 +119,4 @@ def classify_fetch(responses: DataFrame) -> DataFrame:
 
 def fetch(requests: DataFrame, transport: Transport) -> DataFrame:
     """Make the requests now and keep the classified responses, so that no later step asks again."""
-    return materialize(classify_fetch(transport(requests)))
+    return spool(classify_fetch(transport(requests)))

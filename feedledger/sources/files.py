@@ -7,14 +7,11 @@ from pyspark.sql import functions as F
 
 from feedledger.functions.fields import parse_code
 from feedledger.functions.responses import FIELD_SEPARATOR, FILE_ENCODING, HAS_FILE, file_lines
-from feedledger.functions.times import DUE_HOUR, at_hour, file_day
 from feedledger.operators.groups import greatest_row, spread
 from feedledger.schemas import FEED_DAY, FETCH_ORDER, FILE_FIELDS
 
 RAW_LINE = ["fetch_id", *FEED_DAY, *FILE_FIELDS]
 
-_LANDED = r"/feed_id=(-?\d+)/fetch_id=(-?\d+)/([^/]+)$"
-
 
 def downloaded_files(fetches: DataFrame) -> DataFrame:
     """Every fetch that brought a file, including empty files and those sent again later."""
@@ -32,14 +29,15 @@ def read_lines(files: DataFrame) -> DataFrame:
     Empty or absent fields are null, and further ones are ignored.
     """
     lines = f"posexplode({file_lines('content')}) AS (_place, line_text)"
+    numbered = spread(files).selectExpr("* EXCEPT (content)", lines)
+    return with_fields(numbered.selectExpr("* EXCEPT (_place)", "_place + 1 AS line_no"))
+
+
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add the eight fields of ``line_text``."""
     parts = f"split(line_text, '{FIELD_SEPARATOR}', {len(FILE_FIELDS) + 1}) AS _parts"
     fields = [f"nullif(get(_parts, {position}), '') AS {name}" for position, name in enumerate(FILE_FIELDS)]
-    return (
-        spread(files)
-        .selectExpr("* EXCEPT (content)", lines)
-        .selectExpr("*", parts)
-        .selectExpr("* EXCEPT (_place, _parts)", "_place + 1 AS line_no", *fields)
-    )
+    return lines.selectExpr("*", parts).selectExpr("* EXCEPT (_parts)", *fields)
 
 
 def scan_fetched(fetches: DataFrame, also: Sequence[str] = ()) -> DataFrame:
@@ -48,32 +46,6 @@ def scan_fetched(fetches: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     return lines.withColumn("co_moeda", F.expr(parse_code("co_moeda"))).select(*RAW_LINE, *also)
 
 
-def landed_fetches(spark: SparkSession, folder: str) -> DataFrame:
-    """Files landed as ``feed_id=N/fetch_id=N/yyyyMMdd.csv``, as a fetch log that every job can take.
-
-    Each counts as fetched when it was due, so of two files for one day the higher id is the newer.
-    """
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
-    name = f"regexp_extract(path, r'{_LANDED}', 0) AS name"
-    feed, fetch, day = (f"regexp_extract(name, r'{_LANDED}', {part})" for part in (1, 2, 3))
-    # A scan gives no row for an empty file, which must still clear its day. Only the listing has it.
-    listed = spark.createDataFrame(files.inputFiles(), "string").toDF("path").selectExpr(name)
-    return (
-        listed.join(files.selectExpr(name, "content"), "name", "left")
-        .selectExpr("*", f"{file_day(day)} AS run_date")
-        .where("run_date IS NOT NULL")
-        .selectExpr(
-            f"bigint({fetch}) AS fetch_id",
-            f"bigint({feed}) AS feed_id",
-            "run_date",
-            f"{at_hour('run_date', DUE_HOUR)} AS fetched_at",
-            "200 AS http_status",
-            "content",
-            "string(NULL) AS error_text",
-        )
-    )
-
-
 def scan_csv_inferred(spark: SparkSession, path: str, names: Sequence[str] = FILE_FIELDS) -> DataFrame:
     """Read files of an unfamiliar layout under the given names, letting Spark infer the types."""
     return spark.read.csv(path, sep=FIELD_SEPARATOR, encoding=FILE_ENCODING, quote="", inferSchema=True).toDF(*names)

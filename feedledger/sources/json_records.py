@@ -6,6 +6,9 @@ Bodies are decoded in Arrow batches because Spark's own readers lose what the re
 
 A *record* is an element that is an object, and of a key that it repeats the last counts. A body
 that is not one well-formed array has no records. Columns other than ``body`` pass through.
+
+Python's decoder is the one definition of *well-formed*, for counting elements as for reading them.
+It is held to standard JSON and has no limit on depth or on the length of numbers, keys and strings.
 """
 
 import json
@@ -13,12 +16,16 @@ import sys
 from collections import Counter
 from collections.abc import Callable, Iterator
 from itertools import chain
+from json.scanner import py_make_scanner
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
+
+from feedledger.functions.json_arrays import element_count, is_bracketed
 
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,13 +34,35 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _Records = dict[int, dict]
 
 
+def count_elements(responses: DataFrame) -> DataFrame:
+    """Replace ``body`` by ``qtd``: its number of elements if it is one well-formed array, else null.
+
+    The JVM counts nearly all bodies. Its parser gives up on extreme ones, so those that it refuses
+    although they start and end with a bracket get a second look from Python, and no others are sent there.
+    """
+
+    def count(bodies: pa.Array) -> pa.Array:
+        arrays = (_elements(body.as_py()) if body.is_valid else None for body in bodies)
+        return pa.array([None if elements is None else len(elements) for elements in arrays], pa.int64())
+
+    others = responses.drop("body").columns
+    doubtful = f"if(qtd IS NULL AND {is_bracketed('body')}, body, NULL) AS body"
+    counted = responses.selectExpr("*", f"{element_count('body')} AS qtd").selectExpr(*others, "qtd", doubtful)
+    return counted.select(*others, F.coalesce("qtd", F.arrow_udf(count, LongType())("body")).alias("qtd"))
+
+
 def scan_json_records(responses: DataFrame, min_elements: int = 0) -> DataFrame:
     """One row per record of each body that has at least ``min_elements``, with ``record_no`` and ``fields``.
 
     ``fields`` maps keys to text: a string without its quotes and escapes, null for null, and
     anything else as compact JSON.
     """
-    return _scan(responses, _record_rows, "record_no int, fields map<string, string>", min_elements)
+    return scan_json_arrays(responses, min_elements).where("record_no IS NOT NULL").drop("elements")
+
+
+def scan_json_arrays(responses: DataFrame, min_elements: int = 0) -> DataFrame:
+    """Like ``scan_json_records``, with the array's number of ``elements``. One without records gives a row too."""
+    return _scan(responses, _record_rows, "elements bigint, record_no int, fields map<string, string>", min_elements)
 
 
 def scan_json_keys(responses: DataFrame) -> DataFrame:
@@ -45,41 +74,60 @@ def scan_json_keys(responses: DataFrame) -> DataFrame:
     return _scan(responses, _key_rows, "field_name string, records bigint, strings bigint, others bigint")
 
 
-def _scan(responses: DataFrame, to_columns: Callable[[_Records], list], added: str, min_elements: int = 0) -> DataFrame:
+def _scan(responses: DataFrame, to_columns: Callable[[list], list], added: str, min_elements: int = 0) -> DataFrame:
     schema = StructType([*responses.drop("body").schema, *StructType.fromDDL(added)])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             carried = batch.drop_columns("body")
             for row, body in enumerate(batch["body"]):
-                if columns := _decode(body.as_py(), to_columns, min_elements):
+                elements = _elements(body.as_py())
+                if elements is not None and len(elements) >= min_elements and (columns := to_columns(elements)):
                     repeated = carried.take(np.full(len(columns[0]), row))
                     yield pa.record_batch([*repeated.columns, *columns], schema.names)
 
     return responses.where("body IS NOT NULL").mapInArrow(read, schema)
 
 
-def _decode(body: str, to_columns: Callable[[_Records], list], min_elements: int) -> list[pa.Array]:
+def _elements(body: str) -> list | None:
+    """The elements of a body that is one well-formed array."""
+    decoder = json.JSONDecoder(parse_int=_Verbatim, parse_float=_Verbatim, parse_constant=_refuse)
     try:
-        elements = json.loads(body, parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
-        if not isinstance(elements, list) or len(elements) < min_elements:
-            return []
-        records = {number: element for number, element in enumerate(elements, 1) if type(element) is dict}
-        return to_columns(records) if records else []
-    # The validator, too, takes a body nested a thousand deep for malformed.
-    except (json.JSONDecodeError, RecursionError):
-        return []
+        try:
+            value = decoder.decode(body)
+        except RecursionError:
+            value = _decode_deep(decoder, body)
+    except json.JSONDecodeError:
+        return None
+    return value if type(value) is list else None
+
+
+def _decode_deep(decoder: json.JSONDecoder, body: str) -> object:
+    """The same decoder with its scanner in Python, whose nested calls use the heap and not the C stack."""
+    decoder.scan_once, limit = py_make_scanner(decoder), sys.getrecursionlimit()
+    sys.setrecursionlimit(min(limit + 2 * len(body), 2**31 - 1))
+    try:
+        return decoder.decode(body)
+    finally:
+        sys.setrecursionlimit(limit)
 
 
-def _record_rows(records: _Records) -> list[pa.Array]:
+def _records(elements: list) -> _Records:
+    return {number: element for number, element in enumerate(elements, 1) if type(element) is dict}
+
+
+def _record_rows(elements: list) -> list[pa.Array]:
+    records = _records(elements) or {None: {}}
     bounds = np.cumsum([0, *map(len, records.values())], dtype=np.int32)
     values = chain.from_iterable(map(dict.values, records.values()))
     texts = [value if type(value) is str or value is None else _compact(value) for value in values]
     fields = pa.MapArray.from_arrays(bounds, _strings(list(chain.from_iterable(records.values()))), _strings(texts))
-    return [pa.array(list(records), pa.int32()), fields]
+    return [pa.array(np.full(len(records), len(elements))), pa.array(list(records), pa.int32()), fields]
 
 
-def _key_rows(records: _Records) -> list[pa.Array]:
+def _key_rows(elements: list) -> list[pa.Array]:
+    if not (records := _records(elements)):
+        return []
     present = Counter(chain.from_iterable(records.values()))
     unquoted = [field for record in records.values() for field in record.items() if type(field[1]) is not str]
     strings = present - Counter(key for key, _ in unquoted)
@@ -89,8 +137,8 @@ def _key_rows(records: _Records) -> list[pa.Array]:
     return [_strings(keys), *(pa.array(column, pa.int64()) for column in counts)]
 
 
-class _Number(str):
-    """A JSON number, kept as it was written."""
+class _Verbatim(str):
+    """Text that goes into JSON as it is: a number as it was written, or punctuation."""
 
 
 def _refuse(constant: str) -> None:
@@ -98,16 +146,23 @@ def _refuse(constant: str) -> None:
 
 
 def _compact(value: object) -> str:
-    match value:
-        case _Number():
-            return str(value)
-        case bool():
-            return "true" if value else "false"
-        case list():
-            return f"[{','.join(map(_compact, value))}]"
-        case dict():
-            return "{" + ",".join([f"{_compact(key)}:{_compact(item)}" for key, item in value.items()]) + "}"
-    return json.dumps(value, ensure_ascii=False)
+    """JSON text without white space. A stack stands in for recursion, so that no depth is too great."""
+    parts, waiting = [], [value]
+    while waiting:
+        match value := waiting.pop():
+            case _Verbatim():
+                parts.append(value)
+            case list() if value:
+                tokens = [token for item in value for token in (_Verbatim(","), item)]
+                waiting += [_Verbatim("]"), *tokens[:0:-1], _Verbatim("[")]
+            case dict() if value:
+                tokens = [token for key in value for token in (_Verbatim(","), key, _Verbatim(":"), value[key])]
+                waiting += [_Verbatim("}"), *tokens[:0:-1], _Verbatim("{")]
+            case bool():
+                parts.append("true" if value else "false")
+            case _:
+                parts.append(json.dumps(value, ensure_ascii=False))
+    return "".join(parts)
 
 
 def _strings(values: list[str | None]) -> pa.Array:

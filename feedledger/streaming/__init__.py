@@ -1,4 +1,4 @@
-"""Jobs that follow folders of arriving Parquet files, in place of a daily or hourly schedule.
+"""Jobs that follow folders of arriving CSV, JSON or Parquet files, in place of a daily or hourly schedule.
 
 None uses a watermark, so no row is too late, and all give the same tables whatever the order and
 batching of arrivals and however often they are restarted.

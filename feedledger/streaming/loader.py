@@ -9,15 +9,16 @@ from feedledger.operators.counts import row_count
 from feedledger.operators.groups import greatest_row, look_up
 from feedledger.operators.quotes import loadable, stamped
 from feedledger.schemas import FEED_DAY, FETCH_ORDER, QUOTE_FETCHES
-from feedledger.session import materialize
 from feedledger.sinks.audit import AuditTable
-from feedledger.sinks.partitioned import Layout, PartitionedTable
+from feedledger.sinks.locations import spooling
+from feedledger.sinks.partitioned import Layout, Partition, PartitionedTable
 from feedledger.sinks.quotes import QuoteTable
 from feedledger.sources.files import read_lines
+from feedledger.sources.landing import as_fetches, follow_files
 from feedledger.streaming.runner import Arrivals
 
 HANDLED_FETCHES = {name: QUOTE_FETCHES[name] for name in [*FEED_DAY, *FETCH_ORDER, "http_status"]}
-LEDGER = Layout(HANDLED_FETCHES, "run_month", "date", "trunc(run_date, 'month')", ["run_date", "feed_id"])
+LEDGER = Layout(HANDLED_FETCHES, [Partition("run_date", "date", "run_date")], ["feed_id"])
 
 _OUTCOME = f"""CASE WHEN http_status IS NULL THEN 'failed' WHEN NOT {HAS_FILE} THEN 'missing'
                     WHEN is_newest THEN 'loaded' ELSE 'superseded' END"""
@@ -34,6 +35,25 @@ def start_quote_loader(spark: SparkSession, arrivals: Arrivals, target: str, aud
     return arrivals.start(writer)
 
 
+def start_folder_loader(
+    spark: SparkSession, arrivals: Arrivals, target: str, audit: str, ledger: str | None = None
+) -> StreamingQuery:
+    """Load daily CSV files as they land, corrections and empty files included, and audit each once.
+
+    A correction lands under a new path, ``feed_id=N/fetched_at=T/fetch_id=N/yyyyMMdd.csv``, in which
+    either of the middle folders may be left out. The ledger is kept with the checkpoint unless it is named.
+    """
+    ledger = ledger or f"{arrivals.checkpoint}/ledger"
+    return follow_files(spark, arrivals, ".csv", lambda files, _: load_arrivals(as_fetches(files), target, audit, ledger))
+
+
+def held_files(spark: SparkSession, target: str, ledger: str) -> DataFrame:
+    """For each feed-day that a stream has seen files for: the one that it holds, how many came, and its stored rows."""
+    files = PartitionedTable(spark, ledger, LEDGER).rows().where(HAS_FILE).drop("http_status")
+    newest = greatest_row(files, FEED_DAY, FETCH_ORDER, F.expr("count(*) AS file_count")).drop("fetched_at")
+    return QuoteTable(spark, target).sum_up_days(newest)
+
+
 def load_arrivals(batch: DataFrame, target: str, audit: str, ledger: str) -> None:
     """Apply one micro-batch of fetches. Applying it again, after a stop at any point, does no harm.
 
@@ -49,15 +69,16 @@ def load_arrivals(batch: DataFrame, target: str, audit: str, ledger: str) -> Non
     known_files = earlier.unionByName(batch.select(*HANDLED_FETCHES)).where(HAS_FILE)
     newest = greatest_row(known_files, FEED_DAY, FETCH_ORDER).selectExpr("fetch_id", "true AS is_newest")
     fresh = batch.dropDuplicates(["fetch_id"]).join(earlier, "fetch_id", "left_anti")
-    fresh = materialize(fresh.join(newest, "fetch_id", "left").withColumn("outcome", F.expr(_OUTCOME)))
+    batch_key = batch.selectExpr("concat_ws('-', 'fetches', count(*), hex(bit_xor(xxhash64(fetch_id))))").first()[0]
 
-    files = fresh.where("outcome = 'loaded'").select(*FEED_DAY, *FETCH_ORDER, "content")
-    rows = materialize(stamped(loadable(read_lines(files).drop("line_no", "line_text")), "fetched_at"))
-    # Only corrections make a day be rewritten; first files are appended to it.
-    corrected = materialize(quotes.count_days(files.select(FEED_DAY), "held").where("held > 0"))
-    quotes.replace_days(corrected, rows)
+    with spooling(spark) as spool:
+        fresh = spool(fresh.join(newest, "fetch_id", "left").withColumn("outcome", F.expr(_OUTCOME)))
+        files = fresh.where("outcome = 'loaded'").select(*FEED_DAY, *FETCH_ORDER, "content")
+        rows = spool(stamped(loadable(read_lines(files).drop("line_no", "line_text")), "fetched_at"))
+        # Only corrections make their bucket of a day be rewritten; first files are appended to it.
+        corrected = spool(quotes.count_days(files.select(FEED_DAY), "held").where("held > 0"))
+        quotes.replace_days(corrected, rows)
 
-    runs = fresh.selectExpr(*FEED_DAY, *FETCH_ORDER, "outcome", "error_text AS error", "fetched_at AS dt_execucao")
-    batch_key = batch.selectExpr("concat_ws('-', 'fetches', count(*), hex(bit_xor(xxhash64(fetch_id))))").first()[0]
-    log.append(row_count(rows, ["fetch_id"], expected=runs, name="loaded"), FETCH_ORDER, key=batch_key)
-    handled.append(fresh)
+        runs = fresh.selectExpr(*FEED_DAY, *FETCH_ORDER, "outcome", "error_text AS error", "fetched_at AS dt_execucao")
+        log.append(row_count(rows, ["fetch_id"], expected=runs, name="loaded"), FETCH_ORDER, key=batch_key)
+        handled.append(fresh)

@@ -7,12 +7,16 @@ from pyspark.sql.streaming import StreamingQuery
 from feedledger.functions.fields import parse_date, parse_rate
 from feedledger.functions.responses import HAS_FILE, fetch_status, file_bytes
 from feedledger.functions.times import hour_start
-from feedledger.operators.counts import MIN_ROWS
-from feedledger.operators.groups import greatest_row
+from feedledger.operators.cleaning import select_columns
+from feedledger.operators.counts import MIN_ROWS, count_gate
+from feedledger.operators.groups import greatest_row, look_up
 from feedledger.schemas import API_SNAPSHOTS, FEED_DAY, QUOTE_FETCHES, RATE_TYPE, RAW_QUOTES, SERIES
 from feedledger.session import session_settings
-from feedledger.sinks.partitioned import Layout, PartitionedTable
+from feedledger.sinks.locations import spooling
+from feedledger.sinks.partitioned import Layout, Partition, PartitionedTable
 from feedledger.snapshots.validator import judge
+from feedledger.sources.json_records import count_elements
+from feedledger.sources.landing import as_snapshots, follow_files
 from feedledger.streaming.runner import Arrivals
 
 VERDICTS = {
@@ -23,6 +27,14 @@ VERDICTS = {
     "verdict": "string",
 }
 
+FILE_VERDICTS = {
+    "snapshot_id": "bigint",
+    "endpoint_id": "bigint",
+    "byte_count": "bigint",
+    "qtd": "bigint",
+    "verdict": "string",
+}
+
 LIVE_RATES = Layout(
     {
         "feed_id": "bigint",
@@ -31,10 +43,9 @@ LIVE_RATES = Layout(
         "extracted_at": "timestamp_ntz",
         "tx_venda": RATE_TYPE,
     },
-    "feed_bucket",
-    "int",
-    "pmod(hash(feed_id), 16)",
+    [Partition("feed_bucket", "int", "pmod(hash(feed_id), 16)")],
     sorted_by=SERIES,
+    settle=lambda rates: greatest_row(rates, SERIES, ["quote_date", "extracted_at", "tx_venda"]),
 )
 
 HOURLY_HEALTH = Layout(
@@ -45,18 +56,14 @@ HOURLY_HEALTH = Layout(
         "byte_count": "bigint",
         "empty_responses": "bigint",
     },
-    "fetch_month",
-    "date",
-    "trunc(cast(hour_start AS date), 'month')",
+    [Partition("fetch_month", "date", "trunc(cast(hour_start AS date), 'month')")],
     sorted_by=["hour_start"],
 )
 
 EDITIONS = Layout(
     {"feed_id": "bigint", "run_date": "date", "sha256": "string", "byte_count": "bigint", "content": "binary"},
-    "run_month",
-    "date",
-    "trunc(run_date, 'month')",
-    sorted_by=["run_date", "feed_id"],
+    [Partition("run_date", "date", "run_date")],
+    sorted_by=["feed_id"],
 )
 
 
@@ -66,11 +73,27 @@ def start_validator(spark: SparkSession, arrivals: Arrivals, verdicts: str, min_
     return arrivals.start(judged.writeStream.format("parquet").option("path", verdicts))
 
 
+def start_folder_validator(
+    spark: SparkSession, arrivals: Arrivals, verdicts: str, min_rows: int = MIN_ROWS
+) -> StreamingQuery:
+    """Give one verdict to each file that lands as ``endpoint_id=N/snapshot_id=N.json``, empty and broken ones too.
+
+    Each micro-batch has its own folder of the verdict table, which a replay writes anew.
+    """
+
+    def record(files: DataFrame, number: int) -> None:
+        judged = count_gate(count_elements(as_snapshots(files)), min_rows)
+        judged.write.mode("overwrite").parquet(f"{verdicts}/batch={number}")
+
+    select_columns(spark.range(0, numPartitions=1), FILE_VERDICTS).write.mode("ignore").parquet(f"{verdicts}/batch=0")
+    return follow_files(spark, arrivals, ".json", record)
+
+
 def start_live_rates(spark: SparkSession, arrivals: Arrivals, table: str) -> StreamingQuery:
     """Keep each feed's newest positive sell rate of each code, from raw lines dated on their run date.
 
     The table is the only state. Keeping the greater of two rows gives the same result in any order
-    and any number of times, so late rows and replays need no special care.
+    and any number of times, so late rows and replays need no special care, and only changes are written.
     """
     rates = (
         arrivals.read(spark, RAW_QUOTES)
@@ -78,12 +101,9 @@ def start_live_rates(spark: SparkSession, arrivals: Arrivals, table: str) -> Str
         .selectExpr(*SERIES, "run_date AS quote_date", "extracted_at", f"{parse_rate('tx_venda')} AS tx_venda")
     )
 
-    def newest(rows: DataFrame) -> DataFrame:
-        return greatest_row(rows, SERIES, ["quote_date", "extracted_at", "tx_venda"])
-
     def update(batch: DataFrame, _: int) -> None:
         live = PartitionedTable(batch.sparkSession, table, LIVE_RATES)
-        live.merge(newest(batch.where("tx_venda > 0")), SERIES, settle=newest)
+        live.merge(LIVE_RATES.settle(batch.where("tx_venda > 0")), SERIES)
 
     PartitionedTable(spark, table, LIVE_RATES).open()
     return arrivals.start(rates.writeStream.foreachBatch(update))
@@ -123,7 +143,7 @@ def start_edition_filter(spark: SparkSession, arrivals: Arrivals, table: str) ->
     """Append each edition of a daily file, meaning its feed, day and exact bytes, the first time it is seen.
 
     A repeat may come any time later, so ``dropDuplicates`` on the stream would hold every edition in
-    memory for ever. Each batch is checked against the keys already written for its months instead.
+    memory for ever. Each batch is checked against the keys already written for its own feed-days instead.
     """
     edition = [*FEED_DAY, "sha256"]
     fetches = arrivals.read(spark, QUOTE_FETCHES)
@@ -131,9 +151,11 @@ def start_edition_filter(spark: SparkSession, arrivals: Arrivals, table: str) ->
 
     def pass_on(batch: DataFrame, _: int) -> None:
         editions = PartitionedTable(batch.sparkSession, table, EDITIONS)
-        described = batch.selectExpr("*", "sha2(content, 256) AS sha256", "length(content) AS byte_count")
-        passed_on = editions.near(batch).select(edition)
-        editions.append(described.dropDuplicates(edition).join(passed_on, edition, "left_anti"))
+        with spooling(batch.sparkSession) as spool:
+            described = spool(batch.selectExpr("*", "sha2(content, 256) AS sha256", "length(content) AS byte_count"))
+            feed_days = described.select(FEED_DAY).distinct()
+            passed_on = look_up(editions.near(described).select(edition), feed_days, FEED_DAY, "left_semi")
+            editions.append(described.dropDuplicates(edition).join(passed_on, edition, "left_anti"))
 
     PartitionedTable(spark, table, EDITIONS).open()
     return arrivals.start(files.writeStream.foreachBatch(pass_on))

@@ -143,3 +143,7 @@ class _Maker(Random):
             body = self.mostly(json.dumps(elements, indent=self.choice([None, 1])), others, 0.3)
             polled = at(date(2025, 8, 28), self.choice([0.4999, 0.5, 0.5, 1.5, 4, 23.75, 24.25, 60]))
             yield snapshot_id, self.choice([1, 1, 2, 3]), polled, self.choice([200, 500, None]), body
+
+    def endpoints(self):
+        hosts = {1: "api", 2: "api", 4: "API", 5: "api", 6: "never-polled"}
+        return [(endpoint, f"https://{host}.example/?q=a%20ç") for endpoint, host in hosts.items()]

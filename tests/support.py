@@ -1,10 +1,12 @@
 """Building small tables and comparing results."""
 
+import json
 import math
 from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
+from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
@@ -44,6 +46,16 @@ def fetch(fetch_id, lines=(), feed=1, day=DAY, status=200, hour=20, error=None):
     return dict(zip(TABLES["quote_fetches"], values))
 
 
+def raw_line(code=1, rate="1,5", feed=1, day=DAY, hour=20, **changes):
+    values = feed, day, at(day, hour), f"{day:%d/%m/%Y}", code, "A", "AAA", rate, rate, "1", "1"
+    return {**dict(zip(TABLES["raw_quotes"], values)), **changes}
+
+
+def snapshot(snapshot_id, elements, hour=0.5, endpoint=1):
+    body = elements if elements is None or isinstance(elements, str) else json.dumps(elements)
+    return dict(zip(TABLES["api_snapshots"], (snapshot_id, endpoint, at(DAY, hour), 200, body)))
+
+
 def quote(feed=1, code=1, day=DAY, rate="1", **changes):
     values = feed, code, day and at(day), None, "A", "AAA", *[Decimal(rate)] * len(RATES)
     return {**dict(zip(TABLES["stored_quotes"], values)), **changes}
@@ -122,3 +134,24 @@ def stopping_in(owner, method, message="stopped"):
     """Expect the block to end because a method, standing in for a crash at that point, raises."""
     with patch.object(owner, method, side_effect=OSError(message)), pytest.raises(Exception, match=message):
         yield
+
+
+@contextmanager
+def executed_plans(spark):
+    """Gives a list that afterwards holds every physical plan run in the block, those of writes and checkpoints too."""
+    history, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def latest():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        known = history.executionsList()
+        return -1 if known.isEmpty() else known.last().executionId()
+
+    before = latest()
+    yield plans
+    executions = map(history.execution, range(before + 1, latest() + 1))
+    plans += (execution.get().physicalPlanDescription() for execution in executions if execution.isDefined())
+
+
+def data_files(folder):
+    """The Parquet files of a table, which a test compares before and after a change."""
+    return set(Path(folder).glob("[!_]*/**/*.parquet"))

@@ -115,7 +115,7 @@ def test_an_impossible_run_date_is_refused_before_anything_is_written(spark, sou
 def test_a_failed_write_keeps_the_day_and_is_audited_before_it_is_raised(spark, store):
     store.seed([quote()])
     fetches = frame(spark, "quote_fetches", [fetch(1, [line(2)]), fetch(2, feed=2, status=404)])
-    with stopping_in(QuoteTable, "replace_days", "can't grow volume"):
+    with stopping_in(QuoteTable, "replace", "can't grow volume"):
         direct.run_direct_load(spark, fetches, store.target, store.audit)
     assert store.quotes() == bag([quote()])
     assert store.messages() == [FAILED + "can't grow volume", MISSING]
@@ -130,7 +130,7 @@ def test_a_backfill_equals_daily_loads_and_can_be_run_again(spark, awkward, sour
         assert len(seeded.messages()) == runs_so_far * report.runs.count()
 
 
-@pytest.mark.parametrize("stop", [(QuoteTable, "replace_days"), (PartitionedTable, "_publish"), (AuditTable, "append")])
+@pytest.mark.parametrize("stop", [(QuoteTable, "replace"), (PartitionedTable, "_publish"), (AuditTable, "append")])
 def test_a_stopped_backfill_resumes_to_the_same_target(spark, store, stop):
     eve = DAY - timedelta(1)
     feeds = frame(spark, "feeds", [{"feed_id": 1, "base_url": "", "start_date": eve}])

@@ -5,14 +5,14 @@ import re
 import pytest
 
 from feedledger.catalog import named_queries
-from feedledger.operators.groups import look_up, spread
+from feedledger.operators.groups import PARSE_TASKS_SETTING, look_up, spread
 from feedledger.operators.quotes import loadable
 from feedledger.session import session_settings
 from feedledger.sinks.quotes import QuoteTable
 from feedledger.snapshots.validator import judge
 from feedledger.sources.files import downloaded_files, read_lines
 from feedledger.sources.tables import read_table
-from tests.support import DAY
+from tests.support import DAY, executed_plans
 
 QUERIES = named_queries()
 REPORTS = [name for name, query in QUERIES.items() if query.__module__.split(".")[1] not in ("plans", "streaming")]
@@ -57,9 +57,26 @@ def test_lines_and_bodies_are_parsed_once(spark, sample_dir):
     assert plan(judge(read_table(spark, sample_dir, "api_snapshots"))).count("from_json(") == 1
 
 
-def test_only_a_small_input_is_spread(spark):
-    assert "Exchange" in plan(spread(spark.range(10**3, numPartitions=1)))
-    assert "Exchange" not in plan(spread(spark.range(10**9, numPartitions=1)))
+@pytest.mark.parametrize(
+    "name, step",
+    [
+        ("snapshot_changes", "api_snapshots.parquet"),
+        ("padded_snapshots", "api_snapshots.parquet"),
+        ("latest_rates", "stored_quotes.parquet"),
+        ("file_line_accounting", "quote_fetches.parquet"),
+    ],
+)
+def test_the_large_table_is_read_once_in_all(spark, sample_dir, name, step):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}), executed_plans(spark) as plans:
+        QUERIES[name](spark, sample_dir).collect()
+    assert "".join(plans).count(step) == 1
+
+
+@pytest.mark.parametrize("size", [10**3, 10**9])
+def test_input_is_spread_on_request_and_never_by_its_size(spark, size):
+    assert "Exchange" not in plan(spread(spark.range(size, numPartitions=1)))
+    with session_settings(spark, {PARSE_TASKS_SETTING: 7}):
+        assert "RoundRobinPartitioning(7)" in plan(spread(spark.range(size, numPartitions=1)))
 
 
 def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark):

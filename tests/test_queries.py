@@ -1,9 +1,14 @@
 """Every named query against its SQL statement: on the sample tables, on awkward rows and on no rows."""
 
+import re
+from unittest.mock import patch
+
 import pytest
+from pyspark.sql.conf import RuntimeConfig
 
 from feedledger.catalog import equivalent_sql, named_queries
-from tests.support import assert_same_table, run_sql, write_tables
+from feedledger.operators.groups import HOT_GROUP_SETTING
+from tests.support import assert_same_table, executed_plans, run_sql, write_tables
 
 QUERIES = named_queries()
 STATEMENTS = equivalent_sql()
@@ -23,12 +28,19 @@ def check(spark, name, data_dir):
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_sample_tables(spark, sample_dir, name):
-    assert len(check(spark, name, sample_dir)) > 0
+    with executed_plans(spark) as plans:
+        assert len(check(spark, name, sample_dir)) > 0
+    assert plans and not [plan for plan in plans if re.search("Cartesian|NestedLoop|BatchEvalPython", plan)]
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_awkward_rows_in_hot_groups(spark, awkward_dir, all_groups_hot, name):
-    assert len(check(spark, name, awkward_dir)) > 0
+def test_awkward_rows(spark, awkward_dir, request, name):
+    """With the default settings and then, if the query has a path for hot groups, with every group on that path."""
+    with patch.object(RuntimeConfig, "get", autospec=True, side_effect=RuntimeConfig.get) as settings_read:
+        assert len(check(spark, name, awkward_dir)) > 0
+    if any(HOT_GROUP_SETTING in call.args for call in settings_read.call_args_list):
+        request.getfixturevalue("all_groups_hot")
+        check(spark, name, awkward_dir)
 
 
 @pytest.mark.parametrize("name", QUERIES)

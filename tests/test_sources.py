@@ -9,10 +9,12 @@ from urllib.response import addinfourl
 import pytest
 
 from feedledger.plans.download import download_range, publish_manifest
+from feedledger.plans.transforms import try_out_files
 from feedledger.snapshots.validator import judge, poll_endpoints, run_validation
 from feedledger.sources.fetch import fetch, http_transport
-from feedledger.sources.files import landed_fetches, scan_csv_inferred, scan_fetched
+from feedledger.sources.files import scan_csv_inferred, scan_fetched
 from feedledger.sources.json_records import scan_json_keys, scan_json_records
+from feedledger.sources.landing import landed_fetches
 from feedledger.sources.manifest import due_files
 from tests import support
 from tests.support import DAY, at, bag, frame, line
@@ -101,9 +103,11 @@ def test_each_poll_adds_snapshots_and_judges_only_those(spark, store, calls):
     urls = [(endpoint, f"https://{host}.example/") for endpoint, host in enumerate(["api", "503", "down"])]
     endpoints = spark.createDataFrame(urls, "endpoint_id bigint, url string")
     for _ in range(2):
-        verdicts = poll_endpoints(spark, endpoints, http_transport(opener=answering(calls)), store.path("polls"), 2)
+        polled = poll_endpoints(spark, endpoints, http_transport(opener=answering(calls)), store.path("polls"), 2)
     expected = [(4, 2, "valido"), (5, None, "nvalido"), (6, None, "nvalido")]
-    assert sorted(bag(verdicts, "snapshot_id", "qtd", "verdict")) == expected
+    assert sorted(bag(polled.all, "snapshot_id", "qtd", "verdict")) == expected
+    assert [sorted(bag(part, "endpoint_id")) for part in polled[1:]] == [[(0,)], [(1,), (2,)], [(2,)]]
+    assert calls.value == 6
     assert bag(spark.read.parquet(store.path("polls")), "body") == {("[1, 2]",): 2, ("<html>",): 2, (None,): 2}
 
 
@@ -126,6 +130,12 @@ def test_inference_leaves_decimal_commas_as_text(spark, tmp_path):
     assert scan_csv_inferred(spark, str(tmp_path)).collect() == [("14/08/2025", 1, "A", "ÇÃO", "1,5", "1,5", 1, 1)]
 
 
+def test_files_can_be_tried_out_under_both_sets_of_rules(spark, tmp_path):
+    (tmp_path / "20250814.csv").write_text("\n".join([line(1), line(2, rate=""), line(3, rate="2,25"), line(4)]))
+    assert bag(try_out_files(spark, str(tmp_path), 2), "dt_referencia", "tx_venda") == {(DAY, 1.5): 1, (DAY, None): 1}
+    assert bag(try_out_files(spark, str(tmp_path), 2, strict=True), "co_moeda", "tx_venda") == {(1, 1.5): 1, (3, 2.25): 1}
+
+
 def test_the_gate_opens_at_a_thousand_and_routes_each_snapshot(spark, tmp_path):
     snapshots = snapshots_of(spark, [json.dumps([None] * size) for size in (0, 999, 1000, 1001)] + ["<html>"])
     verdicts = run_validation(spark, snapshots, str(tmp_path))
@@ -139,11 +149,19 @@ def test_the_validator_and_the_record_reader_agree_on_what_is_malformed(spark):
     endings += [",NaN]", ",-Infinity]", ",01]", ",'a']", ',"\t"]', ',"\\x"]']
     bodies = ['[{"a":1}' + ending for ending in endings]
     bodies += ['\N{BYTE ORDER MARK}[{"a":1}]', '{"a":1}', '"[{}]"', "null", "", None]
-    snapshots = snapshots_of(spark, [*bodies, '[{"a":' + "[" * 3000 + "]" * 3000 + "}]"])
+    snapshots = snapshots_of(spark, [*bodies, '[{"a":' + "[" * 30_000 + "]" * 29_999 + "}]"])
     assert judge(snapshots, 0).where("qtd IS NOT NULL OR verdict = 'valido'").collect() == []
     assert scan_json_records(snapshots).collect() == []
 
 
+def test_the_validator_and_the_record_reader_take_arrays_of_any_depth_and_length(spark):
+    values = ["1" * 5001, '{"%s":1}' % ("k" * 50_001), *("[" * depth + "]" * depth for depth in (990, 1100, 30_000))]
+    snapshots = snapshots_of(spark, [f'\t[{{"a": {value}}}, {{"b": 1}}]\r\n' for value in values])
+    assert bag(judge(snapshots, 2), "qtd", "verdict") == {(2, "valido"): len(values)}
+    found = scan_json_records(snapshots).orderBy("snapshot_id", "record_no").collect()
+    assert [row.fields for row in found] == [record for value in values for record in ({"a": value}, {"b": "1"})]
+
+
 def test_values_are_read_as_text(spark):
     body = r""" [ "{\"a\": 1}", {}, {"a": 1, "a": "x\n", "A": 1.50, "b": {"z": [1e3, null], "y": "é"}},
                   [{"a": 1}], {"a": null, "": true, "half": "\ud83d", "whole": "🚲"} ] """

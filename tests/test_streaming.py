@@ -7,13 +7,27 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedledger.catalog import equivalent_sql
+from feedledger.sinks import partitioned
 from feedledger.sinks.audit import AUDIT_ID, AuditTable
 from feedledger.sinks.partitioned import PartitionedTable
 from feedledger.sinks.quotes import QuoteTable
 from feedledger.snapshots.records import merge_snapshots
 from feedledger.streaming import loader, tables
 from feedledger.streaming.runner import Arrivals
-from tests.support import arrow_table, assert_same_table, bag, fetch, frame, line, quote, run_sql, stopping_in
+from tests.support import (
+    arrow_table,
+    assert_same_table,
+    bag,
+    data_files,
+    fetch,
+    frame,
+    line,
+    quote,
+    raw_line,
+    run_sql,
+    snapshot,
+    stopping_in,
+)
 
 
 @pytest.fixture
@@ -117,3 +131,26 @@ def test_snapshots_can_be_merged_in_any_order_and_more_than_once(spark, store, a
         snapshots = frame(spark, "api_snapshots", awkward["api_snapshots"][part::3])
         merged = merge_snapshots(spark, snapshots, store.path("out"))
     expect(merged, "merge_valid_snapshots")
+
+
+def test_live_rates_write_only_what_changes(spark, store):
+    lines, written = [raw_line(feed=feed) for feed in range(40)], []
+    (store.folder / "arrivals").mkdir()
+    for number, batch in enumerate([lines, [*lines, raw_line(rate="2", hour=21), raw_line(feed=2, rate="9", hour=1)]]):
+        pq.write_table(arrow_table("raw_quotes", batch), store.path(f"arrivals/{number}.parquet"))
+        arrivals = Arrivals(store.path("arrivals"), store.path("checkpoint"))
+        tables.start_live_rates(spark, arrivals, store.path("rates")).awaitTermination()
+        written.append(data_files(store.path("rates")))
+    assert written[0] < written[1] and spark.read.parquet(store.path("rates")).count() == 41
+    assert bag(PartitionedTable(spark, store.path("rates"), tables.LIVE_RATES).rows(), "tx_venda") == {(1.5,): 39, (2,): 1}
+
+
+def test_merged_records_are_appended_when_they_change_and_compacted_now_and_then(spark, store, monkeypatch):
+    monkeypatch.setattr(partitioned, "SPARE_FILES", 2)
+    versions = []
+    for number in (1, 1, 2, 3):
+        polled = snapshot(number, [{"report_date": "d", "visit_count": number}], hour=number)
+        merged = merge_snapshots(spark, frame(spark, "api_snapshots", [polled]), store.path("out"), min_rows=1)
+        versions.append(spark.read.parquet(store.path("out")).count())
+    assert versions == [1, 1, 2, 1]
+    assert [(row.visit_count, row.first_seen_at.hour) for row in merged.collect()] == [("3", 1)]

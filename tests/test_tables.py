@@ -6,13 +6,15 @@ from pathlib import Path
 import pytest
 
 from feedledger.catalog import named_queries
-from feedledger.plans.upkeep import compact_days
+from feedledger.plans.merges import replace_with_newest_batches
+from feedledger.plans.upkeep import compact_audit, compact_days, migrate_history
 from feedledger.schemas import AUDIT_LOG, STORED_QUOTES
 from feedledger.sinks.audit import AUDIT_ID, AuditTable
 from feedledger.sinks.partitioned import PartitionedTable
 from feedledger.sinks.quotes import QuoteTable
 from feedledger.sources.tables import read_table, table_path
-from tests.support import DAY, at, bag, frame, quote, stopping_in
+from feedledger.streaming.loader import load_arrivals
+from tests.support import DAY, at, bag, data_files, fetch, frame, line, quote, raw_line, stopping_in
 
 EVE = DAY - timedelta(1)
 
@@ -66,6 +68,22 @@ def test_replacing_a_day_rewrites_no_other(spark, store):
     assert not list(Path(store.target).glob("_draft*"))
 
 
+@pytest.mark.parametrize("through_stream", [False, True])
+def test_a_correction_rewrites_only_its_own_bucket_of_the_day(spark, store, through_stream):
+    others = [quote(feed, day=day) for feed in range(2, 30) for day in (DAY, None)]
+    migrate_history(spark, frame(spark, "stored_quotes", [quote(), *others]), store.target, store.audit, feed_buckets=4)
+    before = data_files(store.target)
+    if through_stream:
+        load_arrivals(frame(spark, "quote_fetches", [fetch(1, [line(7)])]), store.target, store.audit, store.path("ledger"))
+    else:
+        replace_with_newest_batches(spark, frame(spark, "raw_quotes", [raw_line(7)]), store.target, store.path("strays"))
+
+    after = data_files(store.target)
+    assert sum(str(DAY) in str(path) for path in before) == 4 and len(before - after) == len(after - before) == 1
+    assert store.quotes("feed_id", "co_moeda") == bag([quote(code=7), *others], "feed_id", "co_moeda")
+    assert QuoteTable(spark, store.target).on_days([DAY]).count() == 29
+
+
 def test_a_day_can_be_emptied_and_filled_again(spark, store):
     store.seed([quote(), quote(dt_referencia=at(DAY, 15))])
     table, days = QuoteTable(spark, store.target), feed_days(spark, (1, DAY), (1, EVE))
@@ -116,3 +134,16 @@ def test_an_append_under_a_key_happens_once(spark, store):
     for _ in range(2):
         AuditTable(spark, store.audit).append(failures(spark, None, "it's" * 100), ["feed_id"], key="same")
     assert store.messages() == ["Erro ao carregar: ", ("Erro ao carregar: " + "it's" * 100)[:200]]
+
+
+def test_an_append_opens_only_the_files_of_the_one_before(spark, store):
+    log = AuditTable(spark, store.audit)
+    for key in ("first", "second"):
+        log.append(failures(spark, key), ["feed_id"], key)
+    compact_audit(spark, store.audit, store.path("compacted"))
+    assert bag(AuditTable(spark, store.path("compacted")).rows()) == bag(log.rows())
+    assert len(data_files(store.path("compacted"))) == 1
+
+    for path in Path(store.audit).glob("append_key=first/*.parquet"):
+        path.write_text("deliberately unreadable")
+    assert bag(log.append(failures(spark, "third"), ["feed_id"]), AUDIT_ID) == {(3,): 1}
