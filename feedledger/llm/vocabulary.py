@@ -19,8 +19,8 @@ from feedledger.llm import varints
 from feedledger.llm.tasks import Columns, map_batches, slices, text_bytes
 from feedledger.llm.words import LOWER_CASE, Words, hash_terms, running_total
 from feedledger.operators.ordered import number_rows
-from feedledger.session import dropping_shuffles, scratch_folder
-from feedledger.sinks.locations import Folder, spool, write_parquet
+from feedledger.session import dropping_shuffles
+from feedledger.sinks.locations import spool, spooling
 
 BLOCK_BYTES = 2**22
 
@@ -103,9 +103,8 @@ def in_blocks(docs: DataFrame, learned: Column) -> Iterator[DataFrame]:
         F.coalesce(learned, F.lit(False)).alias("learned"),
         text_bytes().alias("text"),
     )
-    folder = Folder(docs.sparkSession, scratch_folder(docs.sparkSession, "blocks"))
-    with folder.draft() as name:
-        yield write_parquet(map_batches(texts, split, _BLOCK), folder / name)
+    with spooling(docs.sparkSession) as spool_briefly:
+        yield spool_briefly(map_batches(texts, split, _BLOCK))
 
 
 def learn_vocabulary(blocks: DataFrame, path: str) -> Vocabulary:
