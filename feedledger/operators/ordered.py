@@ -47,14 +47,16 @@ def with_previous(rows: DataFrame, by: Sequence[str], order: Sequence[str], name
     return linked.withColumn(name, F.col(f"{name}.{order[-1]}"))
 
 
-def number_rows(rows: DataFrame, order: Order, name: str, first: int = 1) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Order, name: str, first: int = 1, keep: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
     """Add ``name``: consecutive numbers in the given order over all rows.
 
     Ranges are sorted side by side, and only their sizes, one number per task, are gathered.
-    ``rows`` is computed twice, so materialize it first if that is costly.
+    ``rows`` is computed twice, so materialize it first if that is costly. ``keep`` stores the sorted rows.
     """
     ranged = _in_ranges(rows, order).sortWithinPartitions(*order)
-    ranged = materialize(ranged.withColumn(name, F.expr(_PLACE_IN_PARTITION)))
+    ranged = keep(ranged.withColumn(name, F.expr(_PLACE_IN_PARTITION)))
     sizes = dict(ranged.groupBy("_range").count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=first)
     range_start = f"array({', '.join(f'{start}L' for start in starts)})[_range]"
