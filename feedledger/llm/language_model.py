@@ -146,11 +146,13 @@ def _build(encoded: DataFrame, model: LanguageModel) -> None:
         return (_by_shard(_add_up(counted), model) for _, counted in _gather(batches))
 
     rare = map_batches(encoded, partial(deal, common=False), _COUNTS_DDL)
-    common = map_batches(_sorted_by_shard(map_batches(encoded, partial(deal, common=True), _COUNTS_DDL)), combine, _COUNTS_DDL)
+    common = map_batches(encoded, partial(deal, common=True), _COUNTS_DDL)
+    common = map_batches(_delivered(common), combine, _COUNTS_DDL)
     every_shard = spark.range(model.shards).toDF("shard").withColumns({name: F.lit(b"") for name in _COUNTED})
-    messages = _sorted_by_shard(rare.unionByName(common).unionByName(every_shard))
+    messages = _delivered(rare.unionByName(common).unionByName(every_shard))
+    written = map_batches(messages, partial(_write_tries, model=model), "shard bigint")
     with dropping_shuffles(spark):
-        map_batches(messages, partial(_write_tries, model=model), "shard bigint").write.format("noop").mode("append").save()
+        written.write.format("noop").mode("append").save()
 
 
 def _write_tries(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[Columns]:
@@ -188,13 +190,22 @@ def _score(encoded: DataFrame, model: LanguageModel) -> DataFrame:
                 quanta = _look_up(trie, [varints.unpack(rows[name])[0] for name in _TRIGRAM], model)
                 places, bounds = varints.unpack(rows["place"])
                 starts = np.union1d(bounds[:-1], np.flatnonzero(np.diff(places)) + 1)
-                blocks = rows["block"].to_numpy()[np.searchsorted(bounds, starts, "right") - 1]
-                yield {"block": blocks, "place": places[starts], "quanta": np.add.reduceat(quanta, starts)}
+                sums, messages = np.add.reduceat(quanta, starts), np.searchsorted(starts, bounds)
+                yield {
+                    "block": rows["block"],
+                    "place": varints.pack(places[starts], messages),
+                    "quanta": varints.pack(varints.fold_sign(sums), messages),
+                }
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for block, answers in _gather(batches, "block", ("place", "quanta")):
+            sums = np.bincount(answers["place"], varints.unfold_sign(answers["quanta"]))
+            yield {"block": np.full(len(sums), block), "place": np.arange(len(sums)), "score": sums * QUANTUM}
 
     questions = map_batches(encoded.select("block", "place", "tokens"), ask, _QUESTIONS_DDL)
     questions = questions.hint("rebalance", "shard").sortWithinPartitions("shard")
-    answers = map_batches(questions, answer, "block bigint, place bigint, quanta bigint")
-    totals = answers.groupBy("block", "place").agg((F.sum("quanta") * QUANTUM).alias("score"))
+    answers = map_batches(questions, answer, "block bigint, place binary, quanta binary")
+    totals = map_batches(_delivered(answers, "block"), total, "block bigint, place bigint, score double")
     return encoded.join(totals, ["block", "place"]).select("doc_id", "n_tokens", "n_known", "base_score", "score")
 
 
@@ -228,15 +239,17 @@ def _by_shard(columns: _Arrays, model: LanguageModel, key: Iterable[str] = _TRIG
     return {"shard": shards[order[starts]], **packed}
 
 
-def _sorted_by_shard(messages: DataFrame) -> DataFrame:
-    return messages.repartition("shard").sortWithinPartitions("shard")
+def _delivered(messages: DataFrame, address: str = "shard") -> DataFrame:
+    return messages.repartition(address).sortWithinPartitions(address)
 
 
-def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, _Arrays]]:
-    """The counted trigrams that were sent to each shard."""
-    for number, runs in groupby(keyed_runs(batches, "shard"), itemgetter(0)):
+def _gather(
+    batches: Iterator[pa.RecordBatch], address: str = "shard", names: Iterable[str] = _COUNTED
+) -> Iterator[tuple[int, _Arrays]]:
+    """The unpacked columns of all the messages that were delivered to each address."""
+    for number, runs in groupby(keyed_runs(batches, address), itemgetter(0)):
         messages = pa.concat_batches([run for _, run in runs])
-        yield number, {name: varints.unpack(messages[name])[0] for name in _COUNTED}
+        yield number, {name: varints.unpack(messages[name])[0] for name in names}
 
 
 def _add_up(counted: _Arrays) -> _Arrays:

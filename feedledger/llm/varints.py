@@ -37,3 +37,12 @@ def unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         goes_on = np.flatnonzero(data[places - 1] > 0x7F)
         longer, places, shift = longer[goes_on], places[goes_on] - 1, shift + 7
     return values, np.searchsorted(ends, offsets)
+
+
+def fold_sign(values: np.ndarray) -> np.ndarray:
+    """Signed integers as non-negative ones of like size: 0, -1, 1, -2 become 0, 1, 2, 3."""
+    return (values << 1) ^ (values >> 63)
+
+
+def unfold_sign(values: np.ndarray) -> np.ndarray:
+    return (values >> 1) ^ -(values & 1)
