@@ -110,9 +110,9 @@ def in_blocks(docs: DataFrame, learned: Column) -> Iterator[DataFrame]:
 def learn_vocabulary(blocks: DataFrame, path: str) -> Vocabulary:
     """Count the words of all blocks, number them and write them to a new table."""
     uses = blocks.select(F.inline(F.arrays_zip("words", "counts")).alias("word", "count")).where("count > 0")
-    with dropping_shuffles(blocks.sparkSession):
-        counted = spool(uses.groupBy("word").agg(F.sum("count").alias("count")))
-    number_rows(counted, [F.desc("count"), "word"], "id", first=0).write.parquet(path)
+    with dropping_shuffles(blocks.sparkSession), spooling(blocks.sparkSession) as spool_briefly:
+        counted = spool_briefly(uses.groupBy("word").agg(F.sum("count").alias("count")))
+        number_rows(counted, [F.desc("count"), "word"], "id", first=0, keep=spool_briefly).write.parquet(path)
 
     end_id = F.max(F.when(F.col("word") == _END_HASH, F.col("id")))
     summary = blocks.sparkSession.read.parquet(path).groupBy("count").agg(F.count("*"), end_id).collect()
