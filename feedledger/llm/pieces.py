@@ -22,7 +22,7 @@ from sentencepiece import SentencePieceProcessor
 
 from feedledger.llm.files import read_file
 from feedledger.llm.tasks import Columns, annotate
-from feedledger.llm.words import TokenMemo, distinct_spans, running_total
+from feedledger.llm.words import TokenMemo, flat_bytes, running_total
 
 SPACE_MARK = "▁"
 
@@ -154,13 +154,8 @@ class PieceModel:
         such places, words for the most part, are searched once and then remembered.
         """
         normalized = [self.normalize(text.decode()).encode() for text in texts.to_pylist()]
-        text_starts = running_total([len(text) for text in normalized])
-        data = np.frombuffer(b"".join(normalized), np.uint8)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = ~self._joinable[data[:-1].astype(np.uint16) << 8 | data[1:]]
-        is_cut[text_starts] = True
-        cuts = np.flatnonzero(is_cut)
-        return self._memo.ids(*distinct_spans(data, cuts), np.searchsorted(cuts, text_starts))
+        data, text_starts = flat_bytes(pa.array(normalized, pa.large_binary()))
+        return self._memo.ids(data, ~self._joinable[np.roll(data, 1).astype(np.uint16) << 8 | data], text_starts)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids. Bytes that spell no character become U+FFFD."""

@@ -29,7 +29,7 @@ from xxhash import xxh3_128_digest
 from feedledger.llm.files import open_file, publishing, read_file
 from feedledger.llm.perfect_hash import PILOT, bucket_count, buckets_of, find_pilots, slots_of
 from feedledger.llm.tasks import SLICE_BYTES, Columns, equal_runs, keyed_runs, map_batches, slices, text_bytes
-from feedledger.llm.words import AS_WRITTEN, TokenMemo, Words, running_total
+from feedledger.llm.words import TokenMemo, flat_bytes
 from feedledger.session import task_count
 from feedledger.sinks.locations import Folder
 
@@ -126,9 +126,10 @@ def write_token_store(
     ``doc_id`` the smallest text is stored, and a null ``doc_id`` is a key that sorts first. Other
     columns are ignored, no rows give an empty store, and a ``path`` that exists is refused.
 
-    ``by_word`` is for tokenizers that drop white space and never merge across it. It gives the same
-    ids several times faster, by encoding each distinct word once. ``shards`` defaults to the
-    session's number of shuffle partitions. The texts are shuffled once, and the ids never.
+    ``by_word`` is for tokenizers that drop white space and merge neither across it nor from a letter
+    into a full stop or comma. It gives the same ids several times faster, by encoding each distinct word
+    once. ``shards`` defaults to the session's number of shuffle partitions. The texts are shuffled
+    once, and the ids never.
     """
     spark = docs.sparkSession
     if Folder(spark, path).exists():
@@ -200,8 +201,11 @@ def _encoder(definition: bytes, by_word: bool) -> Callable[[pa.Array], pa.ListAr
     memo = TokenMemo(new_words)
 
     def word_by_word(texts: pa.Array) -> pa.ListArray:
-        words = Words(texts, AS_WRITTEN)
-        return memo.ids(*words.encoded(), words.bounds)
+        data, text_starts = flat_bytes(texts)
+        is_letter = (data | 0x20) - ord("a") < 26
+        is_stop = (data == ord(".")) | (data == ord(","))
+        is_cut = (data == ord(" ")) | (data == ord("\n")) | (is_stop & np.roll(is_letter, 1))
+        return memo.ids(data, is_cut, text_starts)
 
     return word_by_word if by_word else whole_texts
 

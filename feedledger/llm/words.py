@@ -57,16 +57,20 @@ class Words:
 class TokenMemo:
     """Tokenizes each distinct stretch of text once, and remembers a bounded number of short ones."""
 
-    CAPACITY = 400_000
+    CAPACITY = 800_000
     LONGEST_BYTES = 48
 
     def __init__(self, tokenize: Callable[[list[str]], Iterable[Iterable[int]]]):
         self._tokenize = tokenize
         self._known: dict[bytes, bytes] = {}
 
-    def ids(self, codes: np.ndarray, distinct: pa.Array, bounds: np.ndarray) -> pa.ListArray:
-        """The ids of each text, where text ``t`` is made of the stretches ``codes[bounds[t]:bounds[t + 1]]``."""
-        stretches = distinct.to_pylist()
+    def ids(self, data: np.ndarray, is_cut: np.ndarray, text_starts: np.ndarray) -> pa.ListArray:
+        """The ids of texts that lie end to end in ``data``. A stretch starts with each text and at each marked byte."""
+        is_cut = np.append(is_cut, True)
+        is_cut[text_starts] = True
+        cuts = np.flatnonzero(is_cut)
+        codes, distinct = distinct_spans(data, cuts)
+        stretches = distinct.to_numpy(zero_copy_only=False).tolist()
         packed = list(map(self._known.get, stretches))
         new = [place for place, ids in enumerate(packed) if ids is None]
         for place, ids in zip(new, self._tokenize([stretches[place].decode() for place in new])):
@@ -78,8 +82,8 @@ class TokenMemo:
             while len(self._known) > 0.8 * self.CAPACITY:
                 self._known.popitem()
 
-        data, offsets = flat_bytes(pa.array(packed, pa.large_binary()).take(codes))
-        return pa.ListArray.from_arrays(offsets[bounds] // 4, data.view(np.int32))
+        ids, offsets = flat_bytes(pa.array(packed, pa.large_binary()).take(codes))
+        return pa.ListArray.from_arrays(offsets[np.searchsorted(cuts, text_starts)] // 4, ids.view(np.int32))
 
 
 def distinct_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, pa.Array]:
