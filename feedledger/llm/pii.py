@@ -1,6 +1,6 @@
 """Finding and masking personal data by bootstrapped contextual extraction.
 
-Strict rules find the *seeds*: e-mail addresses, IP addresses, card numbers and phone numbers. A loose
+Strict rules find the *seeds*: e-mail and IP addresses, card and phone numbers, and credentials. A loose
 rule finds *candidates*, anything else that is shaped like an identifier. The words next to a seed or
 candidate are its *patterns*, which makes a graph of patterns and distinct values over the whole corpus.
 
@@ -78,6 +78,12 @@ _RULES = {
     "ip": _Rule(r"[0-9]\.[0-9]", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _is_address),
     "card": _Rule("[0-9]", r"[0-9](?:[ -]?[0-9])++", _is_card),
     "phone": _Rule(r"\+", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(10, 15)),
+    # A cloud access key id, or a long value with a digit that is assigned to a name such as "password".
+    "secret": _Rule(
+        "[=:]|AKIA",
+        r"(?<!\w)(?=[\w/+-]{12})(?:AKIA[A-Z0-9]{16}|(?<=(?i:password|secret|token|key) ?[=:] ?[\x22']?)[\w/+-]++)",
+        lambda value: value.rlike("^AKIA|[0-9]"),
+    ),
     # Letters and digits joined by inner punctuation, or by a space between digits, with an at sign or four digits.
     DISCOVERED: _Rule(
         "[0-9@]",
@@ -88,6 +94,7 @@ _RULES = {
 
 KINDS = tuple(_RULES)
 SEED_KINDS = KINDS[:-1]
+PERSONAL_KINDS = ("email", "ip", "card", "phone")
 
 
 def find_pii(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
@@ -133,7 +140,7 @@ def _with_spans(docs: DataFrame, bootstrap: Bootstrap, name: str) -> DataFrame:
 
 def _mentions(docs: DataFrame) -> DataFrame:
     """The seeds and candidates of each distinct row, with their places, values and patterns."""
-    texts = docs.select(row_key().alias("row"), whole_text().alias("text")).where(F.col("text").rlike("[0-9@]"))
+    texts = docs.select(row_key().alias("row"), whole_text().alias("text")).where(F.col("text").rlike("[0-9@]|AKIA"))
     matches = texts.select("row", F.inline(F.concat(*map(_matches, range(len(KINDS)), _RULES.values())))).distinct()
 
     # Splitting a text at the matches leaves the gaps between them, whose lengths add up to the offsets.

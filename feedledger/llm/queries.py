@@ -18,7 +18,7 @@ from feedledger.llm.files import tokenizer_file
 from feedledger.llm.language_model import fit_language_model
 from feedledger.llm.licenses import scan_licenses
 from feedledger.llm.pieces import encode_pieces
-from feedledger.llm.pii import SEED_KINDS, find_pii
+from feedledger.llm.pii import PERSONAL_KINDS, find_pii
 from feedledger.llm.quality_rules import fit_quality_trees, judge_quality
 from feedledger.llm.simhash import simhash_groups
 from feedledger.llm.text_statistics import COUNTS
@@ -49,7 +49,7 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def pii_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The personal data in each document: counts and a digest of the seeds, and all spans as text."""
+    """The personal data in each document: counts and a digest of the four plain kinds, and all spans as text."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
@@ -59,8 +59,8 @@ def pii_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     return find_pii(read_documents(spark, sf_dir)).select(
         "doc_id",
-        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in SEED_KINDS),
-        F.sha2(listed(of_kinds(*SEED_KINDS)), 256).alias("base_sha256"),
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in PERSONAL_KINDS),
+        F.sha2(listed(of_kinds(*PERSONAL_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
 

@@ -34,7 +34,8 @@ def test_the_decisions_of_every_stage_take_effect(spark, corpus):
     assert distinct > clean == Counter(row for row, (words, hit, _) in hits.items() if not hit or 20 * hit < words)
 
     private = {row for row in clean if plain.pii_seeds(row[1])}
-    assert private and set(clean - masked) == private and masked.total() == clean.total()
+    secret = {row for row in clean if 'token = "' in plain.lower(row[1])}
+    assert private and set(clean - masked) == private | secret and masked.total() == clean.total()
     assert not any(plain.pii_seeds(text) for _, text in masked)
 
     encoded = records(tables[-1])
