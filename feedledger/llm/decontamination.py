@@ -157,7 +157,7 @@ def _scan(docs: DataFrame, passages: DataFrame, widths: list[int], rule: MatchRu
 
 
 def _stretch_prefixes(shared: DataFrame, least_needed: dict[int, int], rule: MatchRule) -> DataFrame:
-    """The rarest shingles of the stretch that begins at each shared shingle. One that begins elsewhere holds no more."""
+    """The rarest shingles of the stretch from each shared shingle on. One that begins elsewhere holds no more."""
     ahead = Window.partitionBy("row", "width").orderBy("position").rangeBetween(0, max(rule.window - rule.shingle, 0))
     stretch = F.collect_list(F.struct("frequency", "shingle", "position")).over(ahead)
     stretches = shared.select("row", "width", F.col("position").alias("start"), stretch.alias("stretch"))
@@ -165,7 +165,11 @@ def _stretch_prefixes(shared: DataFrame, least_needed: dict[int, int], rule: Mat
     needed = F.map_from_arrays(F.lit(list(least_needed)), F.lit(list(map(int, least_needed.values()))))[F.col("width")]
     prefix = F.slice("ordered", 1, F.greatest(F.size("ordered") - needed + 1, F.lit(0)))
     return stretches.select(
-        "row", "start", "stretch", F.size("ordered").alias("stretch_size"), F.posexplode(prefix).alias("stretch_rank", "shingle")
+        "row",
+        "start",
+        "stretch",
+        F.size("ordered").alias("stretch_size"),
+        F.posexplode(prefix).alias("stretch_rank", "shingle"),
     )
 
 

@@ -95,7 +95,7 @@ def _matches(docs: DataFrame, templates: Sequence[Template], containment: float)
         if words
     ]
     catalogue = docs.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*entries)))
-    template_prefixes = catalogue.select("*", _prefix("template_words", F.col("needed")).alias("template_place", "word"))
+    template_prefixes = catalogue.select("*", _prefix("template", F.col("needed")))
 
     # A word that no template has cannot add to an overlap, so blocks are reduced to the others.
     blocks = docs.select(row_key().alias("row"), "text").select(
@@ -106,7 +106,7 @@ def _matches(docs: DataFrame, templates: Sequence[Template], containment: float)
     ranked = F.transform(known, lambda word: (len(ranks) - F.array_position(commonest_first, word)).cast("int"))
     blocks = blocks.select("row", "block", F.sort_array(ranked).alias("block_words"))
     least_needed = F.lit(min(filter(None, needs)))
-    block_prefixes = blocks.select("*", _prefix("block_words", least_needed).alias("block_place", "word"))
+    block_prefixes = blocks.select("*", _prefix("block", least_needed))
 
     long_enough = F.size("block_words") >= F.col("needed")
     can_still_reach = F.expr("least(size(block_words) - block_place, size(template_words) - template_place) >= needed")
@@ -131,9 +131,10 @@ def _rarity_ranks(docs: DataFrame, vocabulary: set[str]) -> dict[str, int]:
     return {word: rank for rank, word in enumerate(sorted(vocabulary, key=lambda word: (counts.get(word, 0), word)))}
 
 
-def _prefix(ordered: str, needed: Column) -> Column:
-    """A row for each of the first words of a set, one more than a match may lack, with its place."""
-    return F.posexplode(F.slice(ordered, 1, F.greatest(F.size(ordered) - needed + 1, F.lit(0))))
+def _prefix(side: str, needed: Column) -> Column:
+    """A row for each of the first words of a block or template, one more than a match may lack, with its place."""
+    length = F.greatest(F.size(f"{side}_words") - needed + 1, F.lit(0))
+    return F.posexplode(F.slice(f"{side}_words", 1, length)).alias(f"{side}_place", "word")
 
 
 def _mentions(text: Column, phrases: Mapping[str, str]) -> Column:
@@ -142,12 +143,14 @@ def _mentions(text: Column, phrases: Mapping[str, str]) -> Column:
     def places(words: Column, phrase: str) -> Column:
         def starts_here(_: Column, at: Column) -> Column:
             following = F.concat_ws(" ", *(F.get(words, at + shift) for shift in range(len(phrase.split()))))
-            return F.when(following == phrase, F.struct(at.cast("bigint").alias("word"), F.lit(phrases[phrase]).alias("label")))
+            mention = F.struct(at.cast("bigint").alias("word"), F.lit(phrases[phrase]).alias("label"))
+            return F.when(following == phrase, mention)
 
         return F.array_compact(F.transform(words, starts_here))
 
     none = F.array().cast("array<struct<word: bigint, label: string>>")
     gap = WORD_CHARACTER.replace("^", "", 1) + "++"
     search = "(?i)" + "|".join(gap.join(map(re.escape, phrase.split())) for phrase in phrases)
-    numbered = let(words_of(lower_ascii(text)), lambda words: F.concat(none, *(places(words, phrase) for phrase in phrases)))
+    all_words = words_of(lower_ascii(text))
+    numbered = let(all_words, lambda words: F.concat(none, *(places(words, phrase) for phrase in phrases)))
     return F.when(text.rlike(search), F.sort_array(numbered)).otherwise(none)

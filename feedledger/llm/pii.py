@@ -12,6 +12,7 @@ it stands. Everything runs as built-in Spark functions.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -134,7 +135,8 @@ def _with_spans(docs: DataFrame, bootstrap: Bootstrap, name: str) -> DataFrame:
         return F.struct(F.lit(list(KINDS))[span.rule].alias("kind"), span.start.alias("start"), span.end.alias("end"))
 
     in_order = F.sort_array(F.collect_list(F.struct("start", "rule", "end")))
-    spans = mentions.where("is_seed").unionByName(discovered).groupBy("row").agg(F.transform(in_order, named).alias(name))
+    reported = mentions.where("is_seed").unionByName(discovered)
+    spans = reported.groupBy("row").agg(F.transform(in_order, named).alias(name))
     return attach(docs, spans).withColumn(name, F.coalesce(name, F.array()))
 
 
@@ -147,9 +149,10 @@ def _mentions(docs: DataFrame) -> DataFrame:
     in_row = Window.partitionBy("row")
     so_far = in_row.orderBy("rule", "number").rowsBetween(Window.unboundedPreceding, 0)
     advance = F.col("gap") + F.col("length")
+    passed_by_earlier_rules = F.max(F.when(F.col("number") == 0, F.col("passed") - advance)).over(so_far)
     placed = (
         matches.withColumn("passed", F.sum(advance).over(so_far))
-        .withColumn("end", F.col("passed") - F.max(F.when(F.col("number") == 0, F.col("passed") - advance)).over(so_far))
+        .withColumn("end", F.col("passed") - passed_by_earlier_rules)
         .withColumns({"start": F.col("end") - F.col("length"), "is_seed": F.col("rule") < len(SEED_KINDS)})
         .where("value IS NOT NULL")
     )
@@ -176,7 +179,7 @@ def _matches(number: int, rule: _Rule) -> Column:
         )
 
     values = F.regexp_extract_all(text, F.lit(rule.shape), 0)
-    found = let(F.split(text, rule.shape), lambda gaps: F.transform(values, lambda value, at: describe(gaps, value, at)))
+    found = let(F.split(text, rule.shape), lambda gaps: F.transform(values, partial(describe, gaps)))
     return F.when(text.rlike(rule.sign), found).otherwise(F.array())
 
 

@@ -15,7 +15,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: int) -> DataFrame
     ``labels`` has ``doc_id`` and a ``label`` from 0 to 1. Rows with a null in either are no labels. An id
     with several labels takes the highest, and one with several texts the smallest.
     """
-    known = labels.select("doc_id", F.col("label").cast("double")).dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
+    known = labels.select("doc_id", F.col("label").cast("double")).dropna()
+    known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
     known = spool(known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
 
     # Thinning first keeps every partition from offering its own best rows to the one task that picks the sample.

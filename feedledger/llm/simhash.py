@@ -91,9 +91,8 @@ def close_links(distinct: DataFrame, distance: int, blocks: int | None = None, t
 
     # A member of a crowded bucket takes one side, and meets each side, its own too, in one tile.
     sides = F.coalesce("sides", F.lit(1))
-    tiled = look_up(keyed, spool(crowded), ["mask", "bits"]).select(
-        "*", F.pmod(F.xxhash64("fingerprint"), sides).alias("own"), F.explode(F.sequence(F.lit(0), sides - 1)).alias("met")
-    )
+    own, met = F.pmod(F.xxhash64("fingerprint"), sides), F.explode(F.sequence(F.lit(0), sides - 1))
+    tiled = look_up(keyed, spool(crowded), ["mask", "bits"]).select("*", own.alias("own"), met.alias("met"))
     tiles = tiled.groupBy("mask", "bits", F.least("own", "met"), F.greatest("own", "met"))
     tiles = tiles.agg(F.collect_list("fingerprint").alias("members")).where("size(members) > 1").select("members")
 
@@ -109,7 +108,8 @@ def close_links(distinct: DataFrame, distance: int, blocks: int | None = None, t
 def _with_leaders(docs: DataFrame, shingle: int, distance: int, blocks: int | None, tile_side: int) -> DataFrame:
     """Each row's key and fingerprint, and the ``leader`` of its group."""
     texts = docs.select(row_key().alias("row"), "text")
-    rows = spool(annotate(texts, lambda part: {"fingerprint": fingerprints(part, shingle)}, "fingerprint bigint").drop("text"))
+    printed = annotate(texts, lambda part: {"fingerprint": fingerprints(part, shingle)}, "fingerprint bigint")
+    rows = spool(printed.drop("text"))
     precedence = F.struct(F.isnull("row.doc_id").alias("unnamed"), "row")
     distinct = spool(rows.groupBy("fingerprint").agg(F.min(precedence).alias("leader")))
 

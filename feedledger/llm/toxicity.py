@@ -28,6 +28,9 @@ TRAINING = Training(factors=4, l1=0.3, l2=0.02, batch_rows=2048)
 # The likelihood-ratio statistic that a term unrelated to the label exceeds once in twenty times.
 _MIN_EVIDENCE = 3.84
 
+# The most entries that the training matrix may have, at 16 bytes each.
+MAX_CELLS = 5_000_000
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -51,9 +54,9 @@ def fit_toxicity(
     """Fit a model on at most ``sample_rows`` documents, whose ``label`` in ``labels`` is 1 if they are toxic.
 
     Copies and most near copies in the sample count once. Spark counts the terms in each class, and
-    the ``max_terms`` that are most clearly tied to toxicity become the machine's columns; only those
-    are gathered. See ``labelled_sample`` for null and repeated labels. Without a toxic example, every
-    score is zero.
+    the ``max_terms`` that are most clearly tied to toxicity become the machine's columns, or fewer if
+    they would fill more than ``MAX_CELLS``; only those are gathered. See ``labelled_sample`` for null and
+    repeated labels. Without a toxic example, every score is zero.
     """
     described = annotate(labelled_sample(docs, labels, sample_rows), _describe, f"{SPARSE_DDL}, sketch bigint")
     described = spool(described.drop("text"))
@@ -62,12 +65,12 @@ def fit_toxicity(
     if not toxic:
         return ToxicityModel(np.zeros(0, np.int32), FactorizationMachine(-np.inf, np.zeros((1, 0))))
 
-    # Both broadcast sides are bounded: by the size of the sample, and by the number of columns.
+    # The broadcast side is no larger than the sample.
     sample = described.join(F.broadcast(originals), "doc_id", "left_semi")
     cells = sample.select("doc_id", "label", F.inline(F.arrays_zip("terms", "amounts")).alias("term", "amount"))
-    chosen = spool(_telling_terms(cells, total, toxic).limit(max_terms))
-    terms = np.sort(chosen.toArrow()["term"].to_numpy())
-    kept = cells.join(F.broadcast(chosen), "term").select("doc_id", "term", "amount").toArrow()
+    chosen = _telling_terms(cells, total, toxic).limit(max_terms).toArrow()
+    terms = np.sort(chosen["term"].to_numpy()[np.cumsum(chosen["docs"]) <= MAX_CELLS])
+    kept = cells.where(f"term IN ({', '.join(map(str, terms)) or 'NULL'})").drop("label").toArrow()
     kept = kept.sort_by([("doc_id", "ascending"), ("term", "ascending")])
     examples = originals.toArrow().sort_by("doc_id")
 
@@ -136,4 +139,4 @@ def _telling_terms(cells: DataFrame, total: int, toxic: float) -> DataFrame:
         for seen, size in ((hits, docs), (toxic - hits, total - docs))
     )
     scored = counts.where(hits > docs * share).withColumn("evidence", evidence)
-    return scored.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "term").select("term")
+    return scored.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "term").select("term", "docs")

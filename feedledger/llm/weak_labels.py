@@ -7,7 +7,7 @@ needs no heuristic to judge a text and so also covers those on which all of them
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +29,9 @@ TRAINING = Training(factors=0, l1=0.0, l2=0.05, batch_rows=256)
 # One count is gathered for each combination of votes, so at most 3 to this power.
 MAX_HEURISTICS = 12
 
+# A smaller share counts as zero, so that a text of any length has at most about 1,500 features.
+_LEAST_SHARE = 0.001
+
 
 class Heuristic(NamedTuple):
     """Votes on one of the text statistics: good at ``good`` or beyond, bad at ``bad`` or beyond, else not at all."""
@@ -41,7 +44,8 @@ class Heuristic(NamedTuple):
     def vote(self) -> Column:
         """1 for good, -1 for bad and 0 for no vote, which is also the answer for a text too short to tell."""
         towards_good = (F.col(self.statistic) - self.bad) / (self.good - self.bad)
-        return F.when(F.col("n_words") < self.min_words, 0).when(towards_good >= 1, 1).when(towards_good <= 0, -1).otherwise(0)
+        opinion = F.when(towards_good >= 1, 1).when(towards_good <= 0, -1).otherwise(0)
+        return F.when(F.col("n_words") >= self.min_words, opinion).otherwise(0)
 
 
 HEURISTICS = (
@@ -162,6 +166,9 @@ def _features(texts: pa.Array) -> SparseRows:
         words.spaced[words.offsets[1:] - 2],
         np.where(repeats, 0, np.minimum(np.diff(words.offsets), 24)),
     )
-    hashed = [scramble(values.astype(np.uint64) << 2 | family) >> 64 - HASH_BITS for family, values in enumerate(families)]
-    counts = SparseRows.counting(np.tile(words.owners, len(families)), np.concatenate(hashed), len(texts))
-    return replace(counts, values=np.sqrt(counts.values / words.counts[counts.owners]).astype(np.float32))
+    tagged = np.concatenate([values.astype(np.uint64) << 2 | family for family, values in enumerate(families)])
+    counts = SparseRows.counting(np.tile(words.owners, len(families)), scramble(tagged) >> (64 - HASH_BITS), len(texts))
+    shares = counts.values / words.counts[counts.owners]
+    kept = np.flatnonzero(shares >= _LEAST_SHARE)
+    values = np.sqrt(shares[kept]).astype(np.float32)
+    return SparseRows(np.searchsorted(kept, counts.bounds), counts.columns[kept], values)

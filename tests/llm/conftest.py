@@ -25,7 +25,9 @@ def corpus(tmp_path_factory):
     labels = sample("labels")
     labels += [labels[0], {"doc_id": None, "quality": 1, "toxic": 1}, {"doc_id": 10**6}, {"doc_id": -5, "toxic": 1}]
     items = [(row["item_id"], row["text"]) for row in sample("benchmark")]
-    items += [items[0], (100, None), (101, "?!"), (102, "One, two"), (103, "ha " * 6), (9000, "e f g h a b"), (104, "ÉCOLE")]
+    items += [
+        items[0], (100, None), (101, "?!"), (102, "One, two"), (103, "ha " * 6), (9000, "e f g h a b"), (104, "ÉCOLE")
+    ]
     return Corpus(write_corpus(tmp_path_factory.mktemp("corpus"), rows, labels, items), rows, labels, items)
 
 

@@ -12,14 +12,16 @@ LABELS = pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int
 BENCHMARK = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 
 # Names that the operators use for their results and working columns.
-CLASHING = ["row", "score", "Kept", "ids", "spans", "labels", "label", "words", "n_words", "fingerprint", "block", "a.b c"]
+CLASHING = [
+    "row", "score", "Kept", "ids", "spans", "labels", "label", "words", "n_words", "fingerprint", "block", "a.b c"
+]
 
 
 def prose(seed, words, vocabulary=3000):
     """Sentences of invented words with falling frequencies."""
     random = Random(seed)
     ranks = (int(vocabulary ** random.random()) for _ in range(words))
-    spelled = ("".join("bdfgklmnpr"[int(digit)] + "aeiou"[place % 5] for place, digit in enumerate(str(rank))) for rank in ranks)
+    spelled = ("".join("bdfgklmnpr"[int(digit)] + vowel for digit, vowel in zip(str(rank), "aeiou")) for rank in ranks)
     return "".join(word + random.choice([" "] * 12 + [", ", ". ", ".\n"]) for word in spelled).strip()
 
 
@@ -50,7 +52,9 @@ def odd_rows(first_id=10**6):
 
 
 def document_table(rows):
-    described = [{"doc_id": doc_id, "text": text, "n_chars": None if text is None else len(text)} for doc_id, text in rows]
+    described = [
+        {"doc_id": doc_id, "text": text, "n_chars": None if text is None else len(text)} for doc_id, text in rows
+    ]
     return pa.Table.from_pylist(described, DOCUMENTS)
 
 

@@ -24,7 +24,8 @@ def test_the_overlap_of_the_corpus(spark, corpus):
     expected = Counter()
     for doc_id, text in corpus.rows:
         words, hit, ids = plain.benchmark_hits(text, corpus.items)
-        expected[doc_id, words, hit, len(ids), sha256(",".join(ids).encode()).hexdigest(), hit > 0 and 20 * hit >= words] += 1
+        digest = sha256(",".join(ids).encode()).hexdigest()
+        expected[doc_id, words, hit, len(ids), digest, hit > 0 and 20 * hit >= words] += 1
     assert Counter(map(tuple, queries.benchmark_overlap(spark, corpus.folder).collect())) == expected
 
 
@@ -44,7 +45,9 @@ def test_partial_containment_of_whole_items_loses_no_pair(spark):
             stretches = (text.split()[start : start + size] for start in range(len(text.split())))
             if size and any(10 * len(wanted & set(plain.runs(words, width))) >= 7 * len(wanted) for words in stretches):
                 expected.add((doc_id, str(item_id)))
-    found = find_passages(documents(spark, rows), benchmark(spark, items), MatchRule(window=50, containment=0.7, shingle=3))
+    found = find_passages(
+        documents(spark, rows), benchmark(spark, items), MatchRule(window=50, containment=0.7, shingle=3)
+    )
     assert expected and set(bag(found, "doc_id", "item_id")) == expected
 
 

@@ -31,7 +31,9 @@ class Counts:
     def __init__(self, texts, smoothing=Smoothing()):
         self.smoothing = smoothing
         self.words = Counter(token for text in texts for token in tokens(text))
-        self.longer = Counter(run for text in texts for size in (2, 3) for run in plain.runs([END, *tokens(text)], size))
+        self.longer = Counter(
+            run for text in texts for size in (2, 3) for run in plain.runs([END, *tokens(text)], size)
+        )
         self.total = self.words.total()
 
     def unigram(self, word):
@@ -104,5 +106,5 @@ def test_packed_integers_read_back(values):
     values = np.array(values)
     bounds = np.array([0, 0, len(values) // 2, len(values)])
     assert (PackedIntegers(PackedIntegers.encode(7 - values))[np.arange(len(values))] == 7 - values).all()
-    assert [part.tolist() for part in varints.unpack(varints.pack(values, bounds))] == [values.tolist(), bounds.tolist()]
+    assert all(map(np.array_equal, varints.unpack(varints.pack(values, bounds)), (values, bounds)))
     assert (varints.unpack(varints.pack(values, bounds)[2:])[0] == values[bounds[2] :]).all()

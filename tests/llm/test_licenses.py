@@ -44,7 +44,10 @@ def test_the_filters_lose_no_pair(spark, containment):
         return " ".join(random.choices(vocabulary, range(1, 26), k=random.randint(0, most)))
 
     templates = [Template(f"t{number}", "w24", sentence(14)) for number in range(12)]
-    rows = [(doc_id, random.choice([".\n", "\n \n", "?\r\n", "\n"]).join(sentence(20) for _ in range(4))) for doc_id in range(80)]
+    rows = [
+        (doc_id, random.choice([".\n", "\n \n", "?\r\n", "\n"]).join(sentence(20) for _ in range(4)))
+        for doc_id in range(80)
+    ]
     expected = Counter(
         (doc_id, place, number, len(wanted & set(plain.bare_words(block))) / len(wanted))
         for doc_id, text in rows
@@ -59,7 +62,8 @@ def test_the_filters_lose_no_pair(spark, containment):
 def test_notices_get_their_own_label_and_no_sibling_s(spark):
     cases = {template.text: [template.label] for template in TEMPLATES}
     cases["This program is LICENSED under the terms of\n * the GNU General Public\n * License (version 2)."] = ["gpl-2"]
-    cases["Under the GNU General Public Licence, version 3, it is licensed. All rights reserved"] = ["all-rights-reserved", "gpl-3"]
+    reworded = "Under the GNU General Public Licence, version 3, it is licensed. All rights reserved"
+    cases[reworded] = ["all-rights-reserved", "gpl-3"]
     cases["Released under the Acme license."] = []
     cases["All is well.\nYour rights.\nSeats reserved."] = []
     found = records(scan_licenses(documents(spark, [(1, text) for text in cases])))

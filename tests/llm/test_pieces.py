@@ -30,7 +30,8 @@ def best_ids(model, text):
     """Viterbi with a table over the whole text."""
     table = [(0, 0, ())]
     for end in range(1, len(text) + 1):
-        options = [] if text[end - 1] in model.pieces else [(model.fallback_score, end - 1, model.fallback(text[end - 1]))]
+        last = text[end - 1]
+        options = [] if last in model.pieces else [(model.fallback_score, end - 1, model.fallback(last))]
         for start in range(max(end - 16, 0), end):
             if piece := model.pieces.get(text[start:end]):
                 options.append((piece[1], start, piece[:1]))

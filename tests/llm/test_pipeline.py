@@ -1,6 +1,5 @@
 """Each stage of the corpus pipeline on what the one before it kept, and all queries on an empty corpus."""
 
-import inspect
 from collections import Counter
 from itertools import pairwise
 
@@ -8,14 +7,13 @@ import pytest
 
 import corpus_pipeline
 from feedledger.llm import queries
+from feedledger.llm.__main__ import QUERIES, main
 from feedledger.llm.corpus import read_documents
 from feedledger.sinks.locations import spool
 from tests.llm import plain
 from tests.llm.corpora import documents
 from tests.support import bag, records
 
-QUERIES = {name: query for name, query in inspect.getmembers(queries, inspect.isfunction) if query.__module__ == queries.__name__}
-
 
 def test_the_decisions_of_every_stage_take_effect(spark, corpus):
     tables = [documents(spark, corpus.rows)]
@@ -28,7 +26,8 @@ def test_the_decisions_of_every_stage_take_effect(spark, corpus):
     assert toxic and harmless == Counter(row for row in given.elements() if row[0] not in toxic)
 
     groups = plain.close_groups([plain.simhash(text) for _, text in harmless], 4)
-    assert Counter(min(groups[plain.simhash(text)]) for _, text in distinct.elements()) == Counter(set(map(min, groups.values())))
+    represented = Counter(min(groups[plain.simhash(text)]) for _, text in distinct.elements())
+    assert represented == Counter(set(map(min, groups.values())))
 
     hits = {row: plain.benchmark_hits(row[1], corpus.items) for row in distinct}
     assert distinct > clean == Counter(row for row, (words, hit, _) in hits.items() if not hit or 20 * hit < words)
@@ -40,7 +39,9 @@ def test_the_decisions_of_every_stage_take_effect(spark, corpus):
 
     encoded = records(tables[-1])
     assert bag(encoded, "doc_id", "text") == masked
-    assert all(row["round_trip"] and row["n_chars"] == (None if row["text"] is None else len(row["text"])) for row in encoded)
+    assert all(
+        row["round_trip"] and row["n_chars"] == (None if row["text"] is None else len(row["text"])) for row in encoded
+    )
 
 
 def test_an_empty_corpus_runs_through_the_pipeline(spark, empty_corpus):
@@ -50,5 +51,6 @@ def test_an_empty_corpus_runs_through_the_pipeline(spark, empty_corpus):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_an_empty_corpus_gives_no_rows(spark, empty_corpus, name):
-    assert QUERIES[name](spark, empty_corpus).collect() == []
+def test_an_empty_corpus_gives_no_rows(spark, empty_corpus, tmp_path, name):
+    main([name, f"--data-dir={empty_corpus}", f"--output={tmp_path}/result"])
+    assert spark.read.parquet(f"{tmp_path}/result").select("doc_id").collect() == []

@@ -32,7 +32,7 @@ def test_the_counts_of_the_corpus(spark, corpus):
 
 def test_without_labels_only_the_fixed_rules_reject_and_exactly_at_their_edges(spark):
     def text(repeated, single):
-        return " ".join([*(f"r{n}" for n in range(repeated)), *(f"s{n}" for n in range(single)), *(f"r{n}" for n in range(repeated))])
+        return " ".join(f"w{number}" for number in [*range(repeated + single), *range(repeated)])
 
     docs = documents(spark, enumerate([text(0, 19), text(0, 20), text(15, 70), text(15, 69)]))
     forest = fit_quality_trees(docs, spark.createDataFrame([], "doc_id bigint, label int"))

@@ -33,17 +33,29 @@ def test_no_division_of_the_work_loses_or_adds_a_link(spark, distance, blocks, t
     random, values = Random(distance), [0, 2**64 - 1, 2**63]
     for _ in range(700):
         near = random.choice(values[:3] if random.random() < 0.6 else values)
-        values.append(near ^ sum(1 << bit for bit in random.sample(range(64), random.randint(distance - 1, distance + 1))))
+        values.append(
+            near ^ sum(1 << bit for bit in random.sample(range(64), random.randint(distance - 1, distance + 1)))
+        )
     groups = plain.close_groups(values, distance)
     expected = {member: signed(group).min() for member, group in zip(signed(groups), groups.values())}
 
     links = close_links(spark.createDataFrame(pa.table({"fingerprint": signed(groups)})), distance, blocks, tile_side)
-    assert dict(component_roots(links).collect()) == {member: root for member, root in expected.items() if member != root}
+    assert dict(component_roots(links).collect()) == {
+        member: root for member, root in expected.items() if member != root
+    }
 
 
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 3000), prose(2, 100)
-    rows = [(7, text), (3, f"{text} postscript"), (3, f"{text} postscript"), (None, text), (None, other), (5, None), (4, " ")]
+    rows = [
+        (7, text),
+        (3, f"{text} postscript"),
+        (3, f"{text} postscript"),
+        (None, text),
+        (None, other),
+        (5, None),
+        (4, " "),
+    ]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -28,21 +28,23 @@ def paired(seeds):
 
 def test_held_out_documents_are_scored_as_labelled(spark):
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
-    scored = queries.toxicity_scores(spark, folder).where("held_out").join(read_labels(spark, folder, "toxic"), "doc_id")
-    outcomes = bag(scored, "label", "predicted")
+    scored = queries.toxicity_scores(spark, folder).where("held_out")
+    outcomes = bag(scored.join(read_labels(spark, folder, "toxic"), "doc_id"), "label", "predicted")
     assert outcomes[1, 1] > 9 * outcomes[1, 0] and outcomes[0, 0] > 99 * outcomes[0, 1]
 
 
 def test_pairs_of_terms_are_learned_where_single_weights_fail(spark):
     texts, labels = zip(*paired(range(600)))
-    docs, labelled = documents(spark, enumerate(texts)), spark.createDataFrame(enumerate(labels), "doc_id bigint, label int")
+    docs = documents(spark, enumerate(texts))
+    labelled = spark.createDataFrame(enumerate(labels), "doc_id bigint, label int")
     unseen, truth = zip(*paired(range(600, 900)))
 
     def accuracy(model):
         return np.mean((model.scores(pa.array(unseen).cast(pa.binary())) >= 0.5) == truth)
 
     model = fit_toxicity(docs, labelled)
-    assert accuracy(model) > 0.98 and accuracy(fit_toxicity(docs, labelled, training=replace(TRAINING, factors=0))) < 0.93
+    assert accuracy(model) > 0.98
+    assert accuracy(fit_toxicity(docs, labelled, training=replace(TRAINING, factors=0))) < 0.93
     buried = documents(spark, [(1, "calm " * 100_000 + "filthy martians")])
     assert score_toxicity(buried, model).first().score > 0.5
 

@@ -17,7 +17,8 @@ def test_accuracies_are_recovered_from_votes_alone():
     is_right = random.random((100_000, 5)) < np.where(is_good, on_good, on_bad)
     votes = np.where(is_right == is_good, 1, -1) * (random.random((100_000, 5)) < 0.75)
     model = estimate_accuracies(*np.unique(votes, axis=0, return_counts=True), catches=(0, 1))
-    assert [model.good_share, *model.accuracy_on_good, *model.accuracy_on_bad] == pytest.approx([0.7, *on_good, *on_bad], abs=0.02)
+    estimates = [model.good_share, *model.accuracy_on_good, *model.accuracy_on_bad]
+    assert estimates == pytest.approx([0.7, *on_good, *on_bad], abs=0.02)
 
 
 def test_the_classifier_agrees_with_the_labels(spark, sample_dir):
