@@ -5,6 +5,8 @@ the last return the columns that they were given, extra ones included. In every
 counts as empty, a null id is an id like any other, long texts are read whole and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from feedledger.llm.pieces import encode_pieces
 from feedledger.llm.pii import mask_pii
 from feedledger.llm.simhash import drop_near_duplicates
 from feedledger.llm.toxicity import drop_toxic, fit_toxicity
-from feedledger.session import dropping_shuffles, scratch_folder
+from feedledger.session import build_session, dropping_shuffles, scratch_folder
 from feedledger.sinks.locations import write_parquet
 
 
@@ -26,12 +28,12 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each SimHash group. Repeated rows are one group, and so are all empty texts."""
+    """Keep the smallest id of each SimHash group. Repeated rows are one group, and so are all empty texts."""
     return drop_near_duplicates(docs, shingle=4, distance=4)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents with a twentieth or more of their words in benchmark passages. Repeated rows stay or go together."""
+    """Drop texts with 5% or more of their words in benchmark passages. Repeated rows stay or go together."""
     return drop_contaminated(docs, read_benchmark(spark, sf_dir))
 
 
@@ -63,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with dropping_shuffles(spark):
             docs = write_parquet(result, f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data-dir", required=True, help="a folder with the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new Parquet folder")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
