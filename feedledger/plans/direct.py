@@ -36,7 +36,9 @@ def run_direct_load(
     return store_runs(runs, surviving_lines(lines, runs), quotes, log, FETCH_ORDER, clock="fetched_at")
 
 
-def run_folder_load(spark: SparkSession, folder: str, target: str, audit: str, batches: str | None = None) -> LoadReport:
+def run_folder_load(
+    spark: SparkSession, folder: str, target: str, audit: str, batches: str | None = None
+) -> LoadReport:
     """Load the daily files of a folder, such as ``feed_id=7/20250814.csv``, under the strict rules.
 
     Files are applied in the order of their days, unless their paths say when they were fetched. Each is audited.

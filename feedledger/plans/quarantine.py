@@ -18,7 +18,9 @@ REFUSED_LINES = {
     "reason": "string",
     "line_text": "string",
 }
-QUARANTINE = Layout(REFUSED_LINES, [Partition("run_month", "date", "trunc(run_date, 'month')")], ["run_date", "feed_id"])
+QUARANTINE = Layout(
+    REFUSED_LINES, [Partition("run_month", "date", "trunc(run_date, 'month')")], sorted_by=["run_date", "feed_id"]
+)
 
 
 def run_quarantined_load(spark: SparkSession, source: Source, target: str, quarantine: str) -> DataFrame:

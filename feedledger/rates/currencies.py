@@ -21,7 +21,8 @@ def roster_changes(quotes: DataFrame) -> DataFrame:
     def with_neighbours(by: list[str], before: str, after: str) -> DataFrame:
         in_order = Window.partitionBy(*by).orderBy("quote_date")
         days = dated.groupBy(*by).agg(F.expr("explode(collect_set(quote_date)) AS quote_date"))
-        return days.withColumns({before: F.lag("quote_date").over(in_order), after: F.lead("quote_date").over(in_order)})
+        neighbours = {before: F.lag("quote_date").over(in_order), after: F.lead("quote_date").over(in_order)}
+        return days.withColumns(neighbours)
 
     feed_days = with_neighbours(["feed_id"], "feed_before", "feed_after")
     changes = """stack(2, quote_date, feed_before, 'joined', NOT own_before <=> feed_before,

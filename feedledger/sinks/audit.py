@@ -1,23 +1,22 @@
 """The audit log: one row per run, with rising ids, only ever appended to."""
 
-import json
 import uuid
 from collections.abc import Callable, Sequence
-from contextlib import suppress
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from feedledger.functions.messages import audit_message
 from feedledger.functions.times import file_name
 from feedledger.operators.cleaning import select_columns
 from feedledger.operators.ordered import number_rows
 from feedledger.schemas import AUDIT_LOG, ddl
-from feedledger.sinks.locations import Folder, highest_id, write_parquet
+from feedledger.sinks.locations import Folder, highest_id, spooling, write_parquet
 
 AUDIT_ID = "co_controle_execucao"
 
-_LAST_APPEND = "_last_append.json"
+_HIGHEST_ID = "_highest_id"
 
 
 def describe_runs(runs: DataFrame) -> DataFrame:
@@ -61,24 +60,29 @@ class AuditTable:
         A run has ``feed_id``, ``dt_execucao`` and what ``describe_runs`` needs. Appending under a
         ``key`` that has been written before changes nothing, which makes a replay harmless.
         """
-        return self._append_once(
-            lambda highest: describe_runs(number_rows(runs, order, AUDIT_ID, first=highest + 1)), key or uuid.uuid4().hex
-        )
+
+        def entries_above(highest: int) -> DataFrame:
+            return describe_runs(number_rows(runs, order, AUDIT_ID, first=highest + 1, keep=spool))
+
+        with spooling(self.spark) as spool:
+            return self._append_once(entries_above, key or uuid.uuid4().hex)
 
     def _append_once(self, entries_above: Callable[[int], DataFrame], key: str) -> DataFrame:
+        """The highest id is noted after each append and the note is blanked before the next.
+
+        So the log's files are opened only if the last append was cut short, however many there are.
+        """
         name = f"append_key={key}"
         if self._folder.exists(f"{name}/_SUCCESS"):
             return self._read(self._folder / name)
-        highest = self._highest_id()
-        self._folder.write_note(_LAST_APPEND, json.dumps({"folder": name, "highest_before": highest}))
-        return write_parquet(select_columns(entries_above(highest), AUDIT_LOG), self._folder / name)
-
-    def _highest_id(self) -> int:
-        """Each append first notes the highest id before it, so only the last one's files need to be opened."""
-        with suppress(json.JSONDecodeError):
-            last = json.loads(self._folder.read_note(_LAST_APPEND))
-            return max(last["highest_before"], highest_id(self.spark, self._folder / last["folder"], AUDIT_ID))
-        return highest_id(self.spark, self._folder.path, AUDIT_ID)
+        note = self._folder.read_note(_HIGHEST_ID)
+        highest = int(note) if note.endswith("\n") else highest_id(self.spark, self._folder.path, AUDIT_ID)
+        entries, seen = select_columns(entries_above(highest), AUDIT_LOG), Observation()
+
+        self._folder.write_note(_HIGHEST_ID, "")
+        written = write_parquet(entries.observe(seen, F.max(AUDIT_ID).alias("highest")), self._folder / name)
+        self._folder.write_note(_HIGHEST_ID, f"{max(highest, seen.get['highest'] or 0)}\n")
+        return written
 
     def _read(self, path: str) -> DataFrame:
         return self.spark.read.schema(ddl(AUDIT_LOG)).option("recursiveFileLookup", True).parquet(path)

@@ -114,7 +114,7 @@ class Folder:
 
     @contextmanager
     def draft(self, keep_if: Callable[[], object] = bool) -> Iterator[str]:
-        """The name of a new subfolder that readers ignore. It is removed after the block, unless ``keep_if()`` holds."""
+        """The name of a new subfolder that readers ignore. It is removed after the block unless ``keep_if()``."""
         name = f"_draft-{uuid.uuid4().hex}"
         try:
             yield name

@@ -6,7 +6,7 @@ from contextlib import AbstractContextManager, suppress
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedledger.operators.cleaning import select_columns
@@ -160,20 +160,24 @@ class PartitionedTable:
         committed = False
         try:
             with self._folder.draft(keep_if=self._pending) as draft, _many_files(self.spark):
-                change = {**self._save(draft, partitions, content), **(enclose(self._folder / draft) if enclose else {})}
+                change = self._save(draft, partitions, content)
+                if enclose:
+                    change |= enclose(self._folder / draft)
                 self._folder.write_note(_PENDING, json.dumps(change))
                 committed = True
                 self._complete(change)
         except Exception as error:
             if committed or self._pending():
-                raise UnfinishedChange(f"the next writer completes this change of {self._folder.path}: {error}") from error
+                raise UnfinishedChange(f"open {self._folder.path} again to complete a change: {error}") from error
             raise
 
     def _save(self, draft: str, partitions: list[str], content: DataFrame) -> dict:
         rewritten, filled = {name for name in partitions if self._folder.exists(name)}, set()
         if rewritten:
-            content.write.option("parquet.enable.dictionary", False).parquet(self._folder / f"{draft}/rows")
-            filled = set(self._partitions(self._drafted(draft)))
+            seen = Observation()
+            writer = content.observe(seen, F.collect_set(self._folder_name()).alias("partitions")).write
+            writer.option("parquet.enable.dictionary", False).parquet(self._folder / f"{draft}/rows")
+            filled = set(seen.get["partitions"])
             content = self._drafted(draft).where(~self._folder_name().isin(sorted(rewritten)))
         if not rewritten or filled - rewritten:
             self._write(content, "append", f"{draft}/added")

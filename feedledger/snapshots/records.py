@@ -40,7 +40,7 @@ NEWEST_RECORDS = Layout(
 
 
 def valid_records(snapshots: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
-    """The records of valid snapshots, with the ``report_date`` that identifies them. Each snapshot has at least a row."""
+    """The records of valid snapshots, with the ``report_date`` that identifies them. No such snapshot lacks a row."""
     return scan_json_arrays(bodies(snapshots), min_rows).selectExpr("*", "fields['report_date'] AS report_date")
 
 
@@ -78,7 +78,7 @@ def padded(snapshots: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
         .groupBy("snapshot_id", "endpoint_id", "elements")
         .agg(F.expr("count(report_date) AS keyed"), F.expr("count(DISTINCT report_date) AS qtd"))
         .where("qtd < elements")
-        .selectExpr("snapshot_id", "endpoint_id", "elements", "elements - keyed AS unkeyed", "keyed - qtd AS repeated", "qtd")
+        .selectExpr("* EXCEPT (keyed, qtd)", "elements - keyed AS unkeyed", "keyed - qtd AS repeated", "qtd")
     )
     return count_gate(counted, min_rows)
 

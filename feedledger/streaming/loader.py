@@ -43,8 +43,11 @@ def start_folder_loader(
     A correction lands under a new path, ``feed_id=N/fetched_at=T/fetch_id=N/yyyyMMdd.csv``, in which
     either of the middle folders may be left out. The ledger is kept with the checkpoint unless it is named.
     """
-    ledger = ledger or f"{arrivals.checkpoint}/ledger"
-    return follow_files(spark, arrivals, ".csv", lambda files, _: load_arrivals(as_fetches(files), target, audit, ledger))
+
+    def load(files: DataFrame, _: int) -> None:
+        load_arrivals(as_fetches(files), target, audit, ledger or f"{arrivals.checkpoint}/ledger")
+
+    return follow_files(spark, arrivals, ".csv", load)
 
 
 def held_files(spark: SparkSession, target: str, ledger: str) -> DataFrame:

@@ -133,7 +133,8 @@ def test_inference_leaves_decimal_commas_as_text(spark, tmp_path):
 def test_files_can_be_tried_out_under_both_sets_of_rules(spark, tmp_path):
     (tmp_path / "20250814.csv").write_text("\n".join([line(1), line(2, rate=""), line(3, rate="2,25"), line(4)]))
     assert bag(try_out_files(spark, str(tmp_path), 2), "dt_referencia", "tx_venda") == {(DAY, 1.5): 1, (DAY, None): 1}
-    assert bag(try_out_files(spark, str(tmp_path), 2, strict=True), "co_moeda", "tx_venda") == {(1, 1.5): 1, (3, 2.25): 1}
+    strictly = try_out_files(spark, str(tmp_path), 2, strict=True)
+    assert bag(strictly, "co_moeda", "tx_venda") == {(1, 1.5): 1, (3, 2.25): 1}
 
 
 def test_the_gate_opens_at_a_thousand_and_routes_each_snapshot(spark, tmp_path):

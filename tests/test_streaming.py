@@ -142,7 +142,8 @@ def test_live_rates_write_only_what_changes(spark, store):
         tables.start_live_rates(spark, arrivals, store.path("rates")).awaitTermination()
         written.append(data_files(store.path("rates")))
     assert written[0] < written[1] and spark.read.parquet(store.path("rates")).count() == 41
-    assert bag(PartitionedTable(spark, store.path("rates"), tables.LIVE_RATES).rows(), "tx_venda") == {(1.5,): 39, (2,): 1}
+    live = PartitionedTable(spark, store.path("rates"), tables.LIVE_RATES)
+    assert bag(live.rows(), "tx_venda") == {(1.5,): 39, (2,): 1}
 
 
 def test_merged_records_are_appended_when_they_change_and_compacted_now_and_then(spark, store, monkeypatch):

@@ -74,9 +74,13 @@ def test_a_correction_rewrites_only_its_own_bucket_of_the_day(spark, store, thro
     migrate_history(spark, frame(spark, "stored_quotes", [quote(), *others]), store.target, store.audit, feed_buckets=4)
     before = data_files(store.target)
     if through_stream:
-        load_arrivals(frame(spark, "quote_fetches", [fetch(1, [line(7)])]), store.target, store.audit, store.path("ledger"))
+        load_arrivals(
+            frame(spark, "quote_fetches", [fetch(1, [line(7)])]), store.target, store.audit, store.path("ledger")
+        )
     else:
-        replace_with_newest_batches(spark, frame(spark, "raw_quotes", [raw_line(7)]), store.target, store.path("strays"))
+        replace_with_newest_batches(
+            spark, frame(spark, "raw_quotes", [raw_line(7)]), store.target, store.path("strays")
+        )
 
     after = data_files(store.target)
     assert sum(str(DAY) in str(path) for path in before) == 4 and len(before - after) == len(after - before) == 1
@@ -136,7 +140,7 @@ def test_an_append_under_a_key_happens_once(spark, store):
     assert store.messages() == ["Erro ao carregar: ", ("Erro ao carregar: " + "it's" * 100)[:200]]
 
 
-def test_an_append_opens_only_the_files_of_the_one_before(spark, store):
+def test_a_log_can_be_compacted_and_an_append_opens_no_earlier_file(spark, store):
     log = AuditTable(spark, store.audit)
     for key in ("first", "second"):
         log.append(failures(spark, key), ["feed_id"], key)
@@ -144,6 +148,6 @@ def test_an_append_opens_only_the_files_of_the_one_before(spark, store):
     assert bag(AuditTable(spark, store.path("compacted")).rows()) == bag(log.rows())
     assert len(data_files(store.path("compacted"))) == 1
 
-    for path in Path(store.audit).glob("append_key=first/*.parquet"):
+    for path in Path(store.audit).glob("*/*.parquet"):
         path.write_text("deliberately unreadable")
     assert bag(log.append(failures(spark, "third"), ["feed_id"]), AUDIT_ID) == {(3,): 1}

@@ -71,7 +71,9 @@ def test_audit_and_table_disagree_in_three_ways(report):
 
 def test_runs_are_totalled_by_the_month_of_their_file(report):
     july = date(2025, 7, 1)
-    log = [entry(1, loaded(5), date(2025, 7, 31), hour=30), entry(2, MISSING), entry(3, FAILED, feed=2), entry(4, "note")]
+    log = [
+        entry(1, loaded(5), date(2025, 7, 31), hour=30), entry(2, MISSING), entry(3, FAILED, feed=2), entry(4, "note")
+    ]
     assert report("run_outcome_totals", audit_log=log) == rows(
         ("feed", july, 1, 1, 1, 0, 0, 5),
         ("feed", august(1), 1, 1, 0, 0, 1, 0),
@@ -91,7 +93,9 @@ def test_quoted_spans_are_masked_before_numbers_and_an_unpaired_quote_stays(repo
 
 
 def test_a_failure_is_repaired_by_the_next_load_and_seconds_are_cut_toward_zero(report):
-    log = [entry(1, FAILED, hour=20 - 1.9 * SECOND), entry(2, FAILED, hour=20 + 1.9 * SECOND), entry(3, FAILED, hour=None)]
+    log = [
+        entry(1, FAILED, hour=20 - 1.9 * SECOND), entry(2, FAILED, hour=20 + 1.9 * SECOND), entry(3, FAILED, hour=None)
+    ]
     log += [entry(4, MISSING), entry(5, loaded(1)), entry(6, loaded(1)), entry(7, FAILED), entry(8, loaded(1), EVE)]
     found = report("failure_recovery_times", "co_controle_execucao", "recovered_by", "recovery_seconds", audit_log=log)
     assert found == rows((1, 5, 1), (2, 5, -1), (3, 5, None), (7, None, None))
@@ -109,14 +113,18 @@ def test_a_file_is_late_only_after_a_whole_hour(report):
     fetches = [fetch(1, day=august(1), hour=19), fetch(2, day=august(2), hour=21 + 0.9 * SECOND)]
     fetches += [fetch(3, day=august(3), hour=21 + SECOND), fetch(4, status=None), fetch(5), fetch(6, status=500)]
     fetches += [fetch(7, day=august(4), status=404), fetch(8, feed=2, status=404)]
-    assert report("feed_arrival_delays", quote_fetches=fetches) == rows((1, 5, 4, 1, 1, 1800, 3601), (2, 1, 0, 0, 0, None, None))
+    assert report("feed_arrival_delays", quote_fetches=fetches) == rows(
+        (1, 5, 4, 1, 1, 1800, 3601), (2, 1, 0, 0, 0, None, None)
+    )
 
 
 def test_the_latest_close_is_the_last_positive_rate_that_was_loaded(report):
     stamped = {"dt_execucao_dag": at(DAY)}
     quotes = closes(["2", "9", "0"]) + closes([None, "3"], **stamped) + closes([None, "4"], **stamped)
     quotes += closes([None, None, None, None, "7"], code=2)
-    assert report("latest_rates", stored_quotes=quotes) == rows((1, 1, august(2), 4, 2, 3), (1, 2, august(5), 7, None, 0))
+    assert report("latest_rates", stored_quotes=quotes) == rows(
+        (1, 1, august(2), 4, 2, 3), (1, 2, august(5), 7, None, 0)
+    )
 
 
 def test_a_rate_is_frozen_from_five_equal_closes(report):
@@ -161,27 +169,36 @@ def test_cross_rates_use_only_the_feed_s_last_day(report):
 def test_a_code_that_comes_back_joins_again(report):
     quotes = closes(["1", None, "1", "1", "1"]) + closes(["1", None, None, "1"], code=2) * 2 + [quote(code=3, day=None)]
     assert report("currency_roster_changes", stored_quotes=quotes) == rows(
-        (1, august(3), 2, august(1), "left"), (1, august(4), 2, august(3), "joined"), (1, august(5), 2, august(4), "left")
+        (1, august(3), 2, august(1), "left"),
+        (1, august(4), 2, august(3), "joined"),
+        (1, august(5), 2, august(4), "left"),
     )
 
 
 def test_a_label_that_returns_is_a_new_version(report):
     symbols = {1: "AAA", 2: None, 3: "AAA", 4: "aaa", 5: "aaa"}
     quotes = [quote(day=august(day), no_moeda=symbol) for day, symbol in symbols.items()] + [quote(day=august(5))]
-    assert report("currency_label_history", "version_no", "no_moeda", "valid_from", "valid_to", stored_quotes=quotes) == rows(
+    columns = "version_no", "no_moeda", "valid_from", "valid_to"
+    assert report("currency_label_history", *columns, stored_quotes=quotes) == rows(
         (1, "AAA", august(1), august(4)), (2, "aaa", august(4), august(5)), (3, "AAA", august(5), None)
     )
 
 
 def test_a_feed_strays_only_beyond_two_percent_of_three_feeds(report):
-    quotes = [quote(1, rate="98"), quote(2, rate="100"), quote(3, rate="103"), quote(1, day=EVE), quote(2, day=EVE, rate="9")]
+    quotes = [
+        quote(1, rate="98"), quote(2, rate="100"), quote(3, rate="103"), quote(1, day=EVE), quote(2, day=EVE, rate="9")
+    ]
     assert report("feed_consensus_gaps", stored_quotes=quotes) == rows(
         (1, 1, 0, -0.02, 0.02), (2, 1, 0, 0, 0), (3, 1, 1, None, 0.03)
     )
 
 
 def test_a_preview_shows_five_lines_of_the_latest_day_as_written(report):
-    fetches = [fetch(1, ["a; 7 ", "", "  ", "b;;x", "c", "c", "d", "e"]), fetch(2, ["late"], day=EVE, hour=99), fetch(3, feed=2)]
+    fetches = [
+        fetch(1, ["a; 7 ", "", "  ", "b;;x", "c", "c", "d", "e"]),
+        fetch(2, ["late"], day=EVE, hour=99),
+        fetch(3, feed=2),
+    ]
     assert report("preview_files", "line_no", "dt_referencia", "co_moeda", quote_fetches=fetches) == rows(
         (1, "a", " 7 "), (2, "b", None), (3, "c", None), (4, "c", None), (5, "d", None)
     )
@@ -225,7 +242,10 @@ def test_the_loaders_differ_on_bad_incomplete_and_uncoded_rows(report):
 
 
 def test_spaces_are_null_in_a_rate_but_not_in_a_symbol(report):
-    raw = [raw_line(rate=rate, no_moeda=symbol) for rate, symbol in [("      ", "    "), (" 1,5", ""), ("1,5", "a"), ("x", "A")]]
+    raw = [
+        raw_line(rate=rate, no_moeda=symbol)
+        for rate, symbol in [("      ", "    "), (" 1,5", ""), ("1,5", "a"), ("x", "A")]
+    ]
     profile = {row[1]: row[2:] for row in report("raw_field_profile", raw_quotes=raw)}
     assert (len(profile), profile["tx_venda"], profile["no_moeda"]) == (7, (4, 1, 1, 3, 4), (4, 1, 1, 3, 4))
 
@@ -237,7 +257,10 @@ def test_only_rates_that_no_float_holds_are_distorted(report):
 
 def test_a_revision_compares_rates_by_value(report):
     raw = [raw_line(1, "1,5"), raw_line(2, "x"), raw_line(3), raw_line(4)]
-    raw += [raw_line(code, rate, hour=21) for code, rate in [(1, "1.50"), (1, "15e-1"), (2, ""), (3, "1,5"), (3, "2"), (5, "1")]]
+    raw += [
+        raw_line(code, rate, hour=21)
+        for code, rate in [(1, "1.50"), (1, "15e-1"), (2, ""), (3, "1,5"), (3, "2"), (5, "1")]
+    ]
     assert report("batch_revisions", "co_moeda", "change_kind", "previous_extracted_at", raw_quotes=raw) == rows(
         (3, "changed", at(DAY, 20)), (4, "removed", at(DAY, 20)), (5, "added", at(DAY, 20))
     )
@@ -267,12 +290,16 @@ def test_a_slot_runs_from_minute_30_to_minute_29(report):
 def test_drift_skips_snapshots_without_columns(report):
     bodies = [[{"a": None, "b": {"c": 1}}], [{}], "<html>", [{"b": 1}, {"A": 1}]]
     polls = [snapshot(number, body) for number, body in enumerate(bodies)]
-    assert report("snapshot_schema_drift", api_snapshots=polls) == rows((1, 3, "A", 0, "added"), (1, 3, "a", 0, "removed"))
+    assert report("snapshot_schema_drift", api_snapshots=polls) == rows(
+        (1, 3, "A", 0, "added"), (1, 3, "a", 0, "removed")
+    )
 
 
 def test_records_are_compared_as_text_and_the_last_of_a_date_counts(report):
     before = [{"report_date": "a", "n": 7, "m": None}, {"report_date": "b", "n": 1}, {"report_date": "c"}]
-    after = [{"n": "7", "report_date": "a"}, {"report_date": "b", "n": 1}, {"report_date": "b", "n": 2}, {"report_date": "d"}]
+    after = [
+        {"n": "7", "report_date": "a"}, {"report_date": "b", "n": 1}, {"report_date": "b", "n": 2}, {"report_date": "d"}
+    ]
     polls = [snapshot(1, before + FULL), snapshot(2, after), snapshot(3, after + FULL), snapshot(4, FULL)]
     assert report("snapshot_changes", "snapshot_id", "report_date", "change_kind", api_snapshots=polls) == rows(
         (3, "b", "updated"), (3, "c", "deleted"), (3, "d", "inserted"), *((4, name, "deleted") for name in "abd")
@@ -288,9 +315,13 @@ def test_padding_can_cost_a_snapshot_its_verdict(report):
 
 
 def test_freshness_reads_the_first_ten_characters_of_a_date(report):
-    days = ["2025-08-15T00:00", "2025-08-10", "2025-08-10", "2025-08-129", " 2025-08-11", "2025-02-30", "0000-01-01", None]
+    days = [
+        "2025-08-15T00:00", "2025-08-10", "2025-08-10", "2025-08-129", " 2025-08-11", "2025-02-30", "0000-01-01", None
+    ]
     polls = [snapshot(1, [*({"report_date": day} for day in days), 5]), snapshot(2, []), snapshot(3, "{}")]
     polls.append(snapshot(4, [{"report_date": "0001-01-01"}]))
     assert report("snapshot_freshness", api_snapshots=polls) == rows(
-        (1, 1, 5, august(10), MORROW, 3, 2, -1), (2, 1, 0, *[None] * 5), (4, 1, 0, date.min, date.min, 0, 0, DAY.toordinal() - 1)
+        (1, 1, 5, august(10), MORROW, 3, 2, -1),
+        (2, 1, 0, *[None] * 5),
+        (4, 1, 0, date.min, date.min, 0, 0, DAY.toordinal() - 1),
     )
