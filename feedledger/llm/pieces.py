@@ -1,16 +1,17 @@
 """SentencePiece encoding by streaming Viterbi search, and decoding.
 
-The ``sentencepiece`` package supplies the vocabulary and the normaliser. The segmentation is the
-most probable one under the pieces' log probabilities. A unigram model stores those. A BPE model
-stores only merge ranks, from which Zipf's law gives probabilities; any SentencePiece decoder reads
-the resulting ids, but they are not always the ones that greedy merging would choose.
+The ``sentencepiece`` package supplies the vocabulary and the normaliser, and the search finds the ids
+that its encoder would. Under a unigram model the best path is the one with the highest sum of log
+probabilities. A BPE model has merge ranks instead, and scores steps between pieces: a sequence is the
+result of merging just if every two neighbours in it, merged on their own, come out as those same two
+pieces. Such a step is free and any other is barred, which leaves exactly one path to each boundary.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import count
+from itertools import count, pairwise
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ SPACE_MARK = "▁"
 # Scores are whole millionths, so that equally good paths tie exactly wherever they start.
 _SCORE_UNIT = 1e-6
 _FALLBACK_PENALTY = 10
+_REMEMBERED_STEPS = 2**18
 
 
 def encode_pieces(docs: DataFrame, model_path: str, verify: bool = False) -> DataFrame:
@@ -36,7 +38,8 @@ def encode_pieces(docs: DataFrame, model_path: str, verify: bool = False) -> Dat
 
     A null or empty text has no ids. A character outside the vocabulary becomes its byte pieces, or
     the unknown piece if the model has none. Of equally probable paths, the one whose last piece is
-    shortest wins. Rows are independent, so ids, repeats and other columns play no part.
+    shortest wins. Unlike the package, this keeps a literal U+2581 apart from a space, so that it too
+    comes back. Rows are independent, so ids, repeats and other columns play no part.
     """
     source = _broadcast_model(docs, model_path)
 
@@ -60,21 +63,26 @@ def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
 
 @dataclass(slots=True)
 class _Branch:
-    """A node of the trie of pieces. ``ids`` is empty unless a piece ends here."""
+    """A node of the trie of pieces. ``piece`` and ``ids`` are empty unless one ends here."""
 
     children: dict[str, "_Branch"] = field(default_factory=dict)
+    piece: str = ""
     ids: tuple[int, ...] = ()
     score: int = 0
 
 
 @dataclass(slots=True)
 class _Boundary:
-    """The best path to a place between two characters: its last ids, and a pointer to where they begin."""
+    """The best path to a place between two characters: its last step, and a pointer to where that begins."""
 
     position: int
     score: int
     previous: "_Boundary | None"
-    ids: tuple[int, ...]
+    step: _Branch
+
+
+# Pieces, or beginnings of pieces, that end at one place, each with the boundary where it starts; the longest first.
+_Steps = list[tuple[_Branch, _Boundary]]
 
 
 class PieceModel:
@@ -96,9 +104,13 @@ class PieceModel:
                 spellings.append(ordinary[piece_id].encode())
         self._spellings = pa.array([*spellings, b""], pa.binary())
 
-        scores = _log_probabilities({piece_id: processor.get_score(piece_id) for piece_id in ordinary})
+        scores = {piece_id: processor.get_score(piece_id) for piece_id in ordinary}
         self.pieces = {piece: (piece_id, round(scores[piece_id] / _SCORE_UNIT)) for piece_id, piece in ordinary.items()}
         self.fallback_score = round((min(scores.values()) - _FALLBACK_PENALTY) / _SCORE_UNIT)
+        # Merge ranks are whole numbers, and log probabilities are not.
+        has_merges = all(score.is_integer() for score in scores.values())
+        self._best_arrival = self._allowed_arrival if has_merges else _likeliest_arrival
+        self._may_follow = lru_cache(_REMEMBERED_STEPS)(self._stay_apart)
         self._root = _trie(self.pieces)
         self._joinable = _joinable_bytes(self.pieces)
         self._memo = TokenMemo(lambda stretches: map(self.stream, stretches))
@@ -110,20 +122,15 @@ class PieceModel:
         length up to that of the longest piece. Every future path runs through the start of one of
         them, so whatever lies before the boundary where their backpointers meet is final.
         """
-        latest = committed = _Boundary(0, 0, None, ())
+        latest = committed = _Boundary(0, 0, None, self._root)
         window, next_look = [], 0
         for position, character in enumerate(characters, 1):
             window.append((self._root, latest))
-            best, origin, ids, unfinished = -math.inf, None, (), []
-            for branch, start in window:
-                if branch := branch.children.get(character):
-                    if branch.ids and start.score + branch.score >= best:
-                        best, origin, ids = start.score + branch.score, start, branch.ids
-                    if branch.children:
-                        unfinished.append((branch, start))
-            if character not in self.pieces and latest.score + self.fallback_score >= best:
-                best, origin, ids = latest.score + self.fallback_score, latest, self.fallback(character)
-            latest, window = _Boundary(position, best, origin, ids), unfinished
+            advanced = [(child, start) for branch, start in window if (child := branch.children.get(character))]
+            window = [entry for entry in advanced if entry[0].children]
+            if character not in self.pieces:
+                advanced.append((_Branch({}, character, self.fallback(character), self.fallback_score), latest))
+            latest = self._best_arrival(position, advanced)
 
             if position >= next_look:
                 meeting = _meeting_point(latest, window)
@@ -166,6 +173,24 @@ class PieceModel:
         added = b" " if self._adds_space else b""
         return pa.array([text.removeprefix(added).decode(errors="replace") for text in texts], pa.string())
 
+    def _allowed_arrival(self, position: int, steps: _Steps) -> _Boundary:
+        for step, start in steps:
+            if step.ids and self._may_follow(start.step.piece, step.piece):
+                return _Boundary(position, 0, start, step)
+        raise ValueError("the model's merges do not lead to its own pieces")
+
+    def _stay_apart(self, before: str, piece: str) -> bool:
+        """Whether merging the characters of both, best rank first and then leftmost, ends in just these pieces."""
+        parts = list(before + piece)
+        while merges := [
+            (-self.pieces[pair][1], place, pair)
+            for place, pair in enumerate(map("".join, pairwise(parts)))
+            if pair in self.pieces
+        ]:
+            _, place, pair = min(merges)
+            parts[place : place + 2] = [pair]
+        return parts == ([before, piece] if before else [piece])
+
 
 def _broadcast_model(rows: DataFrame, model_path: str) -> Broadcast:
     """The model file, whose size is set by its vocabulary and not by the corpus."""
@@ -177,21 +202,13 @@ def _loaded(serialized: bytes) -> PieceModel:
     return PieceModel(serialized)
 
 
-def _log_probabilities(scores: dict[int, float]) -> dict[int, float]:
-    """Unigram scores as they are. Whole numbers are merge ranks, in the order of the ids."""
-    if not all(score.is_integer() for score in scores.values()):
-        return scores
-    total = sum(1 / (piece_id + 1) for piece_id in scores)
-    return {piece_id: -math.log((piece_id + 1) * total) for piece_id in scores}
-
-
 def _trie(pieces: dict[str, tuple[int, int]]) -> _Branch:
     root = _Branch()
     for piece, (piece_id, score) in pieces.items():
         branch = root
         for character in piece:
             branch = branch.children.setdefault(character, _Branch())
-        branch.ids, branch.score = (piece_id,), score
+        branch.piece, branch.ids, branch.score = piece, (piece_id,), score
     return root
 
 
@@ -205,7 +222,12 @@ def _joinable_bytes(pieces: Iterable[str]) -> np.ndarray:
     return joinable.ravel()
 
 
-def _meeting_point(meeting: _Boundary, window: list[tuple[_Branch, _Boundary]]) -> _Boundary:
+def _likeliest_arrival(position: int, steps: _Steps) -> _Boundary:
+    arrivals = (_Boundary(position, start.score + step.score, start, step) for step, start in steps[::-1] if step.ids)
+    return max(arrivals, key=attrgetter("score"))
+
+
+def _meeting_point(meeting: _Boundary, window: _Steps) -> _Boundary:
     for _, start in window:
         while start is not meeting:
             if start.position > meeting.position:
@@ -219,7 +241,7 @@ def _release(boundary: _Boundary) -> list[int]:
     """The ids on the path to a boundary that were not given out before. The path is then forgotten."""
     ids = []
     while previous := boundary.previous:
-        ids.extend(reversed(boundary.ids))
+        ids.extend(reversed(boundary.step.ids))
         boundary.previous = None
         boundary = previous
     return ids[::-1]

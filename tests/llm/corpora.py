@@ -31,7 +31,9 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "ONE two  Three\n",
-    "  ÉCOLE école İI ıi ΟΔΟΣ. Kelvin ﬁn é ́x 🚲🚲 a b c\x85d\x00e\x1cf ▁mark\r\n",
+    "  ÉCOLE école İI ıi ΟΔΟΣ. \N{KELVIN SIGN}elvin ﬁn e\N{COMBINING ACUTE ACCENT} \N{COMBINING TILDE}x 🚲🚲 "
+    "a\N{NO-BREAK SPACE}b\N{LINE SEPARATOR}c\x85d\x00e\x1cf\r\n",
+    "▁a literal▁▁space mark",
     "<|endoftext|> x<|startoftext|>y <|ENDOFTEXT|> <s> <0x41> don't 'll 12345",
     "日本語の文章には空白がありません。" * 30,
     "same line\n" * 12 + " \n \nsame line\r\n",

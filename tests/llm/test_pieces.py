@@ -1,4 +1,4 @@
-"""Streaming Viterbi against a search over the whole text, and against the package's own decoder."""
+"""Streaming Viterbi against the package's own encoder, and against a search over the whole text."""
 
 from pathlib import Path
 
@@ -11,10 +11,13 @@ from sentencepiece import SentencePieceProcessor
 from feedledger.llm import queries
 from feedledger.llm.corpus import PIECE_MODEL
 from feedledger.llm.files import tokenizer_file
-from feedledger.llm.pieces import PieceModel, decode_pieces, encode_pieces
+from feedledger.llm.pieces import SPACE_MARK, PieceModel, decode_pieces, encode_pieces
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import bag, records
 
+many_texts = settings(max_examples=300, deadline=None, database=None, derandomize=True)
+texts = st.text("ab the\n.é▁-=", max_size=80) | st.text("a n-", max_size=80) | st.text(max_size=30)
+
 
 @pytest.fixture(scope="module")
 def model_path():
@@ -26,6 +29,27 @@ def model(model_path):
     return PieceModel(Path(model_path).read_bytes())
 
 
+@pytest.fixture(scope="module")
+def package(model_path):
+    return SentencePieceProcessor(model_file=model_path)
+
+
+@pytest.fixture(scope="module")
+def unigram_file(model_path):
+    """The same pieces as a unigram model, with probabilities that are made up for the tests."""
+    definition = pytest.importorskip("sentencepiece.sentencepiece_model_pb2").ModelProto()
+    definition.ParseFromString(Path(model_path).read_bytes())
+    definition.trainer_spec.model_type = definition.trainer_spec.UNIGRAM
+    for number, piece in enumerate(definition.pieces):
+        piece.score = -5 - (number + 1) ** 0.2 if piece.type == piece.NORMAL else 0
+    return definition.SerializeToString()
+
+
+@pytest.fixture(scope="module")
+def unigram(unigram_file):
+    return PieceModel(unigram_file)
+
+
 def best_ids(model, text):
     """Viterbi with a table over the whole text."""
     table = [(0, 0, ())]
@@ -43,12 +67,19 @@ def best_ids(model, text):
     return [piece_id for ids in reversed(steps) for piece_id in ids]
 
 
-@settings(max_examples=200, deadline=None, database=None, derandomize=True)
-@given(st.text("ab the\n.é▁-=", max_size=80) | st.text(max_size=30))
-def test_any_text_gets_its_best_path_and_decodes_to_itself(model, text):
+@many_texts
+@given(texts)
+def test_any_text_gets_the_ids_of_merging_and_decodes_to_itself(model, package, text):
     ids = model.encode(pa.array([text.encode()]))
-    assert ids[0].as_py() == list(model.stream(model.normalize(text))) == best_ids(model, text and f" {text}")
-    assert model.decode(ids).to_pylist() == [text]
+    assert ids[0].as_py() == list(model.stream(model.normalize(text)))
+    assert ids[0].as_py() == package.encode(text) or SPACE_MARK in text
+    assert model.decode(ids).to_pylist() == [package.decode(ids[0].as_py())] == [text]
+
+
+@many_texts
+@given(texts)
+def test_any_text_gets_its_most_probable_path_under_a_unigram_model(unigram, text):
+    assert unigram.encode(pa.array([text.encode()])).to_pylist() == [best_ids(unigram, text and f" {text}")]
 
 
 @pytest.mark.parametrize("text", [prose(1, 800).replace(" ", ""), " " * 4000, "a" * 4000])
@@ -59,24 +90,18 @@ def test_ids_are_committed_while_the_text_is_still_being_read(model, text):
     assert max(before - after for before, after in zip(left_at_each_id, left_at_each_id[1:])) <= 64
 
 
-def test_a_unigram_model_gets_the_ids_of_the_package(model_path):
-    definition = pytest.importorskip("sentencepiece.sentencepiece_model_pb2").ModelProto()
-    definition.ParseFromString(Path(model_path).read_bytes())
-    definition.trainer_spec.model_type = definition.trainer_spec.UNIGRAM
-    for number, piece in enumerate(definition.pieces):
-        piece.score = -5 - (number + 1) ** 0.2 if piece.type == piece.NORMAL else 0
-    serialized, texts = definition.SerializeToString(), [prose(seed, 40) + " naïve 🚲 日本語" for seed in range(20)]
-    ids = PieceModel(serialized).encode(pa.array(texts).cast(pa.binary()))
-    assert ids.to_pylist() == SentencePieceProcessor(model_proto=serialized).encode(texts, num_threads=1)
+def test_a_unigram_model_gets_the_ids_of_the_package(unigram, unigram_file):
+    samples = [prose(seed, 40) + " naïve 🚲 日本語" for seed in range(20)]
+    ids = unigram.encode(pa.array(samples).cast(pa.binary()))
+    assert ids.to_pylist() == SentencePieceProcessor(model_proto=unigram_file).encode(samples, num_threads=1)
 
 
-def test_the_corpus_is_encoded_whole(spark, corpus, model, model_path):
-    result, texts = records(queries.sentencepiece_ids(spark, corpus.folder)), dict(corpus.rows)
-    package = SentencePieceProcessor(model_file=model_path)
+def test_the_corpus_is_encoded_whole(spark, corpus, package):
+    result, given_texts = records(queries.sentencepiece_ids(spark, corpus.folder)), dict(corpus.rows)
     assert len(result) == len(corpus.rows)
     for row in result:
-        text = texts[row["doc_id"]] or ""
-        assert row["ids"] == best_ids(model, text and f" {text}")
+        text = given_texts[row["doc_id"]] or ""
+        assert row["ids"] == package.encode(text) or SPACE_MARK in text
         assert (row["round_trip"], row["n_tokens"], package.decode(row["ids"])) == (True, len(row["ids"]), text)
 
 
@@ -91,4 +116,4 @@ def test_ids_that_spell_nothing_are_skipped(spark, model, model_path):
     word, half_character = model.pieces[" the"][0], model.fallback("🚲")[0]
     lists = [(None,), ([1, word, None, -1, 10**6, 2],), ([half_character],)]
     decoded = decode_pieces(spark.createDataFrame(lists, "ids array<int>"), model_path)
-    assert [row.text for row in decoded.collect()] == ["", "the", "�"]
+    assert [row.text for row in decoded.collect()] == ["", "the", "\N{REPLACEMENT CHARACTER}"]
