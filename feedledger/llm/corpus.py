@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from feedledger.llm.columns import fold
+from feedledger.operators.groups import spread
 from feedledger.sources.tables import scan_parquet, table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -12,7 +13,7 @@ END_ID = 2
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
-    return scan_parquet(spark, table_path(data_dir, "documents"))
+    return spread(scan_parquet(spark, table_path(data_dir, "documents")))
 
 
 def read_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
