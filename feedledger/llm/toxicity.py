@@ -27,6 +27,8 @@ TRAINING = Training(factors=4, l1=0.3, l2=0.02, batch_rows=2048)
 
 # The likelihood-ratio statistic that a term unrelated to the label exceeds once in twenty times.
 _MIN_EVIDENCE = 3.84
+# In a large sample even a useless term can reach that, so it must also tell this much about the label, in nats.
+_MIN_INFORMATION = 0.0004
 
 # The most entries that the training matrix may have, at 16 bytes each.
 MAX_CELLS = 5_000_000
@@ -139,4 +141,5 @@ def _telling_terms(cells: DataFrame, total: int, toxic: float) -> DataFrame:
         for seen, size in ((hits, docs), (toxic - hits, total - docs))
     )
     scored = counts.where(hits > docs * share).withColumn("evidence", evidence)
-    return scored.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "term").select("term", "docs")
+    telling = scored.where(F.col("evidence") >= max(_MIN_EVIDENCE, 2 * total * _MIN_INFORMATION))
+    return telling.orderBy(F.desc("evidence"), "term").select("term", "docs")

@@ -59,6 +59,13 @@ def test_held_out_labels_play_no_part_and_odd_rows_get_scores(spark, corpus, tmp
         assert row["held_out"] == (plain.fold(row["doc_id"], 4) == 2)
 
 
+def test_labels_that_single_out_no_term_give_every_text_the_same_score(spark):
+    docs = documents(spark, [(1, "the same"), (2, "the same"), (2, "the same"), (3, None), (None, "the same")])
+    labels = spark.createDataFrame([(1, 1), (1, 0), (2, 0), (3, 0)], "doc_id bigint, label int")
+    scores = [row.score for row in score_toxicity(docs, fit_toxicity(docs, labels)).collect()]
+    assert scores == pytest.approx([1 / 3] * 5, abs=0.01)
+
+
 def test_the_machine_sums_all_pairs_and_knows_its_slopes():
     parameters = np.random.default_rng(0).normal(size=(3, 4))
     row, values = SparseRows(np.array([0, 3]), np.array([0, 2, 3]), np.array([1, 0.5, 2])), np.array([1, 0, 0.5, 2])
