@@ -58,7 +58,8 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -
     """
     key = spare_name()
     leaders = _with_leaders(docs, shingle, distance, None, TILE_SIDE).where("row = leader.row")
-    once = docs.withColumn(key, row_key()).dropDuplicates([key])
+    # With exactly the stored key's type, the join needs no cast and shares the shuffle that removes the repeats.
+    once = docs.withColumn(key, row_key().cast(leaders.schema["row"].dataType)).dropDuplicates([key])
     return once.join(leaders.select(F.col("row").alias(key)), key, "left_semi").drop(key)
 
 
