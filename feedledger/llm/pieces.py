@@ -30,7 +30,7 @@ SPACE_MARK = "▁"
 # Scores are whole millionths, so that equally good paths tie exactly wherever they start.
 _SCORE_UNIT = 1e-6
 _FALLBACK_PENALTY = 10
-_REMEMBERED_STEPS = 2**18
+_REMEMBERED_STEPS = 2**17
 
 
 def encode_pieces(docs: DataFrame, model_path: str, verify: bool = False) -> DataFrame:

@@ -22,6 +22,9 @@ from feedledger.sinks.locations import Folder
 # Working memory is some tens of times the text in hand, whatever the size of Spark's Arrow batches.
 SLICE_BYTES = 2**21
 
+# A worker and its JVM each hold a few batches at a time, so texts are sent in much smaller ones than Spark's default.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**23
+
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 _PACKAGE = Path(__file__).parents[1]
@@ -35,7 +38,7 @@ def annotate(
 
     That column is the UTF-8 bytes of ``text`` unless ``source`` names another. No other leaves the JVM.
     """
-    _supply_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     schema = StructType.fromDDL(added)
     layout = to_arrow_schema(schema)
 
@@ -53,7 +56,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], result: str
 ) -> DataFrame:
     """Turn each partition's stream of batches into rows with the DDL ``result``."""
-    _supply_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     schema = StructType.fromDDL(result)
     layout = to_arrow_schema(schema)
     return rows.mapInArrow(lambda batches: (_record_batch(columns, layout) for columns in compute(batches)), schema)
@@ -89,6 +92,13 @@ def _record_batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(columns[field.name], field.type) for field in layout], schema=layout)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Results are lazy, so the batch size has to stay set on the session. One that the caller chose is respected."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _supply_package(spark)
+
+
 def _supply_package(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, so that it need not be installed there."""
     context = spark.sparkContext

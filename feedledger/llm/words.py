@@ -55,14 +55,13 @@ class Words:
 
 
 class TokenMemo:
-    """Tokenizes each distinct stretch of text once, and remembers a bounded number of short ones."""
+    """Tokenizes each distinct stretch of text once, and remembers as many as fit in a fixed number of bytes."""
 
-    CAPACITY = 800_000
-    LONGEST_BYTES = 48
+    CAPACITY_BYTES = 20 * 2**20
 
     def __init__(self, tokenize: Callable[[list[str]], Iterable[Iterable[int]]]):
         self._tokenize = tokenize
-        self._known: dict[bytes, bytes] = {}
+        self._stretches = self._ids = pa.array([], pa.large_binary())
 
     def ids(self, data: np.ndarray, is_cut: np.ndarray, text_starts: np.ndarray) -> pa.ListArray:
         """The ids of texts that lie end to end in ``data``. A stretch starts with each text and at each marked byte."""
@@ -70,21 +69,32 @@ class TokenMemo:
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
         codes, distinct = distinct_spans(data, cuts)
-        stretches = distinct.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, stretches))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(new, self._tokenize([stretches[place].decode() for place in new])):
-            packed[place] = array("i", ids).tobytes()
-            if len(stretches[place]) <= self.LONGEST_BYTES:
-                self._known[stretches[place]] = packed[place]
-        if len(self._known) > self.CAPACITY:
-            # Frequent words come up early, so the latest entries are the ones to forget.
-            while len(self._known) > 0.8 * self.CAPACITY:
-                self._known.popitem()
-
-        ids, offsets = flat_bytes(pa.array(packed, pa.large_binary()).take(codes))
+        entries = self._remember(distinct)
+        ids, offsets = flat_bytes(self._ids.take(entries[codes]))
+        self._forget_excess()
         return pa.ListArray.from_arrays(offsets[np.searchsorted(cuts, text_starts)] // 4, ids.view(np.int32))
 
+    def _remember(self, distinct: pa.Array) -> np.ndarray:
+        """The entry of each of these stretches, after adding those that are new."""
+        places = pc.index_in(self._stretches, distinct).fill_null(-1).to_numpy()
+        entries = np.full(len(distinct), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = distinct.filter(entries < 0)
+        entries[entries < 0] = len(self._stretches) + np.arange(len(new))
+        packed = [array("i", ids).tobytes() for ids in self._tokenize(new.cast(pa.large_string()).to_pylist())]
+        self._stretches, self._ids = (
+            pa.concat_arrays([self._stretches, new]),
+            pa.concat_arrays([self._ids, pa.array(packed, pa.large_binary())]),
+        )
+        return entries
+
+    def _forget_excess(self) -> None:
+        """Frequent words come up early, so the latest entries are the ones to go."""
+        sizes = flat_bytes(self._stretches)[1] + flat_bytes(self._ids)[1]
+        if sizes[-1] > self.CAPACITY_BYTES:
+            kept = np.searchsorted(sizes, 0.8 * self.CAPACITY_BYTES, "right") - 1
+            self._stretches, self._ids = self._stretches[:kept], self._ids[:kept]
+
 
 def distinct_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     """Cut bytes at ``offsets``. Returns each span's place among the distinct spans, and those spans."""

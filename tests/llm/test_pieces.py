@@ -12,6 +12,7 @@ from feedledger.llm import queries
 from feedledger.llm.corpus import PIECE_MODEL
 from feedledger.llm.files import tokenizer_file
 from feedledger.llm.pieces import SPACE_MARK, PieceModel, decode_pieces, encode_pieces
+from feedledger.llm.words import TokenMemo
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import bag, records
 
@@ -90,6 +91,12 @@ def test_ids_are_committed_while_the_text_is_still_being_read(model, text):
     assert max(before - after for before, after in zip(left_at_each_id, left_at_each_id[1:])) <= 64
 
 
+def test_a_memo_that_keeps_forgetting_gives_the_same_ids(model, package, monkeypatch):
+    monkeypatch.setattr(TokenMemo, "CAPACITY_BYTES", 1000)
+    for text in [prose(seed, 300) for seed in range(5)]:
+        assert model.encode(pa.array([text.encode()])).to_pylist() == [package.encode(text)]
+
+
 def test_a_unigram_model_gets_the_ids_of_the_package(unigram, unigram_file):
     samples = [prose(seed, 40) + " naïve 🚲 日本語" for seed in range(20)]
     ids = unigram.encode(pa.array(samples).cast(pa.binary()))
