@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,11 +68,9 @@ class Folder:
         return self._files.exists(self._hadoop_path(self / name))
 
     def has_other_than(self, prefix: str) -> bool:
-        """Whether the path is a file, or a folder whose first entry that readers see lacks the prefix."""
-        if not self.exists():
-            return False
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._hadoop_path(self.path)))
-        return not next((name for name in names if not name.startswith(("_", "."))), prefix).startswith(prefix)
+        """Whether the path is a file, or a folder in which readers see a name without the prefix."""
+        is_file = self._files.isFile(self._hadoop_path(self.path))
+        return is_file or len(self._glob("", "[^_.]*")) > len(self._glob("", f"{prefix}*"))
 
     def file_counts(self, pattern: str) -> dict[str, tuple[int, int]]:
         """For each folder that matches the pattern, the number of its files and their bytes."""
@@ -86,12 +84,6 @@ class Folder:
             if not (self._files.mkdirs(target.getParent()) and self._files.rename(path, target)):
                 raise OSError(f"could not put {self / name} in place")
 
-    def _matching(self, below: str, pattern: str) -> Iterator[tuple[str, object]]:
-        literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", self / below)
-        for entry in self._files.globStatus(self._hadoop_path(literal + pattern)) or ():
-            path = entry.getPath()
-            yield "/".join(path.toString().split("/")[-1 - pattern.count("/") :]), path
-
     def read_note(self, name: str) -> str:
         """The text of a small file, empty if there is no such file."""
         if not self.exists(name):
@@ -121,3 +113,12 @@ class Folder:
         finally:
             if not keep_if():
                 self._files.delete(self._hadoop_path(self / name), True)
+
+    def _matching(self, below: str, pattern: str) -> Iterator[tuple[str, object]]:
+        """Each match's name, relative to ``below``, and its path."""
+        for path in (entry.getPath() for entry in self._glob(below, pattern)):
+            yield "/".join(path.toString().split("/")[-1 - pattern.count("/") :]), path
+
+    def _glob(self, below: str, pattern: str) -> Sequence:
+        literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", self / below)
+        return self._files.globStatus(self._hadoop_path(literal + pattern)) or ()

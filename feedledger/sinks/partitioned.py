@@ -202,7 +202,7 @@ class PartitionedTable:
     def _read(self, names: Iterable[str]) -> DataFrame:
         paths = [self._folder / name for name in sorted(names) if self._folder.exists(name)]
         if not paths:
-            return select_columns(self.spark.range(0).limit(0), self._schema)
+            return select_columns(self.spark.range(1).where("false"), self._schema)
         with _many_files(self.spark):
             return self.spark.read.schema(ddl(self._schema)).option("basePath", self._folder.path).parquet(*paths)
 

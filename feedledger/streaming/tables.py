@@ -78,14 +78,16 @@ def start_folder_validator(
 ) -> StreamingQuery:
     """Give one verdict to each file that lands as ``endpoint_id=N/snapshot_id=N.json``, empty and broken ones too.
 
-    Each micro-batch has its own folder of the verdict table, which a replay writes anew.
+    Each micro-batch has its own folder of the verdict table, named after its files, which a replay writes anew.
     """
 
     def record(files: DataFrame, number: int) -> None:
+        digest = files.selectExpr("hex(bit_xor(xxhash64(path)))").first()[0]
         judged = count_gate(count_elements(as_snapshots(files)), min_rows)
-        judged.write.mode("overwrite").parquet(f"{verdicts}/batch={number}")
+        judged.write.mode("overwrite").parquet(f"{verdicts}/batch={number}-{digest}")
 
-    select_columns(spark.range(0, numPartitions=1), FILE_VERDICTS).write.mode("ignore").parquet(f"{verdicts}/batch=0")
+    no_rows = select_columns(spark.range(0, numPartitions=1), FILE_VERDICTS)
+    no_rows.write.mode("ignore").parquet(f"{verdicts}/batch=created")
     return follow_files(spark, arrivals, ".json", record)
 
 

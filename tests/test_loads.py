@@ -130,8 +130,11 @@ def test_a_backfill_equals_daily_loads_and_can_be_run_again(spark, awkward, sour
         assert len(seeded.messages()) == runs_so_far * report.runs.count()
 
 
-@pytest.mark.parametrize("stop", [(QuoteTable, "replace"), (PartitionedTable, "_publish"), (AuditTable, "append")])
-def test_a_stopped_backfill_resumes_to_the_same_target(spark, store, stop):
+@pytest.mark.parametrize(
+    "stop, committed",
+    [((QuoteTable, "replace"), False), ((PartitionedTable, "_publish"), True), ((AuditTable, "append"), True)],
+)
+def test_a_stopped_backfill_resumes_to_the_same_target(spark, store, stop, committed):
     eve = DAY - timedelta(1)
     feeds = frame(spark, "feeds", [{"feed_id": 1, "base_url": "", "start_date": eve}])
     fetches = frame(spark, "quote_fetches", [fetch(1, [line(7, eve)], day=eve), fetch(2, [line(8)])])
@@ -145,7 +148,8 @@ def test_a_stopped_backfill_resumes_to_the_same_target(spark, store, stop):
 
     with stopping_in(*stop):
         resume()
-    assert bag(resume(), "run_date", "loaded") == {(DAY, 1): 1}
+    assert bag(resume(), "run_date", "loaded") == ({} if committed else {(DAY, 1): 1})
+    assert store.messages()[1:] == [FAILED + "stopped"] * (not committed) + ["1 registros deletados, 1 carregados"]
     assert store.quotes("feed_id", "co_moeda") == {(1, 1): 1, (1, 8): 1, (2, 1): 1}
     assert resume().isEmpty()
 
