@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from feedledger.operators.groups import look_up
 
-# Digits, ASCII letters and everything beyond ASCII.
-WORD_CHARACTER = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+# Words are runs of digits, ASCII letters and everything beyond ASCII. Java tests a class that lists its
+# members against a bit set, which is about twice as fast as testing ranges.
+_SEPARATORS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+SEPARATOR, WORD_CHARACTER = f"[{_SEPARATORS}]", f"[^{_SEPARATORS}]"
 
 
 def whole_text() -> Column:

@@ -18,7 +18,17 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedledger.llm.columns import WORD_CHARACTER, attach, let, lower_ascii, row_key, spare_name, whole_text, words_of
+from feedledger.llm.columns import (
+    SEPARATOR,
+    WORD_CHARACTER,
+    attach,
+    let,
+    lower_ascii,
+    row_key,
+    spare_name,
+    whole_text,
+    words_of,
+)
 from feedledger.llm.license_texts import PHRASES, TEMPLATES, Template
 
 CONTAINMENT = 0.8
@@ -149,7 +159,7 @@ def _mentions(text: Column, phrases: Mapping[str, str]) -> Column:
         return F.array_compact(F.transform(words, starts_here))
 
     none = F.array().cast("array<struct<word: bigint, label: string>>")
-    gap = WORD_CHARACTER.replace("^", "", 1) + "++"
+    gap = f"{SEPARATOR}++"
     search = "(?i)" + "|".join(gap.join(map(re.escape, phrase.split())) for phrase in phrases)
     all_words = words_of(lower_ascii(text))
     numbered = let(all_words, lambda words: F.concat(none, *(places(words, phrase) for phrase in phrases)))
