@@ -8,6 +8,9 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from feedledger.sinks.locations import Folder
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -15,6 +18,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return f"{folder or os.environ['TOKENIZER_DIR']}/{name}"
 
 
+def new_folder(spark: SparkSession, path: str) -> str:
+    """The full address of a folder that must not exist yet. Tasks would take a bare path for one on their own disk."""
+    folder = Folder(spark, path)
+    if folder.exists():
+        raise FileExistsError(f"{path} exists already")
+    return folder.address
+
+
 @contextmanager
 def publishing(location: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears whole or not at all, so that a task may be lost, retried or run twice at once."""

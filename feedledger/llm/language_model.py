@@ -29,13 +29,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedledger.llm import varints
-from feedledger.llm.files import publishing, read_file
+from feedledger.llm.files import new_folder, publishing, read_file
 from feedledger.llm.ngram_trie import Trie, arrange, serialize
 from feedledger.llm.tasks import Columns, keyed_runs, map_batches, slices
 from feedledger.llm.vocabulary import Vocabulary, encode, in_blocks, learn_vocabulary
 from feedledger.llm.words import scramble
 from feedledger.session import dropping_shuffles, task_count
-from feedledger.sinks.locations import Folder
 
 # Log probabilities are stored as whole numbers of these steps, in about eleven bits.
 QUANTUM = 1 / 256
@@ -102,8 +101,7 @@ def fit_language_model(
     learned nothing gives every text the probability 1.
     """
     spark = docs.sparkSession
-    if Folder(spark, path).exists():
-        raise FileExistsError(f"a language model needs a new folder: {path}")
+    path = new_folder(spark, path)
     with in_blocks(docs, F.lit(True) if learned is None else learned) as blocks:
         vocabulary = learn_vocabulary(blocks, f"{path}/vocabulary")
         encoded = encode(blocks, vocabulary)

@@ -26,12 +26,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh3_128_digest
 
-from feedledger.llm.files import open_file, publishing, read_file
+from feedledger.llm.files import new_folder, open_file, publishing, read_file
 from feedledger.llm.perfect_hash import PILOT, bucket_count, buckets_of, find_pilots, slots_of
 from feedledger.llm.tasks import SLICE_BYTES, Columns, equal_runs, keyed_runs, map_batches, slices, text_bytes
 from feedledger.llm.words import TokenMemo, flat_bytes
 from feedledger.session import task_count
-from feedledger.sinks.locations import Folder
 
 KEYS_PER_PART = 1_000_000
 
@@ -132,8 +131,7 @@ def write_token_store(
     once, and the ids never.
     """
     spark = docs.sparkSession
-    if Folder(spark, path).exists():
-        raise FileExistsError(f"a token store needs a new folder: {path}")
+    path = new_folder(spark, path)
     definition = read_file(tokenizer_path).to_pybytes()
     highest_id = max(end_id, *Tokenizer.from_buffer(definition).get_vocab().values())
     id_type = "<u2" if highest_id < 2**16 else "<u4"
