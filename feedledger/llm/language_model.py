@@ -19,7 +19,7 @@ import json
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -35,10 +35,14 @@ from feedledger.llm.tasks import Columns, keyed_runs, map_batches, slices
 from feedledger.llm.vocabulary import Vocabulary, encode, in_blocks, learn_vocabulary
 from feedledger.llm.words import scramble
 from feedledger.session import dropping_shuffles, task_count
+from feedledger.sinks.locations import spool
 
 # Log probabilities are stored as whole numbers of these steps, in about eleven bits.
 QUANTUM = 1 / 256
 
+# The questions to the shards are the largest shuffle. Asking them in passes keeps only a share on disk at a time.
+_SCORING_PASSES = 2
+
 _TRIGRAM = ("previous", "word", "earlier")
 _COUNTED = (*_TRIGRAM, "count")
 _COUNTS_DDL = "shard bigint, " + ", ".join(f"{name} binary" for name in _COUNTED)
@@ -95,7 +99,7 @@ def fit_language_model(
 ) -> tuple[LanguageModel, DataFrame]:
     """Write to the new folder ``path`` a model of the rows where ``learned`` is true, by default all.
 
-    Returns the model and, lazily, ``score_texts`` of all rows, which then need not be read again.
+    Returns the model and ``score_texts`` of all rows, which then need not be read again.
     A shard covers about ``shard_tokens`` tokens, and building one takes some 200 bytes for each. Null
     and empty texts consist of the end mark, repeated rows count each time, and a model that has
     learned nothing gives every text the probability 1.
@@ -200,10 +204,15 @@ def _score(encoded: DataFrame, model: LanguageModel) -> DataFrame:
             sums = np.bincount(answers["place"], varints.unfold_sign(answers["quanta"]))
             yield {"block": np.full(len(sums), block), "place": np.arange(len(sums)), "score": sums * QUANTUM}
 
-    questions = map_batches(encoded.select("block", "place", "tokens"), ask, _QUESTIONS_DDL)
-    questions = questions.hint("rebalance", "shard").sortWithinPartitions("shard")
-    answers = map_batches(questions, answer, "block bigint, place binary, quanta binary")
-    totals = map_batches(_delivered(answers, "block"), total, "block bigint, place bigint, score double")
+    def score_share(share: int) -> DataFrame:
+        texts = encoded.where(F.pmod(F.xxhash64("block"), F.lit(_SCORING_PASSES)) == share)
+        questions = map_batches(texts.select("block", "place", "tokens"), ask, _QUESTIONS_DDL)
+        questions = questions.hint("rebalance", "shard").sortWithinPartitions("shard")
+        answers = map_batches(questions, answer, "block bigint, place binary, quanta binary")
+        return spool(map_batches(_delivered(answers, "block"), total, "block bigint, place bigint, score double"))
+
+    with dropping_shuffles(encoded.sparkSession):
+        totals = reduce(DataFrame.unionByName, map(score_share, range(_SCORING_PASSES)))
     return encoded.join(totals, ["block", "place"]).select("doc_id", "n_tokens", "n_known", "base_score", "score")
 
 

@@ -145,5 +145,7 @@ def encode(blocks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     words = blocks.select("block", F.posexplode("words").alias("code", "word"))
     found = words.join(spark.read.parquet(vocabulary.path), "word").select("block", "code", "id").repartition("block")
     known = found.groupBy("block").agg(F.collect_list(F.struct("code", "id")).alias("known"))
-    with dropping_shuffles(spark):
-        return spool(map_batches(blocks.drop("words", "counts").join(known, "block", "left"), translate, _ENCODED))
+    with dropping_shuffles(spark), spooling(spark) as spool_briefly:
+        # Storing the ids frees the shuffles that found them before the blocks themselves are moved.
+        with_ids = blocks.drop("words", "counts").join(spool_briefly(known), "block", "left")
+        return spool(map_batches(with_ids, translate, _ENCODED))
