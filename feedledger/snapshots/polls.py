@@ -1,9 +1,11 @@
 """Gaps in an endpoint's service: stretches of invalid responses, and hours in which it was not polled."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedledger.functions.times import hour_start, seconds_between
+from feedledger.functions.times import clock_literal, hour_start, seconds_between
 from feedledger.operators.counts import MIN_ROWS
 from feedledger.operators.ordered import preceding
 from feedledger.schemas import POLL_ORDER
@@ -54,3 +56,26 @@ def unpolled_slots(snapshots: DataFrame, due_minute: int = DUE_MINUTE) -> DataFr
         )
         .where("missed_slots > 0")
     )
+
+
+def coverage(endpoints: DataFrame, snapshots: DataFrame, since: datetime, min_rows: int = MIN_ROWS) -> DataFrame:
+    """The ``state`` of every endpoint that is listed or has snapshots, with its last poll and last valid one.
+
+    Gaps and incidents lie between polls, so they cannot show an endpoint that is ``never_polled``, or
+    ``overdue`` because it has no poll from ``since`` on. One that has is ``healthy`` if any such poll
+    is valid, and else ``failing``. One that is no longer listed is ``retired``.
+    """
+    seen = (
+        judge(snapshots, min_rows)
+        .groupBy("endpoint_id")
+        .agg(
+            F.expr("count(*) AS polls"),
+            F.expr("max(fetched_at) AS last_polled_at"),
+            F.expr(f"max(fetched_at) FILTER (WHERE {IS_VALID}) AS last_valid_at"),
+        )
+    )
+    state = f"""CASE WHEN url IS NULL THEN 'retired'
+                     WHEN last_polled_at IS NULL THEN 'never_polled'
+                     WHEN last_polled_at < {clock_literal(since)} THEN 'overdue'
+                     WHEN last_valid_at >= {clock_literal(since)} THEN 'healthy' ELSE 'failing' END"""
+    return endpoints.join(seen, "endpoint_id", "full").fillna({"polls": 0}).withColumn("state", F.expr(state))

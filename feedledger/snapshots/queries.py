@@ -10,6 +10,7 @@ from feedledger.sources.fetch import recorded_polls
 from feedledger.sources.tables import read_table, table_path
 
 POLL_TIME = datetime(2025, 9, 1, 0, 30)
+LAST_POLL_DAY = datetime(2025, 8, 30, 0, 30)
 
 
 def poll_endpoints(spark: SparkSession, data_dir: str, now: datetime = POLL_TIME) -> DataFrame:
@@ -36,6 +37,11 @@ def missed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     return polls.unpolled_slots(read_table(spark, data_dir, "api_snapshots"))
 
 
+def endpoint_coverage(spark: SparkSession, data_dir: str, since: datetime = LAST_POLL_DAY) -> DataFrame:
+    """Which endpoints are healthy, failing, overdue, never polled or retired."""
+    return polls.coverage(read_table(spark, data_dir, "endpoints"), read_table(spark, data_dir, "api_snapshots"), since)
+
+
 def snapshot_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How recent each response's daily records are, and how many days they skip."""
     return freshness.freshness(read_table(spark, data_dir, "api_snapshots"))

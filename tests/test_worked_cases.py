@@ -287,6 +287,18 @@ def test_a_slot_runs_from_minute_30_to_minute_29(report):
     )
 
 
+def test_only_polls_from_the_given_time_on_keep_an_endpoint_healthy(report):
+    since = 16 * 24 + 0.5
+    polls = [(1, FULL, since), (1, None, since + 1), (2, FULL, since - SECOND), (2, None, since)]
+    polls += [(3, FULL, since - SECOND), (5, FULL, since)]
+    snapshots = [snapshot(number, body, hour, endpoint) for number, (endpoint, body, hour) in enumerate(polls)]
+    endpoints = [{"endpoint_id": endpoint, "url": "https://api.example/"} for endpoint in (1, 2, 3, 4)]
+    found = report("endpoint_coverage", "endpoint_id", "polls", "state", endpoints=endpoints, api_snapshots=snapshots)
+    assert found == rows(
+        (1, 2, "healthy"), (2, 2, "failing"), (3, 1, "overdue"), (4, 0, "never_polled"), (5, 1, "retired")
+    )
+
+
 def test_drift_skips_snapshots_without_columns(report):
     bodies = [[{"a": None, "b": {"c": 1}}], [{}], "<html>", [{"b": 1}, {"A": 1}]]
     polls = [snapshot(number, body) for number, body in enumerate(bodies)]
