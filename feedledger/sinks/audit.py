@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedledger.functions.messages import audit_message
@@ -12,7 +12,7 @@ from feedledger.functions.times import file_name
 from feedledger.operators.cleaning import select_columns
 from feedledger.operators.ordered import number_rows
 from feedledger.schemas import AUDIT_LOG, ddl
-from feedledger.sinks.locations import Folder, highest_id, spooling, write_parquet
+from feedledger.sinks.locations import Folder, highest_id, spooling, write_measured
 
 AUDIT_ID = "co_controle_execucao"
 
@@ -77,12 +77,12 @@ class AuditTable:
             return self._read(self._folder / name)
         note = self._folder.read_note(_HIGHEST_ID)
         highest = int(note) if note.endswith("\n") else highest_id(self.spark, self._folder.path, AUDIT_ID)
-        entries, seen = select_columns(entries_above(highest), AUDIT_LOG), Observation()
+        entries = select_columns(entries_above(highest), AUDIT_LOG)
 
         self._folder.write_note(_HIGHEST_ID, "")
-        written = write_parquet(entries.observe(seen, F.max(AUDIT_ID).alias("highest")), self._folder / name)
-        self._folder.write_note(_HIGHEST_ID, f"{max(highest, seen.get['highest'] or 0)}\n")
-        return written
+        highest_added = write_measured(entries, self._folder / name, F.max(AUDIT_ID))
+        self._folder.write_note(_HIGHEST_ID, f"{max(highest, highest_added or 0)}\n")
+        return self._read(self._folder / name)
 
     def _read(self, path: str) -> DataFrame:
         return self.spark.read.schema(ddl(AUDIT_LOG)).option("recursiveFileLookup", True).parquet(path)

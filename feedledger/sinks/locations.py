@@ -1,14 +1,18 @@
 """Files and folders on any file system that Spark can reach."""
 
 import re
+import time
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from feedledger.session import scratch_folder, session_settings, shared_folder
 
+MEASURE_WAIT_SECONDS = 5
+
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows in place of whatever the location held, and return them as read back from it."""
@@ -16,6 +20,21 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_measured(rows: DataFrame, path: str, measure: Column, options: Mapping[str, object] | None = None) -> Any:
+    """Write the rows like ``write_parquet``, and return an aggregate of them that is taken on the way.
+
+    Spark reports it in an event that a very busy application may drop. It is then taken from the written files.
+    """
+    seen = Observation()
+    rows.observe(seen, measure.alias("value")).write.options(**options or {}).mode("overwrite").parquet(path)
+    deadline = time.monotonic() + MEASURE_WAIT_SECONDS
+    while time.monotonic() < deadline:
+        if seen._jo.future().isCompleted():
+            return seen.get["value"]
+        time.sleep(0.002)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).agg(measure).first()[0]
+
+
 def spool(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a Parquet table in the shared folder.
 

@@ -6,14 +6,14 @@ from contextlib import AbstractContextManager, suppress
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedledger.operators.cleaning import select_columns
 from feedledger.operators.groups import look_up
 from feedledger.schemas import Schema, ddl
 from feedledger.session import session_settings, task_count
-from feedledger.sinks.locations import Folder, spooling
+from feedledger.sinks.locations import Folder, spooling, write_measured
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PENDING = "_pending.json"
@@ -174,10 +174,8 @@ class PartitionedTable:
     def _save(self, draft: str, partitions: list[str], content: DataFrame) -> dict:
         rewritten, filled = {name for name in partitions if self._folder.exists(name)}, set()
         if rewritten:
-            seen = Observation()
-            writer = content.observe(seen, F.collect_set(self._folder_name()).alias("partitions")).write
-            writer.option("parquet.enable.dictionary", False).parquet(self._folder / f"{draft}/rows")
-            filled = set(seen.get["partitions"])
+            names, plain = F.collect_set(self._folder_name()), {"parquet.enable.dictionary": False}
+            filled = set(write_measured(content, self._folder / f"{draft}/rows", names, plain))
             content = self._drafted(draft).where(~self._folder_name().isin(sorted(rewritten)))
         if not rewritten or filled - rewritten:
             self._write(content, "append", f"{draft}/added")

@@ -4,17 +4,19 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedledger.catalog import named_queries
 from feedledger.plans.merges import replace_with_newest_batches
 from feedledger.plans.upkeep import compact_audit, compact_days, migrate_history
 from feedledger.schemas import AUDIT_LOG, STORED_QUOTES
+from feedledger.sinks import locations
 from feedledger.sinks.audit import AUDIT_ID, AuditTable
 from feedledger.sinks.partitioned import PartitionedTable
 from feedledger.sinks.quotes import QuoteTable
 from feedledger.sources.tables import read_table, table_path
 from feedledger.streaming.loader import load_arrivals
-from tests.support import DAY, at, bag, data_files, fetch, frame, line, quote, raw_line, stopping_in
+from tests.support import DAY, at, bag, data_files, executed_plans, fetch, frame, line, quote, raw_line, stopping_in
 
 EVE = DAY - timedelta(1)
 
@@ -151,3 +153,11 @@ def test_a_log_can_be_compacted_and_an_append_opens_no_earlier_file(spark, store
     for path in Path(store.audit).glob("*/*.parquet"):
         path.write_text("deliberately unreadable")
     assert bag(log.append(failures(spark, "third"), ["feed_id"]), AUDIT_ID) == {(3,): 1}
+
+
+@pytest.mark.parametrize("wait, passes", [(60, 1), (0, 2)])
+def test_a_write_is_measured_on_the_way_or_else_from_its_files(spark, tmp_path, monkeypatch, wait, passes):
+    monkeypatch.setattr(locations, "MEASURE_WAIT_SECONDS", wait)
+    with executed_plans(spark) as plans:
+        assert locations.write_measured(spark.range(5), str(tmp_path), F.sum("id")) == 10
+    assert len(plans) == passes
