@@ -97,6 +97,8 @@ def compare_with_target(fetches: DataFrame, quotes: DataFrame) -> DataFrame:
     in_table = quotes.selectExpr("feed_id", f"{QUOTE_DATE} AS run_date", "co_moeda", "tx_venda", "false AS filed")
     # A row without a code marks each feed-day that has a file, even an empty one.
     marks = fetches.where(HAS_FILE).selectExpr(*FEED_DAY, "true AS has_file")
+    # The calendar bounds the days, and the rest of the history is then never shuffled.
+    in_table = in_table.join(F.broadcast(marks.select("run_date").distinct()), "run_date", "left_semi")
     changed = "stored_rate IS NULL OR abs(stored_rate - file_rate) * 1000000 > abs(file_rate)"
     measures = {
         "file_rows": "sum(file_count)",
