@@ -113,17 +113,19 @@ class PieceModel:
         self._may_follow = lru_cache(_REMEMBERED_STEPS)(self._stay_apart)
         self._root = _trie(self.pieces)
         self._joinable = _joinable_bytes(self.pieces)
-        self._memo = TokenMemo(lambda stretches: map(self.stream, stretches))
+        # A word ends before committing part of it could pay off.
+        self._memo = TokenMemo(lambda stretches: (self.stream(stretch, first_look=32) for stretch in stretches))
 
-    def stream(self, characters: Iterable[str]) -> Iterator[int]:
+    def stream(self, characters: Iterable[str], first_look: int = 0) -> Iterator[int]:
         """The ids of the best segmentation of normalised text, each as soon as no later character can change it.
 
         The window holds the pieces that have begun and may yet be completed, at most one for each
         length up to that of the longest piece. Every future path runs through the start of one of
-        them, so whatever lies before the boundary where their backpointers meet is final.
+        them, so whatever lies before the boundary where their backpointers meet is final. That boundary
+        is looked for from character ``first_look`` on.
         """
         latest = committed = _Boundary(0, 0, None, self._root)
-        window, next_look = [], 0
+        window, next_look = [], first_look
         for position, character in enumerate(characters, 1):
             window.append((self._root, latest))
             advanced = [(child, start) for branch, start in window if (child := branch.children.get(character))]
