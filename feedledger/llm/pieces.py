@@ -10,7 +10,7 @@ pieces. Such a step is free and any other is barred, which leaves exactly one pa
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import count, pairwise
+from itertools import batched, compress, count
 from operator import attrgetter
 
 import numpy as np
@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from feedledger.llm.files import read_file
+from feedledger.llm.merges import MergeRules
+from feedledger.llm.piece_lanes import NO_PATH, LaneSearch
 from feedledger.llm.tasks import Columns, annotate
 from feedledger.llm.words import TokenMemo, flat_bytes, running_total
 
@@ -32,6 +34,9 @@ _SCORE_UNIT = 1e-6
 _FALLBACK_PENALTY = 10
 _REMEMBERED_STEPS = 2**17
 
+# So many stretches, of at most so many characters, are searched side by side.
+_LANES, _LANE_CHARACTERS = 2**14, 32
+
 
 def encode_pieces(docs: DataFrame, model_path: str, verify: bool = False) -> DataFrame:
     """Add ``ids`` and ``n_tokens``; with ``verify`` also ``round_trip``, whether decoding gives the text back.
@@ -107,25 +112,28 @@ class PieceModel:
         scores = {piece_id: processor.get_score(piece_id) for piece_id in ordinary}
         self.pieces = {piece: (piece_id, round(scores[piece_id] / _SCORE_UNIT)) for piece_id, piece in ordinary.items()}
         self.fallback_score = round((min(scores.values()) - _FALLBACK_PENALTY) / _SCORE_UNIT)
+        piece_ids = {piece: piece_id for piece_id, piece in ordinary.items()}
         # Merge ranks are whole numbers, and log probabilities are not.
-        has_merges = all(score.is_integer() for score in scores.values())
-        self._best_arrival = self._allowed_arrival if has_merges else _likeliest_arrival
-        self._may_follow = lru_cache(_REMEMBERED_STEPS)(self._stay_apart)
+        if all(score.is_integer() for score in scores.values()):
+            merges = MergeRules(self.pieces)
+            self._may_follow = lru_cache(_REMEMBERED_STEPS)(merges.stay_apart)
+            self._best_arrival, self._lanes = self._allowed_arrival, LaneSearch(piece_ids, merges.step_scores)
+        else:
+            by_id = np.array([round(scores.get(piece_id, 0) / _SCORE_UNIT) for piece_id in range(len(processor))])
+            self._best_arrival, self._lanes = _likeliest_arrival, LaneSearch(piece_ids, lambda _, ids: by_id[ids])
         self._root = _trie(self.pieces)
         self._joinable = _joinable_bytes(self.pieces)
-        # A word ends before committing part of it could pay off.
-        self._memo = TokenMemo(lambda stretches: (self.stream(stretch, first_look=32) for stretch in stretches))
+        self._memo = TokenMemo(self._search)
 
-    def stream(self, characters: Iterable[str], first_look: int = 0) -> Iterator[int]:
+    def stream(self, characters: Iterable[str]) -> Iterator[int]:
         """The ids of the best segmentation of normalised text, each as soon as no later character can change it.
 
         The window holds the pieces that have begun and may yet be completed, at most one for each
         length up to that of the longest piece. Every future path runs through the start of one of
-        them, so whatever lies before the boundary where their backpointers meet is final. That boundary
-        is looked for from character ``first_look`` on.
+        them, so whatever lies before the boundary where their backpointers meet is final.
         """
         latest = committed = _Boundary(0, 0, None, self._root)
-        window, next_look = [], first_look
+        window, next_look = [], 0
         for position, character in enumerate(characters, 1):
             window.append((self._root, latest))
             advanced = [(child, start) for branch, start in window if (child := branch.children.get(character))]
@@ -175,23 +183,19 @@ class PieceModel:
         added = b" " if self._adds_space else b""
         return pa.array([text.removeprefix(added).decode(errors="replace") for text in texts], pa.string())
 
+    def _search(self, stretches: list[str]) -> Iterator[Iterable[int]]:
+        """The ids of each stretch. One that would hold up the other lanes, or needs byte pieces, is streamed alone."""
+        for batch in batched(stretches, _LANES):
+            unknown = set("".join(batch)).difference(self.pieces)
+            in_lane = [len(stretch) <= _LANE_CHARACTERS and unknown.isdisjoint(stretch) for stretch in batch]
+            found = self._lanes.ids(list(compress(batch, in_lane)))
+            yield from (next(found) if fits else self.stream(stretch) for stretch, fits in zip(batch, in_lane))
+
     def _allowed_arrival(self, position: int, steps: _Steps) -> _Boundary:
         for step, start in steps:
             if step.ids and self._may_follow(start.step.piece, step.piece):
                 return _Boundary(position, 0, start, step)
-        raise ValueError("the model's merges do not lead to its own pieces")
-
-    def _stay_apart(self, before: str, piece: str) -> bool:
-        """Whether merging the characters of both, best rank first and then leftmost, ends in just these pieces."""
-        parts = list(before + piece)
-        while merges := [
-            (-self.pieces[pair][1], place, pair)
-            for place, pair in enumerate(map("".join, pairwise(parts)))
-            if pair in self.pieces
-        ]:
-            _, place, pair = min(merges)
-            parts[place : place + 2] = [pair]
-        return parts == ([before, piece] if before else [piece])
+        raise ValueError(NO_PATH)
 
 
 def _broadcast_model(rows: DataFrame, model_path: str) -> Broadcast:
@@ -209,7 +213,7 @@ def _trie(pieces: dict[str, tuple[int, int]]) -> _Branch:
     for piece, (piece_id, score) in pieces.items():
         branch = root
         for character in piece:
-            branch = branch.children.setdefault(character, _Branch())
+            branch = branch.children.get(character) or branch.children.setdefault(character, _Branch())
         branch.piece, branch.ids, branch.score = piece, (piece_id,), score
     return root
 

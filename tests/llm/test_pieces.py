@@ -1,7 +1,9 @@
 """Streaming Viterbi against the package's own encoder, and against a search over the whole text."""
 
+from itertools import product
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -11,6 +13,8 @@ from sentencepiece import SentencePieceProcessor
 from feedledger.llm import queries
 from feedledger.llm.corpus import PIECE_MODEL
 from feedledger.llm.files import tokenizer_file
+from feedledger.llm.merges import MergeRules
+from feedledger.llm.piece_lanes import NO_PIECE
 from feedledger.llm.pieces import SPACE_MARK, PieceModel, decode_pieces, encode_pieces
 from feedledger.llm.words import TokenMemo
 from tests.llm.corpora import documents, odd_rows, prose
@@ -91,6 +95,30 @@ def test_ids_are_committed_while_the_text_is_still_being_read(model, text):
     assert max(before - after for before, after in zip(left_at_each_id, left_at_each_id[1:])) <= 64
 
 
+@many_texts
+@given(st.lists(texts, max_size=12))
+def test_texts_searched_side_by_side_get_the_ids_that_each_is_streamed_to(model, unigram, batch):
+    for searched in (model, unigram):
+        together = searched.encode(pa.array([text.encode() for text in batch], pa.binary()))
+        assert together.to_pylist() == [list(searched.stream(searched.normalize(text))) for text in batch]
+
+
+def test_steps_are_barred_just_where_merging_would_not_keep_the_pieces(model):
+    merges = MergeRules(model.pieces)
+    ties = [piece for piece in model.pieces if set(piece) <= set(" -")]
+    chosen = ties + [piece for piece in model.pieces if set(piece) <= set(" aent")][:150]
+    ids = {"": NO_PIECE, **{piece: model.pieces[piece][0] for piece in chosen}}
+    steps = list(product(ids, chosen))
+    scores = merges.step_scores(*np.array([(ids[before], ids[piece]) for before, piece in steps]).T)
+    assert (scores == 0).tolist() == [merges.stay_apart(*step) for step in steps]
+
+
+def test_more_new_words_than_lanes_keep_their_order(model, package):
+    words = map("".join, product(["th", "er", "ing", "a", "tion", "é", "🚲", "ab" * 7], repeat=5))
+    text = " ".join(words)
+    assert model.encode(pa.array([text.encode()])).to_pylist() == [package.encode(text)]
+
+
 def test_a_memo_that_keeps_forgetting_gives_the_same_ids(model, package, monkeypatch):
     monkeypatch.setattr(TokenMemo, "CAPACITY_BYTES", 1000)
     for text in [prose(seed, 300) for seed in range(5)]:
