@@ -4,16 +4,18 @@ Cut into ``b`` blocks, two fingerprints that differ in at most ``d`` bits agree
 whole blocks. Each choice of that many blocks is therefore a join key, and together these keys bring
 every close pair into some bucket. See Manku et al., "Detecting Near-Duplicates for Web Crawling" (2007).
 
-Equal fingerprints are merged before anything is compared. A bucket that is still large is cut into
-tiles of bounded size that cover all its pairs, and a tile sends on one link per member, not its pairs.
+Equal fingerprints are merged before anything is compared. A bucket that is still large is divided in the
+same way, by blocks of the bits on which its members differ, for as long as that halves its pairs. What
+remains is cut into tiles of bounded size that cover all pairs, and a tile sends on one link per member.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations, count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -29,6 +31,10 @@ TILE_SIDE = 1024
 
 # How many unrelated fingerprints may share a bucket on average; comparing those costs less than a further key.
 _CHANCE_NEIGHBOURS = 256
+# A bucket with up to this many tiles along a side costs less to tile than to divide.
+_UNDIVIDED_SIDES = 8
+
+_BUCKET = ["mask", "bits"]
 
 
 def simhash_groups(
@@ -83,19 +89,6 @@ def fingerprints(texts: pa.Array, shingle: int) -> np.ndarray:
 
 def close_links(distinct: DataFrame, distance: int, blocks: int | None = None, tile_side: int = TILE_SIDE) -> DataFrame:
     """Links (``high``, ``low``) that connect the distinct values of ``fingerprint`` just as all close pairs would."""
-    if not 0 <= distance < (blocks or 64) <= 64:
-        raise ValueError("there must be more blocks than differing bits, and at most 64")
-    masks = _key_masks(blocks or _block_count(distinct.count(), distance), distance)
-    keyed = distinct.select("fingerprint", F.explode(F.array(*map(F.lit, masks))).alias("mask"))
-    keyed = keyed.withColumn("bits", F.expr("fingerprint & mask"))
-    crowded = keyed.groupBy("mask", "bits").agg(F.ceil(F.count("*") / tile_side).alias("sides")).where("sides > 1")
-
-    # A member of a crowded bucket takes one side, and meets each side, its own too, in one tile.
-    sides = F.coalesce("sides", F.lit(1))
-    own, met = F.pmod(F.xxhash64("fingerprint"), sides), F.explode(F.sequence(F.lit(0), sides - 1))
-    tiled = look_up(keyed, spool(crowded), ["mask", "bits"]).select("*", own.alias("own"), met.alias("met"))
-    tiles = tiled.groupBy("mask", "bits", F.least("own", "met"), F.greatest("own", "met"))
-    tiles = tiles.agg(F.collect_list("fingerprint").alias("members")).where("size(members) > 1").select("members")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for members in (batch["members"][part] for batch in batches for part in slices(batch["members"], 2**18)):
@@ -103,7 +96,56 @@ def close_links(distinct: DataFrame, distance: int, blocks: int | None = None, t
             high, low = _stars(np.concatenate(links, axis=1))
             yield {"high": high, "low": low}
 
-    return map_batches(tiles, verify, "high bigint, low bigint")
+    return map_batches(candidate_tiles(distinct, distance, blocks, tile_side), verify, "high bigint, low bigint")
+
+
+def candidate_tiles(distinct: DataFrame, distance: int, blocks: int | None, tile_side: int) -> DataFrame:
+    """Lists of ``members``, none much longer than twice ``tile_side``, such that every close pair shares one."""
+    if not 0 <= distance < (blocks or 64) <= 64:
+        raise ValueError("there must be more blocks than differing bits, and at most 64")
+    masks = _key_masks(blocks or _block_count(distinct.count(), distance), distance)
+    keyed, tiles = _keyed(distinct.select("fingerprint"), F.lit(masks).cast("array<bigint>")), []
+    varying = F.expr("bit_or(fingerprint) ^ bit_and(fingerprint) AS varying")
+    while True:
+        crowded = keyed.groupBy(_BUCKET).agg(F.count("*").alias("size"), varying).where(F.col("size") > tile_side)
+        crowded = spool(crowded.withColumn("sides", F.ceil(F.col("size") / tile_side)))
+        large = crowded.where(F.col("sides") > _UNDIVIDED_SIDES)
+        if large.isEmpty():
+            return reduce(DataFrame.unionByName, tiles, _tiles(keyed, crowded))
+        undivided, keyed = _divide(keyed, large, distance)
+        tiles.append(_tiles(undivided, crowded))
+
+
+def _keyed(rows: DataFrame, masks: Column) -> DataFrame:
+    return rows.withColumn("mask", F.explode(masks)).withColumn("bits", F.expr("fingerprint & mask"))
+
+
+def _divide(keyed: DataFrame, large: DataFrame, distance: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that stay in their buckets, and those of the smaller buckets that replace large ones.
+
+    A bucket's varying bits are dealt into ``distance + 1`` blocks, so a close pair agrees on one of them too.
+    """
+    places = "filter(sequence(0, 63), place -> getbit(varying, place) = 1)"
+    dealt = f"filter({places}, (place, turn) -> turn % {distance + 1} = block)"
+    wider_mask = f"aggregate({dealt}, mask, (chosen, place) -> chosen | shiftleft(1L, place))"
+    masks = f"transform(sequence(0, {distance}), block -> {wider_mask}) AS masks"
+    parents = large.selectExpr(*_BUCKET, "struct(mask, bits, size) AS parent", masks)
+    parts = spool(_keyed(look_up(keyed, parents, _BUCKET, "inner"), F.col("masks")).drop("masks"))
+    pairs = parts.groupBy("parent", *_BUCKET).count().groupBy("parent").agg(F.sum(F.pow("count", 2)).alias("pairs"))
+    halved = spool(pairs.where("2 * pairs <= pow(parent.size, 2)").select("parent"))
+    return (
+        look_up(keyed, halved.select("parent.mask", "parent.bits"), _BUCKET, "left_anti"),
+        look_up(parts, halved, ["parent"], "left_semi").drop("parent").distinct(),
+    )
+
+
+def _tiles(keyed: DataFrame, crowded: DataFrame) -> DataFrame:
+    """A member of a crowded bucket takes one side, and meets each side, its own too, in one tile."""
+    sides = F.coalesce("sides", F.lit(1))
+    own, met = F.pmod(F.xxhash64("fingerprint"), sides), F.explode(F.sequence(F.lit(0), sides - 1))
+    tiled = look_up(keyed, crowded, _BUCKET).select("*", own.alias("own"), met.alias("met"))
+    tiles = tiled.groupBy(*_BUCKET, F.least("own", "met"), F.greatest("own", "met"))
+    return tiles.agg(F.collect_list("fingerprint").alias("members")).where("size(members) > 1").select("members")
 
 
 def _with_leaders(docs: DataFrame, shingle: int, distance: int, blocks: int | None, tile_side: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Fingerprints bit by bit, and blocks and tiles against comparing all pairs."""
 
 from collections import Counter
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from feedledger.llm import queries
-from feedledger.llm.simhash import close_links, drop_near_duplicates
+from feedledger.llm.simhash import candidate_tiles, close_links, drop_near_duplicates
 from feedledger.operators.components import component_roots
 from tests.llm import plain
 from tests.llm.corpora import documents, prose
@@ -45,6 +46,22 @@ def test_no_division_of_the_work_loses_or_adds_a_link(spark, distance, blocks, t
     }
 
 
+def test_a_crowded_bucket_is_divided_and_every_close_pair_still_meets(spark):
+    # All values agree on the first of five blocks, and half of them also on the first block of the other bits.
+    random, free = Random(0), [bit for bit in range(64) if bit % 5]
+    fewer = [bit for turn, bit in enumerate(free) if turn % 5]
+    values = [sum(random.getrandbits(1) << bit for bit in bits) for bits in (free, fewer) for _ in range(1000)]
+    values += [value ^ sum(1 << bit for bit in random.sample(free, 4)) for value in values]
+    prints = np.unique(signed(values))
+    close = np.argwhere(np.triu(np.bitwise_count((prints[:, None] ^ prints).view(np.uint64)) <= 4, 1))
+
+    found = candidate_tiles(spark.createDataFrame(pa.table({"fingerprint": prints})), 4, blocks=5, tile_side=32)
+    tiles = [sorted(row.members) for row in found.collect()]
+    compared = [pair for tile in tiles for pair in combinations(tile, 2)]
+    assert len(close) >= 2000 and set(map(tuple, prints[close].tolist())) <= set(compared)
+    assert len(compared) < len(prints) ** 2 / 40 and max(map(len, tiles)) < 100
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 3000), prose(2, 100)
     rows = [
