@@ -12,7 +12,7 @@ from feedledger.functions.times import file_name
 from feedledger.operators.cleaning import select_columns
 from feedledger.operators.ordered import number_rows
 from feedledger.schemas import AUDIT_LOG, ddl
-from feedledger.sinks.locations import Folder, highest_id, spooling, write_measured
+from feedledger.sinks.locations import Folder, highest_id, parquet_reader, spooling, write_measured
 
 AUDIT_ID = "co_controle_execucao"
 
@@ -85,4 +85,4 @@ class AuditTable:
         return self._read(self._folder / name)
 
     def _read(self, path: str) -> DataFrame:
-        return self.spark.read.schema(ddl(AUDIT_LOG)).option("recursiveFileLookup", True).parquet(path)
+        return parquet_reader(self.spark, ddl(AUDIT_LOG)).option("recursiveFileLookup", True).parquet(path)

@@ -7,17 +7,34 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
+from pyspark.sql.types import StructType
 
 from feedledger.session import scratch_folder, session_settings, shared_folder
 
 MEASURE_WAIT_SECONDS = 5
 
+_PLAIN_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
+
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that leaves checksums to Parquet, which keeps one with each page.
+
+    On a mounted file system Hadoop would put a checksum file beside each file, and without its native
+    library it starts a process for every permission that it sets. Other file systems are not affected.
+    """
+    return rows.write.options(**_PLAIN_FILES)
+
+
+def parquet_reader(spark: SparkSession, schema: StructType | str) -> DataFrameReader:
+    """A reader that refuses a page whose checksum is wrong."""
+    return spark.read.schema(schema).option("parquet.page.verify-checksum.enabled", True)
+
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows in place of whatever the location held, and return them as read back from it."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    parquet_writer(rows).mode("overwrite").parquet(path)
+    return parquet_reader(rows.sparkSession, rows.schema).parquet(path)
 
 
 def write_measured(rows: DataFrame, path: str, measure: Column, options: Mapping[str, object] | None = None) -> Any:
@@ -26,13 +43,13 @@ def write_measured(rows: DataFrame, path: str, measure: Column, options: Mapping
     Spark reports it in an event that a very busy application may drop. It is then taken from the written files.
     """
     seen = Observation()
-    rows.observe(seen, measure.alias("value")).write.options(**options or {}).mode("overwrite").parquet(path)
+    parquet_writer(rows.observe(seen, measure.alias("value"))).options(**options or {}).mode("overwrite").parquet(path)
     deadline = time.monotonic() + MEASURE_WAIT_SECONDS
     while time.monotonic() < deadline:
         if seen._jo.future().isCompleted():
             return seen.get["value"]
         time.sleep(0.002)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).agg(measure).first()[0]
+    return parquet_reader(rows.sparkSession, rows.schema).parquet(path).agg(measure).first()[0]
 
 
 def spool(rows: DataFrame) -> DataFrame:
@@ -53,8 +70,8 @@ def spooling(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
 
 def write_routed(rows: DataFrame, path: str, route: str) -> DataFrame:
     """Like ``write_parquet``, with a separate output folder for each of the few values of ``route``, in one pass."""
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", route)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+    parquet_writer(rows).option("partitionOverwriteMode", "static").parquet(path, "overwrite", route)
+    return parquet_reader(rows.sparkSession, rows.schema).parquet(path).select(rows.columns)
 
 
 def highest_id(spark: SparkSession, path: str, column: str) -> int:

@@ -13,7 +13,7 @@ from feedledger.operators.cleaning import select_columns
 from feedledger.operators.groups import look_up
 from feedledger.schemas import Schema, ddl
 from feedledger.session import session_settings, task_count
-from feedledger.sinks.locations import Folder, spooling, write_measured
+from feedledger.sinks.locations import Folder, parquet_reader, parquet_writer, spooling, write_measured
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PENDING = "_pending.json"
@@ -195,23 +195,24 @@ class PartitionedTable:
         self._folder.move_up(f"{draft}/added", "/".join([*(f"{level}=*" for level in self._levels), "*.parquet"]))
 
     def _drafted(self, draft: str) -> DataFrame:
-        return self.spark.read.schema(ddl(self._schema)).parquet(self._folder / f"{draft}/rows")
+        return parquet_reader(self.spark, ddl(self._schema)).parquet(self._folder / f"{draft}/rows")
 
     def _read(self, names: Iterable[str]) -> DataFrame:
         paths = [self._folder / name for name in sorted(names) if self._folder.exists(name)]
         if not paths:
             return select_columns(self.spark.range(1).where("false"), self._schema)
         with _many_files(self.spark):
-            return self.spark.read.schema(ddl(self._schema)).option("basePath", self._folder.path).parquet(*paths)
+            return parquet_reader(self.spark, ddl(self._schema)).option("basePath", self._folder.path).parquet(*paths)
 
     def _write(self, rows: DataFrame, mode: str, below: str = "") -> None:
         """Rebalancing splits a large partition over tasks and keeps a small one in one file."""
-        writer = rows.hint("rebalance", *self._levels).sortWithinPartitions(*self._levels, *self.layout.sorted_by).write
+        dealt = rows.hint("rebalance", *self._levels)
+        writer = parquet_writer(dealt.sortWithinPartitions(*self._levels, *self.layout.sorted_by))
         with _many_files(rows.sparkSession):
             writer.option("partitionOverwriteMode", "dynamic").parquet(self._folder / below, mode, self._levels)
 
     def _write_empty(self, name: str) -> None:
-        self._read([]).drop(*self._levels).write.mode("overwrite").parquet(self._folder / name)
+        parquet_writer(self._read([]).drop(*self._levels)).mode("overwrite").parquet(self._folder / name)
 
     def _settled(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(*self.layout.columns)

@@ -5,8 +5,10 @@ from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from feedledger.session import materialize, session_settings, shared_folder
+from feedledger.sinks.locations import write_parquet
 
 
 def unprepared_session(master, settings):
@@ -21,6 +23,19 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert set(folder.iterdir()) - before and rows.count() == 5
 
 
+def test_a_stored_table_has_no_checksum_files_and_damage_to_it_is_still_noticed(spark, tmp_path):
+    stored = write_parquet(spark.range(5000, numPartitions=1).selectExpr("xxhash64(id) AS id"), f"{tmp_path}/table")
+    assert len(stored.collect()) == 5000 and not list(tmp_path.rglob("*.crc"))
+
+    # The damage is made up for the test: one bit in the middle of the values.
+    (file,) = tmp_path.rglob("*.parquet")
+    content = bytearray(file.read_bytes())
+    content[len(content) // 2] ^= 1
+    file.write_bytes(content)
+    with pytest.raises(Py4JJavaError, match="CRC checksum"):
+        stored.collect()
+
+
 def test_the_folder_that_the_cluster_names_is_used():
     session = unprepared_session("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
     shared_folder(session)
