@@ -1,13 +1,17 @@
 """Folders in which other programs land files, read whole and with the empty ones.
 
+Spark's own listing keeps every file's name in the memory of one process, so tasks list and read the
+folder instead, and the names are kept as a table. Spark lists only the locations that tasks cannot open.
+
 Spark's scans give no row for a file of zero bytes, but such a file matters here: it clears a day or
 earns a verdict. Spark's file stream does record it, in the list that it keeps of each micro-batch.
-So even a single pass over a folder runs as a stream, and that list is read like any other table.
+So where Spark does the listing, even a single pass runs as a stream, and that list is read like any other table.
 
 A file must appear complete, for example by a rename, and is known by its path from then on.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,12 +19,16 @@ from pyspark.sql.streaming import StreamingQuery
 from feedledger.functions.times import DUE_HOUR, at_hour, file_day
 from feedledger.operators.cleaning import select_columns
 from feedledger.session import scratch_folder, session_settings
-from feedledger.sinks.locations import Folder, spooling
+from feedledger.sinks.locations import Folder, parquet_reader, parquet_writer, spooling
+from feedledger.sources.folders import FileTree
 from feedledger.sources.tables import scan_parquet
 from feedledger.streaming.runner import Arrivals
 
 LANDED_FILES = {"path": "string", "content": "binary"}
 
+_LISTED = "listed"
+_ANY_AGE = "100000d"
+
 _DAILY_FILE = r"/feed_id=(-?\d+)(?:/fetched_at=(\d{8}-\d{6}\.\d{6}))?(?:/fetch_id=(-?\d+))?/([^/]+)$"
 _SNAPSHOT_FILE = r"/endpoint_id=(-?\d+)/snapshot_id=(-?\d+)\.json$"
 
@@ -29,7 +37,54 @@ def follow_files(
     spark: SparkSession, arrivals: Arrivals, suffix: str, handle: Callable[[DataFrame, int], None]
 ) -> StreamingQuery:
     """Call ``handle`` with the ``path`` and ``content`` of each micro-batch of new files, and the batch's number."""
-    options = {"recursiveFileLookup": True, "pathGlobFilter": f"*{suffix}", "maxFileAge": "100000d"}
+    tree, progress = FileTree.find(spark, arrivals.source), Folder(spark, arrivals.checkpoint)
+    # A checkpoint goes on with the kind of listing that it began with, since the other would take all files for new.
+    if progress.exists(_LISTED) and not tree:
+        raise ValueError(f"{arrivals.source} is not a folder that tasks can open, as this checkpoint needs")
+    if tree and (progress.exists(_LISTED) or not progress.exists("sources")):
+        return _follow_tree(tree, arrivals, suffix, handle)
+    return _follow_location(spark, arrivals, suffix, handle)
+
+
+def _follow_tree(
+    tree: FileTree, arrivals: Arrivals, suffix: str, handle: Callable[[DataFrame, int], None]
+) -> StreamingQuery:
+    """Append the paths of new files to a table in the checkpoint, stream that table, and read each batch's files.
+
+    The same table says which files are known and feeds the stream, so a stop at any point loses and repeats none.
+    """
+    spark, listed = tree.spark, Folder(tree.spark, f"{arrivals.checkpoint}/{_LISTED}")
+
+    def note_new_files(session: SparkSession) -> None:
+        with spooling(session) as spool:
+            known = parquet_reader(session, "path string").parquet(listed.path)
+            new = spool(replace(tree, spark=session).paths(suffix, spool).join(known, "path", "left_anti"))
+            if not new.isEmpty():
+                writer = parquet_writer(new.orderBy("modified", "path") if arrivals.files_per_batch else new)
+                writer.option("maxRecordsPerFile", arrivals.files_per_batch or 0).mode("append").parquet(listed.path)
+
+    def with_content(batch: DataFrame, number: int) -> None:
+        with spooling(batch.sparkSession) as spool:
+            files = spool(tree.read(batch.dropna()))
+            if not files.isEmpty():
+                handle(files, number)
+        if arrivals.every:
+            note_new_files(batch.sparkSession)
+
+    listed.write_note("_started", "")
+    note_new_files(spark)
+    options = {"maxFileAge": _ANY_AGE, **({"maxFilesPerTrigger": 1} if arrivals.files_per_batch else {})}
+    paths = spark.readStream.load(listed.path, "parquet", "path string", **options)
+    # Spark runs no micro-batch without input, so an idle stream needs a tick to look at its folder again.
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return arrivals.start(paths.union(ticks.selectExpr("string(NULL)")).writeStream.foreachBatch(with_content))
+
+
+def _follow_location(
+    spark: SparkSession, arrivals: Arrivals, suffix: str, handle: Callable[[DataFrame, int], None]
+) -> StreamingQuery:
+    """Let Spark's file stream list and read the files, and take the empty ones from its list of the batch."""
+    options = {"recursiveFileLookup": True, "pathGlobFilter": f"*{suffix}", "maxFileAge": _ANY_AGE}
     if arrivals.files_per_batch:
         options["maxFilesPerTrigger"] = arrivals.files_per_batch
     layout = "path string, modificationTime timestamp, length bigint, content binary"

@@ -45,7 +45,9 @@ def start_folder_loader(
     """
 
     def load(files: DataFrame, _: int) -> None:
-        load_arrivals(as_fetches(files), target, audit, ledger or f"{arrivals.checkpoint}/ledger")
+        # The load reads its fetches several times, and would take each path apart as often.
+        with spooling(files.sparkSession) as spool:
+            load_arrivals(spool(as_fetches(files)), target, audit, ledger or f"{arrivals.checkpoint}/ledger")
 
     return follow_files(spark, arrivals, ".csv", load)
 
