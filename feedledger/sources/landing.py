@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedledger.functions.times import DUE_HOUR, at_hour, file_day
 from feedledger.operators.cleaning import select_columns
 from feedledger.session import scratch_folder, session_settings
-from feedledger.sinks.locations import Folder, parquet_reader, parquet_writer, spooling
+from feedledger.sinks.locations import Folder, parquet_reader, parquet_writer, spooling, write_parquet
 from feedledger.sources.folders import FileTree
 from feedledger.sources.tables import scan_parquet
 from feedledger.streaming.runner import Arrivals
@@ -108,6 +108,9 @@ def _follow_location(
 def landed_fetches(spark: SparkSession, folder: str) -> DataFrame:
     """The daily files that a folder holds now, as a fetch log that every job can take. See ``as_fetches``."""
     scratch = Folder(spark, scratch_folder(spark, "landed"))
+    if tree := FileTree.find(spark, folder):
+        with spooling(spark) as spool:
+            return write_parquet(as_fetches(tree.read(tree.paths(".csv", spool))), scratch / "fetches")
     arrivals = Arrivals(folder, scratch / "progress")
     follow_files(spark, arrivals, ".csv", lambda files, _: files.write.parquet(scratch / "files")).awaitTermination()
     if not scratch.exists("files"):

@@ -11,10 +11,10 @@ from feedledger.session import session_settings
 from feedledger.sinks.locations import spool
 from feedledger.sinks.partitioned import PartitionedTable
 from feedledger.sources import folders
-from feedledger.sources.landing import follow_files
+from feedledger.sources.landing import follow_files, landed_fetches
 from feedledger.streaming import loader, tables
 from feedledger.streaming.runner import Arrivals
-from tests.support import DAY, bag, line, quote, stopping_in
+from tests.support import DAY, bag, executed_plans, line, quote, stopping_in
 
 
 def land(folder, name, content, modified=None):
@@ -145,3 +145,16 @@ def test_a_file_that_has_gone_is_not_taken_for_an_empty_one(spark, tmp_path):
         tree.read(gone).collect()
     with session_settings(spark, {"spark.sql.files.ignoreMissingFiles": "true"}):
         assert tree.read(gone).collect() == []
+
+
+def test_one_pass_over_a_folder_needs_no_file_index_or_stream_and_gives_the_same_fetches(spark, tmp_path, monkeypatch):
+    folder = tmp_path / "landing 100% + ç"
+    for feed in range(40):
+        land(folder, f"feed_id={feed}/20250814.csv", line(feed) if feed % 4 else "")
+    listed_by_spark = bag(landed_fetches(spark, f"{folder}/*"))
+
+    monkeypatch.setattr(Arrivals, "start", lambda *_: pytest.fail("a stream was started"))
+    with executed_plans(spark) as plans:
+        listed_by_tasks = bag(landed_fetches(spark, str(folder)))
+    assert plans and not any("binaryFile" in plan for plan in plans)
+    assert len(listed_by_tasks) == 40 and listed_by_tasks == listed_by_spark
