@@ -56,12 +56,14 @@ def _follow_tree(
     spark, listed = tree.spark, Folder(tree.spark, f"{arrivals.checkpoint}/{_LISTED}")
 
     def note_new_files(session: SparkSession) -> None:
-        with spooling(session) as spool:
+        # A plain append would also publish what the tasks of a killed one left behind, and so list those files twice.
+        with spooling(session) as spool, listed.draft() as draft:
             known = parquet_reader(session, "path string").parquet(listed.path)
             new = spool(replace(tree, spark=session).paths(suffix, spool).join(known, "path", "left_anti"))
             if not new.isEmpty():
                 writer = parquet_writer(new.orderBy("modified", "path") if arrivals.files_per_batch else new)
-                writer.option("maxRecordsPerFile", arrivals.files_per_batch or 0).mode("append").parquet(listed.path)
+                writer.option("maxRecordsPerFile", arrivals.files_per_batch or 0).parquet(listed / draft)
+                listed.move_up(draft, "*.parquet")
 
     def with_content(batch: DataFrame, number: int) -> None:
         with spooling(batch.sparkSession) as spool:

@@ -100,6 +100,18 @@ def test_a_stopped_stream_resumes_and_audits_each_file_once(spark, store):
     assert store.quotes("feed_id", "co_moeda") == {(1, 5): 1, (2, 6): 1} and len(store.messages()) == 2
 
 
+def test_a_listing_that_was_killed_before_its_commit_gives_no_file_a_second_verdict(spark, store):
+    folder, name = store.folder / "landing", "endpoint_id=5/snapshot_id=1.json"
+    land(folder, name, "[1]")
+    # Made up for the test: what a finished task leaves when its job is killed.
+    left_over = store.path("checkpoint/listed/_temporary/0/task_202508142200_0001_m_000000")
+    spark.createDataFrame([(str(folder / name),)], "path string").coalesce(1).write.parquet(left_over)
+
+    arrivals = Arrivals(str(folder), store.path("checkpoint"))
+    tables.start_folder_validator(spark, arrivals, store.path("verdicts")).awaitTermination()
+    assert bag(spark.read.parquet(store.path("verdicts")), "snapshot_id") == {(1,): 1}
+
+
 def test_a_running_stream_notices_files_that_land_later(spark, store):
     folder, batches = store.folder / "landing", Queue()
     land(folder, "first.csv", "first")
